@@ -54,3 +54,18 @@ def store(spark, tmp_path):
 @pytest.fixture
 def awkward_store(spark, awkward_dir, tmp_path):
     return Store(spark, str(tmp_path / "warehouse"), parent=Store(spark, awkward_dir))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)

@@ -54,7 +54,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             (12, 99, 0, 0, "Idle", "1-10", "Idle"),
         ),
         "dim_deal_status": _records("dim_deal_status", (3, 1, "Open"), (2, 1, "open"), (4, 2, "Won"), (9, None, "Lost")),
-        "dim_date": [_calendar_row(key, day) for key, day in enumerate([*_DAYS[1:7], _DAYS[2], _DAYS[-1]], start=3)],
+        "dim_date": [calendar_row(key, day) for key, day in enumerate([*_DAYS[1:7], _DAYS[2], _DAYS[-1]], start=3)],
         "fact_deals": facts,
         "bridge_deal_product": _records("bridge_deal_product", *sorted(pairs)),
     }
@@ -71,7 +71,7 @@ def _records(name: str, *values: tuple) -> list[dict]:
     return [dict(zip(TABLES[name].names, row)) for row in values]
 
 
-def _calendar_row(key: int, day: date) -> dict:
+def calendar_row(key: int, day: date) -> dict:
     parts = (day.year, (day.month + 2) // 3, day.month, day.day, f"{day:%A}", f"{day:%B}", int(f"{day:%U}"))
     return _records("dim_date", (key, day, *parts, day.weekday() > 4))[0]
 
