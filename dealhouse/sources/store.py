@@ -19,7 +19,7 @@ class Store:
 
     A table starts from the snapshot ``<root>/<name>.parquet`` if there is one, which is how an existing
     warehouse is taken over, and its writes go to ``<root>/<name>/``. With a ``parent``, the ``inherited``
-    tables start from the parent's rows instead.
+    tables start from the parent's rows instead, and the others start empty.
     """
 
     spark: SparkSession
@@ -28,7 +28,7 @@ class Store:
     inherited: Collection[str] = tuple(TABLES)
 
     def table(self, name: str) -> Table:
-        """Return the named table for reading and writing."""
+        """Return the named table for writing. Until its first write, one that does not exist is empty."""
         return Table(self.spark, self.path(name), TABLES[name], PARTITION_COLUMNS.get(name, ()), self._base(name))
 
     def path(self, name: str) -> str:
@@ -36,12 +36,18 @@ class Store:
         return f"{self.root.rstrip('/')}/{name}"
 
     def holds(self, name: str) -> bool:
-        """Tell whether the table exists, be it empty. One that does not exist reads as empty."""
-        written = Table(self.spark, self.path(name), TABLES[name]).live_writes()
-        return bool(written) or self._inherits(name) or Location(self.spark, self.path(f"{name}.parquet")).exists()
+        """Tell whether the table has been created, here or in the parent that it is inherited from."""
+        if Table(self.spark, self.path(name), TABLES[name]).live_writes():
+            return True
+        return self._inherits(name) if self.parent else Location(self.spark, self.path(f"{name}.parquet")).exists()
 
     def read(self, name: str) -> DataFrame:
-        """Return a table's current rows. The facts come with the latest forecast in their reserved row."""
+        """Return a table's current rows. The facts come with the latest forecast in their reserved row.
+
+        A missing table raises ``FileNotFoundError``, so that a mistyped folder cannot pass for an empty one.
+        """
+        if name in self.inherited and not self.holds(name):
+            raise FileNotFoundError(f"There is no table {name} in {(self.parent or self).root}")
         rows = self.table(name).read()
         if name == "fact_deals" and self.holds("forecast_row"):
             return rows.where(is_deal()).unionByName(self.table("forecast_row").read())

@@ -17,7 +17,7 @@ def start_workbook_ingest(
     """Stage each workbook that arrives in ``folder`` once, and list each unfit file once in ``skipped_files``."""
 
     def write_batch(store: Store, files: DataFrame, token: str) -> None:
-        empty = unseen(folder.empty_files(), store.read("skipped_files"), ["file_path"])
+        empty = unseen(folder.empty_files(), store.table("skipped_files").read(), ["file_path"])
         stage_files(store, files.unionByName(empty), token)
 
     return start_stream(store, "workbook_ingest", folder.stream(files_per_batch), write_batch, interval)

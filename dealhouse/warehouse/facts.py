@@ -92,4 +92,4 @@ def append_deals(store: Store, deals: DataFrame) -> DataFrame:
 
 def load_facts(store: Store, staged: DataFrame) -> DataFrame:
     """Append the unseen deals of any number of staged dates and return them."""
-    return append_deals(store, new_deals(staged, store.read("fact_deals")))
+    return append_deals(store, new_deals(staged, store.table("fact_deals").read()))

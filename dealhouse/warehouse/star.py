@@ -81,7 +81,8 @@ def load_dimensions_and_facts(store: Store, staged: DataFrame) -> dict[str, Data
     deals, so these six steps share the cluster.
     """
     steps = {dimension.table: partial(load_dimension, store, dimension, staged) for dimension in DIMENSIONS}
-    results = run_together(store.spark, {"deals": partial(new_deals, staged, store.read("fact_deals")), **steps})
+    facts = store.table("fact_deals").read()
+    results = run_together(store.spark, {"deals": partial(new_deals, staged, facts), **steps})
     deals = results.pop("deals")
     return results | {"fact_deals": append_deals(store, deals)}
 

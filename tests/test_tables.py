@@ -22,9 +22,12 @@ def keys(result):
     return [key for (key,) in rows(result, "product_sk_pk")]
 
 
-def test_a_missing_table_reads_as_empty_with_its_schema(store):
-    assert store.read("dim_products").collect() == [] and not store.holds("dim_products")
-    assert store.read("dim_products").schema == TABLES["dim_products"]
+def test_a_missing_table_is_empty_to_its_writer_but_an_error_to_readers(store):
+    target = store.table("dim_products").read()
+    assert target.collect() == [] and target.schema == TABLES["dim_products"]
+    for reader in (store, store.working_copy("test")):
+        with pytest.raises(FileNotFoundError, match=store.root):
+            reader.read("dim_products")
 
 
 def test_rows_are_written_by_name_and_missing_columns_are_null(spark, store):
