@@ -37,6 +37,22 @@ def backtest(series: DataFrame, keys: Sequence[str], weeks: int = 4) -> DataFram
     return _forecast_from_origins(origins, keys, 7).select(*keys, "priority", "ds", "origin", "y", "yhat")
 
 
+def score_backtest(trials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum up a ``backtest`` per series and model. ``bias`` is positive for a model that predicts too much.
+
+    ``relative_error`` sets the absolute errors against the actual total, which stays defined on days without
+    wins, where a mean of percentages does not.
+    """
+    error = F.col("yhat") - F.col("y")
+    scores = trials.groupBy(*keys, "priority").agg(
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(error).alias("bias"),
+        F.try_divide(F.sum(F.abs(error)), F.sum("y")).alias("relative_error"),
+    )
+    return scores.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("mae", "priority")))
+
+
 def forecast_with_best(series: DataFrame, keys: Sequence[str], held_out_days: int = 28) -> DataFrame:
     """Forecast each series' next day with the model that has the least absolute error on its last days.
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -34,7 +34,7 @@ class Model(NamedTuple):
 
 
 def _predict_additive(batch: Sequence[Series], horizon: int) -> list[np.ndarray]:
-    return [additive.fit(series.y).forecast(horizon) for series in batch]
+    return [fit.forecast(horizon) for fit in additive.fit_many([series.y for series in batch])]
 
 
 def _predict_smoothing(batch: Sequence[Series], horizon: int) -> list[np.ndarray]:
@@ -66,6 +66,12 @@ def forecast_with_each(series: DataFrame, horizon: int = 1, models: Sequence[Mod
     return _unfold(fitted.withColumn("_forecast", F.explode("_forecasts")).drop("_forecasts"))
 
 
+def mark_selected(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Mark the rows of ``forecast_with_each`` that the fallback would publish: the first model to succeed."""
+    first_success = F.min(F.when(F.isnull("error"), F.col("priority"))).over(Window.partitionBy(*keys, "ds"))
+    return forecasts.withColumn("selected", F.equal_null("priority", first_success))
+
+
 def floor_at_zero(value: Column) -> Column:
     """Revenue cannot be negative. Unlike ``greatest``, this leaves the null of a failed fit null."""
     return F.when(value <= 0, 0.0).otherwise(value)

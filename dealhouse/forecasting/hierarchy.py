@@ -24,13 +24,14 @@ def reconcile(deals: DataFrame, horizon: int = 7) -> DataFrame:
     segments = materialize(daily_totals(deals, ["region", "industry"]))
     last_win = F.lit(segments.agg(F.max("ds")).first()[0]).cast("date")
     level = F.when(F.grouping("region") == 1, "total").when(F.grouping("industry") == 1, "region").otherwise("segment")
-    daily = segments.groupingSets([["ds"], ["ds", "region"], ["ds", "region", "industry"]], "ds", "region", "industry").agg(
+    groups = ["ds", "region", "industry"]
+    daily = segments.groupingSets([groups[:1], groups[:2], groups], *groups).agg(
         level.alias("level"), F.sum("total").alias("total")
     )
     recent_value = money_total(F.when(F.datediff(last_win, "ds") < RECENT_DAYS, F.col("total")))
     series = pack_series(daily, _KEYS, recent_value=recent_value, all_time=F.sum("total").cast("double"))
     own = forecast_with_fallback(ending_on(series, last_win), horizon)
-    own = materialize(own.select(*_KEYS, "ds", "recent_value", "all_time", F.coalesce("yhat", F.lit(0.0)).alias("yhat")))
+    own = materialize(own.select(*_KEYS, "ds", "recent_value", "all_time", "yhat").fillna(0.0, ["yhat"]))
 
     total = own.where(F.col("level") == "total")
     regions = _hand_down(total, own.where(F.col("level") == "region"), ["ds"])

@@ -19,7 +19,8 @@ def additive_components(series: DataFrame, horizon: int = 0) -> DataFrame:
     """
 
     def compute(chunk: Sequence[Series]) -> list[dict]:
-        return [{"y": y, **additive.fit(y).components(np.arange(len(y) + horizon))} for _, y in chunk]
+        fits = additive.fit_many([y for _, y in chunk])
+        return [{"y": y, **fit.components(np.arange(len(y) + horizon))} for (_, y), fit in zip(chunk, fits)]
 
     fits = per_series(compute, ", ".join(f"{name} array<double>" for name in ("y", *COMPONENTS)))
     return _by_day(series.where(F.col("series_days") >= additive.MIN_DAYS), fits, ("y", *COMPONENTS))
@@ -32,7 +33,7 @@ def additive_value() -> Column:
 
 def decompose(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Split each series of two weeks or more into trend, weekly season, yearly season and residual."""
-    days = additive_components(series.where(F.col("series_days") >= additive.SEASONS["weekly"][2]))
+    days = additive_components(series.where(F.col("series_days") >= additive.SEASONS["weekly"].min_days))
     return days.select(*keys, "ds", "y", *COMPONENTS, (F.col("y") - additive_value()).alias("residual"))
 
 
@@ -43,13 +44,12 @@ def slope_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     from the solver, and a straight or erratic series has no rows.
     """
 
-    def bends(y: np.ndarray) -> list[tuple]:
-        fit = additive.fit(y)
-        slopes, levels = fit.slopes(), fit.components(fit.changepoints)["trend"]
-        return [bend for bend in zip(fit.changepoints, levels, slopes, slopes[1:]) if bend[2] != bend[3]]
+    def bends(fit: additive.Fit) -> list[tuple]:
+        slopes = np.cumsum([fit.slope, *fit.slope_changes])
+        return list(zip(map(int, fit.changepoints), fit.trend(fit.changepoints), slopes, slopes[1:]))
 
     found = per_series(
-        lambda chunk: [bends(y) for _, y in chunk],
+        lambda chunk: list(map(bends, additive.fit_many([y for _, y in chunk]))),
         "array<struct<day: int, trend: double, slope_before: double, slope_after: double>>",
     )
     fitted = series.where(F.col("series_days") >= additive.MIN_DAYS).withColumn("bends", found)

@@ -1,9 +1,11 @@
 """A piecewise linear trend plus weekly and yearly seasons (Taylor and Letham, 2018).
 
-The fit is the most probable one under a Laplace prior on slope changes, which leaves most of them at exactly
-0, and a normal prior on the seasonal terms.
+The fit is the most probable one under normal noise and a Laplace prior on the slope changes, which leaves
+most of them at exactly 0.
 """
 
+from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,96 +14,130 @@ MIN_DAYS = 2
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 SLOPE_CHANGE_SCALE = 0.05
-SEASON_SCALE = 10.0
 
-# Per season: its period in days, its number of harmonics, and the days of history that it needs.
-SEASONS = {"weekly": (7.0, 3, 14), "yearly": (365.25, 10, 730)}
 
+class Season(NamedTuple):
+    period: float
+    harmonics: int
+    min_days: int
+
+
+SEASONS = {"weekly": Season(7, 3, 14), "yearly": Season(365.25, 10, 730)}
+
+# Both seasons repeat after 28 years, so one table of their waves serves a series of any length.
+_CYCLE_DAYS = 10_227
+_SEASON_OF_WAVE = np.repeat(list(SEASONS), [2 * season.harmonics for season in SEASONS.values()])
+_DAYS_FOR_WAVE = np.array([SEASONS[name].min_days for name in _SEASON_OF_WAVE])
 _LEAST_VARIANCE = 1e-8
-_DAYS_PER_BLOCK = 16_384
-_MAX_STEPS = 200
+_MAX_STEPS = 500
 
 
 class Fit(NamedTuple):
-    """``weights`` are level, slope, one slope change per changepoint, then the terms of each season."""
+    """The trend starts at ``level`` and gains ``slope`` a day, which changes at each of the ``changepoints``."""
 
     days: int
     changepoints: np.ndarray
-    weights: np.ndarray
+    slope_changes: np.ndarray
+    slope: float
+    level: float
+    waves: np.ndarray
+
+    def trend(self, t: np.ndarray) -> np.ndarray:
+        """Return the trend on the days ``t``, counted from the series' first day."""
+        return self.level + self.slope * t + self.slope_changes @ np.maximum(t - self.changepoints[:, None], 0)
 
     def components(self, t: np.ndarray) -> dict[str, np.ndarray]:
-        """Return the trend and each season on the days ``t``, counted from the series' first day."""
-        parts, used = dict.fromkeys(SEASONS, np.zeros(len(t))), 0
-        for name, terms in _terms(t, self.days, self.changepoints).items():
-            parts[name] = terms @ self.weights[used : used + terms.shape[1]]
-            used += terms.shape[1]
-        return parts
+        waves = _waves(t)
+        return {"trend": self.trend(t), **{name: (self.waves * (_SEASON_OF_WAVE == name)) @ waves for name in SEASONS}}
 
     def forecast(self, horizon: int) -> np.ndarray:
-        return sum(self.components(np.arange(self.days, self.days + horizon)).values())
-
-    def slopes(self) -> np.ndarray:
-        """Return the trend's gain per day before the first changepoint and after each one."""
-        return np.cumsum(self.weights[1 : 2 + len(self.changepoints)]) / (self.days - 1)
-
-
-def fit(y: np.ndarray) -> Fit:
-    """Fit one regular daily series of at least ``MIN_DAYS`` days."""
-    days, scale = len(y), np.abs(y).max() or 1.0
-    y = y / scale
+        t = np.arange(self.days, self.days + horizon)
+        return self.trend(t) + self.waves @ _waves(t)
+
+
+def fit_many(series: Sequence[np.ndarray]) -> list[Fit]:
+    """Fit regular daily series of at least ``MIN_DAYS`` days. Neighbours of equal length share their design."""
+    scales = [np.abs(y).max() or 1.0 for y in series]
+    scaled = [y / scale for y, scale in zip(series, scales)]
+    lengths = np.array([len(y) for y in series])
+    waves = _waves(np.arange(min(lengths.max(), _CYCLE_DAYS)))
+    products = np.concatenate([_inner_products(np.array(list(group)), waves) for _, group in groupby(scaled, len)])
+
+    # The line and the seasons carry no penalty. Regressing them out leaves a small problem in the changes alone.
+    free, rest = slice(MAX_CHANGEPOINTS + 1, None), slice(MAX_CHANGEPOINTS + 1)
+    explained = np.linalg.solve(products[:, free, free], products[:, free, rest])
+    changes = _slope_changes(products[:, rest, rest] - products[:, rest, free] @ explained, lengths)
+    others = explained[:, :, 0] - (explained[:, :, 1:] @ changes[:, :, None])[:, :, 0]
+    return [
+        Fit(days, _changepoints(days)[own != 0], own[own != 0] / (days - 1), free[0] / (days - 1), free[1], free[2:])
+        for days, own, free in zip(lengths, changes * np.c_[scales], others * np.c_[scales])
+    ]
+
+
+def _changepoints(days: int) -> np.ndarray:
+    """Spread the candidates evenly over the early days. Those a short series has no room for lie beyond its end."""
     last = int(days * CHANGEPOINT_RANGE) - 1
-    changepoints = np.rint(np.linspace(0, last, min(MAX_CHANGEPOINTS, last) + 1)[1:]).astype(int)
-
-    gram = moments = 0.0
-    for start in range(0, days, _DAYS_PER_BLOCK):
-        t = np.arange(start, min(start + _DAYS_PER_BLOCK, days))
-        design = np.hstack(list(_terms(t, days, changepoints).values()))
-        gram, moments = gram + design.T @ design, moments + y[t] @ design
-
-    position = np.arange(len(moments))
-    is_season = position >= 2 + len(changepoints)
-    is_change = (position >= 2) & ~is_season
-    weights, variance = np.zeros(len(moments)), max(y.var(), _LEAST_VARIANCE)
-    for _ in range(_MAX_STEPS):
-        system = gram + np.diag(is_season * variance / SEASON_SCALE**2)
-        weights = _sparse_solve(system, moments, is_change, variance / SLOPE_CHANGE_SCALE, weights)
-        noise = max((y @ y - weights @ (2 * moments - gram @ weights)) / days, _LEAST_VARIANCE)
-        if noise > 0.99 * variance:
-            break
-        variance = noise
-    return Fit(days, changepoints, weights * scale)
-
-
-def _terms(t: np.ndarray, days: int, changepoints: np.ndarray) -> dict[str, np.ndarray]:
-    ramps = np.maximum(t[:, None] - np.append(0, changepoints), 0) / (days - 1)
-    terms = {"trend": np.column_stack([np.ones(len(t)), ramps])}
-    for name, (period, harmonics, needed_days) in SEASONS.items():
-        if days >= needed_days:
-            # The powers of a point on the unit circle hold the cosine and sine of every harmonic.
-            turn = np.exp(2j * np.pi * (t % period) / period)
-            terms[name] = np.cumprod(np.repeat(turn[:, None], harmonics, axis=1), axis=1).view(float)
-    return terms
-
-
-def _sparse_solve(
-    system: np.ndarray, moments: np.ndarray, is_sparse: np.ndarray, penalty: float, weights: np.ndarray
-) -> np.ndarray:
-    """Solve least squares with an L1 ``penalty`` on some weights, by feature-sign search (Lee et al., 2007)."""
-    signs = np.sign(weights) * is_sparse
+    numbers = np.arange(1, MAX_CHANGEPOINTS + 1)
+    return np.where(numbers <= last, np.rint(numbers * max(last / MAX_CHANGEPOINTS, 1)), days)
+
+
+def _waves(t: np.ndarray) -> np.ndarray:
+    """Return a cosine and a sine row for each harmonic of each season."""
+    speeds = [2 * np.pi * (k + 1) / season.period for season in SEASONS.values() for k in range(season.harmonics)]
+    return np.ascontiguousarray(np.exp(1j * np.outer(t % _CYCLE_DAYS, speeds)).view(float).T)
+
+
+def _inner_products(y: np.ndarray, waves: np.ndarray) -> np.ndarray:
+    """For each row of ``y``, multiply out itself, the changepoints' ramps, the slope, the level and the waves."""
+    days = y.shape[1]
+    ramp_starts = np.append(_changepoints(days), 0)[:, None] / (days - 1)
+    level, usable = len(ramp_starts), np.count_nonzero(days >= _DAYS_FOR_WAVE)
+    size = level + 1 + len(waves)
+    gram, moments = np.zeros((size, size)), 0.0
+    for start in range(0, days, _CYCLE_DAYS):
+        block = y[:, start : start + _CYCLE_DAYS]
+        design = np.zeros((size, block.shape[1]))
+        np.subtract(np.arange(start, start + block.shape[1]) / (days - 1), ramp_starts, out=design[:level])
+        np.maximum(design[:level], 0, out=design[:level])
+        design[level] = 1
+        design[level + 1 : level + 1 + usable] = waves[:usable, : block.shape[1]]
+        gram, moments = gram + design @ design.T, moments + design @ block[:, :, None]
+    products = np.empty((len(y), size + 1, size + 1))
+    products[:, 0, 0] = (y * y).sum(axis=1)
+    products[:, 0, 1:] = products[:, 1:, 0] = moments[:, :, 0]
+    # A 1 on the diagonal of an unused term gives it the weight 0.
+    products[:, 1:, 1:] = gram + np.diag(gram.diagonal() == 0)
+    return products
+
+
+def _slope_changes(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Follow each series' lasso path (Osborne, Presnell and Turlach, 2000) down to the penalty its noise implies.
+
+    Between two events, at which a changepoint comes into or goes out of use, the changes are linear in the
+    penalty and the squared error is quadratic in it, so the point where the two agree has a closed form.
+    """
+    changes, signs = np.zeros((2, len(lengths), MAX_CHANGEPOINTS))
+    rows = np.arange(len(lengths))
     for _ in range(_MAX_STEPS):
-        free = ~is_sparse | (signs != 0)
-        target = np.zeros_like(weights)
-        target[free] = np.linalg.solve(system[free][:, free], (moments - penalty * signs)[free])
-        flipped = np.flatnonzero(signs * target < 0)
-        if len(flipped):
-            distance = weights[flipped] / (weights - target)[flipped]
-            weights = weights + distance.min() * (target - weights)
-            signs[flipped[distance.argmin()]] = 0
-            continue
-        weights = target
-        pull = np.where(free, 0.0, moments - system @ weights)
-        strongest = np.abs(pull).argmax()
-        if abs(pull[strongest]) <= penalty * 1.0001:
+        gram, moments, sign = products[rows, 1:, 1:], products[rows, 1:, 0], signs[rows]
+        used = sign != 0
+        system = np.where(used[:, :, None] & used[:, None, :], gram, np.eye(MAX_CHANGEPOINTS))
+        solved = np.linalg.solve(system, np.stack([moments * used, sign], axis=2))
+        (unpenalised, shrinkage), (absorbed, drift) = np.moveaxis(solved, 2, 0), np.moveaxis(gram @ solved, 2, 0)
+        pull = moments - absorbed
+        least_error = np.maximum(
+            products[rows, 0, 0] - (moments * unpenalised).sum(axis=1), _LEAST_VARIANCE * lengths[rows]
+        )
+        weight = lengths[rows] * SLOPE_CHANGE_SCALE
+        with np.errstate(divide="ignore", invalid="ignore"):
+            leaves_at = np.where(sign * unpenalised < 0, unpenalised / shrinkage, 0)
+            events = np.nan_to_num(np.where(used, leaves_at, np.abs(pull) / (1 - np.sign(pull) * drift)))
+            penalty = 2 * least_error / (weight + np.sqrt(weight**2 - 4 * (sign * shrinkage).sum(axis=1) * least_error))
+        settled = penalty >= events.max(axis=1)
+        changes[rows[settled]] = (unpenalised - penalty[:, None] * shrinkage)[settled]
+        next_event = np.arange(MAX_CHANGEPOINTS) == events.argmax(axis=1, keepdims=True)
+        signs[rows] = np.where(next_event, np.sign(pull) * ~used, sign)
+        rows = rows[~settled]
+        if not len(rows):
             break
-        signs[strongest] = np.sign(pull[strongest])
-    return weights
+    return changes

@@ -22,20 +22,27 @@ class Settings(NamedTuple):
     leaf_penalty: float = 1.0
 
 
-def boost(features: np.ndarray, sums: np.ndarray, counts: np.ndarray, model: np.ndarray, settings: Settings) -> np.ndarray:
+def boost(
+    features: np.ndarray, sums: np.ndarray, counts: np.ndarray, model: np.ndarray, settings: Settings
+) -> np.ndarray:
     """Train one ensemble per ``model`` number and return its value for each of its cells.
 
     ``features`` has one row of codes from 0 per feature and one column per cell. A cell with a count of 0
     teaches nothing and is only predicted. The ensembles are independent and share nothing but the arrays.
     """
     predicted = (np.bincount(model, sums) / np.bincount(model, counts))[model]
-    codes, cells = np.ascontiguousarray(features).ravel(), np.arange(len(model))
-    sizes, models = features.max(axis=1) + 1, model.max() + 1
+    sizes = features.max(axis=1) + 1
+    last_codes_left = np.concatenate([np.arange(size) for size in sizes])
+    goes_right = (np.repeat(features.T, sizes, axis=1) > last_codes_left).ravel()
+    first_answer = np.arange(len(model)) * sizes.sum()
     for _ in range(settings.trees):
         residuals, node = sums - counts * predicted, model
-        for level in range(settings.depth):
-            feature, last_left = _best_splits(features, sizes, node, models << level, residuals, counts, settings)
-            node = 2 * node + (codes[(feature * len(cells))[node] + cells] > last_left[node])
+        if not residuals.any():
+            break
+        for _ in range(settings.depth):
+            split, is_split = _best_splits(features, sizes, node, residuals, counts, settings.leaf_penalty)
+            first_child = np.cumsum(1 + is_split) - 1 - is_split
+            node = first_child[node] + goes_right[first_answer + split[node]]
         leaves = np.bincount(node, residuals) / (np.bincount(node, counts) + settings.leaf_penalty)
         predicted += (settings.learning_rate * leaves)[node]
     return predicted
@@ -68,27 +75,22 @@ def calendar_cells(days: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    features: np.ndarray,
-    sizes: np.ndarray,
-    node: np.ndarray,
-    nodes: int,
-    residuals: np.ndarray,
-    counts: np.ndarray,
-    settings: Settings,
+    features: np.ndarray, sizes: np.ndarray, node: np.ndarray, residuals: np.ndarray, counts: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return each node's best feature and the last of its codes that goes left.
+    """Return each node's best split, numbered by feature and last code to go left, and whether it is a real one.
 
-    A feature's highest code sends everything left, so leaving a node whole competes like any other split.
+    The very last split sends everything left, so leaving a node whole competes like any other choice.
     """
-    scores = []
-    for codes, size in zip(features, sizes):
-        bins = codes * nodes + node
-        left_sum, left_count = (
-            np.bincount(bins, amounts, size * nodes).reshape(size, nodes).cumsum(axis=0) for amounts in (residuals, counts)
-        )
-        right_sum, right_count = left_sum[-1] - left_sum, left_count[-1] - left_count
-        scores.append(left_sum**2 / (left_count + settings.leaf_penalty) + right_sum**2 / (right_count + settings.leaf_penalty))
-    best = np.concatenate(scores).argmax(axis=0)
-    ends = np.cumsum(sizes)
-    feature = np.searchsorted(ends, best, side="right")
-    return feature, best - (ends - sizes)[feature]
+    nodes = node.max() + 1
+    bins = features * nodes + node
+
+    def left_of_each_split(amounts: np.ndarray) -> np.ndarray:
+        histograms = (np.bincount(own, amounts, size * nodes).reshape(size, nodes) for own, size in zip(bins, sizes))
+        return np.concatenate([histogram.cumsum(axis=0) for histogram in histograms])
+
+    left_sum, left_count = left_of_each_split(residuals), left_of_each_split(counts)
+    right_sum, right_count = left_sum[-1] - left_sum, left_count[-1] - left_count
+    scores = left_sum**2 / (left_count + penalty) + right_sum**2 / (right_count + penalty)
+    np.copyto(scores[:-1], -1, where=(left_count * right_count)[:-1] == 0)
+    best = scores.argmax(axis=0)
+    return best, best < len(scores) - 1

@@ -61,10 +61,12 @@ def pooled_holdout_forecast(deals: DataFrame, keys: Sequence[str], held_out_days
     )
     model = cells.groupBy().applyInArrow(_train, "band long, day int, month int, weekday int, yhat double")
 
-    asked = starts.select(*keys, "series_mean", "band", F.explode(F.sequence(F.date_add(cutoff, 1), last_win)).alias("ds"))
+    held_out = F.sequence(F.date_add(cutoff, 1), last_win)
+    asked = starts.select(*keys, "series_mean", "band", F.explode(held_out).alias("ds"))
     actual = daily.where(~is_training).select(*keys, "ds", F.col("total").cast("double").alias("y"))
     # The model has one row per band and held-out day, so it is always small enough to broadcast.
-    scored = asked.join(actual, [*keys, "ds"], "left").withColumns(model_features("ds")).join(F.broadcast(model), _FEATURES)
+    predicted = asked.withColumns(model_features("ds")).join(F.broadcast(model), _FEATURES)
+    scored = predicted.join(actual, [*keys, "ds"], "left")
     return scored.select(*keys, "ds", "series_mean", "y", floor_at_zero(F.col("yhat")).alias("yhat")).fillna(0.0, ["y"])
 
 

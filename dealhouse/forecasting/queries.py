@@ -62,6 +62,11 @@ def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.organization_readiness(*read_tables(spark, data_dir, "fact_deals", "dim_organizations"))
 
 
+def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range, sum, days with wins and longest lull of each region's series."""
+    return series.describe_series(series.daily_totals(_deals_with_buyers(spark, data_dir), _REGION), _REGION)
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree model's training rows and next week's rows for each region."""
     return series.feature_rows(series.daily_totals(_deals_with_buyers(spark, data_dir), _REGION), _REGION, 7)
@@ -81,6 +86,19 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_day_forecast_with_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from the facts plus the raw rows of the latest staged date, and store it in the reserved row."""
+    store = Store(spark, data_dir).working_copy("next-day-forecast")
+    day = store.latest_staged_date()
+    return publishing.refresh_forecast(store, day, raw_batch=store.staged(day, day))
+
+
+def select_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next day's total won value from all three models side by side, with the published one marked."""
+    forecasts = fitting.forecast_with_each(_packed(Store(spark, data_dir).read("fact_deals"), []))
+    return fitting.mark_selected(forecasts).select("priority", "model", "ds", "yhat", "error", "selected")
+
+
 def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's next week from its trend and its weekly and yearly seasons."""
     return _week_ahead(_deals_with_buyers(spark, data_dir), _REGION, fitting.ADDITIVE)
@@ -126,6 +144,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(_packed(_deals_with_buyers(spark, data_dir), _REGION), _REGION)
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's errors over each region's backtest, and its place among the three."""
+    return evaluation.score_backtest(forecast_backtest(spark, data_dir), _REGION)
+
+
 def select_model_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each industry's next day from the model that did best on its last four weeks."""
     return evaluation.forecast_with_best(_packed(_deals_with_buyers(spark, data_dir), _INDUSTRY), _INDUSTRY)
@@ -160,3 +183,8 @@ def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deal's chance of being won, by which the open ones can be weighed."""
     return win_chance.win_chances(*read_tables(spark, data_dir, "fact_deals", "dim_organizations"))
+
+
+def weighted_open_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each owner's open deals can be expected to bring, learned from all closed deals."""
+    return win_chance.expected_open_value(*read_tables(spark, data_dir, "fact_deals", "dim_organizations"))

@@ -54,7 +54,9 @@ def history_and_batch(facts: DataFrame, batch: DataFrame) -> DataFrame:
 
 def series_by_source(facts: DataFrame, batch: DataFrame) -> DataFrame:
     """Return the regular series of ``history_and_batch``, with what each of the two contributes to a day."""
-    parts = {f"{source}_value": F.when(F.col("source") == source, F.col("deal_value")) for source in ("history", "batch")}
+    parts = {
+        f"{source}_value": F.when(F.col("source") == source, F.col("deal_value")) for source in ("history", "batch")
+    }
     days = (
         history_and_batch(facts, batch)
         .groupBy(F.col("won_time").alias("ds"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.deals import is_deal, is_lost, is_open, is_won, positive_value
+from dealhouse.functions.deals import is_deal, is_lost, is_open, is_won, money_total, positive_value
 from dealhouse.operators.joins import lookup
 from dealhouse.session import materialize
 from dealhouse.warehouse.views import keyed_by, with_organization
@@ -17,6 +17,8 @@ CATEGORIES = ("owner_id_fk", "region", "industry", "employee_count")
 
 # A category's record is diluted with this many average deals, so that a short one says little.
 PRIOR_DEALS = 20
+# A training deal is described by the records of the other folds, so that its own outcome cannot leak in.
+FOLDS = 5
 
 
 def win_chances(facts: DataFrame, organizations: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
@@ -27,12 +29,14 @@ def win_chances(facts: DataFrame, organizations: DataFrame, test_from: date = TE
     model at ten weights however many owners there are.
     """
     role = F.when(is_open(), "open").when(F.col("deal_created_date") >= test_from, "test").otherwise("train")
+    own_fold = F.pmod(F.hash(F.coalesce("deal_id_nk", "deal_id_sk_pk")), F.lit(FOLDS))
     sizes = _size_features()
     deals = materialize(
         with_organization(keyed_by(facts.where(is_deal()), "owner_id_fk"), organizations).select(
             "deal_id_sk_pk",
             role.alias("role"),
             F.when(is_won(), 1).when(is_lost(), 0).alias("label"),
+            F.when(role == "train", own_fold).otherwise(FOLDS).alias("fold"),
             *CATEGORIES,
             *(value.alias(name) for name, value in sizes.items()),
         )
@@ -45,12 +49,33 @@ def win_chances(facts: DataFrame, organizations: DataFrame, test_from: date = TE
 
     for category in CATEGORIES:
         deals = _with_record(deals, training, category, base_rate)
-    features = [*CATEGORIES, *sizes]
     deals = materialize(deals)
-    examples = deals.where(F.col("role") == "train").select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(examples)
-    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
-    return deals.select("deal_id_sk_pk", "role", "label", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    probability = _learn(deals.where(F.col("role") == "train"), [*CATEGORIES, *sizes])
+    return deals.select("deal_id_sk_pk", "role", "label", probability.alias("probability"))
+
+
+def expected_open_value(facts: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Total each owner's open deals, at face value and weighted by their chance of being won."""
+    chances = win_chances(facts, organizations, test_from=date.max).where(F.col("role") == "open")
+    return (
+        keyed_by(facts.where(is_open()), "owner_id_fk")
+        .join(chances, "deal_id_sk_pk")
+        .groupBy("owner_id_fk")
+        .agg(
+            F.count("*").alias("open_deals"),
+            money_total(positive_value()).alias("open_value"),
+            F.sum("probability").alias("expected_wins"),
+            F.coalesce(F.sum(positive_value() * F.col("probability")), F.lit(0.0)).alias("expected_value"),
+        )
+    )
+
+
+def _learn(examples: DataFrame, features: list[str]) -> Column:
+    """Fit the regression and return it as a plain expression, which scores without building vectors."""
+    vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(vectors)
+    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _size_features() -> dict[str, Column]:
@@ -68,10 +93,12 @@ def _size_features() -> dict[str, Column]:
 
 
 def _with_record(deals: DataFrame, training: DataFrame, category: str, base_rate: float) -> DataFrame:
-    """Replace a category by how far its win rate is above average, leaving out the deal's own outcome."""
-    records = training.groupBy(category).agg(F.count("*").alias("closed"), F.sum("label").alias("won"))
-    is_own = F.col("role") == "train"
-    closed = F.col("closed") - is_own.cast("int")
-    won = F.col("won") - F.when(is_own, F.col("label")).otherwise(0)
-    edge = F.coalesce((won - base_rate * closed) / (closed + PRIOR_DEALS), F.lit(0.0))
-    return lookup(deals, records, [category]).withColumn(category, edge).drop("closed", "won")
+    """Replace a category by how far its win rate, outside the deal's own fold, lies above the average."""
+
+    def edge_without(fold: int) -> Column:
+        surplus = F.when(F.col("fold") != fold, F.col("label") - base_rate)
+        return F.sum(surplus) / (F.count(surplus) + PRIOR_DEALS)
+
+    records = training.groupBy(category).agg(F.array(*map(edge_without, range(FOLDS + 1))).alias("edges"))
+    edge = F.coalesce(F.get("edges", "fold"), F.lit(0.0))
+    return lookup(deals, records, [category]).withColumn(category, edge).drop("edges")

@@ -42,8 +42,8 @@ def is_filled(text: Column | str) -> Column:
 
 def extract_date(file_path: Column | str) -> Column:
     """Return the date of a file named exactly ``deals_YYYY-MM-DD.xlsx``, null for any other name."""
-    day = F.regexp_extract(file_path, rf"(?:\A|/)deals_({_ISO_DAY})\.xlsx\z", 1)
-    return F.when(day != "", day).try_cast(DAY)
+    name = F.substring_index(file_path, "/", -1)
+    return F.when(name.rlike(rf"\Adeals_{_ISO_DAY}\.xlsx\z"), F.substring(name, 7, 10)).try_cast(DAY)
 
 
 def parent_folder(file_path: Column | str) -> Column:

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from dealhouse.schemas import UNKNOWN
 
-# The characters with the Unicode White_Space property, in code point order.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
+# The code points with the Unicode White_Space property.
+_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 
 def strip_white_space(text: Column | str) -> Column:

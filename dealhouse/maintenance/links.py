@@ -24,7 +24,11 @@ def link_changes(staged: DataFrame, facts: DataFrame, products: DataFrame, bridg
     pairs = (
         wanted.unionByName(held)
         .groupBy(*LINK_COLUMNS)
-        .agg(F.bool_or("is_wanted").alias("wanted"), F.bool_or(~F.col("is_wanted")).alias("held"), F.min("added_on").alias("added_on"))
+        .agg(
+            F.bool_or("is_wanted").alias("wanted"),
+            F.bool_or(~F.col("is_wanted")).alias("held"),
+            F.min("added_on").alias("added_on"),
+        )
     )
     action = F.when(F.col("wanted"), "add").otherwise("remove")
     return pairs.where(F.col("wanted") != F.col("held")).select(*LINK_COLUMNS, action.alias("action"), "added_on")

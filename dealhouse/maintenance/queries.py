@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.functions.deals import is_deal
-from dealhouse.maintenance import duplicates, history, integrity, links, repairs, updates
+from dealhouse.maintenance import duplicates, history, integrity, links, owners, repairs, updates, variants
 from dealhouse.schemas import STAR_TABLES
-from dealhouse.sources.store import Store
+from dealhouse.sources.store import Store, read_tables
 from dealhouse.warehouse.facts import DEAL_COLUMNS
 from dealhouse.warehouse.star import with_link_counts
 
@@ -51,3 +51,13 @@ def sync_bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the bridge with the latest product lists and return the links added and removed."""
     store = Store(spark, data_dir).working_copy("sync-links")
     return links.sync_links(store, store.staged()).drop("added_on")
+
+
+def split_shared_owner_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give owners who share a surrogate key one each, and return them with the number of deals they got back."""
+    return owners.split_shared_keys(Store(spark, data_dir).working_copy("split-owners"))
+
+
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products that only differ from a better-selling one in case, spacing or accents."""
+    return variants.product_variants(*read_tables(spark, data_dir, "dim_products", "bridge_deal_product"))

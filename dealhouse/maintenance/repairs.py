@@ -43,14 +43,15 @@ def _is_unresolved(name: str) -> Column:
 
 
 def _found_keys(key: ForeignKey, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    return key.candidates(dimensions[key.dimension.table]).select(key.source, F.col(key.column).alias(f"found_{key.column}"))
+    candidates = key.candidates(dimensions[key.dimension.table])
+    return candidates.select(key.source, F.col(key.column).alias(f"found_{key.column}"))
 
 
 def _staged_keys(broken: DataFrame, staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """For each broken deal and each of its three ids, take the key of the latest staged id that is known."""
-    rows = lookup(
-        staged.withColumnRenamed("deal_id", "deal_id_nk"), broken.select("deal_id_nk").distinct(), ["deal_id_nk"], "semi"
-    ).select("deal_id_nk", "ingestion_date", "staging_raw_id", *(parse_whole(key.source).alias(key.source) for key in ID_KEYS))
+    ids = [parse_whole(key.source).alias(key.source) for key in ID_KEYS]
+    rows = staged.select(F.col("deal_id").alias("deal_id_nk"), "ingestion_date", "staging_raw_id", *ids)
+    rows = lookup(rows, broken.select("deal_id_nk").distinct(), ["deal_id_nk"], "semi")
     latest_known = []
     for key in ID_KEYS:
         rows = lookup(rows, _found_keys(key, dimensions), [key.source])

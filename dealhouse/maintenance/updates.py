@@ -52,10 +52,11 @@ def merge_latest_versions(facts: DataFrame, staged: DataFrame, dimensions: Mappi
     values = F.struct(*_UPDATED_COLUMNS)
     differs = is_deal() & (F.col("staged") != values)
     is_updated = F.col("action") == "updated"
+    merged = {name: F.when(is_updated, F.col("staged")[name]).otherwise(F.col(name)) for name in _UPDATED_COLUMNS}
     stored = (
         lookup(facts, latest.select("deal_id_nk", values.alias("staged")), ["deal_id_nk"])
         .withColumn("action", F.when(differs, "updated").otherwise("unchanged"))
-        .withColumns({name: F.when(is_updated, F.col("staged")[name]).otherwise(F.col(name)) for name in _UPDATED_COLUMNS})
+        .withColumns(merged)
         .drop("staged")
     )
     return union_all([stored, inserted.withColumn("action", F.lit("inserted"))])

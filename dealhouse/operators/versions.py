@@ -30,35 +30,40 @@ def top_row(
     return grouped.select(*keys, *(f"_top.{name}" for name in columns), *aggregates)
 
 
-def _deal_versions(
-    staged: DataFrame, keys: Sequence[str], date_rank: Column, columns: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """Pick by date, then by row number, then by the extract columns in table order.
+def version_inputs(columns: Sequence[str]) -> tuple[str, ...]:
+    """Return the staging columns that decide which values of ``columns`` a deal has, most decisive first.
 
-    Columns after the last wanted one cannot change the wanted values, so they are neither read nor shuffled.
+    Rows with the same date and row number are told apart by the extract columns in table order. Those after
+    the last wanted one cannot change the wanted values, so they need be neither read nor shuffled.
     """
     compared = EXTRACT_COLUMNS[1 : max(map(EXTRACT_COLUMNS.index, columns)) + 1]
-    carried = [name for name in ("ingestion_date", "staging_raw_id", *compared) if name not in keys]
-    picked = top_row(staged.where(F.col("deal_id").isNotNull()), keys, [date_rank], carried, **aggregates)
-    return picked.select("deal_id", *columns, "staging_raw_id", "ingestion_date", *aggregates)
+    return ("deal_id", "ingestion_date", "staging_raw_id", *compared)
 
 
 def first_versions(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each deal as an insert-only load records it: the last row of its earliest ingestion date."""
-    return _deal_versions(staged, ["deal_id"], earliest_first("ingestion_date"), columns)
+    return _deal_versions(staged, ["deal_id"], [earliest_first("ingestion_date")], columns)
 
 
 def latest_versions(staged: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
     """Return each deal as it stands now: the last row of its latest ingestion date."""
-    return _deal_versions(staged, ["deal_id"], F.col("ingestion_date"), columns, **aggregates)
+    return _deal_versions(staged, ["deal_id"], [], columns, **aggregates)
 
 
 def daily_versions(staged: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
     """Return the last row of each deal on each of its ingestion dates."""
-    return _deal_versions(staged, ["deal_id", "ingestion_date"], F.col("ingestion_date"), columns, **aggregates)
+    return _deal_versions(staged, ["deal_id", "ingestion_date"], [], columns, **aggregates)
 
 
 def first_wins(staged: DataFrame) -> DataFrame:
     """Return each deal's win as first reported: its last winning row on the earliest date that has one."""
     wins = staged.where(F.col("deal_id").isNotNull() & is_win())
     return top_row(wins, ["deal_id"], [earliest_first("ingestion_date")], WIN_COLUMNS)
+
+
+def _deal_versions(
+    staged: DataFrame, keys: Sequence[str], rank: Sequence[Column], columns: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    carried = [name for name in version_inputs(columns) if name not in keys]
+    picked = top_row(staged.where(F.col("deal_id").isNotNull()), keys, rank, carried, **aggregates)
+    return picked.select("deal_id", *columns, "staging_raw_id", "ingestion_date", *aggregates)

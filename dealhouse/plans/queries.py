@@ -12,6 +12,8 @@ from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
 from dealhouse.warehouse import star
 
+_FORECAST_COLUMNS = ("predicted_won_time", "predicted_deal_value")
+
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for each date of the archived workbooks, and report its growth and its forecast."""
@@ -22,14 +24,8 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in sorted(archive.agg(F.collect_set(extract_date("file_path"))).first()[0]):
         run_day(store, folder, day)
         states.append(store.read("fact_deals").withColumn("ingestion_date", F.lit(day)))
-    after_runs = (
-        union_all(states)
-        .groupBy("ingestion_date")
-        .agg(
-            money_total(win_value()).alias("won_value"),
-            *(F.max(F.when(~is_deal(), F.col(name))).alias(name) for name in ("predicted_won_time", "predicted_deal_value")),
-        )
-    )
+    forecast = [F.max(F.when(~is_deal(), F.col(name))).alias(name) for name in _FORECAST_COLUMNS]
+    after_runs = union_all(states).groupBy("ingestion_date").agg(money_total(win_value()).alias("won_value"), *forecast)
     return star.growth_by_date(store).join(after_runs, "ingestion_date")
 
 

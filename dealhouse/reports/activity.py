@@ -37,7 +37,8 @@ def open_deals_by_day(staged: DataFrame, quiet_after_days: int = 14) -> DataFram
     total of these changes gives the state of each day without ever pairing deals with days.
     """
     until = F.lead("ingestion_date").over(Window.partitionBy("deal_id").orderBy("ingestion_date"))
-    spells = daily_versions(staged, ["deal_value", "won_time", "lost_reason"]).withColumn("until", until).where(is_open())
+    versions = daily_versions(staged, ["deal_value", "won_time", "lost_reason"])
+    spells = versions.withColumn("until", until).where(is_open())
     quiet_from = F.date_add("ingestion_date", quiet_after_days + 1)
     goes_quiet = F.coalesce(quiet_from < F.col("until"), F.lit(True)).cast("int")
     steps = [
@@ -86,4 +87,6 @@ def status_moves(staged: DataFrame) -> DataFrame:
 
 def _change(day: Column, opened: int, quieted: Column) -> Column:
     value = {1: positive_value(), 0: F.lit(None), -1: -positive_value()}[opened]
-    return F.struct(day.alias("ds"), F.lit(opened).alias("open_deals"), value.alias("open_value"), quieted.alias("quiet_deals"))
+    return F.struct(
+        day.alias("ds"), F.lit(opened).alias("open_deals"), value.alias("open_value"), quieted.alias("quiet_deals")
+    )

@@ -18,7 +18,9 @@ def wide_deals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     statuses = tables["dim_deal_status"].select(F.col("status_id_sk_pk").alias("status_id_fk"), "status")
     days = tables["dim_date"].select(
-        F.col("date_sk_pk").alias("date_fk"), F.col("year").alias("created_year"), F.col("quarter").alias("created_quarter")
+        F.col("date_sk_pk").alias("date_fk"),
+        F.col("year").alias("created_year"),
+        F.col("quarter").alias("created_quarter"),
     )
     names = tables["dim_products"].select(F.col("product_sk_pk").alias("product_id_fk"), "product")
     lists = (
@@ -30,9 +32,10 @@ def wide_deals(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("product_count"),
         )
     )
-    deals = with_owner(with_organization(tables["fact_deals"].where(is_deal()), tables["dim_organizations"]), tables["dim_owners"])
+    deals = with_organization(tables["fact_deals"].where(is_deal()), tables["dim_organizations"])
     return (
-        deals.join(lists, "deal_id_sk_pk", "left")
+        with_owner(deals, tables["dim_owners"])
+        .join(lists, "deal_id_sk_pk", "left")
         .join(statuses, "status_id_fk", "left")
         .join(days, "date_fk", "left")
         .withColumn("status", or_unknown("status"))

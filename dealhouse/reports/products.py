@@ -16,7 +16,9 @@ def monthly_revenue(facts: DataFrame, bridge: DataFrame, products: DataFrame) ->
     months = (
         product_shares(facts, bridge)
         .groupBy("product_id_fk", F.trunc("won_time", "month").alias("month"))
-        .agg(F.count("*").alias("wins"), F.sum("deal_value").alias("touched_value"), F.sum("share").alias("shared_value"))
+        .agg(
+            F.count("*").alias("wins"), F.sum("deal_value").alias("touched_value"), F.sum("share").alias("shared_value")
+        )
     )
     names = products.select(F.col("product_sk_pk").alias("product_id_fk"), "product")
     named = months.join(names, "product_id_fk", "left")

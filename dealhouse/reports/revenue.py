@@ -70,7 +70,8 @@ def top_buyers(facts: DataFrame, organizations: DataFrame, places: int = 10) ->
     ranking = Window.partitionBy("region", "year").orderBy(F.desc("won_value"), "organization_id_nk")
     leaders = buyers.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     share = (F.col("won_value") / F.col("market_value")).alias("share")
-    return leaders.join(markets, ["region", "year"]).select("region", "year", "place", "organization_id_nk", "won_value", share)
+    placed = leaders.join(markets, ["region", "year"])
+    return placed.select("region", "year", "place", "organization_id_nk", "won_value", share)
 
 
 def weekly_growth(facts: DataFrame, organizations: DataFrame) -> DataFrame:

@@ -169,6 +169,7 @@ _CHANGE_TABLES = {
         date_fk=WHOLE,
         repaired_keys=IntegerType(),
     ),
+    "owner_key_changes": _schema(old_key=WHOLE, owner_id_sk_pk=WHOLE, owner_id_nk=WHOLE, owner=TEXT, added_on=DAY),
     "link_changes": _schema(deal_id_fk=WHOLE, product_id_fk=WHOLE, action=TEXT, added_on=DAY),
     "merged_organizations": _schema(key=WHOLE, survivor=WHOLE, merged_rows=WHOLE),
     "merged_deals": _schema(key=WHOLE, survivor=WHOLE, merged_rows=WHOLE),

@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,13 +11,14 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.parsing import extract_date
 from dealhouse.session import compute_partitions, new_folder
-from dealhouse.sources.table import Location
+from dealhouse.sources.locations import Location
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # What would hide a file from Spark, lead out of the folder or is not allowed in a path.
@@ -35,6 +36,11 @@ class DeliveryFolder:
     path: str
     escaped: bool = False
 
+    def __post_init__(self) -> None:
+        # Left to itself, Spark lists each desk's folder, and each streamed file, in a task of its own.
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+
     def read(self, day: date | None = None) -> DataFrame:
         """Return all files, or those named for ``day``. A day without a file raises ``FileNotFoundError``."""
         name = f"deals_{day.isoformat()}.xlsx" if day else ""
@@ -97,17 +103,20 @@ def restore_files(archive: DataFrame, folder: DeliveryFolder) -> DeliveryFolder:
         raise ValueError("Archived files can only be restored into a folder with escaped names.")
     spark = archive.sparkSession
     files = archive.select("file_path", "content").repartition(compute_partitions(spark), "file_path")
-    files.foreachPartition(partial(_write_files, Location(spark, folder.path).uri()))
+    write = partial(_write_files, Location(spark, folder.path).uri())
+    files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     return folder
 
 
-def _write_files(folder_uri: str, files: Iterable[Row]) -> None:
+def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file is moved into place when it is complete, so a repeated task does no harm."""
     file_system, root = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder_uri))
-    for file_path, content in files:
-        target = f"{root}/{_UNSAFE_IN_PATH.sub(lambda match: f'%{ord(match[0]):02X}', file_path)}"
-        pending = posixpath.join(posixpath.dirname(target), f"_pending-{uuid.uuid4().hex}")
-        file_system.create_dir(posixpath.dirname(target))
-        with file_system.open_output_stream(pending, compression=None) as stream:
-            stream.write(content)
-        file_system.move(pending, target)
+    for batch in batches:
+        for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+            target = f"{root}/{_UNSAFE_IN_PATH.sub(lambda match: f'%{ord(match[0]):02X}', file_path)}"
+            pending = posixpath.join(posixpath.dirname(target), f"_pending-{uuid.uuid4().hex}")
+            file_system.create_dir(posixpath.dirname(target))
+            with file_system.open_output_stream(pending, compression=None) as stream:
+                stream.write(content.as_py())
+            file_system.move(pending, target)
+        yield batch.select(["file_path"])

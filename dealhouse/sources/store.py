@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.deals import is_deal
 from dealhouse.schemas import FORECAST_KEY, PARTITION_COLUMNS, TABLES
 from dealhouse.session import new_folder
-from dealhouse.sources.table import Location, Table
+from dealhouse.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -27,31 +27,29 @@ class Store:
     parent: "Store | None" = None
     inherited: Collection[str] = tuple(TABLES)
 
-    def table(self, name: str) -> Table:
-        """Return the named table for writing. Until its first write, one that does not exist is empty."""
-        return Table(self.spark, self.path(name), TABLES[name], PARTITION_COLUMNS.get(name, ()), self._base(name))
-
     def path(self, name: str) -> str:
         """Return the path of an entry of the store's folder."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def table(self, name: str) -> Table:
+        """Return the named table for writing. It need not exist yet."""
+        parent = self.parent.table(name) if self.parent and name in self.inherited else None
+        return Table(self.spark, self.path(name), TABLES[name], PARTITION_COLUMNS.get(name, ()), parent)
+
     def holds(self, name: str) -> bool:
-        """Tell whether the table has been created, here or in the parent that it is inherited from."""
-        if Table(self.spark, self.path(name), TABLES[name]).live_writes():
-            return True
-        return self._inherits(name) if self.parent else Location(self.spark, self.path(f"{name}.parquet")).exists()
+        """Tell whether the named table has been created."""
+        return self.table(name).find() is not None
 
     def read(self, name: str) -> DataFrame:
         """Return a table's current rows. The facts come with the latest forecast in their reserved row.
 
         A missing table raises ``FileNotFoundError``, so that a mistyped folder cannot pass for an empty one.
         """
-        if name in self.inherited and not self.holds(name):
+        rows = self.table(name).find() if name in self.inherited else self.table(name).read()
+        if rows is None:
             raise FileNotFoundError(f"There is no table {name} in {(self.parent or self).root}")
-        rows = self.table(name).read()
-        if name == "fact_deals" and self.holds("forecast_row"):
-            return rows.where(is_deal()).unionByName(self.table("forecast_row").read())
-        return rows
+        forecast = self.table("forecast_row").find() if name == "fact_deals" else None
+        return rows if forecast is None else rows.where(is_deal()).union(forecast)
 
     def staged(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """Return the staged rows from ``first`` through ``last``; the files of other dates are not opened."""
@@ -85,17 +83,6 @@ class Store:
         """Return a writable copy in the shared folder. No data is copied, and this store stays as it is."""
         return Store(self.spark, new_folder(self.spark, purpose), self, inherited)
 
-    def _base(self, name: str) -> DataFrame | None:
-        if self.parent:
-            return self.parent.table(name).read() if self._inherits(name) else None
-        snapshot = self.path(f"{name}.parquet")
-        if not Location(self.spark, snapshot).exists():
-            return None
-        return self.spark.read.schema(TABLES[name]).parquet(snapshot)
-
-    def _inherits(self, name: str) -> bool:
-        return self.parent is not None and name in self.inherited and self.parent.holds(name)
-
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Return the named tables of the store at ``root``."""

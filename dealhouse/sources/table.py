@@ -3,50 +3,30 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dealhouse.sources.locations import Location
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Arrange rows by column name into ``schema``; columns that they lack become null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS `{field.name}`"
-            for field in schema
-        )
-    )
-
-
-class Location:
-    """A path on whichever file system the session can reach."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def qualified(self) -> str:
-        """Return the path as Spark spells it in file listings."""
-        return self._files.makeQualified(self._path).toString()
 
-    def uri(self) -> str:
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+class Write(NamedTuple):
+    """One finished write. Its ``mode`` is ``append`` or ``replace``, and its ``token`` may be empty."""
 
-    def children(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+    number: int
+    mode: str
+    token: str = ""
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
+    @classmethod
+    def from_folder(cls, name: str) -> "Write":
+        number, *rest = name.removeprefix("write=").split("-", 2)
+        return cls(int(number), *rest)
 
-    def rename(self, target: "Location") -> None:
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not publish {target.qualified()}; is another job writing this table?")
+    @property
+    def folder(self) -> str:
+        return f"write={self.number:08d}-{self.mode}" + (f"-{self.token}" if self.token else "")
 
 
 @dataclass(frozen=True)
@@ -57,81 +37,89 @@ class Table:
     afterwards, so a DataFrame keeps showing the rows it was read from, and a job may replace the table that
     it reads. A table has one writer at a time.
 
-    ``base`` holds the rows that the table starts with. They are read where they are and never written to.
+    It starts with the rows of its ``parent`` or, without one, with those of a snapshot at ``<path>.parquet``.
+    Both are read where they are and never written to.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    base: DataFrame | None = None
+    parent: "Table | None" = None
 
-    def read(self) -> DataFrame:
-        """Return the rows that the table holds now."""
+    def find(self) -> DataFrame | None:
+        """Return the rows that the table holds now, or None if it has not been created."""
         writes = self.live_writes()
+        earlier = None if writes and writes[0].mode == "replace" else self._starting_rows()
         if not writes:
-            return self.base if self.base is not None else conform(self.spark.range(0).limit(0), self.schema)
-        if self.base is None or _mode(writes[0]) == "replace":
-            return self._read(writes)
-        return self.base.unionByName(self._read(writes))
+            return earlier
+        return self._read(writes) if earlier is None else earlier.union(self._read(writes))
+
+    def read(self) -> DataFrame:
+        """Return the rows that the table holds now; before its first write it is empty."""
+        rows = self.find()
+        return self._conform(self.spark.range(0).limit(0)) if rows is None else rows
 
     def append(self, rows: DataFrame, token: str = "") -> DataFrame:
-        """Add ``rows`` and return them as stored. A write whose ``token`` was used before is not repeated."""
+        """Add ``rows`` and return them as stored. A write whose ``token`` was used before is not repeated.
+
+        Columns are matched by name; those that the rows lack become null.
+        """
         return self._write(rows, "append", token)
 
     def replace(self, rows: DataFrame, token: str = "") -> DataFrame:
-        """Make ``rows`` the table's whole content and return them as stored. ``token`` is as in ``append``."""
+        """Make ``rows`` the table's whole content. Otherwise like ``append``."""
         return self._write(rows, "replace", token)
 
     def stream(self) -> DataFrame:
-        """Return the appended rows as a stream. Base rows and rewrites of earlier rows are not part of it."""
+        """Return the appended rows as a stream. Starting rows and rewrites of earlier rows are not part of it."""
         Location(self.spark, self.path).make_folder()
         stored = [field for field in self.schema if field.name not in self.partition_by]
         folders = [StructField("write", StringType()), *(self.schema[name] for name in self.partition_by)]
         rows = self.spark.readStream.schema(StructType(stored + folders)).parquet(self.path)
-        return rows.where(F.split("write", "-")[1] == "append").select(*self.schema.names)
-
-    def live_writes(self) -> list[str]:
-        """Return the subfolders that make up the table: the last replacement and the appends since."""
-        writes = self._writes()
-        replacements = [index for index, name in enumerate(writes) if _mode(name) == "replace"]
-        return writes[max(replacements, default=0) :]
-
-    def has_token(self, token: str) -> bool:
-        """Tell whether a write with this token is complete."""
-        return token in map(_token, self._writes())
-
-    def _writes(self) -> list[str]:
-        return sorted(name for name in Location(self.spark, self.path).children() if name.startswith("write="))
-
-    def _read(self, writes: Sequence[str]) -> DataFrame:
+        return rows.where(F.split("write", "-")[1] == "append").selectExpr(*self.schema.names)
+
+    def writes(self) -> list[Write]:
+        """Return all finished writes, oldest first."""
+        names = Location(self.spark, self.path).children()
+        return sorted(Write.from_folder(name) for name in names if name.startswith("write="))
+
+    def live_writes(self) -> list[Write]:
+        """Return the writes that make up the table: the last replacement and the appends since."""
+        writes = self.writes()
+        return writes[max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0) :]
+
+    def _starting_rows(self) -> DataFrame | None:
+        if self.parent:
+            return self.parent.find()
+        snapshot = f"{self.path}.parquet"
+        if not Location(self.spark, snapshot).exists():
+            return None
+        return self.spark.read.schema(self.schema).parquet(snapshot)
+
+    def _read(self, writes: Sequence[Write]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in writes)).selectExpr(*self.schema.names)
+        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes)).to(self.schema)
 
     def _write(self, rows: DataFrame, mode: str, token: str) -> DataFrame:
-        writes = self._writes()
-        done = [name for name in writes if token and _token(name) == token]
-        if done:
+        writes = self.writes()
+        if done := [write for write in writes if token and write.token == token]:
             return self._read(done)
-        rows = conform(rows, self.schema)
+        rows = self._conform(rows)
         if self.partition_by:
             # Gives files of a sensible size: large partitions are split and small ones stay in one file.
             rows = rows.hint("rebalance", *self.partition_by)
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(pending)
-        number = _number(writes[-1]) + 1 if writes else 1
-        name = f"write={number:08d}-{mode}" + (f"-{token}" if token else "")
-        Location(self.spark, pending).rename(Location(self.spark, f"{self.path}/{name}"))
-        return self._read([name])
-
-
-def _number(write: str) -> int:
-    return int(write.removeprefix("write=").split("-")[0])
-
-
-def _mode(write: str) -> str:
-    return write.split("-")[1]
-
-
-def _token(write: str) -> str:
-    return "-".join(write.split("-")[2:])
+        write = Write(writes[-1].number + 1 if writes else 1, mode, token)
+        Location(self.spark, pending).rename(Location(self.spark, f"{self.path}/{write.folder}"))
+        return self._read([write])
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        sources = {name: f"`{name}`" for name in rows.columns}
+        return rows.selectExpr(
+            *(
+                f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
+                for field in self.schema
+            )
+        )

@@ -7,26 +7,30 @@ from pyspark.sql.streaming import StreamingQuery
 from dealhouse.forecasting.publishing import next_day_forecasts
 from dealhouse.forecasting.series import daily_totals, pack_series
 from dealhouse.operators.joins import unseen
-from dealhouse.operators.versions import first_versions
+from dealhouse.operators.versions import first_versions, version_inputs
 from dealhouse.sources.store import Store
+from dealhouse.sources.table import Table
 from dealhouse.streaming.sinks import start_stream
 
+_OUTCOME = ("deal_value", "won_time")
+FORECAST_INPUT = version_inputs(_OUTCOME)
 
-def start_forecast_refresh(store: Store, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+
+def start_forecast_refresh(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Log a forecast per date in ``forecast_log`` and keep the latest in the reserved fact row.
 
-    The stream must bring whole dates in ascending order. It notes the facts' wins once, when it first starts,
+    Uploads must bring whole dates in ascending order. The stream notes the facts' wins once, when it first starts,
     and then keeps its own record of new deals, so it does not depend on how far the star load has come.
     """
-    history = store.read("fact_deals").select(F.col("deal_id_nk").alias("deal_id"), "won_time", "deal_value")
+    history = store.read("fact_deals").select(F.col("deal_id_nk").alias("deal_id"), *_OUTCOME)
     store.table("forecast_inputs").append(history, "history")
-    return start_stream(store, "forecast_refresh", staged, forecast_dates, interval)
+    return start_stream(store, "forecast_refresh", staging.stream().select(*FORECAST_INPUT), forecast_dates, interval)
 
 
 def forecast_dates(store: Store, staged: DataFrame, token: str) -> None:
     """Record a batch's unseen deals, then forecast after each of its dates, all dates in parallel."""
     inputs = store.table("forecast_inputs")
-    deals = first_versions(staged, ["deal_value", "won_time"]).withColumnRenamed("ingestion_date", "added_on")
+    deals = first_versions(staged, _OUTCOME).withColumnRenamed("ingestion_date", "added_on")
     inputs.append(unseen(deals, inputs.read(), ["deal_id"]), token)
 
     series = pack_series(totals_as_of(inputs.read(), staged), ["ingestion_date"])

@@ -1,12 +1,14 @@
 """Continuous ingestion and loading: from the delivery folder to staging, and from there to the star schema."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealhouse.ingest.workbooks import stage_files
 from dealhouse.operators.joins import unseen
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
+from dealhouse.sources.table import Table
 from dealhouse.streaming.sinks import start_stream
 from dealhouse.warehouse.star import load_rows
 
@@ -23,15 +25,16 @@ def start_workbook_ingest(
     return start_stream(store, "workbook_ingest", folder.stream(files_per_batch), write_batch, interval)
 
 
-def start_star_load(store: Store, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Load a stream of staged rows, which must bring whole dates in ascending order, into the star schema."""
-    return start_stream(store, "star_load", staged, _load_batch, interval)
+def start_star_load(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
+    """Load the star schema as uploads arrive in ``staging``. They must bring whole dates in ascending order.
 
+    A micro-batch cannot be read column by column, and the load scans its input once per table, each time for
+    other columns. So the arrived dates are read from the table's own files instead of being cached. No token
+    is needed, since repeating a load adds nothing.
+    """
 
-def _load_batch(store: Store, staged: DataFrame, token: str) -> None:
-    """The load needs no token, as repeating it adds nothing. It reads the batch once per table."""
-    staged.persist()
-    try:
-        load_rows(store, staged)
-    finally:
-        staged.unpersist()
+    def write_batch(store: Store, arrived: DataFrame, token: str) -> None:
+        dates = arrived.agg(F.collect_set("ingestion_date")).first()[0]
+        load_rows(store, staging.read().where(F.col("ingestion_date").isin(dates)))
+
+    return start_stream(store, "star_load", staging.stream().select("ingestion_date"), write_batch, interval)

@@ -10,20 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 from dealhouse.functions.dates import earliest_first
 from dealhouse.functions.parsing import parse_whole
 from dealhouse.functions.text import or_unknown
-from dealhouse.operators.versions import WIN_COLUMNS, first_wins, latest_versions, top_row
+from dealhouse.operators.versions import WIN_COLUMNS, first_wins, latest_versions, top_row, version_inputs
 from dealhouse.schemas import DAY
 from dealhouse.sources.store import Store
+from dealhouse.sources.table import Table
 from dealhouse.streaming.sinks import add_to_totals, start_stream
 
+STATE_COLUMNS = ("status", "deal_value", "won_time", "lost_reason")
+
+# The staging columns that each stream reads.
+STATE_INPUT = version_inputs(STATE_COLUMNS)
+WIN_INPUT = ("deal_id", *WIN_COLUMNS)
+ACTIVITY_INPUT = ("organization_id", "won_time", "ingestion_date")
+
 PERIOD_DAYS = 7
 WRITES_BETWEEN_COMPACTIONS = 16
 
 
-def start_deal_states(store: Store, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_deal_states(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Keep every deal's latest version in ``deal_states``; read it with ``current_deal_states``."""
     states = latest_versions(
-        staged,
-        ["status", "deal_value", "won_time", "lost_reason"],
+        staging.stream().select(*STATE_INPUT),
+        STATE_COLUMNS,
         first_seen=F.min("ingestion_date"),
         rows_seen=F.count("*"),
     ).withColumnRenamed("ingestion_date", "last_seen")
@@ -33,7 +41,7 @@ def start_deal_states(store: Store, staged: DataFrame, interval: str | None = No
 def upsert_deal_states(store: Store, changed: DataFrame, token: str) -> None:
     """Write only the changed deals, and now and then rewrite the table without their older states."""
     table = store.table("deal_states")
-    if table.has_token(token):
+    if any(write.token == token for write in table.writes()):
         # Spark saves the state of a repeated batch only if that batch is computed again.
         changed.write.format("noop").mode("append").save()
     table.append(changed, token)
@@ -47,19 +55,18 @@ def current_deal_states(store: Store) -> DataFrame:
     return top_row(states, ["deal_id"], [F.col("rows_seen")], states.drop("deal_id").columns)
 
 
-def start_daily_won_value(store: Store, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_daily_won_value(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_won_value`` current, counting each deal once, by its first reported win."""
-    return start_stream(store, "daily_won_value", staged.select("deal_id", *WIN_COLUMNS), count_wins, interval)
+    return start_stream(store, "daily_won_value", staging.stream().select(*WIN_INPUT), count_wins, interval)
 
 
 def count_wins(store: Store, staged: DataFrame, token: str) -> None:
     """Book a batch's wins. A report that is older than the counted one replaces it, on whichever day it was."""
     ledger = store.table("counted_wins")
     report = F.struct(earliest_first("ingestion_date").alias("age"), *WIN_COLUMNS)
-    counted = (
-        ledger.read().join(first_wins(staged), "deal_id", "semi").groupBy("deal_id").agg(F.max(report).alias("counted"))
-    )
-    better = first_wins(staged).join(counted, "deal_id", "left").where(F.isnull("counted") | (report > F.col("counted")))
+    wins = first_wins(staged)
+    counted = ledger.read().join(wins, "deal_id", "semi").groupBy("deal_id").agg(F.max(report).alias("counted"))
+    better = wins.join(counted, "deal_id", "left").where(F.isnull("counted") | (report > F.col("counted")))
     replaced = {"replaced_value": F.col("counted.deal_value"), "replaced_won_time": F.col("counted.won_time")}
     booked = ledger.append(better.withColumns(replaced), token)
 
@@ -70,10 +77,9 @@ def count_wins(store: Store, staged: DataFrame, token: str) -> None:
     add_to_totals(store.table("daily_won_value"), gains.union(losses).toDF("ds", "deals", "won_value"), ["ds"], token)
 
 
-def start_region_activity(store: Store, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_region_activity(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Keep ``region_activity`` current: staged, won and unmatched rows per region and sliding week."""
-    rows = staged.select("organization_id", "won_time", "ingestion_date")
-    return start_stream(store, "region_activity", rows, count_activity, interval)
+    return start_stream(store, "region_activity", staging.stream().select(*ACTIVITY_INPUT), count_activity, interval)
 
 
 def count_activity(store: Store, staged: DataFrame, token: str) -> None:

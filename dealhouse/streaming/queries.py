@@ -1,25 +1,24 @@
 """Each stream, run over the whole history in ``data_dir`` on a working copy; the result is its final table."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dealhouse.functions.deals import money_total, win_value
 from dealhouse.operators.numbering import highest_key
-from dealhouse.schemas import STAR_TABLES
+from dealhouse.schemas import STAGING_COLUMNS, STAR_TABLES
 from dealhouse.sources.store import Store
 from dealhouse.streaming import forecasts, loads, monitors, replay
 from dealhouse.warehouse.star import with_attributes, with_link_counts
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, start: Callable[[Store, DataFrame], StreamingQuery], newest_first: bool
+    spark: SparkSession, data_dir: str, start: replay.StreamStarter, columns: Sequence[str], newest_first: bool
 ) -> Store:
     source = Store(spark, data_dir)
     store = source.working_copy("stream", inherited=STAR_TABLES)
-    replay.replay_staging(store, source.staged(), start, newest_first=newest_first)
+    replay.replay_staging(store, source.staged().select(*columns), start, newest_first=newest_first)
     return store
 
 
@@ -40,7 +39,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema as the staged dates arrive, and return the deals that were added."""
-    store = _replayed(spark, data_dir, loads.start_star_load, newest_first=False)
+    store = _replayed(spark, data_dir, loads.start_star_load, STAGING_COLUMNS, newest_first=False)
     last_old_key = highest_key(Store(spark, data_dir).read("fact_deals"), "deal_id_sk_pk").scalar()
     added = store.read("fact_deals").where(F.col("deal_id_sk_pk") > last_old_key)
     deals = with_link_counts(with_attributes(added, store, "organization_id_nk"), store.read("bridge_deal_product"))
@@ -49,20 +48,23 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_won_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily won value current while the older half of the log arrives after the newer one."""
-    return _replayed(spark, data_dir, monitors.start_daily_won_value, newest_first=True).read("daily_won_value")
+    store = _replayed(spark, data_dir, monitors.start_daily_won_value, monitors.WIN_INPUT, newest_first=True)
+    return store.read("daily_won_value")
 
 
 def stream_deal_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every deal's current state while the older half of the log arrives after the newer one."""
-    return monitors.current_deal_states(_replayed(spark, data_dir, monitors.start_deal_states, newest_first=True))
+    store = _replayed(spark, data_dir, monitors.start_deal_states, monitors.STATE_INPUT, newest_first=True)
+    return monitors.current_deal_states(store)
 
 
 def stream_region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count staged rows and failed organization lookups per region over sliding weeks."""
-    return _replayed(spark, data_dir, monitors.start_region_activity, newest_first=True).read("region_activity")
+    store = _replayed(spark, data_dir, monitors.start_region_activity, monitors.ACTIVITY_INPUT, newest_first=True)
+    return store.read("region_activity")
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the next-day forecast as the staged dates arrive, and return the forecast after each."""
-    store = _replayed(spark, data_dir, forecasts.start_forecast_refresh, newest_first=False)
+    store = _replayed(spark, data_dir, forecasts.start_forecast_refresh, forecasts.FORECAST_INPUT, newest_first=False)
     return store.read("forecast_log").drop("prediction_model")

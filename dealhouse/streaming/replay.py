@@ -1,4 +1,4 @@
-"""Playing stored history through a stream, to fill its tables before it goes live.
+"""Playing stored history through a stream, to see what it would have made of it.
 
 History is delivered in several parts. The stream stops after each part and is started again from its
 checkpoint, as it is when it runs on a schedule.
@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dealhouse.schemas import TABLES
 from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
+from dealhouse.sources.table import Table
 from dealhouse.streaming.loads import start_workbook_ingest
 
+StreamStarter = Callable[[Store, Table], StreamingQuery]
+
 
 def split_by_time(rows: DataFrame, time: Column, parts: int) -> list[DataFrame]:
     """Divide all rows into at most ``parts`` consecutive, equally long spans of a whole-number ``time``."""
@@ -25,18 +29,17 @@ def split_by_time(rows: DataFrame, time: Column, parts: int) -> list[DataFrame]:
 
 
 def replay_staging(
-    store: Store,
-    history: DataFrame,
-    start: Callable[[Store, DataFrame], StreamingQuery],
-    parts: int = 2,
-    newest_first: bool = False,
+    store: Store, history: DataFrame, start: StreamStarter, parts: int = 2, newest_first: bool = False
 ) -> None:
-    """Upload ``history`` to the store's staging table in parts of whole dates, running a stream after each."""
-    staging = store.table("staging_deals")
+    """Upload ``history`` in parts of whole dates, and run a stream after each part.
+
+    The parts go to an unpartitioned staging table of their own, so that uploading them takes no shuffle.
+    """
+    staging = Table(store.spark, store.path("replayed_staging"), TABLES["staging_deals"])
     uploads = split_by_time(history, F.unix_date("ingestion_date"), parts)
     for upload in reversed(uploads) if newest_first else uploads:
         staging.append(upload)
-        start(store, staging.stream()).awaitTermination()
+        start(store, staging).awaitTermination()
 
 
 def replay_deliveries(store: Store, archive: DataFrame, parts: int = 2) -> None:

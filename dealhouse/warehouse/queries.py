@@ -1,11 +1,11 @@
-"""Loads of all staged dates in ``data_dir``, each into its own working copy of the warehouse."""
+"""Loads of all staged dates in ``data_dir``, each into its own working copy, and previews that write nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import is_deal
-from dealhouse.sources.store import Store
-from dealhouse.warehouse import audit, bridge, dimensions, facts, star
+from dealhouse.sources.store import Store, read_tables
+from dealhouse.warehouse import audit, bridge, dimensions, facts, previews, star
 
 
 def _load_dimension(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -> DataFrame:
@@ -62,7 +62,9 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     added = star.load_dates(store).added["fact_deals"]
     attributes = ("organization_id_nk", "region", "owner", "status", "full_date")
     deals = star.with_link_counts(star.with_attributes(added, store, *attributes), store.read("bridge_deal_product"))
-    return deals.select("deal_id_nk", "deal_id_sk_pk", "added_on", "deal_value", "won_time", *attributes, "product_links")
+    return deals.select(
+        "deal_id_nk", "deal_id_sk_pk", "added_on", "deal_value", "won_time", *attributes, "product_links"
+    )
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,27 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "date_fk",
         F.when(is_deal(), F.col("product_links")).alias("product_links"),
     )
+
+
+def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the dimension loads: how many members staging names, how many are new, and the next free key."""
+    store = Store(spark, data_dir)
+    tables = {dimension.table: store.read(dimension.table) for dimension in dimensions.DIMENSIONS}
+    return previews.member_counts(store.staged(), tables)
+
+
+def star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the four dimension keys of every deal on every staged date, also of versions that loads ignore."""
+    store = Store(spark, data_dir)
+    return previews.keys_by_date(store.staged(), facts.read_dimensions(store))
+
+
+def bridge_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all links that staging gives between stored deals and products, with the first date of each."""
+    return bridge.staged_links(*read_tables(spark, data_dir, "staging_deals", "fact_deals", "dim_products"))
+
+
+def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain per staged date why rows find no member in the dimensions as they stand."""
+    store = Store(spark, data_dir)
+    return previews.failed_lookups(store.staged(), facts.read_dimensions(store))

@@ -37,7 +37,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     """Require equal column names, column types and rows."""
     table = actual.toArrow()
-    assert [(field.name, field.type) for field in table.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in table.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert_same_rows(rows(table), rows(expected))
 
 

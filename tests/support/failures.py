@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from dealhouse.sources.table import Location
+from dealhouse.sources.locations import Location
 
 
 @contextmanager

@@ -49,11 +49,15 @@ class StarModel:
             last = _last(group, attributes)
             buyers[key] = {name: "Unknown" if last[name] is None else last[name] for name in attributes}
             for count, proof in (("won_deals", "won_time"), ("lost_deals", "lost_reason")):
-                buyers[key][count] = max(int(row[proof] is not None) if row[count] is None else row[count] for row in group)
+                buyers[key][count] = max(
+                    int(row[proof] is not None) if row[count] is None else row[count] for row in group
+                )
         self._insert("dim_organizations", day, buyers)
 
     def _load_facts(self, batch: list[dict], day: date) -> None:
-        buyers, owners, statuses, days = map(self._keys, ("dim_organizations", "dim_owners", "dim_deal_status", "dim_date"))
+        buyers, owners, statuses, days = map(
+            self._keys, ("dim_organizations", "dim_owners", "dim_deal_status", "dim_date")
+        )
         deals = {}
         for deal_id, group in _group(batch, lambda row: row["deal_id"]).items():
             row = _last(group, EXTRACT_COLUMNS)
@@ -69,7 +73,9 @@ class StarModel:
         self._insert("fact_deals", day, deals)
 
     def _load_links(self, batch: list[dict], day: date) -> None:
-        deals, products, bridge = self._keys("fact_deals"), self._keys("dim_products"), self.tables["bridge_deal_product"]
+        deals, products, bridge = self._keys("fact_deals"), self._keys("dim_products"), self.tables[
+            "bridge_deal_product"
+        ]
         listed = {
             (deal, product)
             for row in batch

@@ -41,8 +41,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "deal_workbooks": _files(draw),
         "extract_rows": _extract_rows(draw),
         "staging_deals": _staging(draw),
-        "dim_owners": _records("dim_owners", (1, 1, "Zed"), (1, 2, "Abe"), (2, 1, "Old"), (4, None, "Nobody"), (6, 3, "Éa")),
-        "dim_products": _records("dim_products", (1, ""), (2, "CRM"), (3, "crm"), (5, "Leads"), (8, "\U0001f4de"), (10, "\uff21")),
+        "dim_owners": _records(
+            "dim_owners", (1, 1, "Zed"), (1, 2, "Abe"), (2, 1, "Old"), (4, None, "Nobody"), (6, 3, "Éa")
+        ),
+        "dim_products": _records(
+            "dim_products", (1, ""), (2, "CRM"), (3, "crm"), (5, "Leads"), (8, "\U0001f4de"), (10, "\uff21")
+        ),
         "dim_organizations": _records(
             "dim_organizations",
             (2, 1, 0, 0, "North", "1-10", "Retail"),
@@ -53,7 +57,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             (9, 3, 0, 0, "North", "1-10", "Legal"),
             (12, 99, 0, 0, "Idle", "1-10", "Idle"),
         ),
-        "dim_deal_status": _records("dim_deal_status", (3, 1, "Open"), (2, 1, "open"), (4, 2, "Won"), (9, None, "Lost")),
+        "dim_deal_status": _records(
+            "dim_deal_status", (3, 1, "Open"), (2, 1, "open"), (4, 2, "Won"), (9, None, "Lost")
+        ),
         "dim_date": [calendar_row(key, day) for key, day in enumerate([*_DAYS[1:7], _DAYS[2], _DAYS[-1]], start=3)],
         "fact_deals": facts,
         "bridge_deal_product": _records("bridge_deal_product", *sorted(pairs)),
@@ -63,8 +69,41 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 _DAYS = [date(2019, 12, 29) + timedelta(days=offset) for offset in (-365, 0, 2, 3, 4, 6, 7, 9, 20, 35, 36, 62, 370)]
 _MONEY = [None, Decimal(0), Decimal("-5.50"), Decimal("0.01"), Decimal(10), Decimal(10), Decimal("99.99"), Decimal(250)]
 _REASONS = [None, None, None, None, "", " ", "Price", " PRICE\t", "Too\u00a0 late", "too late", "Unknown", "ÉCHEC"]
-_IDS = [None, "", "1", " 1 ", "001", "+2", "3", "4", "5", "6", "7", "-8", "7.0", "#7", "\t3", "3\n", "٣", "9" * 20, str(2**63 - 1)]
-_ITEMS = ["", " ", "CRM", " CRM\t", "crm", "\u00a0Leads\n", "Lead  list", "Café", "Cafe\u0301", "\U0001f4de", "\uff21", "\u3000New\u0085"]
+_IDS = [
+    None,
+    "",
+    "1",
+    " 1 ",
+    "001",
+    "+2",
+    "3",
+    "4",
+    "5",
+    "6",
+    "7",
+    "-8",
+    "7.0",
+    "#7",
+    "\t3",
+    "3\n",
+    "\u0663",
+    "9" * 20,
+    str(2**63 - 1),
+]
+_ITEMS = [
+    "",
+    " ",
+    "CRM",
+    " CRM\t",
+    "crm",
+    "\u00a0Leads\n",
+    "Lead  list",
+    "Café",
+    "Cafe\u0301",
+    "\U0001f4de",
+    "\uff21",
+    "\u3000New\u0085",
+]
 
 
 def _records(name: str, *values: tuple) -> list[dict]:
@@ -159,10 +198,13 @@ def _files(draw: random.Random) -> list[dict]:
 
 
 def _extract_rows(draw: random.Random) -> list[dict]:
-    wholes = ["7", " 7 ", "+007", "-0", None, "", " ", str(-(2**63))] * 8 + ["7.0", "1e3", "\t7", "7\n", "٣", str(2**63), "-"]
+    wholes = ["7", " 7 ", "+007", "-0", None, "", " ", str(-(2**63))] * 8
+    wholes += ["7.0", "1e3", "\t7", "7\n", "\u0663", str(2**63), "-"]
     money = ["12", "12.505", "-12.505", " +0.004 ", "0." + "4" * 50, None, "", "9999999999999999.994"] * 8
     money += ["9999999999999999.995", "12.", ".5", "NaN", "1e2", "$12.50", "12,50", "1" * 45]
-    times = [None, "", "2024-02-29", " 02/29/2024 ", "2024-03-10T02:30:00", "12/31/1999 23:59:59", "0001-01-01", "1582-10-10"]
+    times = [
+        None, "", "2024-02-29", " 02/29/2024 ", "2024-03-10T02:30:00", "12/31/1999 23:59:59", "0001-01-01", "1582-10-10"
+    ]
     times += ["2023-02-29", "13/01/2024", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05 23:59:60", "2024-01-05 10:00"]
     times += ["2024-01-05T10:00:00Z", "2024-01-05 10:00:00.5", "0000-01-01", "today", "2024-01-05\t"]
     pools = {
@@ -174,6 +216,10 @@ def _extract_rows(draw: random.Random) -> list[dict]:
         "lost_reason": _REASONS,
     }
     return [
-        {"file_path": draw.choice(_PATHS), "sheet_row": place, **{name: draw.choice(pool) for name, pool in pools.items()}}
+        {
+            "file_path": draw.choice(_PATHS),
+            "sheet_row": place,
+            **{name: draw.choice(pool) for name, pool in pools.items()},
+        }
         for place in draw.sample(range(-70_000, 300_000), 500)
     ]

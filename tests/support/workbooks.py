@@ -38,7 +38,8 @@ def build_workbook(
             return "" if addresses else "<c/>"
         if isinstance(value, str):
             strings.append(f'<t xml:space="preserve">{escape(value)}</t>')
-            value = RawCell("inlineStr", f"<is>{strings[-1]}</is>") if inline else RawCell("s", f"<v>{len(strings) - 1}</v>")
+            shared = RawCell("s", f"<v>{len(strings) - 1}</v>")
+            value = RawCell("inlineStr", f"<is>{strings[-1]}</is>") if inline else shared
         elif not isinstance(value, RawCell):
             value = RawCell("n", f"<v>{value}</v>")
         letters = ("" if column < 26 else chr(64 + column // 26)) + chr(65 + column % 26)
@@ -46,7 +47,10 @@ def build_workbook(
         return f'<c {address} t="{value.kind}">{value.xml}</c>'
 
     def links(**targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{path}"/>' for name, (kind, path) in targets.items())
+        entries = (
+            f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{path}"/>'
+            for name, (kind, path) in targets.items()
+        )
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(entries)}</Relationships>'
 
     lines = (
@@ -56,8 +60,9 @@ def build_workbook(
     sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
     parts = {
         "_rels/.rels": links(rId1=("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><workbookPr date1904="{int(from_1904)}"/><sheets>'
-        '<sheet name="Deals" sheetId="2" r:id="rId2"/><sheet name="Notes" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f'<workbookPr date1904="{int(from_1904)}"/><sheets><sheet name="Deals" sheetId="2" r:id="rId2"/>'
+        '<sheet name="Notes" sheetId="1" r:id="rId1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
             rId1=("worksheet", "worksheets/sheet1.xml"),
             rId2=("worksheet", "/xl/worksheets/sheet2.xml"),
@@ -120,7 +125,10 @@ def _read_cells(content: bytes) -> tuple[list[str], list[dict], datetime]:
         return strings[int(stored)] if kind == "s" else Decimal(stored) if stored and not kind else text(cell, "t")
 
     strings = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     titles, *rows = (
         {re.sub(r"\d", "", cell.getAttribute("r")): value(cell) for cell in row.childNodes if value(cell) != ""}
         for row in tags("xl/" + targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")], "row")

@@ -1,19 +1,25 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from functools import partial
+
 import pytest
 
 from dealhouse.definitions import all_queries, sql_definition
+from dealhouse.session import run_together
 from tests.support.compare import assert_same_result, run_sql
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 OTHERS = {name: query for name, query in all_queries().items() if name not in DEFINED}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def compare_with_sql(spark, query, data_dir):
+    assert_same_result(query(spark, data_dir), run_sql(data_dir, sql_definition(query)))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_result(DEFINED[name](spark, data_dir), run_sql(data_dir, sql_definition(DEFINED[name])))
+def test_query_equals_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    folders = (sample_dir, awkward_dir, empty_dir)
+    run_together(spark, {folder: partial(compare_with_sql, spark, DEFINED[name], folder) for folder in folders})
 
 
 @pytest.mark.parametrize("name", OTHERS)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from dealhouse.forecasting import queries
+from dealhouse.forecasting.models import additive
 from tests.support.compare import assert_same_result, run_sql
 from tests.support.tables import write_snapshot
 
@@ -46,7 +47,9 @@ def write_series(folder, shapes):
             for row, (key, day, value) in enumerate(wins)
         ],
         bridge_deal_product=[{"deal_id_fk": row, "product_id_fk": win[0]} for row, win in enumerate(wins)],
-        dim_organizations=[{"organization_id_sk_pk": KEY_OF[name], "region": name, "industry": name} for name in shapes],
+        dim_organizations=[
+            {"organization_id_sk_pk": KEY_OF[name], "region": name, "industry": name} for name in shapes
+        ],
         staging_deals=[{"staging_raw_id": 1, "ingestion_date": date(2024, 6, 30)}],
     )
 
@@ -169,7 +172,9 @@ def test_keyed_forecasts_cover_every_series(spark, request, tables, query, key,
         SELECT coalesce({key}, -1) AS {key}, max(won_time) - min(won_time) + 1 AS series_days, {total} AS series_total,
                max(won_time) + 1 AS ds, if(series_days = 1, 3, 1) AS priority
         FROM {source} WHERE won_time IS NOT NULL AND deal_value > 0 GROUP BY 1"""
-    assert_same_result(query(spark, data_dir).where("yhat BETWEEN 0 AND 1e12").drop("yhat"), run_sql(data_dir, expected))
+    assert_same_result(
+        query(spark, data_dir).where("yhat BETWEEN 0 AND 1e12").drop("yhat"), run_sql(data_dir, expected)
+    )
 
 
 def test_next_day_forecast_is_dated_by_staging(spark, tmp_path):
@@ -317,9 +322,11 @@ def test_every_deal_gets_a_role_a_label_and_a_probability(spark, request, tables
     data_dir = request.getfixturevalue(tables)
     expected = """
         SELECT deal_id_sk_pk,
-               CASE WHEN label IS NULL THEN 'open' WHEN deal_created_date >= '2024-01-01' THEN 'test' ELSE 'train' END AS role,
+               CASE WHEN label IS NULL THEN 'open'
+                    WHEN deal_created_date >= '2024-01-01' THEN 'test' ELSE 'train' END AS role,
                label
-        FROM (SELECT *, CASE WHEN won_time IS NOT NULL THEN 1 WHEN lost_reason IS NOT NULL THEN 0 END AS label FROM fact_deals)
+        FROM (SELECT *, CASE WHEN won_time IS NOT NULL THEN 1 WHEN lost_reason IS NOT NULL THEN 0 END AS label
+              FROM fact_deals)
         WHERE deal_id_sk_pk <> -2"""
     scored = queries.deal_win_probability(spark, data_dir).where("probability BETWEEN 0 AND 1")
     assert_same_result(scored.drop("probability"), run_sql(data_dir, expected))
@@ -333,3 +340,42 @@ def test_win_probabilities_rank_and_match_unseen_deals(spark, request, tables, l
     area_under_curve = (test.probability.rank()[test.label == 1].sum() - won * (won + 1) / 2) / (won * lost)
     assert area_under_curve > least_area
     assert test.probability.mean() == pytest.approx(test.label.mean(), abs=0.04)
+
+
+def test_open_deals_are_weighted_by_what_their_owner_tends_to_win(spark, tmp_path):
+    outcomes = {1: 80 * ["won"] + 20 * ["lost"] + 10 * ["open"], None: 20 * ["won"] + 80 * ["lost"] + 5 * ["open"]}
+    cells = {"won": {"won_time": LAST_DAY}, "lost": {"lost_reason": "Price"}, "open": {}}
+    deals = [{"owner_id_fk": owner, **cells[outcome]} for owner in outcomes for outcome in outcomes[owner]]
+    facts = [{"deal_id_sk_pk": key, "deal_value": Decimal(100), **deal} for key, deal in enumerate(deals)]
+    result = table(queries.weighted_open_value(spark, write_snapshot(tmp_path, fact_deals=facts)), "owner_id_fk")
+    assert (dict(result.open_deals), dict(result.open_value)) == ({-1: 5, 1: 10}, {-1: 500, 1: 1000})
+    assert list(result.expected_value) == pytest.approx([100, 800], rel=0.1)
+    assert list(result.expected_value) == pytest.approx(list(100 * result.expected_wins))
+
+
+def test_accuracy_sums_up_the_backtest(spark, spiked_dir):
+    trials = table(queries.forecast_backtest(spark, spiked_dir), "region", "priority")
+    scores = table(queries.forecast_accuracy(spark, spiked_dir), "region", "priority")
+    assert len(scores) == 9
+    for (region, priority), score in scores.iterrows():
+        own = trials.loc[region, priority]
+        error = own.yhat - own.y
+        place = scores.mae[region].rank(method="first")[priority]
+        expected = [error.abs().mean(), (error**2).mean() ** 0.5, error.mean(), error.abs().sum() / own.y.sum(), place]
+        assert list(score) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("shape, selected", [("rising", [True, False, False]), ("single", [False, False, True])])
+def test_the_selected_model_gives_the_published_forecast(spark, tmp_path, shape, selected):
+    data_dir = write_series(tmp_path, {shape: SHAPES[shape]})
+    models = table(queries.select_forecast(spark, data_dir), "priority")
+    assert list(models.selected) == selected
+    assert list(models.yhat[selected]) == [queries.next_day_forecast(spark, data_dir).first().predicted_deal_value]
+
+
+def test_the_raw_batch_can_be_counted_on_top_of_the_facts(spark, awkward_dir):
+    days = table(queries.daily_series_with_batch(spark, awkward_dir), "ds")
+    (row,) = queries.next_day_forecast_with_batch(spark, awkward_dir).collect()
+    assert (row.series_days, row.series_total) == (len(days), days.history_value.sum() + days.batch_value.sum())
+    (fit,) = additive.fit_many([days.y.to_numpy()])
+    assert row.predicted_deal_value == pytest.approx(max(*fit.forecast(1), 0))

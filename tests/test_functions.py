@@ -14,7 +14,9 @@ CASES = {
     parsing.parse_whole: {
         **dict.fromkeys(["7", " 7 ", "007", "+7", "0" * 30 + "7"], 7),
         str(-(2**63)): -(2**63),
-        **dict.fromkeys([None, "", " ", "+", "7.0", "7.", "1e3", "#7", "7 7", "\t7", "7\n", "٣", "7L", str(2**63)]),
+        **dict.fromkeys(
+            [None, "", " ", "+", "7.0", "7.", "1e3", "#7", "7 7", "\t7", "7\n", "\u0663", "7L", str(2**63)]
+        ),
     },
     parsing.parse_money: {
         " 12 ": Decimal(12),
@@ -28,7 +30,9 @@ CASES = {
         **dict.fromkeys(["2024-02-29", " 02/29/2024 ", "2024-02-29T00:00:00"], datetime(2024, 2, 29)),
         **dict.fromkeys(["2024-03-10 02:30:00", "03/10/2024T02:30:00"], datetime(2024, 3, 10, 2, 30)),
         **dict.fromkeys([None, "", "now", "2024", "2024-2-9", "2023-02-29", "29/02/2024", "0000-01-01"]),
-        **dict.fromkeys(f"2024-01-05 {clock}" for clock in ("10:00", "24:00:00", "23:59:60", "10:00:00Z", "10:00:00.5")),
+        **dict.fromkeys(
+            f"2024-01-05 {clock}" for clock in ("10:00", "24:00:00", "23:59:60", "10:00:00Z", "10:00:00.5")
+        ),
     },
     parsing.extract_date: {
         **dict.fromkeys(["deals_2024-02-29.xlsx", "a/b/deals_2024-02-29.xlsx"], date(2024, 2, 29)),
@@ -37,8 +41,8 @@ CASES = {
     },
     parsing.parent_folder: {"a/b/c": "a/b", "c": "", "/c": "", "a\nb/": "a\nb"},
     text.split_list: {"a,,b,": ["a", "", "b", ""], "": [""], None: None},
-    text.strip_white_space: {"\t  a  b\r\n　": "a  b", " \u0085": "", "​a\x1f": "​a\x1f", "à": "à"},
-    text.fold_case_and_spacing: {" TOO\t Late\n": "too late", "ÉCHEC": "échec", " ": ""},
+    text.strip_white_space: {"\t\u00a0 a  b\r\n\u3000": "a  b", " \u0085": "", "\u200ba\x1f": "\u200ba\x1f", "à": "à"},
+    text.fold_case_and_spacing: {" TOO\t\u00a0Late\n": "too late", "ÉCHEC": "échec", "\u2003": ""},
     text.or_unknown: {None: "Unknown", "": ""},
 }
 

@@ -5,12 +5,15 @@ import pytest
 from dealhouse.maintenance.duplicates import merge_copies
 from dealhouse.maintenance.integrity import audit_keys
 from dealhouse.maintenance.links import sync_links
+from dealhouse.maintenance.owners import split_shared_keys
 from dealhouse.maintenance.repairs import repair_keys
 from dealhouse.maintenance.updates import ignored_changes, upsert_facts
+from dealhouse.maintenance.variants import product_variants
 from dealhouse.schemas import STAR_TABLES
 from dealhouse.warehouse.facts import KEY_COLUMNS
 from tests.support.compare import rows
 from tests.support.failures import stop_at_write
+from tests.support.tables import frame
 
 EMPTY_FORECAST_ROW = (-2, *[None] * 16)
 
@@ -76,3 +79,26 @@ def test_a_merge_that_stopped_is_finished_by_running_it_again(awkward_store, tab
         merge_copies(awkward_store)
     merge_copies(awkward_store)
     assert contents(awkward_store) == contents(undisturbed)
+
+
+def test_splitting_owner_keys_leaves_each_key_once_and_survives_a_stop(awkward_store):
+    before = violations(awkward_store)
+    with stop_at_write("dim_owners"):
+        split_shared_keys(awkward_store)
+    changes = rows(split_shared_keys(awkward_store))
+    after = violations(awkward_store)
+    assert [change[:-1] for change in changes] == [(7, 1, 1, "Zed"), (8, 1, 2, "Abe")]
+    assert sum(change[-1] for change in changes) > 0
+    assert after["owner_id_sk_pk", "repeated"] == 0
+    assert after["owner_id_fk", "orphan"] == before["owner_id_fk", "orphan"]
+    assert rows(awkward_store.read("dim_owners"))[0] == (1, None, "Unknown", None)
+    assert split_shared_keys(awkward_store).isEmpty()
+
+
+def test_product_variants_point_to_the_most_linked_spelling(spark):
+    names = ["Café Pack", "CAFE  PACK", "Cafe\u0301\tpack", "Cafe Packs", "", "crm", "CRM"]
+    products = frame(spark, "dim_products", [{"product_sk_pk": key, "product": name} for key, name in enumerate(names)])
+    bridge = frame(spark, "bridge_deal_product", [{"product_id_fk": key} for key in (0, 1, 1, 3, 3, 3, 99)])
+    assert rows(product_variants(products, bridge), "product_sk_pk", "links", "usual_sk") == [
+        (0, 1, 1), (2, 0, 1), (6, 0, 5)
+    ]

@@ -7,7 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dealhouse.forecasting.fitting import ADDITIVE, BOOSTED_TREES, HOLT_WINTERS, forecast_with_each, forecast_with_fallback
+from dealhouse.forecasting.fitting import (
+    ADDITIVE,
+    BOOSTED_TREES,
+    HOLT_WINTERS,
+    forecast_with_each,
+    forecast_with_fallback,
+)
 from dealhouse.forecasting.models import additive, smoothing, trees
 from dealhouse.forecasting.series import pack_series
 from tests.support.compare import rows
@@ -19,7 +25,7 @@ AMOUNTS = st.one_of(st.just(0.0), st.floats(0.01, 1e16))
 @given(st.lists(AMOUNTS, min_size=2, max_size=80))
 def test_the_additive_fit_is_finite_and_never_worse_than_the_mean(values):
     y = np.array(values)
-    fit = additive.fit(y)
+    (fit,) = additive.fit_many([y])
     fitted = sum(fit.components(np.arange(len(y))).values())
     assert np.isfinite(fit.forecast(7)).all()
     assert np.mean((y - fitted) ** 2) <= y.var() + (1e-6 * y.max()) ** 2
@@ -32,23 +38,27 @@ def test_the_additive_fit_recovers_its_parts_from_noise():
         "weekly": 60 * np.sin(2 * np.pi * t / 7),
         "yearly": 90 * np.cos(2 * np.pi * t / 365.25),
     }
-    found = additive.fit(sum(truth.values()) + np.random.default_rng(0).normal(0, 20, len(t))).components(t)
+    (fit,) = additive.fit_many([sum(truth.values()) + np.random.default_rng(0).normal(0, 20, len(t))])
+    found = fit.components(t)
     assert all(np.abs(found[name] - truth[name]).mean() < 4 for name in truth)
 
 
 def test_the_slope_changes_meet_the_conditions_of_the_penalised_optimum():
-    t = np.arange(600)
-    y = 300 + 200 * np.sin(t / 90) + np.random.default_rng(1).normal(0, 30, len(t))
-    fit = additive.fit(y)
-    residuals = (y - sum(fit.components(t).values())) / y.max()
-    pull = residuals @ np.maximum(t[:, None] - fit.changepoints, 0) / t[-1]
-    penalty, changes = np.mean(residuals**2) / additive.SLOPE_CHANGE_SCALE, np.diff(fit.slopes())
-    assert 0 < np.count_nonzero(changes) < 25 and np.abs(pull).max() <= 1.02 * penalty
-    assert pull[changes != 0] == pytest.approx(penalty * np.sign(changes[changes != 0]), rel=0.02)
+    draw = np.random.default_rng(1)
+    series = [np.abs(draw.normal(0, 1, days).cumsum().cumsum()) for days in [*range(3, 60), 600, 600, 1500]]
+    series += [np.abs(np.arange(days) - days // 2) * 1.0 for days in range(3, 60)]
+    series += [np.r_[1, draw.random(days) < 0.05, 1] * 1.0 for days in range(1, 900, 7)]
+    for y, fit in zip(series, additive.fit_many(series), strict=True):
+        t, last = np.arange(len(y)), int(0.8 * len(y)) - 1
+        residuals = (y - sum(fit.components(t).values())) / y.max()
+        pull = {day: residuals @ np.maximum(t - day, 0) / t[-1] for day in np.rint(np.linspace(0, last, 26))}
+        penalty = np.mean(residuals**2) / additive.SLOPE_CHANGE_SCALE
+        assert max(map(abs, pull.values())) <= penalty + 1e-6
+        assert [pull[day] for day in fit.changepoints] == pytest.approx(penalty * np.sign(fit.slope_changes), abs=1e-6)
 
 
 def test_a_series_of_centuries_is_fitted_block_by_block():
-    assert additive.fit(np.arange(100_000.0)).forecast(1) == pytest.approx([100_000])
+    assert additive.fit_many([np.arange(100_000.0)])[0].forecast(1) == pytest.approx([100_000])
 
 
 def smooth_by_hand(y, alpha, beta, gamma):
@@ -82,7 +92,9 @@ def tree_by_hand(features, residuals, depth):
 
     if depth == 0 or len(residuals) == 0:
         return np.full(len(residuals), residuals.sum() / (len(residuals) + 1))
-    left = max((codes <= limit for codes in features for limit in set(codes)), key=lambda side: score(side) + score(~side))
+    left = max(
+        (codes <= limit for codes in features for limit in set(codes)), key=lambda side: score(side) + score(~side)
+    )
     values = np.empty(len(residuals))
     for side in (left, ~left):
         values[side] = tree_by_hand(features[:, side], residuals[side], depth - 1)
@@ -102,6 +114,11 @@ def test_boosting_cells_equals_boosting_their_rows_by_hand():
     assert values[place] == pytest.approx(expected)
 
 
+def test_an_unseen_cell_follows_its_neighbours_and_gets_no_empty_leaf():
+    features, sums, counts = np.array([[0, 1, 2, 3]]), np.array([0, 10.0, 30.0, 0]), np.array([0, 1.0, 1.0, 0])
+    assert trees.boost(features, sums, counts, np.zeros(4, int), trees.Settings()) == pytest.approx([10, 10, 30, 30])
+
+
 def test_trees_carry_weekday_and_month_end_patterns_forward():
     days = [date(1969, 6, 1) + timedelta(days=step) for step in range(830)]
     truth = np.array([50.0 + 100 * (day.weekday() < 5) + 300 * (day.day > 28) + day.month for day in days])

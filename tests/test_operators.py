@@ -35,7 +35,9 @@ def test_keys_continue_after_the_highest_stored_one(spark, stored, first):
 def test_groups_are_numbered_across_blocks(spark):
     draw = random.Random(0)
     places = {"dense": range(65_000, 66_000), "sparse": draw.sample(range(-(2**40), 2**40), 50), "single": [9]}
-    lines = spark.createDataFrame([(name, place) for name in places for place in places[name]], "file string, place long")
+    lines = spark.createDataFrame(
+        [(name, place) for name in places for place in places[name]], "file string, place long"
+    )
     expected = [(name, place, n) for name in places for n, place in enumerate(sorted(places[name]), start=1)]
     assert rows(number_within(lines, "file", "place", "n"), "file", "place", "n") == sorted(expected)
 
@@ -43,13 +45,15 @@ def test_groups_are_numbered_across_blocks(spark):
 def test_ranks_are_shared_by_ties_that_span_partitions(spark):
     draw = random.Random(0)
     scores = [(draw.choice([1, 1, 1, 2, 3]), draw.choice([0, 0, draw.randrange(50)]), who) for who in range(600)]
-    ranked = rank_descending(spark.createDataFrame(scores, "year int, score int, who int"), "year", "score", "who", "rank")
+    ranked = rank_descending(
+        spark.createDataFrame(scores, "year int, score int, who int"), "year", "score", "who", "rank"
+    )
     expected = [(*own, 1 + sum(year == own[0] and score > own[1] for year, score, _ in scores)) for own in scores]
     assert rows(ranked, "year", "score", "who", "rank") == sorted(expected)
 
 
 def test_the_top_row_is_taken_whole_with_nulls_least(spark):
-    versions = [(1, 1, "z", 9), (1, 2, None, 9), (1, 2, "\U0001f600", None), (1, 2, "Ａ", 5), (2, 1, None, None)]
+    versions = [(1, 1, "z", 9), (1, 2, None, 9), (1, 2, "\U0001f600", None), (1, 2, "\uff21", 5), (2, 1, None, None)]
     table = spark.createDataFrame(versions, "key int, rank int, name string, size int")
     top = top_row(table, ["key"], [F.col("rank")], ["name", "size"], seen=F.count("*"))
     assert rows(top) == [(1, "\U0001f600", None, 4), (2, None, None, 1)]
@@ -65,9 +69,15 @@ def test_gaps_are_filled_within_each_series_and_up_to_given_ends(spark):
 @pytest.mark.parametrize("min_count, max_size", [(5, 4), (30, 3), (1000, 2)])
 def test_frequent_sets_equal_those_counted_by_brute_force(spark, min_count, max_size):
     draw = random.Random(0)
-    baskets = [set(draw.choices(range(-3, 30), [1 / rank for rank in range(1, 34)], k=draw.randint(1, 8))) for _ in range(300)]
+    baskets = [
+        set(draw.choices(range(-3, 30), [1 / rank for rank in range(1, 34)], k=draw.randint(1, 8))) for _ in range(300)
+    ]
     baskets += [set(range(100, 112))] * 5 + [set(range(20, 45))]
-    entries = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "n long, item long")
-    counts = Counter(each for items in baskets for size in range(max_size) for each in combinations(sorted(items), size + 1))
+    entries = spark.createDataFrame(
+        [(n, item) for n, items in enumerate(baskets) for item in items], "n long, item long"
+    )
+    counts = Counter(
+        each for items in baskets for size in range(max_size) for each in combinations(sorted(items), size + 1)
+    )
     found = frequent_itemsets(entries, "n", "item", min_count, max_size)
     assert rows(found, "items", "baskets") == sorted((list(each), n) for each, n in counts.items() if n >= min_count)

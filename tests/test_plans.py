@@ -1,0 +1,110 @@
+"""The physical plans: what is read, what is shuffled, and that hot keys are split."""
+
+import re
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from dealhouse.forecasting import queries as forecasting
+from dealhouse.forecasting.fitting import forecast_with_fallback
+from dealhouse.forecasting.series import daily_totals, pack_series, sorted_won_deals
+from dealhouse.operators.numbering import number_rows
+from dealhouse.reports import queries as reports
+from dealhouse.sources.store import Store
+from dealhouse.warehouse.facts import read_dimensions, resolve_keys
+from dealhouse.warehouse.views import product_shares, with_organization
+
+
+def final_plan(result):
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_share(result):
+    sizes = [row["count"] for row in result.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def as_if_large(settings):
+    """Scale Spark's size limits down, so that a few thousand rows are planned as terabytes would be."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.shuffle.partitions": "40",
+        }
+    )
+
+
+@pytest.fixture
+def skewed(spark, tmp_path):
+    """Stored rows of one ``day``, of which a third share the ``key`` 1."""
+    spark.range(0, 30_000, numPartitions=4).selectExpr(
+        "id", "IF(id % 3 = 0, 1, id) AS key", "xxhash64(id) AS noise", "DATE '2020-01-02' AS day"
+    ).write.parquet(str(tmp_path / "skewed"))
+    return spark.read.parquet(str(tmp_path / "skewed"))
+
+
+def test_a_forecast_reads_three_fact_columns_and_only_wins(spark, awkward_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(forecasting.forecast_additive(spark, awkward_dir))
+    assert "ReadSchema: struct<deal_value:decimal(18,2),won_time:date,organization_sk:bigint>" in plan
+    assert "GreaterThan(deal_value,0.00)" in plan and "partial_sum(deal_value" in plan
+
+
+def test_choosing_versions_combines_before_the_shuffle_and_skips_later_columns(spark, awkward_dir):
+    plan = final_plan(forecasting.staged_won_series(spark, awkward_dir))
+    assert "partial_max(struct(" in plan and "lost_reason" not in plan
+
+
+def test_one_date_opens_only_its_own_staging_files(spark, store, awkward_dir):
+    store.table("staging_deals").append(Store(spark, awkward_dir).staged())
+    plan = final_plan(store.staged(date(2020, 1, 1), date(2020, 1, 1)))
+    assert re.search(r"PartitionFilters: \[isnotnull\(ingestion_date", plan) and "DataFilters: []" in plan
+
+
+def test_a_filter_on_a_forecast_does_not_fit_it_twice(awkward_store):
+    forecast = forecast_with_fallback(pack_series(daily_totals(awkward_store.read("fact_deals"))))
+    assert final_plan(forecast.where("error IS NULL")).count("ArrowEvalPython") == 1
+
+
+def test_top_buyers_are_cut_before_the_shuffle_and_share_one_scan(spark, awkward_dir):
+    plan = final_plan(reports.top_organizations(spark, awkward_dir))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
+    assert len(re.findall(r"FileScan parquet \[deal_value", plan)) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_organization_is_split_in_the_fact_lookup(skewed, awkward_store):
+    deals = skewed.selectExpr(
+        "noise",
+        *(f"key AS {name}" for name in ("organization_id", "owner_id", "status_id", "owner", "status")),
+        *(f"day AS {name}" for name in ("deal_created_date", "added_on")),
+    )
+    assert final_plan(resolve_keys(deals, read_dimensions(awkward_store))).count("SortMergeJoin(skew=true)") == 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_organization_is_split_on_the_way_to_its_series(skewed, awkward_store):
+    facts = skewed.selectExpr("key AS organization_sk", "day AS won_time", "abs(noise) / 7 AS deal_value")
+    daily = daily_totals(with_organization(facts, awkward_store.read("dim_organizations")), ["region"])
+    assert "SortMergeJoin(skew=true)" in final_plan(daily)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_deal_with_a_third_of_all_links_is_split(skewed):
+    facts = skewed.selectExpr("id AS deal_id_sk_pk", "day AS won_time", "1 AS deal_value")
+    bridge = skewed.selectExpr("key AS deal_id_fk", "noise AS product_id_fk")
+    assert "SortMergeJoin(skew=true)" in final_plan(product_shares(facts, bridge))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_huge_day_is_spread_over_all_tasks_when_numbering_and_sorting(skewed):
+    assert largest_share(number_rows(skewed, ["day", "id"], "number")) < 0.1
+    facts = skewed.selectExpr("id AS deal_id_sk_pk", "day AS won_time", "key AS deal_value")
+    assert largest_share(sorted_won_deals(facts)) < 0.1

@@ -23,7 +23,8 @@ from tests.support.tables import awkward_tables, frame, write_snapshot
 from tests.support.workbooks import build_workbook, deliver, read_archive
 
 # Two made-up extracts with a repeated deal, a re-sent win, a renamed owner, bad ids and a bad date.
-HEADER = "Deal_ID Product_Name Deal_Value Deal_Created_Date Won_Time Lost_Reason Status_Id Status Owner_Id Owner Organization_ID"
+HEADER = ["Deal_ID", "Product_Name", "Deal_Value", "Deal_Created_Date", "Won_Time", "Lost_Reason"]
+HEADER += ["Status_Id", "Status", "Owner_Id", "Owner", "Organization_ID"]
 EXTRACTS = {
     "2025-02-10": [
         [101, "CRM, Leads", 100, "2025-02-01", "2025-02-07", None, 2, "Won", 7, "A", 10],
@@ -43,7 +44,7 @@ EXTRACTS = {
 
 @pytest.fixture
 def deliveries(spark, tmp_path):
-    files = {f"deals_{day}.xlsx": build_workbook([HEADER.split(), *lines]) for day, lines in EXTRACTS.items()}
+    files = {f"deals_{day}.xlsx": build_workbook([HEADER, *lines]) for day, lines in EXTRACTS.items()}
     return DeliveryFolder(spark, deliver(tmp_path / "deliveries", files))
 
 
@@ -98,8 +99,12 @@ def test_setup_creates_all_tables_and_one_forecast_row_however_often_it_runs(spa
 def test_two_daily_runs_build_the_expected_warehouse(store, deliveries, caplog):
     caplog.set_level(logging.INFO, "dealhouse")
     first = run_day(store, deliveries, "2025-02-10")
-    assert caplog.messages == first.load.audit == ["Update complete. Checked 6 staging rows for ingestion_date 2025-02-10."]
-    assert rows(first.forecast, "series_total", "ds", "predicted_won_time") == [(140, date(2025, 2, 10), date(2025, 2, 11))]
+    assert caplog.messages == first.load.audit == [
+        "Update complete. Checked 6 staging rows for ingestion_date 2025-02-10."
+    ]
+    assert rows(first.forecast, "series_total", "ds", "predicted_won_time") == [
+        (140, date(2025, 2, 10), date(2025, 2, 11))
+    ]
     with_raw_batch = history_and_batch(store.read("fact_deals"), first.upload.staged)
     assert [y for _, y in rows(regular_series(daily_totals(with_raw_batch)), "ds", "y")] == [200, 0, 110]
 
@@ -119,7 +124,9 @@ def test_two_daily_runs_build_the_expected_warehouse(store, deliveries, caplog):
         (5, 105, 0, 2, 2, 2, 1861),
         (6, 106, 25, 3, 3, 2, -1),
     ]
-    assert rows(tables["bridge_deal_product"]) == [(1, 3), (1, 4), (2, 4), (3, 1), (3, 3), (3, 5), (4, 2), (5, 3), (6, 4)]
+    assert rows(tables["bridge_deal_product"]) == [
+        (1, 3), (1, 4), (2, 4), (3, 1), (3, 3), (3, 5), (4, 2), (5, 3), (6, 4)
+    ]
     stored = forecast_row(store)
     assert (stored.predicted_won_time, stored.prediction_model) == (date(2025, 2, 12), "additive_regression")
     assert abs(stored.prediction_timestamp - datetime.now()) < timedelta(minutes=10)
@@ -132,7 +139,9 @@ def test_a_run_repeated_after_a_stop_doubles_only_staging(store, deliveries):
     assert [store.read(name).count() for name in ("staging_deals", *STAR_TABLES)] == [12, 2, 4, 2, 3, 1868, 6, 7]
 
 
-@pytest.mark.parametrize("day, error", [("2025-02-13", FileNotFoundError), ("20250210", ValueError), ("2025-02-30", ValueError)])
+@pytest.mark.parametrize(
+    "day, error", [("2025-02-13", FileNotFoundError), ("20250210", ValueError), ("2025-02-30", ValueError)]
+)
 def test_a_bad_or_undelivered_date_fails_before_any_write(store, deliveries, day, error):
     with pytest.raises(error):
         run_day(store, deliveries, day)
@@ -167,7 +176,9 @@ def test_daily_runs_over_the_sample_workbooks_match_the_model(spark, sample_dir)
     for day in sorted({row["ingestion_date"] for row in staged}):
         batch = [row for row in staged if row["ingestion_date"] == day]
         growth = [sum(row.get("added_on") == day for row in table) for table in model.load(batch).tables.values()]
-        expected.append((day, len(batch), *growth, sum(row["deal_value"] for row in model.wins()), day + timedelta(days=1)))
+        expected.append(
+            (day, len(batch), *growth, sum(row["deal_value"] for row in model.wins()), day + timedelta(days=1))
+        )
     runs = rows(queries.daily_run(spark, sample_dir))
     assert [run[:-1] for run in runs] == expected
     assert all(0 < run[-1] < 1e6 for run in runs)

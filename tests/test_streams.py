@@ -10,7 +10,6 @@ from dealhouse.schemas import STAR_TABLES
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
 from dealhouse.streaming import forecasts, loads, monitors, queries
-from dealhouse.streaming.replay import replay_staging
 from tests.support.compare import assert_same_result, rows, run_sql
 from tests.support.failures import stop_at_write
 from tests.support.star_model import StarModel, read_records
@@ -24,7 +23,7 @@ def stream_store(spark, awkward_dir, tmp_path):
 
 
 def run(store, start):
-    start(store, store.table("staging_deals").stream()).awaitTermination()
+    start(store, store.table("staging_deals")).awaitTermination()
 
 
 def upload(store, records):
@@ -77,15 +76,18 @@ def test_each_date_gets_the_forecast_of_its_own_history(spark, stream_store, awk
     for day in sorted({row["ingestion_date"] for row in staged}):
         wins = model.load([row for row in staged if row["ingestion_date"] == day]).wins()
         start, after = min(row["won_time"] for row in wins), max(row["won_time"] for row in wins) + timedelta(days=1)
-        expected.append((day, (after - start).days, sum(row["deal_value"] for row in wins), after, day + timedelta(days=1)))
+        expected.append(
+            (day, (after - start).days, sum(row["deal_value"] for row in wins), after, day + timedelta(days=1))
+        )
     in_two_parts = rows(queries.stream_forecast_refresh(spark, awkward_dir))
     assert [row[:-1] for row in in_two_parts] == expected
 
     upload(stream_store, [row for row in staged if row["ingestion_date"] < date(2020, 1, 1)])
     with stop_at_write("forecast_log", after_publishing=True):
         run(stream_store, forecasts.start_forecast_refresh)
-    later = Store(spark, awkward_dir).staged(first=date(2020, 1, 1))
-    replay_staging(stream_store, later, forecasts.start_forecast_refresh, parts=3)
+    for month in (1, 2):
+        upload(stream_store, [row for row in staged if row["ingestion_date"].month == month])
+        run(stream_store, forecasts.start_forecast_refresh)
     assert rows(stream_store.read("forecast_log").drop("prediction_model")) == in_two_parts
     reserved = stream_store.read("fact_deals").where("deal_id_sk_pk = -2")
     assert rows(reserved, "predicted_won_time", "predicted_deal_value") == [in_two_parts[-1][-2:]]
@@ -125,7 +127,7 @@ def test_running_streams_carry_a_new_workbook_into_the_star(spark, store, tmp_pa
     folder = DeliveryFolder(spark, str(tmp_path / "deliveries"))
     streams = [
         loads.start_workbook_ingest(store, folder, interval="200 milliseconds"),
-        loads.start_star_load(store, store.table("staging_deals").stream(), interval="200 milliseconds"),
+        loads.start_star_load(store, store.table("staging_deals"), interval="200 milliseconds"),
     ]
     try:
         deliver(tmp_path / "desk", {"deals_2020-01-03.xlsx": build_workbook([["Deal_ID", "Product_Name"], [8, "A,B"]])})

@@ -76,7 +76,9 @@ def test_serials_follow_the_workbooks_date_system(serial, from_1904, expected):
     assert FirstTab(build_workbook([], from_1904=from_1904)).time_text(Decimal(serial)) == expected
 
 
-@pytest.mark.parametrize("stored, text", [("240.0", "240"), ("5E+9", "5000000000"), ("1.5E-3", "0.0015"), ("-0.0", "0")])
+@pytest.mark.parametrize(
+    "stored, text", [("240.0", "240"), ("5E+9", "5000000000"), ("1.5E-3", "0.0015"), ("-0.0", "0")]
+)
 def test_numbers_are_written_in_plain_digits(stored, text):
     assert number_text(Decimal(stored)) == text
 
@@ -92,7 +94,9 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
 
 def test_unfit_files_are_reported_and_give_no_rows(spark, store, tmp_path):
     upload = stage_files(store, DeliveryFolder(spark, deliver(tmp_path / "in box", FILES)).read())
-    assert rows(upload.staged, "file_path", "deal_id") == [(f"incomplete/{NAME}", 1), (f"incomplete/{NAME}", 2), (f"ok/{NAME}", 7)]
+    assert rows(upload.staged, "file_path", "deal_id") == [
+        (f"incomplete/{NAME}", 1), (f"incomplete/{NAME}", 2), (f"ok/{NAME}", 7)
+    ]
     assert rows(store.read("skipped_files"), "file_path", "reason") == sorted(list(zip(FILES, VERDICTS))[2:])
 
 
@@ -106,7 +110,9 @@ def test_cells_are_typed_and_rows_numbered(spark, store):
         [None, "only a note"],
     ]
     staged = stage_files(store, archive(spark, {NAME: build_workbook(sheet)})).staged
-    assert rows(staged, "staging_raw_id", "deal_id", "deal_value", "won_time", "owner_id", "region", "ingestion_date") == [
+    assert rows(
+        staged, "staging_raw_id", "deal_id", "deal_value", "won_time", "owner_id", "region", "ingestion_date"
+    ) == [
         (1, 5_000_000_000, Decimal("12.51"), datetime(2025, 2, 10, 6), "7", None, DAY),
         (2, 8, Decimal("-0.01"), datetime(2025, 2, 9), " 7.0 ", None, DAY),
         (3, None, None, None, "7.25", None, DAY),
@@ -130,7 +136,19 @@ def test_a_day_reads_only_its_own_files(spark, tmp_path):
 
 
 def test_restored_files_keep_any_path_and_stay_inside_the_folder(spark, tmp_path):
-    paths = ["../up", "/rooted", "_old/.x", "a//b", "a/", "c:\\d", "50% + more", "[x]{y}*?", "day=1/é \U0001f4c8", "e.gz", "new\nline"]
+    paths = [
+        "../up",
+        "/rooted",
+        "_old/.x",
+        "a//b",
+        "a/",
+        "c:\\d",
+        "50% + more",
+        "[x]{y}*?",
+        "day=1/é \U0001f4c8",
+        "e.gz",
+        "new\nline",
+    ]
     files = {path: path.encode() for path in paths} | {"_old/ze%ro": b""}
     folder = restore_files(archive(spark, files), DeliveryFolder(spark, str(tmp_path / "in box"), escaped=True))
     assert rows(folder.read()) == sorted(files.items())
