@@ -28,17 +28,16 @@ def keep_survivors(rows: DataFrame, key: str, copies: DataFrame) -> DataFrame:
     return rows.join(merged, key, "left_anti")
 
 
-def point_to_survivors(rows: DataFrame, pointer: str, copies: DataFrame, how: str = "left") -> DataFrame:
-    """Redirect a foreign key from copies to their survivors; ``inner`` keeps only the rows concerned."""
-    redirected = rows.join(copies.select(F.col("key").alias(pointer), "survivor"), pointer, how)
+def point_to_survivors(rows: DataFrame, pointer: str, copies: DataFrame) -> DataFrame:
+    """Redirect a foreign key from copies to their survivors."""
+    redirected = rows.join(copies.select(F.col("key").alias(pointer), "survivor"), pointer, "left")
     return redirected.withColumn(pointer, F.coalesce("survivor", pointer)).drop("survivor")
 
 
 def merge_links(bridge: DataFrame, deal_copies: DataFrame) -> DataFrame:
-    """Move the links of merged deals to their survivors, each pair once. The other links are not regrouped."""
-    moved = point_to_survivors(bridge, "deal_id_fk", deal_copies, "inner")
-    untouched = bridge.join(deal_copies.select(F.col("key").alias("deal_id_fk")), "deal_id_fk", "left_anti")
-    return untouched.unionByName(moved.groupBy(*LINK_COLUMNS).agg(F.min("added_on").alias("added_on")))
+    """Move the links of merged deals to their survivors, and keep each pair once."""
+    moved = point_to_survivors(bridge, "deal_id_fk", deal_copies)
+    return moved.groupBy(*LINK_COLUMNS).agg(F.min("added_on").alias("added_on"))
 
 
 def merge_copies(store: Store) -> DataFrame:

@@ -33,7 +33,7 @@ def frequent_bundles(
     ``lift`` is how much more often a set sells than it would if its products sold independently.
     """
     wins = facts.where(is_win()).select(F.col("deal_id_sk_pk").alias("deal_id_fk"))
-    sold = materialize(bridge.select("deal_id_fk", "product_id_fk").join(wins, "deal_id_fk", "semi"))
+    sold = materialize(bridge.select("deal_id_fk", "product_id_fk").distinct().join(wins, "deal_id_fk", "semi"))
     all_baskets = sold.select("deal_id_fk").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets / one_in))
     sets = frequent_itemsets(sold, "deal_id_fk", "product_id_fk", needed, max_size)

@@ -2,7 +2,7 @@
 WITH RECURSIVE sold AS MATERIALIZED (
     SELECT deal_id_fk AS basket, product_id_fk AS item, count(DISTINCT deal_id_fk) OVER () AS n,
            count(*) OVER (PARTITION BY product_id_fk) AS item_baskets
-    FROM bridge_deal_product JOIN fact_deals ON deal_id_fk = deal_id_sk_pk
+    FROM (SELECT DISTINCT * FROM bridge_deal_product) JOIN fact_deals ON deal_id_fk = deal_id_sk_pk
     WHERE won_time IS NOT NULL AND deal_value > 0
 ), subsets AS (
     SELECT basket, n, item AS last_item, item::VARCHAR AS bundle, 1 AS bundle_size, item_baskets / n AS expected FROM sold

@@ -62,7 +62,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "dim_date": [calendar_row(key, day) for key, day in enumerate([*_DAYS[1:7], _DAYS[2], _DAYS[-1]], start=3)],
         "fact_deals": facts,
-        "bridge_deal_product": _records("bridge_deal_product", *sorted(pairs)),
+        "bridge_deal_product": _records("bridge_deal_product", *sorted(pairs), *sorted(pairs)[::40]),
     }
 
 
