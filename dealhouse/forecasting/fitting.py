@@ -1,5 +1,6 @@
 """Running the models over packed series, one Arrow batch of series at a time."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import DataType
 
 from dealhouse.forecasting.models import additive, smoothing, trees
 
+logger = logging.getLogger(__name__)
+
 _DAYS_PER_CHUNK = 60_000
 _SERIES_PER_CHUNK = 128
 _FORECAST_TYPE = "priority int, model string, error string, predictions array<double>"
@@ -33,6 +36,10 @@ class Model(NamedTuple):
     predict: Callable[[Sequence[Series], int], Sequence[np.ndarray]]
 
 
+Compute = Callable[[Sequence[Series]], Sequence[object]]
+OnFailure = Callable[[Series, str], object]
+
+
 def _predict_additive(batch: Sequence[Series], horizon: int) -> list[np.ndarray]:
     return [fit.forecast(horizon) for fit in additive.fit_many([series.y for series in batch])]
 
@@ -77,8 +84,11 @@ def floor_at_zero(value: Column) -> Column:
     return F.when(value <= 0, 0.0).otherwise(value)
 
 
-def per_series(compute: Callable[[Sequence[Series]], Sequence[object]], result_type: str) -> Column:
-    """Return a column over packed series that ``compute`` fills, given chunks of series of similar length."""
+def per_series(compute: Compute, result_type: str, on_failure: OnFailure = lambda series, reason: None) -> Column:
+    """Return a column over packed series that ``compute`` fills, given chunks of series of similar length.
+
+    A series on which it raises gets the value of ``on_failure`` and does not stop the others.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -86,7 +96,7 @@ def per_series(compute: Callable[[Sequence[Series]], Sequence[object]], result_t
     def fit_series(first_days: pa.Array, lengths: pa.Array, points: pa.Array) -> pa.Array:
         results = [None] * len(points)
         for rows, chunk in _chunks(first_days.to_numpy(), lengths.to_numpy(), points):
-            for row, result in zip(rows, compute(chunk), strict=True):
+            for row, result in zip(rows, _isolated(compute, chunk, on_failure), strict=True):
                 results[row] = result
         return pa.array(results, arrow_type)
 
@@ -126,23 +136,28 @@ def _first_success(models: Sequence[Model], horizon: int) -> Column:
 
 
 def _attempt(model: Model, chunk: Sequence[Series], horizon: int) -> list[dict]:
+    def predict(part: Sequence[Series]) -> list[dict]:
+        not_finite = _failure("the prediction is not finite", horizon)
+        predictions = model.predict(part, horizon)
+        return [{"predictions": values} if np.isfinite(values).all() else not_finite for values in predictions]
+
+    long_enough = [series for series in chunk if len(series.y) >= model.min_days]
+    outcomes = iter(_isolated(predict, long_enough, lambda _, reason: _failure(reason, horizon)))
     too_short = _failure(f"needs at least {model.min_days} days of history", horizon)
-    outcomes = iter(_isolate(model, [series for series in chunk if len(series.y) >= model.min_days], horizon))
     return [next(outcomes) if len(series.y) >= model.min_days else too_short for series in chunk]
 
 
-def _isolate(model: Model, chunk: Sequence[Series], horizon: int) -> list[dict]:
+def _isolated(compute: Compute, chunk: Sequence[Series], on_failure: OnFailure) -> Sequence[object]:
     """If a chunk raises, its series are tried one by one, so that only the guilty ones fail."""
     try:
-        predictions = model.predict(chunk, horizon) if chunk else []
+        return compute(chunk) if chunk else []
     except MemoryError:
         raise
     except Exception as error:
         if len(chunk) == 1:
-            return [_failure(f"{type(error).__name__}: {error}", horizon)]
-        return [_isolate(model, [series], horizon)[0] for series in chunk]
-    not_finite = _failure("the prediction is not finite", horizon)
-    return [{"predictions": values} if np.isfinite(values).all() else not_finite for values in predictions]
+            logger.exception("Could not fit a series of %d days.", len(chunk[0].y))
+            return [on_failure(chunk[0], f"{type(error).__name__}: {error}")]
+        return [_isolated(compute, [series], on_failure)[0] for series in chunk]
 
 
 def _failure(reason: str, horizon: int) -> dict:

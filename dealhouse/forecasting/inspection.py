@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.forecasting.fitting import Series, floor_at_zero, per_series
+from dealhouse.forecasting.fitting import Compute, Series, floor_at_zero, per_series
 from dealhouse.forecasting.models import additive, smoothing, trees
 
 COMPONENTS = ("trend", *additive.SEASONS)
@@ -22,8 +22,7 @@ def additive_components(series: DataFrame, horizon: int = 0) -> DataFrame:
         fits = additive.fit_many([y for _, y in chunk])
         return [{"y": y, **fit.components(np.arange(len(y) + horizon))} for (_, y), fit in zip(chunk, fits)]
 
-    fits = per_series(compute, ", ".join(f"{name} array<double>" for name in ("y", *COMPONENTS)))
-    return _by_day(series.where(F.col("series_days") >= additive.MIN_DAYS), fits, ("y", *COMPONENTS))
+    return _by_day(series.where(F.col("series_days") >= additive.MIN_DAYS), compute, COMPONENTS)
 
 
 def additive_value() -> Column:
@@ -37,11 +36,12 @@ def decompose(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.select(*keys, "ds", "y", *COMPONENTS, (F.col("y") - additive_value()).alias("residual"))
 
 
-def slope_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def slope_changes(series: DataFrame, keys: Sequence[str], min_density: float = 0.1) -> DataFrame:
     """List the days on which a series' trend bends, with its level there and its daily gain on both sides.
 
-    The model's prior keeps a slope change at 0 unless the data clearly asks for it, so none of these is noise
-    from the solver, and a straight or erratic series has no rows.
+    The model's prior keeps a slope change at exactly 0 unless the data asks for it, so a straight series has
+    no rows. Nor has one with wins on less than ``min_density`` of its days: its bends would only trace single
+    deals.
     """
 
     def bends(fit: additive.Fit) -> list[tuple]:
@@ -52,7 +52,8 @@ def slope_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         lambda chunk: list(map(bends, additive.fit_many([y for _, y in chunk]))),
         "array<struct<day: int, trend: double, slope_before: double, slope_after: double>>",
     )
-    fitted = series.where(F.col("series_days") >= additive.MIN_DAYS).withColumn("bends", found)
+    is_dense = F.size("points") >= min_density * F.col("series_days")
+    fitted = series.where(is_dense & (F.col("series_days") >= additive.MIN_DAYS)).withColumn("bends", found)
     return fitted.select(*keys, "first_ds", F.inline("bends")).select(
         *keys,
         F.date_add("first_ds", "day").alias("ds"),
@@ -88,12 +89,14 @@ def tree_values(series: DataFrame, keys: Sequence[str], horizon: int = 1) -> Dat
     def compute(chunk: Sequence[Series]) -> list[dict]:
         return [{"y": y, "yhat": yhat} for (_, y), yhat in zip(chunk, trees.fit_many(*zip(*chunk), horizon))]
 
-    days = _by_day(series, per_series(compute, "y array<double>, yhat array<double>"), ("y", "yhat"))
+    days = _by_day(series, compute, ["yhat"])
     return days.select(*keys, "ds", "y", floor_at_zero(F.col("yhat")).alias("yhat"))
 
 
-def _by_day(series: DataFrame, fits: Column, names: Sequence[str]) -> DataFrame:
-    """Unfold arrays that start on a series' first day into one row per day; a shorter one ends in nulls."""
+def _by_day(series: DataFrame, compute: Compute, outputs: Sequence[str]) -> DataFrame:
+    """Unfold ``y`` and the ``outputs`` of a model into one row per day. A failed fit leaves its outputs null."""
+    names = ("y", *outputs)
+    fits = per_series(compute, ", ".join(f"{name} array<double>" for name in names), lambda own, _: {"y": own.y})
     kept = [name for name in series.columns if name != "points"]
     arrays = series.withColumn("_fit", fits).select(*kept, "_fit.*")
     days = arrays.select(*kept, F.posexplode(F.arrays_zip(*names)).alias("_step", "_values"))

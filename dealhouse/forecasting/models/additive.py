@@ -28,7 +28,11 @@ SEASONS = {"weekly": Season(7, 3, 14), "yearly": Season(365.25, 10, 730)}
 _CYCLE_DAYS = 10_227
 _SEASON_OF_WAVE = np.repeat(list(SEASONS), [2 * season.harmonics for season in SEASONS.values()])
 _DAYS_FOR_WAVE = np.array([SEASONS[name].min_days for name in _SEASON_OF_WAVE])
+
+# Limits of floating-point arithmetic, for a series scaled to a greatest value of 1.
 _LEAST_VARIANCE = 1e-8
+_NEGLIGIBLE_CHANGE = 1e-9
+_NEGLIGIBLE_PULL = 1e-12
 _MAX_STEPS = 500
 
 
@@ -113,31 +117,40 @@ def _inner_products(y: np.ndarray, waves: np.ndarray) -> np.ndarray:
 def _slope_changes(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Follow each series' lasso path (Osborne, Presnell and Turlach, 2000) down to the penalty its noise implies.
 
-    Between two events, at which a changepoint comes into or goes out of use, the changes are linear in the
-    penalty and the squared error is quadratic in it, so the point where the two agree has a closed form.
+    The path starts with a straight line. As the penalty falls, changepoints come into or go out of use one at
+    a time; ``signs`` holds the direction of each one in use, and 0 for the others.
     """
     changes, signs = np.zeros((2, len(lengths), MAX_CHANGEPOINTS))
     rows = np.arange(len(lengths))
     for _ in range(_MAX_STEPS):
-        gram, moments, sign = products[rows, 1:, 1:], products[rows, 1:, 0], signs[rows]
-        used = sign != 0
-        system = np.where(used[:, :, None] & used[:, None, :], gram, np.eye(MAX_CHANGEPOINTS))
-        solved = np.linalg.solve(system, np.stack([moments * used, sign], axis=2))
-        (unpenalised, shrinkage), (absorbed, drift) = np.moveaxis(solved, 2, 0), np.moveaxis(gram @ solved, 2, 0)
-        pull = moments - absorbed
-        least_error = np.maximum(
-            products[rows, 0, 0] - (moments * unpenalised).sum(axis=1), _LEAST_VARIANCE * lengths[rows]
-        )
-        weight = lengths[rows] * SLOPE_CHANGE_SCALE
-        with np.errstate(divide="ignore", invalid="ignore"):
-            leaves_at = np.where(sign * unpenalised < 0, unpenalised / shrinkage, 0)
-            events = np.nan_to_num(np.where(used, leaves_at, np.abs(pull) / (1 - np.sign(pull) * drift)))
-            penalty = 2 * least_error / (weight + np.sqrt(weight**2 - 4 * (sign * shrinkage).sum(axis=1) * least_error))
-        settled = penalty >= events.max(axis=1)
-        changes[rows[settled]] = (unpenalised - penalty[:, None] * shrinkage)[settled]
-        next_event = np.arange(MAX_CHANGEPOINTS) == events.argmax(axis=1, keepdims=True)
-        signs[rows] = np.where(next_event, np.sign(pull) * ~used, sign)
+        found, settled, signs[rows] = _path_step(products[rows], lengths[rows], signs[rows])
+        changes[rows[settled]] = found[settled]
         rows = rows[~settled]
         if not len(rows):
-            break
-    return changes
+            return changes
+    raise ArithmeticError("the trend's changepoints did not settle")
+
+
+def _path_step(products: np.ndarray, days: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the best changes for the changepoints in use, whether they are final, and the ``signs`` to try next.
+
+    Until the next event the changes are linear in the penalty and the squared error is quadratic in it, so the
+    penalty that equals the noise variance over the prior's scale is the root of a quadratic.
+    """
+    squares, moments, gram, used = products[:, 0, 0], products[:, 1:, 0], products[:, 1:, 1:], signs != 0
+    system = np.where(used[:, :, None] & used[:, None, :], gram, np.eye(MAX_CHANGEPOINTS))
+    solved = np.linalg.solve(system, np.stack([moments * used, signs], axis=2))
+    unpenalised, shrinkage = solved.transpose(2, 0, 1)
+    absorbed, drift = (gram @ solved).transpose(2, 0, 1)
+    pull = moments - absorbed
+
+    least_error = np.maximum(squares - (moments * unpenalised).sum(axis=1), _LEAST_VARIANCE * days)
+    weight, curvature = days * SLOPE_CHANGE_SCALE, (signs * shrinkage).sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        penalty = 2 * least_error / (weight + np.sqrt(weight**2 - 4 * curvature * least_error))
+        leaves_at = np.where(signs * unpenalised < -_NEGLIGIBLE_CHANGE, unpenalised / shrinkage, 0)
+        enters_at = np.where(np.abs(pull) > _NEGLIGIBLE_PULL, np.abs(pull) / (1 - np.sign(pull) * drift), 0)
+    events = np.where(used, leaves_at, enters_at)
+    is_next = np.arange(MAX_CHANGEPOINTS) == events.argmax(axis=1, keepdims=True)
+    next_signs = np.where(is_next, np.sign(pull) * ~used, signs)
+    return unpenalised - penalty[:, None] * shrinkage, penalty >= events.max(axis=1), next_signs

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it finds to be below its size threshold and
-shuffles otherwise.
+Spark broadcasts a side that it finds to be below its size threshold and shuffles otherwise. The one broadcast
+that is asked for here comes after a count of its rows.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 100 MB on each executor, for 64-bit keys.
+MAX_BROADCAST_KEYS = 4_000_000
+# A smaller table is shuffled in less time than it takes to count and broadcast keys.
+MIN_BYTES_TO_PRUNE = 64 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key, in a form whose hot keys Spark can split.
@@ -26,6 +31,18 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def prune_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a large ``stored`` table for a join with a batch, by dropping rows that none of its ``keys`` match.
+
+    This keeps the shuffle of a small batch small however long the history has grown. If the keys are too many
+    to broadcast, the table is returned whole, and the join that follows gives the same result by shuffling it.
+    """
+    stored_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes < MIN_BYTES_TO_PRUNE or keys.count() > MAX_BROADCAST_KEYS:
+        return stored
+    return stored.join(F.broadcast(keys), keys.columns, "semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, keeping repeats; columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -11,7 +11,7 @@ from dealhouse.session import materialize
 
 # ``monotonically_increasing_id`` is documented to count a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
-_BLOCK_BITS = 16
+_BLOCK_BITS = 12
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -42,7 +42,7 @@ def assign_keys(rows: DataFrame, order: Sequence[Column | str], stored: DataFram
 def number_within(rows: DataFrame, group: str, position: str, name: str) -> DataFrame:
     """Number each group's rows from 1 by ``position``, an integer that is unique in the group but has gaps.
 
-    Groups are cut into blocks of 65,536 positions that are numbered independently, so a huge group is
+    Groups are cut into blocks of 4,096 positions that are numbered independently, so a huge group is
     spread over many tasks. Each block then adds the number of rows in the blocks before it.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))

@@ -19,8 +19,9 @@ FORECAST_INPUT = version_inputs(_OUTCOME)
 def start_forecast_refresh(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Log a forecast per date in ``forecast_log`` and keep the latest in the reserved fact row.
 
-    Uploads must bring whole dates in ascending order. The stream notes the facts' wins once, when it first starts,
-    and then keeps its own record of new deals, so it does not depend on how far the star load has come.
+    Dates are expected in ascending order; one that arrives in several parts is logged after each. The stream
+    notes the facts once, when it first starts, and then keeps its own record of new deals, so it does not
+    depend on how far the star load has come.
     """
     history = store.read("fact_deals").select(F.col("deal_id_nk").alias("deal_id"), *_OUTCOME)
     store.table("forecast_inputs").append(history, "history")

@@ -26,8 +26,9 @@ def start_workbook_ingest(
 
 
 def start_star_load(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
-    """Load the star schema as uploads arrive in ``staging``. They must bring whole dates in ascending order.
+    """Load the star schema as uploads arrive in ``staging``.
 
+    Whole dates in ascending order give the result of a batch load; otherwise the version to arrive first stays.
     A micro-batch cannot be read column by column, and the load scans its input once per table, each time for
     other columns. So the arrived dates are read from the table's own files instead of being cached. No token
     is needed, since repeating a load adds nothing.

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.ingest.staging import product_lines
+from dealhouse.operators.joins import prune_to
 from dealhouse.sources.store import Store
+from dealhouse.warehouse.facts import facts_in_reach
 
 LINK_COLUMNS = ["deal_id_fk", "product_id_fk"]
 
@@ -31,7 +33,9 @@ def staged_links(staged: DataFrame, facts: DataFrame, products: DataFrame) -> Da
 
 def new_links(staged: DataFrame, facts: DataFrame, products: DataFrame, bridge: DataFrame) -> DataFrame:
     """Return the staged links that the ``bridge`` lacks."""
-    return staged_links(staged, facts, products).join(bridge, LINK_COLUMNS, "left_anti")
+    facts = facts_in_reach(facts, staged)
+    held = prune_to(bridge, facts.select(F.col("deal_id_sk_pk").alias("deal_id_fk")))
+    return staged_links(staged, facts, products).join(held, LINK_COLUMNS, "left_anti")
 
 
 def load_links(store: Store, staged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dealhouse.functions.deals import imputed_count
 from dealhouse.functions.parsing import parse_whole
 from dealhouse.functions.text import or_unknown
 from dealhouse.ingest.staging import product_lines
-from dealhouse.operators.joins import unseen
+from dealhouse.operators.joins import prune_to, unseen
 from dealhouse.operators.numbering import assign_keys
 from dealhouse.operators.versions import top_row
 from dealhouse.sources.store import Store
@@ -94,8 +94,9 @@ DIMENSIONS = (OWNERS, PRODUCTS, ORGANIZATIONS, STATUSES, CALENDAR)
 
 def new_members(dimension: Dimension, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Return the members that are not ``stored`` yet, keyed without gaps by date and then by natural key."""
-    members = unseen(dimension.members(staged), stored, [dimension.natural_key])
-    return assign_keys(members, ["added_on", dimension.natural_key], stored, dimension.surrogate_key)
+    members, key = dimension.members(staged), dimension.natural_key
+    known = prune_to(stored, members.select(key))
+    return assign_keys(unseen(members, known, [key]), ["added_on", key], stored, dimension.surrogate_key)
 
 
 def load_dimension(store: Store, dimension: Dimension, staged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import or_unresolved
 from dealhouse.functions.parsing import parse_whole
-from dealhouse.operators.joins import lookup, unseen
+from dealhouse.operators.joins import lookup, prune_to, unseen
 from dealhouse.operators.numbering import assign_keys
 from dealhouse.operators.versions import first_versions
 from dealhouse.schemas import DAY, TEXT_ID_COLUMNS, TIME_COLUMNS
@@ -63,9 +63,14 @@ def as_deals(versions: DataFrame) -> DataFrame:
     return versions.withColumns(converted).withColumnsRenamed(renamed).drop("staging_raw_id")
 
 
+def facts_in_reach(facts: DataFrame, staged: DataFrame) -> DataFrame:
+    """Return the facts of all staged deals; other facts are left out where that saves a shuffle."""
+    return prune_to(facts, staged.select(F.col("deal_id").alias("deal_id_nk")))
+
+
 def new_deals(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Return the first version of each unseen deal, keyed without gaps by date and then by deal id."""
-    deals = unseen(as_deals(first_versions(staged, SOURCE_COLUMNS)), facts, ["deal_id_nk"])
+    deals = unseen(as_deals(first_versions(staged, SOURCE_COLUMNS)), facts_in_reach(facts, staged), ["deal_id_nk"])
     return assign_keys(deals, ["added_on", "deal_id_nk"], facts, "deal_id_sk_pk")
 
 
@@ -87,7 +92,11 @@ def resolve_keys(deals: DataFrame, dimensions: Mapping[str, DataFrame], as_of_ar
 
 def append_deals(store: Store, deals: DataFrame) -> DataFrame:
     """Look up the dimensions of ``new_deals``, append them to the facts and return the stored rows."""
-    return store.table("fact_deals").append(resolve_keys(deals, read_dimensions(store)))
+    dimensions = read_dimensions(store)
+    for key in ID_KEYS:
+        ids = deals.select(F.col(key.source).alias(key.dimension.natural_key))
+        dimensions[key.dimension.table] = prune_to(dimensions[key.dimension.table], ids)
+    return store.table("fact_deals").append(resolve_keys(deals, dimensions))
 
 
 def load_facts(store: Store, staged: DataFrame) -> DataFrame:

@@ -50,11 +50,13 @@ def test_a_repair_changes_the_reported_keys_and_nothing_else(awkward_store):
 
 def test_a_sync_applies_the_reported_changes_once(awkward_store):
     pair = ("deal_id_fk", "product_id_fk")
-    before = set(rows(awkward_store.read("bridge_deal_product"), *pair))
+    before = rows(awkward_store.read("bridge_deal_product"), *pair)
     changes = sync_links(awkward_store, awkward_store.staged())
-    assert set(rows(changes, "action")) == {("add",), ("remove",)}
+    added, removed = (rows(changes.where(changes.action == action), *pair) for action in ("add", "remove"))
+    assert added and set(added).isdisjoint(before) and set() < set(removed) < set(before)
+    expected = sorted([link for link in before if link not in removed] + added)
     assert sync_links(awkward_store, awkward_store.staged()).isEmpty()
-    assert rows(awkward_store.read("bridge_deal_product"), *pair) == sorted(before ^ set(rows(changes, *pair)))
+    assert rows(awkward_store.read("bridge_deal_product"), *pair) == expected
 
 
 def test_merging_removes_all_copies_orphans_nothing_and_is_final(awkward_store):

@@ -13,6 +13,7 @@ from dealhouse.forecasting.fitting import (
     HOLT_WINTERS,
     forecast_with_each,
     forecast_with_fallback,
+    per_series,
 )
 from dealhouse.forecasting.models import additive, smoothing, trees
 from dealhouse.forecasting.series import pack_series
@@ -47,6 +48,7 @@ def test_the_slope_changes_meet_the_conditions_of_the_penalised_optimum():
     draw = np.random.default_rng(1)
     series = [np.abs(draw.normal(0, 1, days).cumsum().cumsum()) for days in [*range(3, 60), 600, 600, 1500]]
     series += [np.abs(np.arange(days) - days // 2) * 1.0 for days in range(3, 60)]
+    series += [np.array([1.0, 3, 4, 6, 8, 11, 15, 18, 21, 25, 29, 33, 38, 44])]
     series += [np.r_[1, draw.random(days) < 0.05, 1] * 1.0 for days in range(1, 900, 7)]
     for y, fit in zip(series, additive.fit_many(series), strict=True):
         t, last = np.arange(len(y)), int(0.8 * len(y)) - 1
@@ -156,3 +158,8 @@ def test_a_failure_is_reported_and_stops_no_other_model(flat_series):
         (1, 3, 0, None),
         *((3, level, level, None) for level in (1, 2, 3)),
     ]
+
+
+def test_a_series_that_breaks_any_computation_gets_its_fallback_value(flat_series):
+    inverse = per_series(lambda chunk: [1 / (int(y[0]) - 2) for _, y in chunk], "double", lambda own, _: own.y.sum())
+    assert rows(flat_series.select("level", inverse)) == [(1, -1), (2, 40), (3, 1)]

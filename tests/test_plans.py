@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealhouse.forecasting import queries as forecasting
 from dealhouse.forecasting.fitting import forecast_with_fallback
 from dealhouse.forecasting.series import daily_totals, pack_series, sorted_won_deals
+from dealhouse.operators import joins
 from dealhouse.operators.numbering import number_rows
 from dealhouse.reports import queries as reports
 from dealhouse.sources.store import Store
@@ -68,6 +69,14 @@ def test_one_date_opens_only_its_own_staging_files(spark, store, awkward_dir):
     assert re.search(r"PartitionFilters: \[isnotnull\(ingestion_date", plan) and "DataFilters: []" in plan
 
 
+def test_a_batch_is_broadcast_only_while_its_keys_are_few(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    stored = spark.range(joins.MIN_BYTES_TO_PRUNE // 8)
+    assert joins.prune_to(stored, spark.range(11)) is stored
+    pruned = joins.prune_to(stored, spark.range(10))
+    assert pruned.count() == 10 and "hashpartitioning" not in final_plan(pruned)
+
+
 def test_a_filter_on_a_forecast_does_not_fit_it_twice(awkward_store):
     forecast = forecast_with_fallback(pack_series(daily_totals(awkward_store.read("fact_deals"))))
     assert final_plan(forecast.where("error IS NULL")).count("ArrowEvalPython") == 1

@@ -67,6 +67,12 @@ def test_one_pass_equals_loading_date_by_date_and_a_second_adds_nothing(spark, t
     model.assert_matches(store)
 
 
+def test_pruning_a_large_warehouse_to_the_batch_changes_no_result(awkward_store, awkward_model, monkeypatch):
+    monkeypatch.setattr("dealhouse.operators.joins.MIN_BYTES_TO_PRUNE", 0)
+    load_dates(awkward_store)
+    awkward_model.assert_matches(awkward_store)
+
+
 def test_ranges_of_dates_can_be_loaded_one_after_another(awkward_store, awkward_model):
     audits = [load_dates(awkward_store, *days).audit for days in [(None, date(2020, 1, 2)), (date(2020, 1, 3), None)]]
     assert list(map(len, audits)) == [4, 7]
