@@ -5,11 +5,48 @@ import logging
 from collections.abc import Sequence
 
 from dealhouse.definitions import all_queries
+from dealhouse.forecasting.publishing import refresh_forecast, refresh_organization_forecasts
+from dealhouse.ingest.staging import remove_copies
+from dealhouse.maintenance import duplicates, history, links, owners, repairs, updates
 from dealhouse.plans.daily import parse_day, run_day
+from dealhouse.reports.mart import publish_mart
 from dealhouse.session import build_session
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
-from dealhouse.warehouse.star import create_warehouse, load_dates
+from dealhouse.streaming import forecasts, loads, monitors
+from dealhouse.warehouse.dimensions import CALENDAR_START
+from dealhouse.warehouse.star import create_warehouse, load_rows
+
+JOBS = {
+    "compact-staging": remove_copies,
+    "upsert-facts": lambda store: updates.upsert_facts(store, store.staged()),
+    "repair-keys": repairs.repair_keys,
+    "merge-copies": duplicates.merge_copies,
+    "split-owners": owners.split_shared_keys,
+    "sync-links": lambda store: links.sync_links(store, store.staged()),
+    "deal-mart": publish_mart,
+    "organization-history": history.publish_history,
+    "next-day-forecast": lambda store: refresh_forecast(store, store.latest_staged_date()),
+    "organization-forecasts": refresh_organization_forecasts,
+}
+STREAMS = {
+    "star-load": loads.start_star_load,
+    "deal-states": monitors.start_deal_states,
+    "daily-won-value": monitors.start_daily_won_value,
+    "region-activity": monitors.start_region_activity,
+    "forecast-refresh": forecasts.start_forecast_refresh,
+}
+
+_DELIVERIES_HELP = "folder tree with the deals_YYYY-MM-DD.xlsx files"
+_INTERVAL_HELP = "how often to look for input, such as '1 minute'; without it, what has arrived is handled once"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dealhouse").setLevel(logging.INFO)
+    options.action(Store(build_session(), options.warehouse), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -18,36 +55,62 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("warehouse", help="folder that holds the warehouse's tables")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    commands.add_parser("setup", help="create the star tables and the forecast row")
+    setup = commands.add_parser("setup", help="create the star tables and the forecast row")
+    setup.set_defaults(action=lambda store, _: create_warehouse(store))
 
     run = commands.add_parser("run", help="stage one date's workbooks, load them and forecast the next day")
-    run.add_argument("--deliveries", required=True, help="folder tree with the deals_YYYY-MM-DD.xlsx files")
+    run.add_argument("--deliveries", required=True, help=_DELIVERIES_HELP)
     run.add_argument("--date", required=True, type=parse_day, help="the date to run, as YYYY-MM-DD")
     run.add_argument("--include-raw-batch", action="store_true", help="forecast from the facts plus the staged rows")
+    run.set_defaults(action=_run)
 
     load = commands.add_parser("load", help="load dates that are already staged")
     load.add_argument("--first", type=parse_day, help="first date, by default the earliest")
     load.add_argument("--last", type=parse_day, help="last date, by default the latest")
+    load.add_argument("--calendar-start", type=parse_day, default=CALENDAR_START, help="by default %(default)s")
+    load.set_defaults(action=_load)
 
     query = commands.add_parser("query", help="run a ready-made query; the warehouse is not changed")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the whole result as Parquet; without it, a preview is shown")
+    query.set_defaults(action=_query)
+
+    apply = commands.add_parser("apply", help="repair the warehouse or rebuild a published table")
+    apply.add_argument("job", choices=JOBS)
+    apply.set_defaults(action=lambda store, options: JOBS[options.job](store))
+
+    watch = commands.add_parser("watch", help="stage workbooks as they arrive")
+    watch.add_argument("--deliveries", required=True, help=_DELIVERIES_HELP)
+    watch.add_argument("--interval", help=_INTERVAL_HELP)
+    watch.set_defaults(action=_watch)
+
+    stream = commands.add_parser("stream", help="keep tables current as rows arrive in staging")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--interval", help=_INTERVAL_HELP)
+    stream.set_defaults(action=_stream)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("dealhouse").setLevel(logging.INFO)
-    store = Store(build_session(), options.warehouse)
-    if options.command == "setup":
-        create_warehouse(store)
-    elif options.command == "run":
-        run_day(store, DeliveryFolder(store.spark, options.deliveries), options.date, options.include_raw_batch)
-    elif options.command == "load":
-        load_dates(store, options.first, options.last)
-    elif options.output:
-        all_queries()[options.name](store.spark, store.root).write.parquet(options.output)
+def _run(store: Store, options: argparse.Namespace) -> None:
+    run_day(store, DeliveryFolder(store.spark, options.deliveries), options.date, options.include_raw_batch)
+
+
+def _load(store: Store, options: argparse.Namespace) -> None:
+    load_rows(store, store.staged(options.first, options.last), options.calendar_start)
+
+
+def _query(store: Store, options: argparse.Namespace) -> None:
+    result = all_queries()[options.name](store.spark, store.root)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        all_queries()[options.name](store.spark, store.root).show()
+        result.show()
+
+
+def _watch(store: Store, options: argparse.Namespace) -> None:
+    folder = DeliveryFolder(store.spark, options.deliveries)
+    loads.start_workbook_ingest(store, folder, options.interval).awaitTermination()
+
+
+def _stream(store: Store, options: argparse.Namespace) -> None:
+    STREAMS[options.name](store, store.table("staging_deals"), options.interval).awaitTermination()

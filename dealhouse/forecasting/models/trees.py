@@ -32,6 +32,7 @@ def boost(
     """
     predicted = (np.bincount(model, sums) / np.bincount(model, counts))[model]
     sizes = features.max(axis=1) + 1
+    # A flat table of which way each cell goes at each possible split; a cell's answers start at ``first_answer``.
     last_codes_left = np.concatenate([np.arange(size) for size in sizes])
     goes_right = (np.repeat(features.T, sizes, axis=1) > last_codes_left).ravel()
     first_answer = np.arange(len(model)) * sizes.sum()

@@ -11,6 +11,11 @@ from dealhouse.sources.store import Store
 _VALUE_SLOTS = {TEXT: "text", WHOLE: "whole", MONEY: "money", TIME: "time"}
 
 
+def in_even_files(staged: DataFrame) -> DataFrame:
+    """Arrange staging rows for writing: a large date is split over many files and a small one stays in one."""
+    return staged.hint("rebalance", "ingestion_date")
+
+
 def deduplicate_batches(staged: DataFrame) -> DataFrame:
     """Keep each deal's last row of each ingestion date, with the number of rows that it stands for."""
     return daily_versions(staged, EXTRACT_COLUMNS[1:], staged_rows=F.count("*"))
@@ -64,7 +69,7 @@ def remove_copies(store: Store) -> DataFrame:
     """
     staging = store.table("staging_deals")
     before = staging.read()
-    after = staging.replace(before.distinct())
+    after = staging.replace(in_even_files(before.distinct()))
     rows_before = before.groupBy("ingestion_date").agg(F.count("*").alias("rows_before"))
     rows_after = (
         after.groupBy("ingestion_date", "staging_raw_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.dates import day_range
 from dealhouse.functions.parsing import extract_date, parent_folder
 from dealhouse.ingest.cells import first_unfit_number, typed_cells
+from dealhouse.ingest.staging import in_even_files
 from dealhouse.schemas import EXTRACT_COLUMNS, TIME_COLUMNS
 from dealhouse.session import materialize
 from dealhouse.sources.store import Store
@@ -55,7 +56,7 @@ def stage_files(store: Store, files: DataFrame, token: str = "") -> Upload:
     failed = _verdicts(lines).where(F.col("verdict").isin(*SKIPPED_VERDICTS)).withColumnRenamed("verdict", "reason")
     skipped = store.table("skipped_files").append(failed, token)
     sound = lines.where(F.col("staging_raw_id").isNotNull()).join(skipped, "file_path", "left_anti")
-    return Upload(store.table("staging_deals").append(sound, token), skipped)
+    return Upload(store.table("staging_deals").append(in_even_files(sound), token), skipped)
 
 
 def missing_deliveries(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.text import or_unknown
 from dealhouse.operators.versions import top_row
+from dealhouse.sources.store import Store
 from dealhouse.warehouse.dimensions import ORGANIZATION_ATTRIBUTES, with_valid_id
 
 
@@ -29,3 +30,8 @@ def organization_versions(staged: DataFrame) -> DataFrame:
         F.col("ingestion_date").alias("valid_from"),
         F.lead("ingestion_date").over(timeline).alias("valid_to"),
     )
+
+
+def publish_history(store: Store) -> DataFrame:
+    """Rebuild the ``organization_history`` table from the whole staging log and return its rows."""
+    return store.table("organization_history").replace(organization_versions(store.staged()))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.functions.deals import is_deal
 from dealhouse.maintenance import duplicates, history, integrity, links, owners, repairs, updates, variants
-from dealhouse.schemas import STAR_TABLES
 from dealhouse.sources.store import Store, read_tables
 from dealhouse.warehouse.facts import DEAL_COLUMNS
 from dealhouse.warehouse.star import with_link_counts
@@ -12,8 +11,7 @@ from dealhouse.warehouse.star import with_link_counts
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated, missing, unresolved, orphaned and unused keys throughout the star schema."""
-    store = Store(spark, data_dir)
-    return integrity.audit_keys({name: store.read(name) for name in STAR_TABLES})
+    return integrity.audit_keys(Store(spark, data_dir).read_star())
 
 
 def ignored_deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +28,7 @@ def upsert_fact_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the dated versions of each organization's region, size and industry."""
-    store = Store(spark, data_dir).working_copy("organization-history")
-    return store.table("organization_history").replace(history.organization_versions(store.staged()))
+    return history.publish_history(Store(spark, data_dir).working_copy("organization-history"))
 
 
 def merge_duplicate_organizations(spark: SparkSession, data_dir: str) -> DataFrame:

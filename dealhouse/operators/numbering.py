@@ -17,9 +17,13 @@ _BLOCK_BITS = 12
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, which must tell any two rows apart.
 
-    A range sort spreads the rows evenly and each partition counts its own. The result is checkpointed, so a
-    lost executor cannot move a row to another number. One size per partition then gives the offsets.
+    A range sort spreads the rows evenly, each partition counts its own, and one size per partition gives the
+    offsets. The rows are checkpointed before the sort, whose sampling would compute them a second time, and
+    after it, so that a lost executor cannot move a row to another number.
     """
+    rows = materialize(rows)
+    if rows.rdd.getNumPartitions() <= 1:
+        return rows.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     place = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)

@@ -7,7 +7,7 @@ from dealhouse.functions.deals import is_deal, money_total, win_value
 from dealhouse.functions.parsing import extract_date
 from dealhouse.operators.joins import union_all
 from dealhouse.plans.daily import run_day
-from dealhouse.schemas import DAY, STAR_TABLES
+from dealhouse.schemas import DAY, STAR_TABLES, WAREHOUSE_TABLES
 from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
 from dealhouse.warehouse import star
@@ -18,7 +18,7 @@ _FORECAST_COLUMNS = ("predicted_won_time", "predicted_deal_value")
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for each date of the archived workbooks, and report its growth and its forecast."""
     archive = Store(spark, data_dir).read("deal_workbooks")
-    store = Store(spark, data_dir).working_copy("daily-run", inherited=(*STAR_TABLES, "forecast_row"))
+    store = Store(spark, data_dir).working_copy("daily-run", inherited=WAREHOUSE_TABLES)
     folder = restore_files(archive, new_delivery_folder(spark))
     states = [store.read("fact_deals").limit(0).withColumn("ingestion_date", F.lit(None).cast(DAY))]
     for day in sorted(archive.agg(F.collect_set(extract_date("file_path"))).first()[0]):
@@ -32,7 +32,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_staged_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload and load the whole log twice and count all tables: the second pass grows nothing but staging."""
     source = Store(spark, data_dir)
-    store = source.working_copy("replay", inherited=STAR_TABLES)
+    store = source.working_copy("replay", inherited=WAREHOUSE_TABLES)
     names = ("staging_deals", *STAR_TABLES)
     snapshots = {"rows_before": list(map(store.read, names))}
     for moment in ("rows_after_first", "rows_after_second"):

@@ -7,16 +7,18 @@ endlessly costs no more than the calendar is long.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealhouse.functions.deals import is_open, money_total, positive_value
+from dealhouse.functions.deals import is_open, positive_value
 from dealhouse.operators.gaps import fill_gaps
 from dealhouse.operators.joins import union_all
 from dealhouse.operators.versions import daily_versions, first_wins, top_row
-from dealhouse.schemas import DAY, MONEY_TOTAL
+from dealhouse.schemas import DAY, MONEY_TOTAL, WHOLE
 
 # The longest delay, in days, that falls into each band.
 DELAY_BANDS = {"early": -1, "0": 0, "1-7": 7, "8-30": 30, "31-365": 365}
 LONGEST_DELAY_BAND = "366+"
 
+_OPEN_MEASURES = {"open_deals": WHOLE, "open_value": MONEY_TOTAL, "quiet_deals": WHOLE}
+
 
 def win_delays(staged: DataFrame) -> DataFrame:
     """Group each date's newly reported wins by how many days after the win they arrive."""
@@ -42,28 +44,17 @@ def open_deals_by_day(staged: DataFrame, quiet_after_days: int = 14) -> DataFram
     quiet_from = F.date_add("ingestion_date", quiet_after_days + 1)
     goes_quiet = F.coalesce(quiet_from < F.col("until"), F.lit(True)).cast("int")
     steps = [
-        _change(F.col("ingestion_date"), 1, F.lit(0)),
-        _change(quiet_from, 0, goes_quiet),
-        _change(F.col("until"), -1, -goes_quiet),
+        _change(F.col("ingestion_date"), open_deals=F.lit(1), open_value=positive_value()),
+        _change(quiet_from, quiet_deals=goes_quiet),
+        _change(F.col("until"), open_deals=F.lit(-1), open_value=-positive_value(), quiet_deals=-goes_quiet),
     ]
     changes = spells.select(F.inline(F.array(*steps))).where(F.col("ds").isNotNull())
     staged_days = staged.select(F.col("ingestion_date").alias("ds"), F.col("ingestion_date").alias("staged_on"))
-    days = (
-        union_all([changes, staged_days])
-        .groupBy("ds")
-        .agg(
-            F.coalesce(F.sum("open_deals"), F.lit(0)).alias("open_deals"),
-            money_total("open_value").alias("open_value"),
-            F.coalesce(F.sum("quiet_deals"), F.lit(0)).alias("quiet_deals"),
-            F.max("staged_on").alias("staged_on"),
-        )
-    )
-    so_far = Window.orderBy("ds")
-    totals = fill_gaps(days, [], "ds", ["open_deals", "open_value", "quiet_deals"]).select(
+    net_changes = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _OPEN_MEASURES]
+    days = union_all([changes, staged_days]).groupBy("ds").agg(F.max("staged_on").alias("staged_on"), *net_changes)
+    totals = fill_gaps(days, [], "ds", list(_OPEN_MEASURES)).select(
         "ds",
-        F.sum("open_deals").over(so_far).alias("open_deals"),
-        F.sum("open_value").over(so_far).cast(MONEY_TOTAL).alias("open_value"),
-        F.sum("quiet_deals").over(so_far).alias("quiet_deals"),
+        *(F.sum(name).over(Window.orderBy("ds")).cast(kind).alias(name) for name, kind in _OPEN_MEASURES.items()),
         F.max("staged_on").over(Window.partitionBy()).alias("last_staged"),
     )
     return totals.where(F.col("ds") <= F.col("last_staged")).drop("last_staged")
@@ -85,8 +76,6 @@ def status_moves(staged: DataFrame) -> DataFrame:
     )
 
 
-def _change(day: Column, opened: int, quieted: Column) -> Column:
-    value = {1: positive_value(), 0: F.lit(None), -1: -positive_value()}[opened]
-    return F.struct(
-        day.alias("ds"), F.lit(opened).alias("open_deals"), value.alias("open_value"), quieted.alias("quiet_deals")
-    )
+def _change(day: Column, **amounts: Column) -> Column:
+    measures = (amounts.get(name, F.lit(0)).cast(kind).alias(name) for name, kind in _OPEN_MEASURES.items())
+    return F.struct(day.alias("ds"), *measures)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.deals import is_deal
 from dealhouse.functions.text import or_unknown
 from dealhouse.schemas import TABLES
+from dealhouse.sources.store import Store
 from dealhouse.warehouse.views import with_organization, with_owner
 
 
@@ -42,3 +43,8 @@ def wide_deals(tables: Mapping[str, DataFrame]) -> DataFrame:
         .fillna(0, ["product_count"])
         .select(*TABLES["deal_mart"].names)
     )
+
+
+def publish_mart(store: Store) -> DataFrame:
+    """Replace the ``deal_mart`` table and return its rows. Readers see the old export until the new one is whole."""
+    return store.table("deal_mart").replace(wide_deals(store.read_star()))

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.reports import activity, estimates, funnel, mart, products, revenue
-from dealhouse.schemas import STAR_TABLES
 from dealhouse.sources.store import Store, read_tables
 
 
 def deal_mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every deal with its attributes and products as one wide table, in a working copy."""
-    store = Store(spark, data_dir).working_copy("deal-mart")
-    return store.table("deal_mart").replace(mart.wide_deals({name: store.read(name) for name in STAR_TABLES}))
+    return mart.publish_mart(Store(spark, data_dir).working_copy("deal-mart"))
 
 
 def revenue_calendar_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,5 +212,6 @@ _STREAM_TABLES = {
 }
 
 STAR_TABLES = tuple(_STAR_TABLES)
+WAREHOUSE_TABLES = (*STAR_TABLES, "forecast_row")
 TABLES = _INPUT_TABLES | _STAR_TABLES | _OUTPUT_TABLES | _CHANGE_TABLES | _STREAM_TABLES
 PARTITION_COLUMNS = {"staging_deals": ("ingestion_date",)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.parsing import extract_date
 from dealhouse.session import compute_partitions, new_folder
-from dealhouse.sources.locations import Location
+from dealhouse.sources.locations import Location, listed_files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -79,7 +79,7 @@ class DeliveryFolder:
     def _list(self, found: DataFrame) -> list[str]:
         """Return the paths of the listing that Spark has already made for ``found``."""
         root = unquote(urlsplit(Location(self.spark, self.path).uri()).path).rstrip("/") + "/"
-        paths = [unquote(urlsplit(uri).path).removeprefix(root) for uri in found.inputFiles()]
+        paths = [unquote(urlsplit(uri).path).removeprefix(root) for uri in listed_files(found)]
         return list(map(unquote, paths)) if self.escaped else paths
 
     def _empty_files(self, found: DataFrame, listed: list[str]) -> DataFrame:

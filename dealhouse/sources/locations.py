@@ -1,18 +1,19 @@
 """The few file-system operations that the DataFrame API lacks."""
 
 from functools import lru_cache
+from types import SimpleNamespace
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
     """A path on whichever file system the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        path_class, configuration = _hadoop(spark.sparkContext)
-        self._path = path_class(path)
-        self._files = self._path.getFileSystem(configuration)
+        self._java = _java(spark.sparkContext)
+        self._path = self._java.path(path)
+        self._files = self._path.getFileSystem(self._java.configuration)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -27,7 +28,10 @@ class Location:
 
     def children(self) -> list[str]:
         """Return the names in this folder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+        if not self.exists():
+            return []
+        paths = self._java.as_texts(self._java.paths_of(self._files.listStatus(self._path)))
+        return [path.rpartition("/")[2] for path in paths]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -37,6 +41,17 @@ class Location:
             raise OSError(f"Could not publish {target.qualified()}; is another job writing this table?")
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """Return the URIs that Spark listed for a file scan, in one call where ``inputFiles`` makes two per file."""
+    return _java(scan.sparkSession.sparkContext).as_texts(scan._jdf.inputFiles())
+
+
 @lru_cache(maxsize=1)
-def _hadoop(context: SparkContext) -> tuple:
-    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+def _java(context: SparkContext) -> SimpleNamespace:
+    hadoop, wrap_array = context._jvm.org.apache.hadoop.fs, context._jvm.scala.Predef.genericWrapArray
+    return SimpleNamespace(
+        configuration=context._jsc.hadoopConfiguration(),
+        path=hadoop.Path,
+        paths_of=hadoop.FileUtil.stat2Paths,
+        as_texts=lambda array: wrap_array(array).mkString("\n").splitlines(),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import is_deal
-from dealhouse.schemas import FORECAST_KEY, PARTITION_COLUMNS, TABLES
+from dealhouse.schemas import FORECAST_KEY, PARTITION_COLUMNS, STAR_TABLES, TABLES
 from dealhouse.session import new_folder
 from dealhouse.sources.table import Table
 
@@ -51,6 +51,10 @@ class Store:
         forecast = self.table("forecast_row").find() if name == "fact_deals" else None
         return rows if forecast is None else rows.where(is_deal()).union(forecast)
 
+    def read_star(self) -> dict[str, DataFrame]:
+        """Return the five dimensions, the facts and the bridge by name."""
+        return {name: self.read(name) for name in STAR_TABLES}
+
     def staged(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """Return the staged rows from ``first`` through ``last``; the files of other dates are not opened."""
         rows = self.read("staging_deals")

@@ -105,12 +105,8 @@ class Table:
         writes = self.writes()
         if done := [write for write in writes if token and write.token == token]:
             return self._read(done)
-        rows = self._conform(rows)
-        if self.partition_by:
-            # Gives files of a sensible size: large partitions are split and small ones stay in one file.
-            rows = rows.hint("rebalance", *self.partition_by)
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(pending)
+        self._conform(rows).write.partitionBy(*self.partition_by).parquet(pending)
         write = Write(writes[-1].number + 1 if writes else 1, mode, token)
         Location(self.spark, pending).rename(Location(self.spark, f"{self.path}/{write.folder}"))
         return self._read([write])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import money_total, win_value
 from dealhouse.operators.numbering import highest_key
-from dealhouse.schemas import STAGING_COLUMNS, STAR_TABLES
+from dealhouse.schemas import STAGING_COLUMNS, WAREHOUSE_TABLES
 from dealhouse.sources.store import Store
 from dealhouse.streaming import forecasts, loads, monitors, replay
 from dealhouse.warehouse.star import with_attributes, with_link_counts
@@ -17,7 +17,7 @@ def _replayed(
     spark: SparkSession, data_dir: str, start: replay.StreamStarter, columns: Sequence[str], newest_first: bool
 ) -> Store:
     source = Store(spark, data_dir)
-    store = source.working_copy("stream", inherited=STAR_TABLES)
+    store = source.working_copy("stream", inherited=WAREHOUSE_TABLES)
     replay.replay_staging(store, source.staged().select(*columns), start, newest_first=newest_first)
     return store
 

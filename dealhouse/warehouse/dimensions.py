@@ -1,8 +1,9 @@
 """The five dimensions. A member is described by the first date that brings it and never changes afterwards."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +93,12 @@ CALENDAR = Dimension("dim_date", "date_sk_pk", "full_date", calendar_members)
 DIMENSIONS = (OWNERS, PRODUCTS, ORGANIZATIONS, STATUSES, CALENDAR)
 
 
+def dimensions_from(calendar_start: date) -> list[Dimension]:
+    """Return the five dimensions with a calendar that starts on another day."""
+    calendar = replace(CALENDAR, members=partial(calendar_members, start=calendar_start))
+    return [calendar if dimension is CALENDAR else dimension for dimension in DIMENSIONS]
+
+
 def new_members(dimension: Dimension, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Return the members that are not ``stored`` yet, keyed without gaps by date and then by natural key."""
     members, key = dimension.members(staged), dimension.natural_key

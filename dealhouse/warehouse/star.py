@@ -20,7 +20,7 @@ from dealhouse.session import run_together
 from dealhouse.sources.store import Store
 from dealhouse.warehouse.audit import audit_lines
 from dealhouse.warehouse.bridge import load_links
-from dealhouse.warehouse.dimensions import DIMENSIONS, load_dimension
+from dealhouse.warehouse.dimensions import CALENDAR_START, dimensions_from, load_dimension
 from dealhouse.warehouse.facts import FOREIGN_KEYS, append_deals, new_deals
 
 logger = logging.getLogger(__name__)
@@ -62,9 +62,12 @@ def load_dates(store: Store, first: date | None = None, last: date | None = None
     return load_rows(store, store.staged(first, last))
 
 
-def load_rows(store: Store, staged: DataFrame) -> Load:
-    """Load staged rows: the dimensions, then the facts, then the bridge. Logs each date's audit line."""
-    added = load_dimensions_and_facts(store, staged)
+def load_rows(store: Store, staged: DataFrame, calendar_start: date = CALENDAR_START) -> Load:
+    """Load staged rows: the dimensions, then the facts, then the bridge. Logs each date's audit line.
+
+    A deal created before ``calendar_start`` gets no date key, unless the calendar holds that day already.
+    """
+    added = load_dimensions_and_facts(store, staged, calendar_start)
     results = run_together(
         store.spark, {"links": partial(load_links, store, staged), "dates": lambda: audit_lines(staged).collect()}
     )
@@ -74,13 +77,16 @@ def load_rows(store: Store, staged: DataFrame) -> Load:
     return Load(added | {"bridge_deal_product": results["links"]}, audit)
 
 
-def load_dimensions_and_facts(store: Store, staged: DataFrame) -> dict[str, DataFrame]:
+def load_dimensions_and_facts(store: Store, staged: DataFrame, calendar_start: date = CALENDAR_START) -> dict[
+    str, DataFrame
+]:
     """Run a load up to and including its fact write, and return the added rows by table name.
 
     The dimensions depend on nothing but the staged rows, and neither does finding and numbering the new
     deals, so these six steps share the cluster.
     """
-    steps = {dimension.table: partial(load_dimension, store, dimension, staged) for dimension in DIMENSIONS}
+    dimensions = dimensions_from(calendar_start)
+    steps = {dimension.table: partial(load_dimension, store, dimension, staged) for dimension in dimensions}
     facts = store.table("fact_deals").read()
     results = run_together(store.spark, {"deals": partial(new_deals, staged, facts), **steps})
     deals = results.pop("deals")

@@ -23,7 +23,7 @@ def contents(store):
 
 
 def violations(store):
-    audit = audit_keys({name: store.read(name) for name in STAR_TABLES})
+    audit = audit_keys(store.read_star())
     return {(column, rule): count for _, column, rule, count in rows(audit)}
 
 

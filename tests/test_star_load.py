@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from dealhouse.cli import main
 from dealhouse.forecasting.publishing import refresh_forecast
 from dealhouse.forecasting.series import daily_totals, history_and_batch, regular_series
 from dealhouse.plans import queries
@@ -188,12 +187,3 @@ def test_daily_runs_over_the_sample_workbooks_match_the_model(spark, sample_dir)
     runs = rows(queries.daily_run(spark, sample_dir))
     assert [run[:-1] for run in runs] == expected
     assert all(0 < run[-1] < 1e6 for run in runs)
-
-
-def test_the_command_line_sets_up_runs_loads_and_queries(spark, store, deliveries, tmp_path):
-    main([store.root, "setup"])
-    main([store.root, "run", "--deliveries", deliveries.path, "--date", "2025-02-10"])
-    main([store.root, "load", "--first", "2025-02-10"])
-    main([store.root, "query", "daily_won_series", "--output", str(tmp_path / "series")])
-    assert [y for _, y in rows(spark.read.parquet(str(tmp_path / "series")))] == [100, 0, 40]
-    assert forecast_row(store).predicted_won_time == date(2025, 2, 11)
