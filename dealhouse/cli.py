@@ -17,6 +17,8 @@ from dealhouse.streaming import forecasts, loads, monitors
 from dealhouse.warehouse.dimensions import CALENDAR_START
 from dealhouse.warehouse.star import create_warehouse, load_rows
 
+logger = logging.getLogger(__name__)
+
 JOBS = {
     "compact-staging": remove_copies,
     "upsert-facts": lambda store: updates.upsert_facts(store, store.staged()),
@@ -92,7 +94,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(store: Store, options: argparse.Namespace) -> None:
-    run_day(store, DeliveryFolder(store.spark, options.deliveries), options.date, options.include_raw_batch)
+    run = run_day(store, DeliveryFolder(store.spark, options.deliveries), options.date, options.include_raw_batch)
+    for reason, files in sorted(run.upload.skipped.groupBy("reason").count().collect()):
+        logger.warning("Files skipped as %s: %d. The table skipped_files lists them.", reason, files)
 
 
 def _load(store: Store, options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from dealhouse.forecasting.fitting import MODELS, floor_at_zero, forecast_with_e
 from dealhouse.forecasting.inspection import additive_components, additive_value
 from dealhouse.forecasting.series import daily_totals, describe_series, ending_on
 from dealhouse.functions.dates import is_weekend
-from dealhouse.session import compute_partitions
+from dealhouse.operators.sizing import spread
 
 MIN_TRAINING_DAYS = max(model.min_days for model in MODELS)
 CALIBRATION_DAYS = 182
@@ -117,8 +117,7 @@ def held_out_bands(series: DataFrame, keys: Sequence[str], held_out_days: int =
 
 def _forecast_from_origins(origins: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """Fit all models up to each ``origin``, in parallel, and set the actual ``y`` beside their forecasts."""
-    spread = origins.repartition(compute_partitions(origins.sparkSession), *keys, "origin")
-    forecasts = forecast_with_each(ending_on(spread, F.col("origin")), horizon)
+    forecasts = forecast_with_each(ending_on(spread(origins, *keys, "origin"), F.col("origin")), horizon)
     return forecasts.withColumn("y", _value_on("held_out", F.col("ds")))
 
 

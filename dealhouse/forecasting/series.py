@@ -14,9 +14,9 @@ from dealhouse.functions.dates import model_features
 from dealhouse.functions.deals import is_win, money_total
 from dealhouse.operators.gaps import fill_gaps
 from dealhouse.operators.joins import union_all
+from dealhouse.operators.sizing import spread
 from dealhouse.operators.versions import first_versions
 from dealhouse.schemas import DAY, MONEY_TOTAL
-from dealhouse.session import compute_partitions
 
 
 def sorted_won_deals(facts: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def pack_series(daily: DataFrame, keys: Sequence[str] = (), **aggregates: Column
     series, are filled in where the model runs and never shuffled. ``aggregates`` are further columns.
     """
     if keys:
-        daily = daily.repartition(compute_partitions(daily.sparkSession), *keys)
+        daily = spread(daily, *keys)
     aggregates["points"] = F.collect_list(F.struct("ds", _as_y()))
     packed = daily.groupBy(*keys).agg(*_extent(daily), *(value.alias(name) for name, value in aggregates.items()))
     return packed.where(F.col("series_total") != 0)

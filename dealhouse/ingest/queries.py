@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.ingest import cells, staging, workbooks
+from dealhouse.operators.sizing import spread
 from dealhouse.schemas import STAGING_COLUMNS
-from dealhouse.session import compute_partitions
 from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
 
@@ -18,7 +18,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each archived file by its name, readability, numbers and columns, before anything is loaded."""
-    files = Store(spark, data_dir).read("deal_workbooks").repartition(compute_partitions(spark), "file_path")
+    files = spread(Store(spark, data_dir).read("deal_workbooks"), "file_path")
     return workbooks.check_files(files).drop("detail")
 
 

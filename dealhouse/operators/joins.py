@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealhouse.operators.sizing import input_bytes
+
 # About 100 MB on each executor, for 64-bit keys.
 MAX_BROADCAST_KEYS = 4_000_000
 # A smaller table is shuffled in less time than it takes to count and broadcast keys.
@@ -37,8 +39,7 @@ def prune_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     This keeps the shuffle of a small batch small however long the history has grown. If the keys are too many
     to broadcast, the table is returned whole, and the join that follows gives the same result by shuffling it.
     """
-    stored_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored_bytes < MIN_BYTES_TO_PRUNE or keys.count() > MAX_BROADCAST_KEYS:
+    if input_bytes(stored) < MIN_BYTES_TO_PRUNE or keys.count() > MAX_BROADCAST_KEYS:
         return stored
     return stored.join(F.broadcast(keys), keys.columns, "semi")
 

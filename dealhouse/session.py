@@ -56,11 +56,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def compute_partitions(spark: SparkSession) -> int:
-    """Return a partition count for work that costs CPU rather than bytes, which Spark would over-coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
     """Submit independent steps at the same time and return their results by name.
 

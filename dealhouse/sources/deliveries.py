@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.parsing import extract_date
-from dealhouse.session import compute_partitions, new_folder
+from dealhouse.operators.sizing import spread
+from dealhouse.session import new_folder
 from dealhouse.sources.locations import Location, listed_files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -101,9 +102,8 @@ def restore_files(archive: DataFrame, folder: DeliveryFolder) -> DeliveryFolder:
     """
     if not folder.escaped:
         raise ValueError("Archived files can only be restored into a folder with escaped names.")
-    spark = archive.sparkSession
-    files = archive.select("file_path", "content").repartition(compute_partitions(spark), "file_path")
-    write = partial(_write_files, Location(spark, folder.path).uri())
+    files = spread(archive.select("file_path", "content"), "file_path")
+    write = partial(_write_files, Location(folder.spark, folder.path).uri())
     files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     return folder
 

@@ -23,7 +23,7 @@ def start_forecast_refresh(store: Store, staging: Table, interval: str | None =
     notes the facts once, when it first starts, and then keeps its own record of new deals, so it does not
     depend on how far the star load has come.
     """
-    history = store.read("fact_deals").select(F.col("deal_id_nk").alias("deal_id"), *_OUTCOME)
+    history = store.read("fact_deals").select(F.col("deal_id_nk").alias("deal_id"), "added_on", *_OUTCOME)
     store.table("forecast_inputs").append(history, "history")
     return start_stream(store, "forecast_refresh", staging.stream().select(*FORECAST_INPUT), forecast_dates, interval)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.dates import calendar_attributes, day_range, earliest_first
@@ -68,10 +68,11 @@ def organization_members(staged: DataFrame) -> DataFrame:
 
 def calendar_members(staged: DataFrame, start: date = CALENDAR_START) -> DataFrame:
     """Return every day from ``start`` through the last staged date. Each date brings the days up to itself."""
-    dates = staged.select(F.col("ingestion_date").alias("added_on")).distinct()
-    first_new_day = F.greatest(F.date_add(F.lag("added_on").over(Window.orderBy("added_on")), 1), F.lit(start))
-    spans = dates.withColumn("first_new_day", first_new_day)
-    days = spans.select(F.explode(day_range(F.col("first_new_day"), F.col("added_on"))).alias("full_date"), "added_on")
+    dates = staged.agg(F.sort_array(F.collect_set("ingestion_date")).alias("added_on"))
+    spans = dates.withColumn("previous", F.array_prepend("added_on", None))
+    spans = spans.select(F.inline(F.arrays_zip("added_on", "previous")))
+    new_days = day_range(F.greatest(F.date_add("previous", 1), F.lit(start)), F.col("added_on"))
+    days = spans.select(F.explode(new_days).alias("full_date"), "added_on")
     return days.withColumns(calendar_attributes("full_date"))
 
 

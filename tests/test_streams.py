@@ -10,6 +10,8 @@ from dealhouse.schemas import STAR_TABLES
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
 from dealhouse.streaming import forecasts, loads, monitors, queries
+from dealhouse.streaming.replay import replay_staging
+from dealhouse.warehouse.star import load_dates
 from tests.support.compare import assert_same_result, rows, run_sql
 from tests.support.failures import stop_at_write
 from tests.support.star_model import StarModel, read_records
@@ -93,6 +95,13 @@ def test_each_date_gets_the_forecast_of_its_own_history(spark, stream_store, awk
     assert rows(reserved, "predicted_won_time", "predicted_deal_value") == [in_two_parts[-1][-2:]]
 
 
+def test_forecasts_do_not_depend_on_how_far_the_star_load_has_come(spark, awkward_store, awkward_dir):
+    load_dates(awkward_store)
+    replay_staging(awkward_store, awkward_store.staged(), forecasts.start_forecast_refresh, parts=1)
+    logged = awkward_store.read("forecast_log").drop("prediction_model")
+    assert rows(logged) == rows(queries.stream_forecast_refresh(spark, awkward_dir))
+
+
 def test_sample_workbooks_are_each_staged_once(spark, sample_dir):
     files = {}
     for row in read_archive(sample_dir)[1]:
