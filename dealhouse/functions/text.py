@@ -11,8 +11,13 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 
 
 def strip_white_space(text: Column | str) -> Column:
-    """Remove surrounding Unicode white space; Spark's ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove surrounding Unicode white space; Spark's ``trim`` would leave tabs and no-break spaces.
+
+    Trimming a set of characters is several times slower, so it is skipped where ``trim`` bares visible ASCII.
+    """
+    bare = F.trim(text)
+    is_done = bare.between("!", "~") & F.right(bare, F.lit(1)).between("!", "~")
+    return F.when(is_done, bare).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def split_list(text: Column | str) -> Column:

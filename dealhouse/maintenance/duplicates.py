@@ -54,10 +54,14 @@ def merge_copies(store: Store) -> DataFrame:
     copies = run_together(store.spark, {name: partial(store.table(name).append, rows) for name, rows in found.items()})
     organization_copies, deal_copies = copies["merged_organizations"], copies["merged_deals"]
 
-    bridge.replace(merge_links(bridge.read(), deal_copies))
-    survivors = keep_survivors(facts.read(), "deal_id_sk_pk", deal_copies)
-    survivors = facts.replace(point_to_survivors(survivors, "organization_sk", organization_copies))
-    organizations.replace(keep_survivors(organizations.read(), "organization_id_sk_pk", organization_copies))
+    has_deal_copies, has_organization_copies = not deal_copies.isEmpty(), not organization_copies.isEmpty()
+    if has_deal_copies:
+        bridge.replace(merge_links(bridge.read(), deal_copies))
+    if has_deal_copies or has_organization_copies:
+        survivors = keep_survivors(facts.read(), "deal_id_sk_pk", deal_copies)
+        facts.replace(point_to_survivors(survivors, "organization_sk", organization_copies))
+    if has_organization_copies:
+        organizations.replace(keep_survivors(organizations.read(), "organization_id_sk_pk", organization_copies))
 
     sizes = deal_copies.select(F.col("key").alias("deal_id_sk_pk"), "merged_rows")
-    return survivors.where(is_deal()).join(sizes, "deal_id_sk_pk", "left").fillna(1, ["merged_rows"])
+    return facts.read().where(is_deal()).join(sizes, "deal_id_sk_pk", "left").fillna(1, ["merged_rows"])

@@ -41,6 +41,8 @@ def sync_links(store: Store, staged: DataFrame) -> DataFrame:
     changes = store.table("link_changes").append(
         link_changes(staged, store.read("fact_deals"), store.read("dim_products"), bridge)
     )
+    if changes.isEmpty():
+        return changes
     is_added = F.col("action") == "add"
     kept = bridge.join(changes.where(~is_added), LINK_COLUMNS, "left_anti")
     table.replace(kept.unionByName(changes.where(is_added).drop("action")))

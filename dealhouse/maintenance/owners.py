@@ -42,10 +42,10 @@ def split_shared_keys(store: Store) -> DataFrame:
     """
     owners, facts = store.table("dim_owners"), store.table("fact_deals")
     changes = store.table("owner_key_changes").append(rekey_sharers(owners.read()))
-    deals = facts.replace(reassign_deals(facts.read(), store.staged(), changes))
+    if not changes.isEmpty():
+        facts.replace(reassign_deals(facts.read(), store.staged(), changes))
+        vacated = changes.select(F.col("old_key").alias("owner_id_sk_pk"), F.lit(UNKNOWN).alias("owner")).distinct()
+        owners.replace(union_all([lookup(owners.read(), vacated, ["owner_id_sk_pk"], "left_anti"), vacated, changes]))
 
-    vacated = changes.select(F.col("old_key").alias("owner_id_sk_pk"), F.lit(UNKNOWN).alias("owner")).distinct()
-    owners.replace(union_all([lookup(owners.read(), vacated, ["owner_id_sk_pk"], "left_anti"), vacated, changes]))
-
-    moved = deals.groupBy(F.col("owner_id_fk").alias("owner_id_sk_pk")).agg(F.count("*").alias("moved_deals"))
+    moved = facts.read().groupBy(F.col("owner_id_fk").alias("owner_id_sk_pk")).agg(F.count("*").alias("moved_deals"))
     return changes.join(moved, "owner_id_sk_pk", "left").fillna(0, ["moved_deals"]).drop("added_on")

@@ -32,6 +32,8 @@ def repair_keys(store: Store) -> DataFrame:
     table = store.table("fact_deals")
     facts = table.read()
     repairs = store.table("key_repairs").append(find_repairs(facts, store.staged(), read_dimensions(store)))
+    if repairs.isEmpty():
+        return repairs
     new_keys = repairs.select("deal_id_sk_pk", F.struct(*KEY_COLUMNS).alias("repair"))
     repaired = {name: F.coalesce(f"repair.{name}", name) for name in KEY_COLUMNS}
     table.replace(facts.join(new_keys, "deal_id_sk_pk", "left").withColumns(repaired))

@@ -7,7 +7,7 @@ from dealhouse.functions.deals import is_deal, money_total, win_value
 from dealhouse.functions.parsing import extract_date
 from dealhouse.operators.joins import union_all
 from dealhouse.plans.daily import run_day
-from dealhouse.schemas import DAY, STAR_TABLES, WAREHOUSE_TABLES
+from dealhouse.schemas import DAY, WAREHOUSE_TABLES
 from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
 from dealhouse.warehouse import star
@@ -20,7 +20,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Store(spark, data_dir).read("deal_workbooks")
     store = Store(spark, data_dir).working_copy("daily-run", inherited=WAREHOUSE_TABLES)
     folder = restore_files(archive, new_delivery_folder(spark))
-    states = [store.read("fact_deals").limit(0).withColumn("ingestion_date", F.lit(None).cast(DAY))]
+    states = [store.table("fact_deals").no_rows().withColumn("ingestion_date", F.lit(None).cast(DAY))]
     for day in sorted(archive.agg(F.collect_set(extract_date("file_path"))).first()[0]):
         run_day(store, folder, day)
         states.append(store.read("fact_deals").withColumn("ingestion_date", F.lit(day)))
@@ -33,18 +33,20 @@ def replay_staged_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload and load the whole log twice and count all tables: the second pass grows nothing but staging."""
     source = Store(spark, data_dir)
     store = source.working_copy("replay", inherited=WAREHOUSE_TABLES)
-    names = ("staging_deals", *STAR_TABLES)
-    snapshots = {"rows_before": list(map(store.read, names))}
+    staging = store.table("staging_deals")
+    snapshots = {"rows_before": {"staging_deals": staging.read(), **store.read_star()}}
     for moment in ("rows_after_first", "rows_after_second"):
-        store.table("staging_deals").append(source.staged())
-        star.load_dates(store)
-        snapshots[moment] = list(map(store.read, names))
+        staging.append(source.staged())
+        staged = staging.read()
+        star.load_rows(store, staged)
+        snapshots[moment] = {"staging_deals": staged, **store.read_star()}
     rows = [
         table.select(F.lit(name).alias("table_name"), F.lit(moment).alias("moment"))
         for moment, tables in snapshots.items()
-        for name, table in zip(names, tables)
+        for name, table in tables.items()
     ]
-    every_table = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("table_name"))
+    names = F.lit(list(snapshots["rows_before"]))
+    every_table = spark.range(0, 1, numPartitions=1).select(F.explode(names).alias("table_name"))
     counts = [F.count_if(F.col("moment") == moment).alias(moment) for moment in snapshots]
     return union_all([every_table, *rows]).groupBy("table_name").agg(*counts)
 

@@ -58,7 +58,11 @@ class Table:
     def read(self) -> DataFrame:
         """Return the rows that the table holds now; before its first write it is empty."""
         rows = self.find()
-        return self._conform(self.spark.range(0).limit(0)) if rows is None else rows
+        return self.no_rows() if rows is None else rows
+
+    def no_rows(self) -> DataFrame:
+        """Return an empty DataFrame with the table's columns."""
+        return self._conform(self.spark.range(0).where(F.lit(False)))
 
     def append(self, rows: DataFrame, token: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored. A write whose ``token`` was used before is not repeated.

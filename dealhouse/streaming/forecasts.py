@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealhouse.forecasting.publishing import next_day_forecasts
 from dealhouse.forecasting.series import daily_totals, pack_series
-from dealhouse.operators.joins import unseen
+from dealhouse.operators.joins import prune_to, unseen
 from dealhouse.operators.versions import first_versions, version_inputs
 from dealhouse.sources.store import Store
 from dealhouse.sources.table import Table
@@ -24,29 +24,29 @@ def start_forecast_refresh(store: Store, staging: Table, interval: str | None =
     depend on how far the star load has come.
     """
     history = store.read("fact_deals").select(F.col("deal_id_nk").alias("deal_id"), "added_on", *_OUTCOME)
-    store.table("forecast_inputs").append(history, "history")
+    _record(store, history, "history")
     return start_stream(store, "forecast_refresh", staging.stream().select(*FORECAST_INPUT), forecast_dates, interval)
 
 
 def forecast_dates(store: Store, staged: DataFrame, token: str) -> None:
     """Record a batch's unseen deals, then forecast after each of its dates, all dates in parallel."""
-    inputs = store.table("forecast_inputs")
     deals = first_versions(staged, _OUTCOME).withColumnRenamed("ingestion_date", "added_on")
-    inputs.append(unseen(deals, inputs.read(), ["deal_id"]), token)
+    known = prune_to(store.read("forecast_inputs"), staged.select("deal_id"))
+    _record(store, unseen(deals, known, ["deal_id"]), token)
 
-    series = pack_series(totals_as_of(inputs.read(), staged), ["ingestion_date"])
+    series = pack_series(totals_as_of(store.read("forecast_totals"), staged), ["ingestion_date"])
     logged = store.table("forecast_log").append(next_day_forecasts(series), token)
     if not logged.isEmpty():
         store.save_forecast(logged.orderBy(F.desc("ingestion_date")).limit(1))
 
 
-def totals_as_of(deals: DataFrame, staged: DataFrame) -> DataFrame:
-    """Return the daily totals as they stood after each date in ``staged``, given when each deal was added.
+def totals_as_of(totals: DataFrame, staged: DataFrame) -> DataFrame:
+    """Return the daily totals as they stood after each date in ``staged``, given what each date added to a day.
 
     A day's running total holds from one addition until the next, and is handed to the dates in between.
     """
     additions = Window.partitionBy("ds").orderBy("added_on")
-    stands = daily_totals(deals, ["added_on"]).withColumns(
+    stands = totals.withColumns(
         {
             "total": F.sum("total").over(additions),
             "until": F.lead("added_on").over(additions),
@@ -58,3 +58,9 @@ def totals_as_of(deals: DataFrame, staged: DataFrame) -> DataFrame:
         lambda day: (F.isnull("added_on") | (day >= F.col("added_on"))) & (F.isnull("until") | (day < F.col("until"))),
     )
     return stands.select(F.explode(dates).alias("ingestion_date"), "ds", "total")
+
+
+def _record(store: Store, deals: DataFrame, token: str) -> None:
+    """Note deals and what they add to each day, so that no later batch has to sum them again."""
+    recorded = store.table("forecast_inputs").append(deals, token)
+    store.table("forecast_totals").append(daily_totals(recorded, ["added_on"]), token)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import money_total, win_value
-from dealhouse.operators.numbering import highest_key
 from dealhouse.schemas import STAGING_COLUMNS, WAREHOUSE_TABLES
 from dealhouse.sources.store import Store
 from dealhouse.streaming import forecasts, loads, monitors, replay
-from dealhouse.warehouse.star import with_attributes, with_link_counts
+from dealhouse.warehouse.star import deals_added_since
 
 
 def _replayed(
@@ -40,9 +39,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema as the staged dates arrive, and return the deals that were added."""
     store = _replayed(spark, data_dir, loads.start_star_load, STAGING_COLUMNS, newest_first=False)
-    last_old_key = highest_key(Store(spark, data_dir).read("fact_deals"), "deal_id_sk_pk").scalar()
-    added = store.read("fact_deals").where(F.col("deal_id_sk_pk") > last_old_key)
-    deals = with_link_counts(with_attributes(added, store, "organization_id_nk"), store.read("bridge_deal_product"))
+    deals = deals_added_since(Store(spark, data_dir).read("fact_deals"), store, "organization_id_nk")
     return deals.select("deal_id_nk", "deal_id_sk_pk", "deal_value", "won_time", "organization_id_nk", "product_links")
 
 

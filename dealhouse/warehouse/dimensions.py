@@ -110,4 +110,5 @@ def new_members(dimension: Dimension, staged: DataFrame, stored: DataFrame) -> D
 def load_dimension(store: Store, dimension: Dimension, staged: DataFrame) -> DataFrame:
     """Append the unseen members of any number of staged dates and return them."""
     table = store.table(dimension.table)
-    return table.append(new_members(dimension, staged, table.read()))
+    members = new_members(dimension, staged, table.read())
+    return table.no_rows() if members.isEmpty() and store.holds(dimension.table) else table.append(members)

@@ -92,11 +92,14 @@ def resolve_keys(deals: DataFrame, dimensions: Mapping[str, DataFrame], as_of_ar
 
 def append_deals(store: Store, deals: DataFrame) -> DataFrame:
     """Look up the dimensions of ``new_deals``, append them to the facts and return the stored rows."""
+    table = store.table("fact_deals")
+    if deals.isEmpty() and store.holds("fact_deals"):
+        return table.no_rows()
     dimensions = read_dimensions(store)
     for key in ID_KEYS:
         ids = deals.select(F.col(key.source).alias(key.dimension.natural_key))
         dimensions[key.dimension.table] = prune_to(dimensions[key.dimension.table], ids)
-    return store.table("fact_deals").append(resolve_keys(deals, dimensions))
+    return table.append(resolve_keys(deals, dimensions))
 
 
 def load_facts(store: Store, staged: DataFrame) -> DataFrame:

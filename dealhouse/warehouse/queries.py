@@ -59,9 +59,10 @@ def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seven star tables and return the added deals as seen through their stored keys."""
     store = Store(spark, data_dir).working_copy("load-star")
-    added = star.load_dates(store).added["fact_deals"]
+    earlier_facts = store.read("fact_deals")
+    star.load_dates(store)
     attributes = ("organization_id_nk", "region", "owner", "status", "full_date")
-    deals = star.with_link_counts(star.with_attributes(added, store, *attributes), store.read("bridge_deal_product"))
+    deals = star.deals_added_since(earlier_facts, store, *attributes)
     return deals.select(
         "deal_id_nk", "deal_id_sk_pk", "added_on", "deal_value", "won_time", *attributes, "product_links"
     )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import is_deal
 from dealhouse.operators.joins import lookup, union_all
-from dealhouse.schemas import FORECAST_KEY, STAR_TABLES, UNRESOLVED_KEY
+from dealhouse.operators.numbering import highest_key
+from dealhouse.schemas import FORECAST_KEY, STAR_TABLES, TABLES, UNRESOLVED_KEY
 from dealhouse.session import run_together
 from dealhouse.sources.store import Store
 from dealhouse.warehouse.audit import audit_lines
@@ -110,17 +111,20 @@ def growth_by_date(store: Store) -> DataFrame:
     )
 
 
-def with_attributes(facts: DataFrame, store: Store, *attributes: str) -> DataFrame:
-    """Read dimension ``attributes`` through the facts' stored keys; they are null after a failed lookup.
+def deals_added_since(earlier_facts: DataFrame, store: Store, *attributes: str) -> DataFrame:
+    """Return the facts loaded after ``earlier_facts`` with their link counts and some dimension ``attributes``.
 
-    Members that share a key give their least value.
+    The attributes are read through the stored keys: null after a failed lookup, and the least value where
+    members share a key. New facts have the highest keys, so older links are dropped as they are read.
     """
+    last_old_key = highest_key(earlier_facts, "deal_id_sk_pk").first()[0]
+    facts = store.read("fact_deals").where(F.col("deal_id_sk_pk") > last_old_key)
     for key in FOREIGN_KEYS:
-        members = store.read(key.dimension.table).withColumnRenamed(key.dimension.surrogate_key, key.column)
-        if wanted := [F.min(name).alias(name) for name in attributes if name in members.columns]:
+        if wanted := [F.min(name).alias(name) for name in attributes if name in TABLES[key.dimension.table].names]:
+            members = store.read(key.dimension.table).withColumnRenamed(key.dimension.surrogate_key, key.column)
             described = members.where(F.col(key.column) != UNRESOLVED_KEY).groupBy(key.column).agg(*wanted)
             facts = lookup(facts, described, [key.column])
-    return facts
+    return with_link_counts(facts, store.read("bridge_deal_product").where(F.col("deal_id_fk") > last_old_key))
 
 
 def with_link_counts(facts: DataFrame, bridge: DataFrame) -> DataFrame:

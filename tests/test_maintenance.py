@@ -45,7 +45,7 @@ def test_a_repair_changes_the_reported_keys_and_nothing_else(awkward_store):
     keys = ("deal_id_sk_pk", *KEY_COLUMNS)
     assert rows(after.drop(*KEY_COLUMNS)) == rows(before.drop(*KEY_COLUMNS))
     assert set(rows(after, *keys)) - set(rows(before, *keys)) == set(rows(repairs, *keys)) != set()
-    assert repair_keys(awkward_store).isEmpty()
+    assert repair_keys(awkward_store).isEmpty() and len(awkward_store.table("fact_deals").writes()) == 1
 
 
 def test_a_sync_applies_the_reported_changes_once(awkward_store):
@@ -70,7 +70,7 @@ def test_merging_removes_all_copies_orphans_nothing_and_is_final(awkward_store):
     assert len(set(merged["bridge_deal_product"])) == len(merged["bridge_deal_product"])
 
     merge_copies(awkward_store)
-    assert contents(awkward_store) == merged
+    assert contents(awkward_store) == merged and len(awkward_store.table("fact_deals").writes()) == 1
 
 
 @pytest.mark.parametrize("table", ["fact_deals", "dim_organizations"])
