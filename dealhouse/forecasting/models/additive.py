@@ -17,6 +17,8 @@ SLOPE_CHANGE_SCALE = 0.05
 
 
 class Season(NamedTuple):
+    """A rhythm of ``period`` days, which is only fitted to a series of at least ``min_days``."""
+
     period: float
     harmonics: int
     min_days: int
@@ -51,10 +53,12 @@ class Fit(NamedTuple):
         return self.level + self.slope * t + self.slope_changes @ np.maximum(t - self.changepoints[:, None], 0)
 
     def components(self, t: np.ndarray) -> dict[str, np.ndarray]:
+        """Return the trend and each season on the days ``t``."""
         waves = _waves(t)
         return {"trend": self.trend(t), **{name: (self.waves * (_SEASON_OF_WAVE == name)) @ waves for name in SEASONS}}
 
     def forecast(self, horizon: int) -> np.ndarray:
+        """Return the values for the days after the series."""
         t = np.arange(self.days, self.days + horizon)
         return self.trend(t) + self.waves @ _waves(t)
 
@@ -72,10 +76,13 @@ def fit_many(series: Sequence[np.ndarray]) -> list[Fit]:
     explained = np.linalg.solve(products[:, free, free], products[:, free, rest])
     changes = _slope_changes(products[:, rest, rest] - products[:, rest, free] @ explained, lengths)
     others = explained[:, :, 0] - (explained[:, :, 1:] @ changes[:, :, None])[:, :, 0]
-    return [
-        Fit(days, _changepoints(days)[own != 0], own[own != 0] / (days - 1), free[0] / (days - 1), free[1], free[2:])
-        for days, own, free in zip(lengths, changes * np.c_[scales], others * np.c_[scales])
-    ]
+    return list(map(_as_fit, lengths, changes * np.c_[scales], others * np.c_[scales]))
+
+
+def _as_fit(days: int, changes: np.ndarray, others: np.ndarray) -> Fit:
+    """Slopes are fitted per length of the series and reported per day."""
+    (slope, level), waves, used = others[:2], others[2:], changes != 0
+    return Fit(days, _changepoints(days)[used], changes[used] / (days - 1), slope / (days - 1), level, waves)
 
 
 def _changepoints(days: int) -> np.ndarray:

@@ -23,6 +23,8 @@ FINE_GRID = tuple(
 
 
 class Fit(NamedTuple):
+    """The chosen weights, the sum of their squared one-step errors, and their values for the next days."""
+
     alpha: float
     beta: float
     gamma: float

@@ -16,6 +16,8 @@ CALENDAR_SHAPE = (31, 12, 7)
 
 
 class Settings(NamedTuple):
+    """``leaf_penalty`` shrinks each leaf's value as that many extra rows with a residual of 0 would."""
+
     trees: int = 100
     depth: int = 6
     learning_rate: float = 0.3

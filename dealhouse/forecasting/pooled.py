@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.forecasting.fitting import floor_at_zero
@@ -32,42 +32,48 @@ def pooled_holdout_forecast(deals: DataFrame, keys: Sequence[str], held_out_days
     """
     last_win = F.lit(deals.where(is_win()).agg(F.max("won_time")).first()[0]).cast("date")
     cutoff = F.date_sub(last_win, held_out_days)
-    is_training = F.col("ds") <= cutoff
+    daily = materialize(_with_bands(daily_totals(deals, keys), keys, cutoff))
+    cells = _cells(daily, cutoff, last_win)
+    model = cells.groupBy().applyInArrow(_train, "band long, day int, month int, weekday int, yhat double")
+
+    held_out = F.sequence(F.date_add(cutoff, 1), last_win)
+    asked = daily.where("is_first").select(*keys, "series_mean", "band", F.explode(held_out).alias("ds"))
+    actual = daily.where(F.col("ds") > cutoff).select(*keys, "ds", F.col("total").cast("double").alias("y"))
+    # The model has one row per band and held-out day, so it is always small enough to broadcast.
+    predicted = asked.withColumns(model_features("ds")).join(F.broadcast(model), _FEATURES)
+    scored = predicted.join(actual, [*keys, "ds"], "left")
+    return scored.select(*keys, "ds", "series_mean", "y", floor_at_zero(F.col("yhat")).alias("yhat")).fillna(0.0, ["y"])
+
+
+def _with_bands(daily: DataFrame, keys: Sequence[str], cutoff: Column) -> DataFrame:
+    """Keep the series that begin by ``cutoff``, and give their days the series' mean until then and its band."""
     whole_series = Window.partitionBy(*keys)
-    training_sum = F.sum(F.when(is_training, F.col("total"))).over(whole_series).cast("double")
-    daily = materialize(
-        daily_totals(deals, keys)
-        .withColumns({"first_ds": F.min("ds").over(whole_series), "training_sum": training_sum})
+    training_sum = F.sum(F.when(F.col("ds") <= cutoff, F.col("total"))).over(whole_series).cast("double")
+    return (
+        daily.withColumns({"first_ds": F.min("ds").over(whole_series), "training_sum": training_sum})
         .where(F.col("first_ds") <= cutoff)
         .withColumn("series_mean", F.col("training_sum") / (F.datediff(cutoff, "first_ds") + 1))
         .withColumn("band", F.floor(F.log2("series_mean") * BANDS_PER_DOUBLING))
         .select(*keys, "ds", "total", "series_mean", "band", (F.col("ds") == F.col("first_ds")).alias("is_first"))
     )
-    starts = daily.where("is_first")
 
-    # The days without wins are counted, not generated: a day has one row for each series begun by then.
+
+def _cells(daily: DataFrame, cutoff: Column, last_day: Column) -> DataFrame:
+    """Count and sum the training rows per combination of features, and mark the combinations to predict.
+
+    Days without wins are counted rather than generated: a day has one row for each series begun by then.
+    """
+    is_training = F.col("ds") <= cutoff
+    starts = fill_gaps(daily.where("is_first").groupBy("band", "ds").count(), ["band"], "ds", ["count"], end=last_day)
     begun = F.sum("count").over(Window.partitionBy("band").orderBy("ds"))
-    rows_per_day = fill_gaps(starts.groupBy("band", "ds").count(), ["band"], "ds", ["count"], end=last_win).select(
-        "band", "ds", F.when(is_training, begun).alias("rows")
-    )
-    cells = (
+    rows_per_day = starts.select("band", "ds", F.when(is_training, begun).alias("rows"))
+    sums = [F.coalesce(F.sum(name).cast("double"), F.lit(0.0)).alias(name) for name in ("rows", "total")]
+    return (
         union_all([rows_per_day, daily.where(is_training).select("band", "ds", "total")])
         .withColumns(model_features("ds"))
         .groupBy(*_FEATURES)
-        .agg(
-            *(F.coalesce(F.sum(name).cast("double"), F.lit(0.0)).alias(name) for name in ("rows", "total")),
-            F.bool_or(~is_training).alias("is_asked"),
-        )
+        .agg(*sums, F.bool_or(~is_training).alias("is_asked"))
     )
-    model = cells.groupBy().applyInArrow(_train, "band long, day int, month int, weekday int, yhat double")
-
-    held_out = F.sequence(F.date_add(cutoff, 1), last_win)
-    asked = starts.select(*keys, "series_mean", "band", F.explode(held_out).alias("ds"))
-    actual = daily.where(~is_training).select(*keys, "ds", F.col("total").cast("double").alias("y"))
-    # The model has one row per band and held-out day, so it is always small enough to broadcast.
-    predicted = asked.withColumns(model_features("ds")).join(F.broadcast(model), _FEATURES)
-    scored = predicted.join(actual, [*keys, "ds"], "left")
-    return scored.select(*keys, "ds", "series_mean", "y", floor_at_zero(F.col("yhat")).alias("yhat")).fillna(0.0, ["y"])
 
 
 def _train(cells: pa.Table) -> pa.Table:

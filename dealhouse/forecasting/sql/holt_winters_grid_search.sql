@@ -7,7 +7,8 @@ WITH RECURSIVE wins AS (
            max(ds) - min(ds) + 1 AS n
     FROM wins GROUP BY owner_id_fk HAVING n >= 14
 ), series AS MATERIALIZED (
-    SELECT owner_id_fk, ds - first_ds AS t, n, ds, coalesce(total, 0) AS y FROM days LEFT JOIN wins USING (owner_id_fk, ds)
+    SELECT owner_id_fk, ds - first_ds AS t, n, ds,
+           coalesce(total, 0) AS y FROM days LEFT JOIN wins USING (owner_id_fk, ds)
 ), starts AS (
     SELECT owner_id_fk, n, max(ds) + 1 AS ds, list(y ORDER BY t) FILTER (t < 14) AS head,
            (avg(y) FILTER (t BETWEEN 7 AND 13) - avg(y) FILTER (t < 7)) / 7 AS b, avg(y) FILTER (t < 7) - 4 * b AS l

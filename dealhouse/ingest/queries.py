@@ -17,7 +17,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each archived file by its name, readability, numbers and columns, before anything is loaded."""
+    """Check the name, readability, numbers and columns of each archived file before anything is loaded."""
     files = spread(Store(spark, data_dir).read("deal_workbooks"), "file_path")
     return workbooks.check_files(files).drop("detail")
 

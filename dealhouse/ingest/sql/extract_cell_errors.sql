@@ -13,7 +13,8 @@ WITH cells AS (
     WHERE trim(raw_value, ' ') <> ''
 )
 SELECT file_path, sheet_row, column_name, raw_value,
-       CASE WHEN column_name IN ('deal_id', 'product_quantity', 'won_deals', 'lost_deals') AND whole IS NULL THEN 'bad_number'
+       CASE WHEN column_name IN ('deal_id', 'product_quantity', 'won_deals', 'lost_deals') AND whole IS NULL
+           THEN 'bad_number'
             WHEN column_name IN ('product_amount', 'deal_value') AND money IS NULL THEN 'bad_number'
             WHEN column_name IN ('status_id', 'owner_id', 'organization_id') AND whole IS NULL THEN 'bad_id'
             WHEN column_name IN ('deal_created_date', 'won_time') AND moment IS NULL THEN 'bad_time'

@@ -4,7 +4,8 @@ WITH members (kind, id, member_key) AS (
     UNION ALL SELECT 'owner_id', owner_id_nk, owner_id_sk_pk FROM dim_owners
     UNION ALL SELECT 'status_id', status_id_nk, status_id_sk_pk FROM dim_deal_status
 ), found AS (
-    SELECT deal_id, kind, first(member_key ORDER BY ingestion_date DESC, staging_raw_id DESC, id DESC, member_key) AS member_key
+    SELECT deal_id, kind,
+           first(member_key ORDER BY ingestion_date DESC, staging_raw_id DESC, id DESC, member_key) AS member_key
     FROM (UNPIVOT staging_deals ON organization_id, owner_id, status_id INTO NAME kind VALUE text_id)
     JOIN members USING (kind)
     WHERE id = TRY_CAST(regexp_extract(text_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)
@@ -20,7 +21,8 @@ WITH members (kind, id, member_key) AS (
     SELECT *, [if(coalesce(held[i], -1) = -1, coalesce(offered[i], held[i]), held[i]) FOR i IN [1, 2, 3, 4]] AS mended
     FROM offers
 )
-SELECT deal_id_sk_pk, mended[1] AS organization_sk, mended[2] AS owner_id_fk, mended[3] AS status_id_fk, mended[4] AS date_fk,
+SELECT deal_id_sk_pk, mended[1] AS organization_sk, mended[2] AS owner_id_fk, mended[3] AS status_id_fk,
+       mended[4] AS date_fk,
        len([i FOR i IN [1, 2, 3, 4] IF mended[i] IS DISTINCT FROM held[i]])::INTEGER AS repaired_keys
 FROM repaired
 WHERE repaired_keys > 0

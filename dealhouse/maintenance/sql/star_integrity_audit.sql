@@ -8,7 +8,8 @@ WITH deals AS (
     SELECT 'dim_owners', 'owner_id_nk', 'repeated', count(owner_id_nk) - count(DISTINCT owner_id_nk)
     FROM dim_owners
     UNION ALL
-    SELECT 'dim_organizations', 'organization_id_nk', 'repeated', count(organization_id_nk) - count(DISTINCT organization_id_nk)
+    SELECT 'dim_organizations', 'organization_id_nk', 'repeated',
+           count(organization_id_nk) - count(DISTINCT organization_id_nk)
     FROM dim_organizations
     UNION ALL
     SELECT 'dim_deal_status', 'status_id_nk', 'repeated', count(status_id_nk) - count(DISTINCT status_id_nk)
@@ -19,7 +20,8 @@ WITH deals AS (
     UNION ALL
     SELECT 'dim_owners', 'owner_id_nk', 'missing', count(*) FROM dim_owners WHERE owner_id_nk IS NULL
     UNION ALL
-    SELECT 'dim_organizations', 'organization_id_nk', 'missing', count(*) FROM dim_organizations WHERE organization_id_nk IS NULL
+    SELECT 'dim_organizations', 'organization_id_nk', 'missing',
+           count(*) FROM dim_organizations WHERE organization_id_nk IS NULL
     UNION ALL
     SELECT 'dim_deal_status', 'status_id_nk', 'missing', count(*) FROM dim_deal_status WHERE status_id_nk IS NULL
     UNION ALL

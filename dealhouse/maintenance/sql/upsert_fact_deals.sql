@@ -10,12 +10,15 @@ WITH latest_rows AS (
     SELECT deal_id AS deal_id_nk, product_amount, product_quantity, deal_value,
            won_time::DATE AS won_time, deal_created_date::DATE AS deal_created_date, lost_reason,
            (SELECT coalesce(min(organization_id_sk_pk), -1) FROM dim_organizations
-            WHERE organization_id_nk = TRY_CAST(regexp_extract(organization_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS organization_sk,
+            WHERE organization_id_nk = TRY_CAST(regexp_extract(organization_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT))
+                AS organization_sk,
            (SELECT coalesce(min(owner_id_sk_pk), -1) FROM dim_owners
             WHERE owner_id_nk = TRY_CAST(regexp_extract(owner_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS owner_id_fk,
            (SELECT coalesce(min(status_id_sk_pk), -1) FROM dim_deal_status
-            WHERE status_id_nk = TRY_CAST(regexp_extract(status_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS status_id_fk,
-           (SELECT coalesce(min(date_sk_pk), -1) FROM dim_date WHERE full_date = deal.deal_created_date::DATE) AS date_fk
+            WHERE status_id_nk = TRY_CAST(regexp_extract(status_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT))
+                AS status_id_fk,
+           (SELECT coalesce(min(date_sk_pk), -1) FROM dim_date WHERE full_date = deal.deal_created_date::DATE)
+               AS date_fk
     FROM latest_rows AS deal
 ), stored AS (
     SELECT * EXCLUDE (predicted_deal_value, predicted_won_time, prediction_model, prediction_timestamp)

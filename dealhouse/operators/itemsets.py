@@ -1,59 +1,44 @@
-"""Frequent item sets up to a given size, by pattern growth (Han, Pei and Yin, 2000) on DataFrames.
+"""Frequent item sets up to a given size.
 
-MLlib's FP-growth has no size limit, so five copies of one 60-item basket would make it list 2^60 sets.
+MLlib's FP-growth has no size limit, so five copies of one 60-item basket would make it list 2^60 sets. Its
+PrefixSpan has one, and finds the same sets when each basket is a sequence of a single step.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import PrefixSpan
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.operators.joins import lookup, union_all
+from dealhouse.operators.sizing import spread
 from dealhouse.session import materialize
 
+# The baskets that share a frequent set are mined by one task only once they hold fewer items than this.
+MAX_ITEMS_PER_TASK = 1_000_000
+
 
 def frequent_itemsets(entries: DataFrame, basket: str, item: str, min_count: int, max_size: int) -> DataFrame:
-    """Return the ``items`` and number of ``baskets`` of every set that at least ``min_count`` baskets hold.
+    """Return the sorted ``items`` and number of ``baskets`` of every set that at least ``min_count`` baskets hold.
 
-    ``entries`` has one row per basket and item. Rare items are dropped before a basket is assembled, and
-    equal baskets become one weighted row. A set only grows while it is frequent, and only by the items that
-    were frequent beside the set before it, so the work follows the size of the result.
+    ``entries`` has one row per basket and item. Rare items are dropped before a basket is assembled, which
+    bounds its size, and baskets that are left with one item never reach the miner.
     """
-    singles = _frequent(entries.groupBy(F.array(item).alias("items")).agg(F.count("*").alias("baskets")), min_count)
-    common = entries.join(singles.select(F.col("items")[0].alias(item)), item, "semi")
-    rests = (
-        common.groupBy(basket)
-        .agg(F.sort_array(F.collect_list(item)).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy(F.slice("rest", 1, 0).alias("items"), "rest")
-        .agg(F.count("*").alias("baskets"))
+    counts = entries.groupBy(item).agg(F.count("*").alias("baskets"))
+    common = materialize(counts.where(F.col("baskets") >= min_count))
+    singles = common.select(F.array(item).alias("items"), "baskets")
+    mixed = materialize(
+        spread(entries.join(common, item, "semi"), basket)
+        .groupBy(basket)
+        .agg(F.collect_list(item).alias("items"))
+        .where(F.size("items") > 1)
+        .select(F.array("items").alias("sequence"))
     )
-    levels = [singles]
-    for size in range(2, max_size + 1):
-        rests = materialize(_advance(rests if size == 2 else _prune(rests, levels[-1])))
-        grown = rests.select("items", F.explode("rest").alias("next"), "baskets")
-        counts = grown.groupBy(_with_next().alias("items")).agg(F.sum("baskets").alias("baskets"))
-        levels.append(_frequent(counts, min_count))
-    return union_all(levels)
-
-
-def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
-    return materialize(counts.where(F.col("baskets") >= min_count))
-
-
-def _with_next() -> Column:
-    return F.concat("items", F.array("next"))
-
-
-def _advance(rests: DataFrame) -> DataFrame:
-    """Move each item of a basket's ``rest`` into the set in turn, leaving the items after it as the new rest."""
-    steps = rests.select("*", F.posexplode("rest").alias("index", "next")).where(F.col("index") < F.size("rest") - 1)
-    later = F.slice("rest", F.col("index") + 2, F.size("rest"))
-    return steps.groupBy(_with_next().alias("items"), later.alias("rest")).agg(F.sum("baskets").alias("baskets"))
-
-
-def _prune(rests: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Keep in each ``rest`` only the items that make its set one of the ``frequent`` ones."""
-    partners = frequent.groupBy(F.slice("items", 1, F.size("items") - 1).alias("items")).agg(
-        F.collect_list(F.element_at("items", -1)).alias("partners")
+    mixed_baskets = mixed.count()
+    if mixed_baskets < min_count:
+        return singles
+    # The miner takes a share and raises it to a whole count; half a basket less keeps that clear of float error.
+    miner = PrefixSpan(
+        minSupport=(min_count - 0.5) / mixed_baskets, maxPatternLength=max_size, maxLocalProjDBSize=MAX_ITEMS_PER_TASK
+    )
+    sets = miner.findFrequentSequentialPatterns(mixed).select(
+        F.sort_array(F.flatten("sequence")).alias("items"), F.col("freq").alias("baskets")
     )
-    pruned = lookup(rests, partners, ["items"], "inner")
-    return pruned.select("items", F.array_intersect("rest", "partners").alias("rest"), "baskets")
+    return singles.union(materialize(sets.where(F.size("items") > 1)))

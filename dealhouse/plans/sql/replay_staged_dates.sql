@@ -20,12 +20,14 @@ WITH staged AS (
 ), deal_keys AS (
     SELECT deal_id_nk AS deal_id, deal_id_sk_pk AS deal_id_fk FROM fact_deals
     UNION ALL
-    SELECT deal_id, (SELECT greatest(max(deal_id_sk_pk), 0) FROM fact_deals) + row_number() OVER (ORDER BY added_on, deal_id)
+    SELECT deal_id, (SELECT greatest(max(deal_id_sk_pk), 0) FROM fact_deals)
+        + row_number() OVER (ORDER BY added_on, deal_id)
     FROM new_deals
 ), product_keys AS (
     SELECT product, product_sk_pk AS product_id_fk FROM dim_products
     UNION ALL
-    SELECT product, (SELECT greatest(max(product_sk_pk), 0) FROM dim_products) + row_number() OVER (ORDER BY added_on, product)
+    SELECT product, (SELECT greatest(max(product_sk_pk), 0) FROM dim_products)
+        + row_number() OVER (ORDER BY added_on, product)
     FROM new_products
 ), added (table_name, added_on) AS (
     SELECT 'dim_owners', min(ingestion_date) FROM staged ANTI JOIN dim_owners USING (owner_id_nk)

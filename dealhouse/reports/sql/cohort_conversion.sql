@@ -1,7 +1,8 @@
 -- For the deals created in each month, those won at each age in months and the share won so far.
 WITH deals AS (
     SELECT date_trunc('month', deal_created_date)::DATE AS cohort,
-           CASE WHEN won_time >= deal_created_date THEN date_diff('month', deal_created_date, won_time) END AS age_months
+           CASE WHEN won_time >= deal_created_date THEN date_diff('month', deal_created_date, won_time) END
+               AS age_months
     FROM fact_deals WHERE deal_created_date IS NOT NULL
 ), ages AS (
     SELECT cohort, count(*) AS cohort_deals, unnest(generate_series(0, coalesce(max(age_months), 0))) AS age_months

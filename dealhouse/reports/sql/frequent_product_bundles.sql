@@ -5,7 +5,8 @@ WITH RECURSIVE sold AS MATERIALIZED (
     FROM (SELECT DISTINCT * FROM bridge_deal_product) JOIN fact_deals ON deal_id_fk = deal_id_sk_pk
     WHERE won_time IS NOT NULL AND deal_value > 0
 ), subsets AS (
-    SELECT basket, n, item AS last_item, item::VARCHAR AS bundle, 1 AS bundle_size, item_baskets / n AS expected FROM sold
+    SELECT basket, n, item AS last_item, item::VARCHAR AS bundle, 1 AS bundle_size,
+           item_baskets / n AS expected FROM sold
     UNION ALL
     SELECT basket, sold.n, item, bundle || ',' || item, bundle_size + 1, expected * item_baskets / sold.n
     FROM subsets JOIN sold USING (basket)

@@ -7,7 +7,8 @@ WITH versions AS (
         owner DESC, organization_id DESC, won_deals DESC, lost_deals DESC, region DESC, employee_count DESC,
         industry DESC) = 1
 ), days AS (
-    SELECT unnest(generate_series(min(ingestion_date), max(ingestion_date), INTERVAL 1 DAY))::DATE AS ds FROM staging_deals
+    SELECT unnest(generate_series(min(ingestion_date), max(ingestion_date), INTERVAL 1 DAY))::DATE AS ds
+        FROM staging_deals
 ), states AS (
     SELECT ds, ingestion_date, deal_value, won_time IS NULL AND lost_reason IS NULL AS is_open
     FROM days JOIN versions ON ingestion_date <= ds

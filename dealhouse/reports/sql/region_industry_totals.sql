@@ -5,7 +5,8 @@ WITH deals AS (
     FROM fact_deals LEFT JOIN dim_organizations ON organization_sk = organization_id_sk_pk
     WHERE deal_id_sk_pk <> -2
 )
-SELECT CASE grouping(region, industry) WHEN 0 THEN 'both' WHEN 1 THEN 'region' WHEN 2 THEN 'industry' ELSE 'total' END AS level,
+SELECT CASE grouping(region, industry) WHEN 0 THEN 'both' WHEN 1 THEN 'region' WHEN 2 THEN 'industry' ELSE 'total' END
+    AS level,
        region, industry, count(*) AS deals, count(won) AS wins,
        count(DISTINCT organization_id_nk) FILTER (won IS NOT NULL) AS buyers,
        coalesce(sum(won), 0)::DECIMAL(28, 2) AS won_value, avg(won)::DOUBLE AS mean_win

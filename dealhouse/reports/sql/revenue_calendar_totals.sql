@@ -5,7 +5,8 @@ WITH deals AS (
     FROM fact_deals LEFT JOIN dim_date ON date_fk = date_sk_pk
     WHERE deal_id_sk_pk <> -2
 )
-SELECT CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END AS level,
+SELECT CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
+    ELSE 'total' END AS level,
        year, quarter, month, count(*) AS deals, count(won) AS wins, coalesce(sum(won), 0)::DECIMAL(28, 2) AS won_value
 FROM deals
 GROUP BY ROLLUP (year, quarter, month)

@@ -1,6 +1,7 @@
 -- Each organization's win days, with the sums over its own earlier days.
 WITH days AS (
-    SELECT coalesce(organization_sk, -1) AS organization_sk, won_time AS ds, sum(deal_value)::DECIMAL(28, 2) AS day_value
+    SELECT coalesce(organization_sk, -1) AS organization_sk, won_time AS ds,
+           sum(deal_value)::DECIMAL(28, 2) AS day_value
     FROM fact_deals WHERE won_time IS NOT NULL AND deal_value > 0 GROUP BY 1, 2
 )
 SELECT days.*,

@@ -16,6 +16,7 @@ class Location:
         self._files = self._path.getFileSystem(self._java.configuration)
 
     def exists(self) -> bool:
+        """Tell whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
     def qualified(self) -> str:
@@ -34,9 +35,11 @@ class Location:
         return [path.rpartition("/")[2] for path in paths]
 
     def make_folder(self) -> None:
+        """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
 
     def rename(self, target: "Location") -> None:
+        """Move this folder to a path that must still be free."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not publish {target.qualified()}; is another job writing this table?")
 

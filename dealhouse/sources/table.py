@@ -21,11 +21,13 @@ class Write(NamedTuple):
 
     @classmethod
     def from_folder(cls, name: str) -> "Write":
+        """Read a write back from its ``folder`` name."""
         number, *rest = name.removeprefix("write=").split("-", 2)
         return cls(int(number), *rest)
 
     @property
     def folder(self) -> str:
+        """The subfolder's name, shaped like a partition so that Spark can read several as one table."""
         return f"write={self.number:08d}-{self.mode}" + (f"-{self.token}" if self.token else "")
 
 

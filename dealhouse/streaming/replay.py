@@ -5,6 +5,7 @@ checkpoint, as it is when it runs on a schedule.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,14 @@ from dealhouse.streaming.loads import start_workbook_ingest
 StreamStarter = Callable[[Store, Table], StreamingQuery]
 
 
-def split_by_time(rows: DataFrame, time: Column, parts: int) -> list[DataFrame]:
-    """Divide all rows into at most ``parts`` consecutive, equally long spans of a whole-number ``time``."""
-    first, last = rows.agg(F.min(time), F.max(time)).first()
+def split_by_day(rows: DataFrame, day: Column, parts: int) -> list[DataFrame]:
+    """Divide all rows into at most ``parts`` consecutive, equally long spans of days."""
+    first, last = rows.agg(F.min(day), F.max(day)).first()
     if first is None:
         return []
-    length = (last - first) // parts + 1
-    return [rows.where(time.between(start, start + length - 1)) for start in range(first, last + 1, length)]
+    length = timedelta(days=(last - first).days // parts + 1)
+    starts = [first + part * length for part in range(parts)]
+    return [rows.where((day >= start) & (day < start + length)) for start in starts if start <= last]
 
 
 def replay_staging(
@@ -36,7 +38,7 @@ def replay_staging(
     The parts go to an unpartitioned staging table of their own, so that uploading them takes no shuffle.
     """
     staging = Table(store.spark, store.path("replayed_staging"), TABLES["staging_deals"])
-    uploads = split_by_time(history, F.unix_date("ingestion_date"), parts)
+    uploads = split_by_day(history, F.col("ingestion_date"), parts)
     for upload in reversed(uploads) if newest_first else uploads:
         staging.append(upload)
         start(store, staging).awaitTermination()
@@ -45,5 +47,5 @@ def replay_staging(
 def replay_deliveries(store: Store, archive: DataFrame, parts: int = 2) -> None:
     """Deliver archived files in their order of arrival, running the workbook stream after each part."""
     folder = new_delivery_folder(store.spark)
-    for files in split_by_time(archive, F.unix_seconds("modified_at"), parts):
+    for files in split_by_day(archive, F.to_date("modified_at"), parts):
         start_workbook_ingest(store, restore_files(files, folder)).awaitTermination()

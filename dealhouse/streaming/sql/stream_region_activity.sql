@@ -3,7 +3,8 @@ WITH placed AS (
     SELECT won_time, ingestion_date - unnest([0, 1, 2, 3, 4, 5, 6]) AS period_start, known_region
     FROM staging_deals
     LEFT JOIN (
-        SELECT organization_id_nk, arg_min(region, organization_id_sk_pk) AS known_region FROM dim_organizations GROUP BY 1
+        SELECT organization_id_nk,
+               arg_min(region, organization_id_sk_pk) AS known_region FROM dim_organizations GROUP BY 1
     ) ON organization_id_nk = TRY_CAST(regexp_extract(organization_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)
 )
 SELECT coalesce(known_region, 'Unknown') AS region, period_start, count(*) AS staged_rows, count(won_time) AS won_rows,

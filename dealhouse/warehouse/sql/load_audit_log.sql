@@ -9,6 +9,7 @@ SELECT ingestion_date, count(*) AS staged_rows, count(*) - count(deal_id) AS no_
        count(DISTINCT deal_id) FILTER (is_new) AS new_deals,
        count(DISTINCT deal_id) FILTER (NOT is_new) AS known_deals,
        count(deal_id) - count(DISTINCT deal_id) AS surplus_rows,
-       printf('Update complete. Checked %d staging rows for ingestion_date %s.', count(*), ingestion_date::VARCHAR) AS log
+       printf('Update complete. Checked %d staging rows for ingestion_date %s.', count(*), ingestion_date::VARCHAR)
+           AS log
 FROM marked
 GROUP BY ingestion_date

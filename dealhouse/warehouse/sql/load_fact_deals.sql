@@ -12,7 +12,8 @@ SELECT (SELECT greatest(max(deal_id_sk_pk), 0) FROM fact_deals)
        deal_id AS deal_id_nk, product_amount, product_quantity, deal_value,
        won_time::DATE AS won_time, deal_created_date::DATE AS deal_created_date, lost_reason,
        (SELECT coalesce(min(organization_id_sk_pk), -1) FROM dim_organizations
-        WHERE organization_id_nk = TRY_CAST(regexp_extract(organization_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS organization_sk,
+        WHERE organization_id_nk = TRY_CAST(regexp_extract(organization_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT))
+            AS organization_sk,
        (SELECT coalesce(min(owner_id_sk_pk), -1) FROM dim_owners
         WHERE owner_id_nk = TRY_CAST(regexp_extract(owner_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS owner_id_fk,
        (SELECT coalesce(min(status_id_sk_pk), -1) FROM dim_deal_status

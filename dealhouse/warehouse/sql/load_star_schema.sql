@@ -36,7 +36,8 @@ WITH staged AS (
     SELECT organization_id_nk, arg_min(region, organization_id_sk_pk) AS region
     FROM dim_organizations GROUP BY organization_id_nk
     UNION ALL
-    SELECT organization_id_nk, coalesce(first(region ORDER BY ingestion_date, staging_raw_id DESC, region DESC), 'Unknown')
+    SELECT organization_id_nk,
+           coalesce(first(region ORDER BY ingestion_date, staging_raw_id DESC, region DESC), 'Unknown')
     FROM staged ANTI JOIN dim_organizations USING (organization_id_nk) GROUP BY organization_id_nk
 )
 SELECT deal_id AS deal_id_nk, deal_id_sk_pk, ingestion_date AS added_on, deal_value, won_time::DATE AS won_time,

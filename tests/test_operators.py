@@ -1,5 +1,6 @@
 """The general operators against brute force, with their work forced into several partitions."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -59,6 +60,11 @@ def test_the_top_row_is_taken_whole_with_nulls_least(spark):
     assert rows(top) == [(1, "\U0001f600", None, 4), (2, None, None, 1)]
 
 
+def test_copies_of_a_huge_basket_give_only_sets_up_to_the_size_limit(spark):
+    entries = spark.range(5 * 60).selectExpr("id DIV 60 AS n", "id % 60 AS item")
+    assert frequent_itemsets(entries, "n", "item", 5, 4).count() == sum(math.comb(60, size) for size in (1, 2, 3, 4))
+
+
 def test_gaps_are_filled_within_each_series_and_up_to_given_ends(spark):
     sparse = spark.createDataFrame([("a", 2, 5), ("a", 4, 7), (None, 1, 3)], "key string, step int, y long")
     assert rows(fill_gaps(sparse, ["key"], "step", ["y"])) == [(None, 1, 3), ("a", 2, 5), ("a", 3, 0), ("a", 4, 7)]
