@@ -72,6 +72,12 @@ def test_pruning_a_large_warehouse_to_the_batch_changes_no_result(awkward_store,
     awkward_model.assert_matches(awkward_store)
 
 
+def test_many_partitions_and_no_broadcasts_change_no_result(awkward_store, awkward_model, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    load_dates(awkward_store)
+    awkward_model.assert_matches(awkward_store)
+
+
 def test_ranges_of_dates_can_be_loaded_one_after_another(awkward_store, awkward_model):
     audits = [load_dates(awkward_store, *days).audit for days in [(None, date(2020, 1, 2)), (date(2020, 1, 3), None)]]
     assert list(map(len, audits)) == [4, 7]
