@@ -33,8 +33,12 @@ class Dimension:
 
 
 def with_valid_id(staged: DataFrame, text_id: str, natural_key: str) -> DataFrame:
-    """Keep the rows whose ``text_id`` is a whole number, and add that number as ``natural_key``."""
-    return staged.withColumn(natural_key, parse_whole(text_id)).where(F.col(natural_key).isNotNull())
+    """Keep the rows whose ``text_id`` is a whole number, and add that number as ``natural_key``.
+
+    Spark would copy a plain expression into the filter and parse every id twice; it does not copy a generator.
+    """
+    number = F.explode(F.array(parse_whole(text_id)))
+    return staged.withColumn(natural_key, number).where(F.col(natural_key).isNotNull())
 
 
 def owner_members(staged: DataFrame) -> DataFrame:
