@@ -4,7 +4,7 @@ Everything here is a built-in expression. Only hashes and sizes of lines are shu
 if ``clean_text`` is selected.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,9 @@ def apply_line_rules(
     max_documents: int = 10,
     max_share: float = 0.005,
     min_share_left: float = 0.2,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Return per row its key, ``doc_id``, the base measures, what the rules remove, ``clean_text`` and ``kept``.
+    """Return per row its key, ``doc_id``, ``carry`` columns, base measures, ``kept``, removals and ``clean_text``.
 
     Lines are compared in lower case, with every number as 0 and white space collapsed. A line is removed from a
     ``host`` if more than ``max_documents`` of the host's documents hold it and also more than ``max_share`` of them.
@@ -40,7 +41,7 @@ def apply_line_rules(
     with under ten words or over 20% of such repeats has ``base_failed`` and is rejected too, as a null or empty one
     is. Blank lines are never removed, and a null host is a host of its own.
     """
-    pages = keyed(docs, "doc_id", F.xxhash64(F.col(host).cast("string")).alias("host"))
+    pages = keyed(docs, "doc_id", *carry, F.xxhash64(F.col(host).cast("string")).alias("host"))
     removals = _removals(pages, max_documents, max_share)
     measured = pages.select("*", F.inline(F.array(_base_measures(F.col("text")))))
     n_words, removed = F.col("n_words"), F.coalesce("removed", F.array())
@@ -50,6 +51,7 @@ def apply_line_rules(
     return lookup(measured, removals, _PAGE).select(
         *KEY,
         "doc_id",
+        *carry,
         "n_words",
         "word_chars",
         "n_symbols",
