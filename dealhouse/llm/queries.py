@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealhouse.llm.byte_bpe import decode_documents, encode_documents, read_ranks
 from dealhouse.llm.documents import KEY
 from dealhouse.llm.line_rules import apply_line_rules
+from dealhouse.llm.main_text import extract_main_text, practice_examples, train_labeller
 from dealhouse.llm.near_duplicates import group_near_duplicates
 from dealhouse.llm.packing import pack_examples
 from dealhouse.llm.parity_sketch import Similarity
@@ -17,9 +18,16 @@ from dealhouse.llm.repeats import remove_repeats
 from dealhouse.llm.tables import PACKING_END_ID, RANKS_FILE, TOKENIZER_FILE, read_table, trusted_ids
 from dealhouse.llm.token_files import read_token_files, write_token_files
 from dealhouse.llm.token_ids import tokenize, vocabulary_path
+from dealhouse.llm.toxicity import score_toxicity, train_chain
 from dealhouse.session import new_folder
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_labeller(practice_examples(pages)))
+
+
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled good, and whether it stays."""
     return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)).drop(*KEY)
@@ -30,6 +38,14 @@ def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_line_rules(read_table(spark, data_dir, "documents")).drop(*KEY, "clean_text")
 
 
+def toxicity_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is spam (labelled as of low quality) and, given that, toxic, with both verdicts."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+    scored = score_toxicity(docs, train_chain(docs, labels, ["spam", "toxic"]))
+    return scored.select("doc_id", "toxic", "toxic_probability", "spam", "spam_probability")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if 85% of their four-word shingles agree."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=85))
