@@ -31,5 +31,7 @@ def all_queries() -> dict[str, Query]:
 def sql_definition(query: Query) -> str | None:
     """Return the SQL that states a query's whole result, or None if there is no such statement."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
