@@ -5,23 +5,23 @@ anchors. Neighbouring windows with one anchor form a segment. So the corpus fall
 such that all occurrences of a window share a bucket, and each task builds the suffix array of some buckets by
 bucket-pointer refinement. Anchors are counted first; the text of one that occurs only once is never sorted or moved.
 
-A bucket too large for one task is refined by the shuffle instead: first by the whole content of its segments, then
-by that of their windows. Both steps are aggregates, so even a passage that a third of all documents hold spreads.
+A bucket too large for one task is dealt into parts that are sorted apart. Only the earliest window of each kind in a
+part is still undecided, and these meet again in the buckets of longer anchors. So even a passage that a third of all
+documents hold spreads over the cluster, and shrinks by the size of a part in every pass.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.llm.arrays import (
     GOLDEN_RATIO,
-    binary_column,
     bounded,
     changes,
     eight_bytes,
@@ -34,9 +34,10 @@ from dealhouse.llm.arrays import (
 )
 from dealhouse.llm.documents import KEY, KEY_SCHEMA, keyed, keys_at, settle
 from dealhouse.llm.suffix_sort import equal_windows
-from dealhouse.operators.joins import lookup
+from dealhouse.operators.joins import lookup, union_all
 
 _PLACE = [*KEY, "start"]
+_SEGMENT = f"{KEY_SCHEMA}, start int, end int, anchor long"
 _POSITION_BITS = 20
 _WINDOWS_PER_STEP = 2**15
 
@@ -55,7 +56,7 @@ def remove_repeats(
     if not 8 <= length <= 2**16:
         raise ValueError("The length must be from 8 to 65,536 bytes.")
     rows = keyed(docs, F.col("doc_id").cast("long"), *carry)
-    spans = _repeated_spans(rows.select(*KEY, "text"), length, max_bucket_bytes)
+    spans = _repeated_spans(rows.select(*KEY, "text"), length, max(max_bucket_bytes, 4 * length))
     spans = settle(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     cut = lookup(rows, spans, KEY).select("doc_id", *carry, "spans", "text")
     schema = cut.select("*", F.lit(0).cast("long").alias("n_bytes"), F.lit(b"").alias("kept")).schema.toNullable()
@@ -64,51 +65,28 @@ def remove_repeats(
 
 def _repeated_spans(rows: DataFrame, length: int, max_bucket_bytes: int) -> DataFrame:
     """Return key, ``start`` and ``end`` of overlapping spans that together cover exactly the bytes to remove."""
-    anchored = rows.mapInArrow(partial(_anchor, length), f"{KEY_SCHEMA}, start int, end int, anchor long, hits int")
-    buckets = (
-        anchored.groupBy("anchor")
-        .agg(F.sum("hits").alias("hits"), F.sum(F.col("end") - F.col("start")).alias("bytes"))
-        .where(F.col("hits") > 1)
-        .select("anchor", (F.col("bytes") > max_bucket_bytes).alias("large"))
-    )
-
-    def listed(wanted: Column) -> Column:
-        return F.collect_set(F.when(wanted, F.struct("start", "end", "anchor")))
-
+    anchored = rows.mapInArrow(partial(_anchor, length), f"{_SEGMENT}, hits int")
+    parts = F.ceil(F.sum(F.col("end") - F.col("start")) / max_bucket_bytes).alias("parts")
+    buckets = anchored.groupBy("anchor").agg(F.sum("hits").alias("hits"), parts).where(F.col("hits") > 1)
     shared = lookup(anchored.drop("hits"), buckets, ["anchor"], "inner").groupBy(*KEY)
-    shared = settle(shared.agg(listed(~F.col("large")).alias("small"), listed(F.col("large")).alias("large")))
-
-    def segments(kind: str) -> DataFrame:
-        holders = rows.join(shared.select(*KEY, F.col(kind).alias("segments")).where(F.size("segments") > 0), KEY)
-        return holders.mapInArrow(_cut_segments, f"{KEY_SCHEMA}, start int, anchor long, bytes binary")
-
-    in_buckets = segments("small").repartition("anchor").sortWithinPartitions("anchor")
-    sorted_out = in_buckets.mapInArrow(partial(_sort_buckets, length), f"{KEY_SCHEMA}, start int, end int")
-    return sorted_out.unionByName(_refine_large(segments("large"), length))
-
-
-def _refine_large(segments: DataFrame, length: int) -> DataFrame:
-    """A later copy of a segment goes whole; only the first copies need to be compared window by window."""
-    firsts = segments.groupBy("bytes").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*", "bytes")
-    windows = firsts.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("bytes") - length))).select(
-        *KEY,
-        (F.col("start") + F.col("step")).alias("start"),
-        F.substring("bytes", F.col("step") + 1, length).alias("bytes"),
-    )
-    return _later_copies(segments).unionByName(_later_copies(windows))
-
-
-def _later_copies(strings: DataFrame) -> DataFrame:
-    end = F.col("start") + F.length("bytes")
-    placed = strings.select(*_PLACE, end.alias("end"), F.unhex(F.md5("bytes")).alias("content"))
-    firsts = placed.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    later = lookup(placed, firsts, ["content"], "inner").where(F.struct(*_PLACE) > F.col("first"))
-    return later.select(*_PLACE, "end")
-
-
-def _window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return for each window of ``data`` its anchor and where that first lies in it, both by doubling."""
-    q = max(8, length * 2 // 5)
+    shared = settle(shared.agg(F.collect_set(F.struct("start", "end", "anchor", "parts")).alias("segments")))
+    segments = rows.join(shared, KEY).mapInArrow(_cut_segments, f"{_SEGMENT}, parts long, bytes binary")
+
+    found = []
+    for next_q in chain([max(8, length * 4 // 5)], repeat(length)):
+        bucket = F.xxhash64("anchor", F.pmod(F.xxhash64(*_PLACE), "parts")).alias("bucket")
+        dealt = segments.select(*_PLACE, bucket, (F.col("parts") > 1).alias("is_split"), "bytes").repartition("bucket")
+        sort = partial(_sort_buckets, length, next_q)
+        outcome = settle(dealt.sortWithinPartitions("bucket").mapInArrow(sort, f"{_SEGMENT}, bytes binary"))
+        found.append(outcome.where(F.isnull("bytes")).select(*_PLACE, "end"))
+        undecided = outcome.where(F.isnotnull("bytes"))
+        if not undecided.count():
+            return union_all(found)
+        segments = lookup(undecided, undecided.groupBy("anchor").agg(parts), ["anchor"], "inner")
+
+
+def _window_anchors(data: np.ndarray, length: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return for each window of ``data`` its anchor of ``q`` bytes and where that first lies in it, both by doubling."""
     hashes, covered = eight_bytes(data)[: len(data) - 7] * GOLDEN_RATIO, 8
     while covered < q:
         step = min(covered, q - covered)
@@ -121,28 +99,34 @@ def _window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     return hashes[where].view(np.int64), where
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield, a cache-sized step at a time, the segments' first and last windows, anchors and anchor counts up to 2."""
-    fits = np.ones(len(data), bool)
+def _window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
+    """Mark the positions from which a window lies wholly within its row."""
+    fits = np.ones(offsets[-1], bool)
     tails = np.minimum(np.diff(offsets), length - 1)
     fits[ranges(offsets[1:] - tails, tails)] = False
+    return fits
+
+
+def _segments(data: np.ndarray, wanted: np.ndarray, length: int, q: int) -> list[np.ndarray]:
+    """Join the ``wanted`` windows to segments: their starts, ends, anchors, and the anchor's count in each, up to 2."""
+    steps = [np.empty((4, 0), np.int64)]
     for base in range(0, len(data) - length + 1, _WINDOWS_PER_STEP):
-        anchors, where = _window_anchors(data[base : base + _WINDOWS_PER_STEP + length - 1], length)
-        inside = fits[base : base + len(anchors)]
+        anchors, where = _window_anchors(data[base : base + _WINDOWS_PER_STEP + length - 1], length, q)
+        inside = wanted[base : base + len(anchors)]
         bounds = np.append(np.flatnonzero(changes(anchors, inside)), len(anchors))
         real = inside[bounds[:-1]]
         first, last = bounds[:-1][real], bounds[1:][real] - 1
-        yield base + first, base + last, anchors[first], 1 + (where[first] != where[last])
+        steps.append((base + first, base + last + length, anchors[first], 1 + (where[first] != where[last])))
+    return list(map(np.concatenate, zip(*steps)))
 
 
 def _anchor(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
         data, offsets = flat(batch["text"])
-        if steps := list(_segments(data, offsets, length)):
-            first, last, anchors, hits = map(np.concatenate, zip(*steps))
-            row = np.searchsorted(offsets, first, side="right") - 1
-            spans = keys_at(batch, row) | _spans(first - offsets[row], last + length - offsets[row])
-            yield pa.record_batch(spans | {"anchor": anchors, "hits": hits.astype(np.int32)})
+        starts, ends, anchors, hits = _segments(data, _window_starts(offsets, length), length, max(8, length * 2 // 5))
+        row = np.searchsorted(offsets, starts, side="right") - 1
+        spans = keys_at(batch, row) | _spans(starts - offsets[row], ends - offsets[row])
+        yield pa.record_batch(spans | {"anchor": anchors, "hits": hits.astype(np.int32)})
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
@@ -151,36 +135,58 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
+        batch = batch.filter(_opens_document(batch))
         data, offsets = flat(batch["text"])
         row, text = owners(pc.list_value_length(batch["segments"]).to_numpy()), data.tobytes()
-        starts, ends, anchors = batch["segments"].flatten().flatten()
-        bounds = zip((offsets[row] + starts).tolist(), (offsets[row] + ends).tolist())
-        columns = {"start": starts, "anchor": anchors, "bytes": [text[start:end] for start, end in bounds]}
+        starts, ends, anchors, parts = batch["segments"].flatten().flatten()
+        cut = [text[start:end] for start, end in zip((offsets[row] + starts).tolist(), (offsets[row] + ends).tolist())]
+        columns = {"start": starts, "end": ends, "anchor": anchors, "parts": parts, "bytes": cut}
         yield pa.record_batch(keys_at(batch, row) | columns)
 
 
-def _sort_buckets(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of whole buckets, each distinct segment once, and emit every window but the earliest of a run."""
-    for batch in whole_groups(bounded(batches, "bytes", max_bytes=2**19), "anchor"):
-        batch = batch.sort_by([(name, "ascending") for name in _PLACE])
-        opens_document = changes(*(batch[name].to_numpy() for name in KEY))
-        places = (np.cumsum(opens_document) - 1) * 2**32 + batch["start"].to_numpy()
-        segments = batch["bytes"].dictionary_encode()
-        (data, offsets), segment = flat(segments.dictionary), segments.indices.to_numpy()
-        sizes, first_places = np.diff(offsets), places[np.unique(segment, return_index=True)[1]]
-
-        starts, opens_run = equal_windows(data, offsets, length)
-        earliest = np.empty(len(data), np.int64)
-        run_minima = np.minimum.reduceat(ranges(first_places, sizes)[starts], np.flatnonzero(opens_run))
-        earliest[starts] = run_minima[np.cumsum(opens_run) - 1]
-
-        windows = sizes[segment] - length + 1
-        window_places = ranges(places, windows)
-        later = window_places[window_places > earliest[ranges(offsets[segment], windows)]]
-        bounds = np.append(np.flatnonzero(changes(later - np.arange(len(later)))), len(later))
-        document, start = np.divmod(later[bounds[:-1]], 2**32)
-        rows = np.flatnonzero(opens_document)[document]
-        yield pa.record_batch(keys_at(batch, rows) | _spans(start, start + np.diff(bounds) + length - 1))
+def _opens_document(batch: pa.RecordBatch) -> np.ndarray:
+    return changes(*(batch[name].to_numpy() for name in KEY))
+
+
+def _sort_buckets(length: int, next_q: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(bounded(batches, "bytes", max_bytes=2**19), "bucket"):
+        yield from _sort_out(batch.sort_by([(name, "ascending") for name in _PLACE]), length, next_q)
+
+
+def _sort_out(batch: pa.RecordBatch, length: int, next_q: int) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of whole buckets, each distinct segment once, and emit the spans of all later windows.
+
+    The earliest windows of split buckets follow as new segments, with their bytes and their longer anchors. Within
+    this batch, a place is one number: the rank of its document, and below that its start.
+    """
+    opens_document = _opens_document(batch)
+    places = (np.cumsum(opens_document) - 1) * 2**32 + batch["start"].to_numpy()
+    distinct = batch["bytes"].dictionary_encode()
+    (data, offsets), segment = flat(distinct.dictionary), distinct.indices.to_numpy()
+    sizes, first_rows = np.diff(offsets), np.unique(segment, return_index=True)[1]
+    first_places = ranges(places[first_rows], sizes)
+
+    starts, opens_run = equal_windows(data, _window_starts(offsets, length), length)
+    earliest = np.full(len(data), -1)
+    earliest[starts] = np.minimum.reduceat(first_places[starts], np.flatnonzero(opens_run))[np.cumsum(opens_run) - 1]
+
+    def rows(at: np.ndarray, lengths: np.ndarray, anchors: pa.Array, contents: pa.Array) -> pa.RecordBatch:
+        document, start = np.divmod(at, 2**32)
+        keys = keys_at(batch, np.flatnonzero(opens_document)[document])
+        return pa.record_batch(keys | _spans(start, start + lengths) | {"anchor": anchors, "bytes": contents})
+
+    windows = sizes[segment] - length + 1
+    window_places = ranges(places, windows)
+    later = window_places[window_places > earliest[ranges(offsets[segment], windows)]]
+    runs = np.flatnonzero(changes(later - np.arange(len(later))))
+    nothing = [pa.nulls(len(runs), kind) for kind in (pa.int64(), pa.binary())]
+    yield rows(later[runs], np.diff(runs, append=len(later)) + length - 1, *nothing)
+
+    is_split = batch["is_split"].to_numpy(zero_copy_only=False)[first_rows]
+    if is_split.any():
+        starts, ends, anchors, _ = _segments(data, np.repeat(is_split, sizes) & (first_places == earliest), length, next_q)
+        contents = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
+        yield rows(first_places[starts], ends - starts, pa.array(anchors), contents)
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

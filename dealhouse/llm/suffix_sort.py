@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from dealhouse.llm.arrays import changes, eight_bytes, ranges
+from dealhouse.llm.arrays import changes, eight_bytes
 
 _Q = 8
 _SLAB = 2**15
@@ -37,15 +37,13 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     return suffixes
 
 
-def equal_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """List the windows of ``length`` bytes within the rows of ``data`` so that equal ones are adjacent.
+def equal_windows(data: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """List the windows of ``length`` bytes that start at the ``wanted`` positions so that equal ones are adjacent.
 
     Returns their positions in ``data``, and a mark on the first of each run of equal windows.
     """
-    fits = np.zeros(len(data), bool)
-    fits[ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))] = True
     suffixes = sort_suffixes(data, length)
-    starts, view = suffixes[fits[suffixes]], eight_bytes(data)
+    starts, view = suffixes[wanted[suffixes]], eight_bytes(data)
     like_previous = np.arange(1, len(starts))
     for step in (length - 8, *range(0, length - 8, 8)):
         like_previous = like_previous[view[starts[like_previous] + step] == view[starts[like_previous - 1] + step]]
