@@ -13,10 +13,17 @@ from dealhouse.warehouse.dimensions import with_valid_id
 
 
 def rekey_sharers(owners: DataFrame) -> DataFrame:
-    """Return the owner rows that share their key, each with its ``old_key`` and a new one of its own."""
-    shared = owners.groupBy("owner_id_sk_pk").count().where(F.col("count") > 1)
-    sharers = lookup(owners, shared, ["owner_id_sk_pk"], "semi").withColumnRenamed("owner_id_sk_pk", "old_key")
-    return assign_keys(sharers, ["old_key", "owner_id_nk", "owner"], owners, "owner_id_sk_pk")
+    """Return the rows of the keys that several ids share, each with its ``old_key`` and its person's new key.
+
+    One id under several names is one person, who keeps a key that no other id has. Rows without an id are told
+    apart by name; no deal can have been looked up by them, so they do not make a key shared.
+    """
+    rows = owners.withColumnRenamed("owner_id_sk_pk", "old_key")
+    shared = rows.groupBy("old_key").agg(F.count_distinct("owner_id_nk").alias("ids")).where(F.col("ids") > 1)
+    person = F.struct("old_key", "owner_id_nk", F.when(F.isnull("owner_id_nk"), F.col("owner")).alias("name"))
+    sharers = lookup(rows, shared, ["old_key"], "semi").withColumn("person", person)
+    keys = assign_keys(sharers.select("person").distinct(), ["person"], owners, "owner_id_sk_pk")
+    return sharers.join(keys, "person").drop("person")
 
 
 def reassign_deals(facts: DataFrame, staged: DataFrame, changes: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def reassign_deals(facts: DataFrame, staged: DataFrame, changes: DataFrame) -> D
 
 
 def split_shared_keys(store: Store) -> DataFrame:
-    """Rewrite the owners and the facts; return the key changes with the number of ``moved_deals`` of each.
+    """Rewrite the owners and the facts; return the key changes with the ``moved_deals`` of each new key.
 
     A shared key stays behind as an ``'Unknown'`` owner for the deals that staging says nothing about, rather
     than crediting them to a guess. The owners are written last, so a stopped job can simply be run again.

@@ -1,10 +1,11 @@
--- The owner rows that share a key, each with a new key and the deals that staging first gave to its id.
+-- The rows of the keys that several ids share, with one new key per id and the deals that staging first gave to it.
 WITH sharers AS (
-    SELECT (SELECT greatest(max(owner_id_sk_pk), 0) FROM dim_owners)
-               + row_number() OVER (ORDER BY old_key, owner_id_nk NULLS FIRST, owner) AS owner_id_sk_pk, *
+    SELECT (SELECT greatest(max(owner_id_sk_pk), 0) FROM dim_owners) + dense_rank() OVER (
+               ORDER BY old_key, owner_id_nk NULLS FIRST, CASE WHEN owner_id_nk IS NULL THEN owner END NULLS FIRST
+           ) AS owner_id_sk_pk, *
     FROM (
-        SELECT owner_id_sk_pk AS old_key, owner_id_nk, owner FROM dim_owners
-        QUALIFY count(*) OVER (PARTITION BY owner_id_sk_pk) > 1
+        SELECT owner_id_sk_pk AS old_key, owner_id_nk, owner FROM dim_owners WHERE owner_id_sk_pk IS NOT NULL
+        QUALIFY count(DISTINCT owner_id_nk) OVER (PARTITION BY owner_id_sk_pk) > 1
     )
 ), first_owners AS (
     SELECT deal_id, TRY_CAST(regexp_extract(owner_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS id

@@ -63,8 +63,9 @@ def merge_latest_versions(facts: DataFrame, staged: DataFrame, dimensions: Mappi
 
 
 def upsert_facts(store: Store, staged: DataFrame) -> DataFrame:
-    """Replace the fact table with ``merge_latest_versions`` and return the merged rows with their action."""
+    """Replace the fact table with ``merge_latest_versions``, unless nothing changes, and return the merged rows."""
     table = store.table("fact_deals")
-    merged = merge_latest_versions(table.read(), staged, read_dimensions(store))
-    table.replace(merged)
+    merged = materialize(merge_latest_versions(table.read(), staged, read_dimensions(store)))
+    if not merged.where(F.col("action") != "unchanged").isEmpty():
+        table.replace(merged)
     return merged

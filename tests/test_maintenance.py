@@ -10,10 +10,11 @@ from dealhouse.maintenance.repairs import repair_keys
 from dealhouse.maintenance.updates import ignored_changes, upsert_facts
 from dealhouse.maintenance.variants import product_variants
 from dealhouse.schemas import STAR_TABLES
+from dealhouse.sources.store import Store
 from dealhouse.warehouse.facts import KEY_COLUMNS
 from tests.support.compare import rows
 from tests.support.failures import stop_at_write
-from tests.support.tables import frame
+from tests.support.tables import frame, write_snapshot
 
 EMPTY_FORECAST_ROW = (-2, *[None] * 16)
 
@@ -35,6 +36,7 @@ def test_an_upsert_stores_its_result_and_leaves_no_ignored_change(awkward_store)
     assert ignored_changes(facts, awkward_store.staged()).isEmpty()
 
     assert set(rows(upsert_facts(awkward_store, awkward_store.staged()), "action")) == {("unchanged",)}
+    assert len(awkward_store.table("fact_deals").writes()) == 1
     assert rows(awkward_store.read("fact_deals")) == rows(facts)
 
 
@@ -97,6 +99,22 @@ def test_splitting_owner_keys_leaves_each_key_once_and_survives_a_stop(awkward_s
     assert split_shared_keys(awkward_store).isEmpty()
 
 
+def test_only_keys_with_several_ids_are_split_and_each_id_gets_one_key(spark, tmp_path):
+    people = [(1, 10, "Ann"), (1, 10, "Ann Lee"), (2, 20, "Bo"), (2, 20, "BO"), (2, 30, "Cy")]
+    deals = [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)]
+    snapshot = write_snapshot(
+        tmp_path,
+        dim_owners=[dict(zip(("owner_id_sk_pk", "owner_id_nk", "owner"), person)) for person in people],
+        fact_deals=[{"deal_id_sk_pk": deal, "deal_id_nk": deal, "owner_id_fk": key} for deal, key in deals],
+        staging_deals=[{"deal_id": 3, "owner_id": "20"}, {"deal_id": 4, "owner_id": "30"}],
+    )
+    store = Store(spark, snapshot)
+    split_shared_keys(store)
+    kept, split = people[:2], [(2, None, "Unknown"), (3, 20, "BO"), (3, 20, "Bo"), (4, 30, "Cy")]
+    assert rows(store.read("dim_owners").drop("added_on")) == kept + split
+    assert rows(store.read("fact_deals"), "deal_id_nk", "owner_id_fk") == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 2)]
+
+
 def test_product_variants_point_to_the_most_linked_spelling(spark):
     names = ["Café Pack", "CAFE  PACK", "Cafe\u0301\tpack", "Cafe Packs", "", "crm", "CRM"]
     products = frame(spark, "dim_products", [{"product_sk_pk": key, "product": name} for key, name in enumerate(names)])
