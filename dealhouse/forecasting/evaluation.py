@@ -12,7 +12,7 @@ from dealhouse.functions.dates import is_weekend
 from dealhouse.operators.sizing import spread
 
 MIN_TRAINING_DAYS = max(model.min_days for model in MODELS)
-CALIBRATION_DAYS = 182
+_NEWEST_WEIGHT = 1000
 
 
 def organization_readiness(facts: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -89,27 +89,33 @@ def forecast_with_best(series: DataFrame, keys: Sequence[str], held_out_days: in
     )
 
 
-def held_out_bands(series: DataFrame, keys: Sequence[str], held_out_days: int = 56, coverage: float = 0.8) -> DataFrame:
+def held_out_bands(
+    series: DataFrame, keys: Sequence[str], held_out_days: int = 56, coverage: float = 0.8, half_life_days: int = 91
+) -> DataFrame:
     """Predict a series' last days from the earlier ones, with a band meant to hold ``coverage`` of them.
 
-    The band comes from quantiles of the latest training residuals, because daily revenue is skewed and its
-    spread grows with the business. Weekends, being much quieter, get a band of their own.
+    The band comes from quantiles of all training residuals, because daily revenue is skewed. Its spread grows with
+    the business, so residuals are taken relative to the trend, and count half as much every ``half_life_days`` back.
+    Weekends, being much quieter, get a band of their own.
     """
     training = ending_on(series.where(F.col("series_days") >= 2 * held_out_days), F.date_sub("last_ds", held_out_days))
-    days = additive_components(training, held_out_days).where(F.datediff("last_ds", "ds") < CALIBRATION_DAYS)
+    least_level = F.avg("y").over(Window.partitionBy(*keys)) / 2
+    days = additive_components(training, held_out_days).withColumn("level", F.greatest("trend", least_level))
     tail = (1 - coverage) / 2
+    weight = F.ceil(_NEWEST_WEIGHT * F.pow(F.lit(0.5), F.datediff("last_ds", "ds") / half_life_days))
+    residuals = F.percentile((F.col("y") - additive_value()) / F.col("level"), [tail, 1 - tail], weight)
     like_days = Window.partitionBy(*keys, is_weekend("ds"))
-    spread = F.percentile(F.col("y") - additive_value(), [tail, 1 - tail]).over(like_days)
+    below, above = (F.col("spread")[side] * F.col("level") for side in (0, 1))
     bands = (
-        days.withColumn("spread", spread)
+        days.withColumn("spread", residuals.over(like_days))
         .where(F.col("ds") > F.col("last_ds"))
         .select(
             *keys,
             "ds",
             _value_on("held_out", F.col("ds")).alias("y"),
             floor_at_zero(additive_value()).alias("yhat"),
-            floor_at_zero(additive_value() + F.least(F.col("spread")[0], F.lit(0))).alias("yhat_lower"),
-            floor_at_zero(additive_value() + F.greatest(F.col("spread")[1], F.lit(0))).alias("yhat_upper"),
+            floor_at_zero(additive_value() + F.least(below, F.lit(0))).alias("yhat_lower"),
+            floor_at_zero(additive_value() + F.greatest(above, F.lit(0))).alias("yhat_upper"),
         )
     )
     return bands.withColumn("outside", ~F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")))

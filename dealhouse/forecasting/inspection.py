@@ -36,12 +36,12 @@ def decompose(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.select(*keys, "ds", "y", *COMPONENTS, (F.col("y") - additive_value()).alias("residual"))
 
 
-def slope_changes(series: DataFrame, keys: Sequence[str], min_density: float = 0.1) -> DataFrame:
+def slope_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the days on which a series' trend bends, with its level there and its daily gain on both sides.
 
     The model's prior keeps a slope change at exactly 0 unless the data asks for it, so a straight series has
-    no rows. Nor has one with wins on less than ``min_density`` of its days: its bends would only trace single
-    deals.
+    no rows. Every series of two days or more is fitted. Its ``win_days`` and ``series_days`` are given too, since
+    the bends of a very sparse series only trace single deals.
     """
 
     def bends(fit: additive.Fit) -> list[tuple]:
@@ -52,15 +52,17 @@ def slope_changes(series: DataFrame, keys: Sequence[str], min_density: float = 0
         lambda chunk: list(map(bends, additive.fit_many([y for _, y in chunk]))),
         "array<struct<day: int, trend: double, slope_before: double, slope_after: double>>",
     )
-    is_dense = F.size("points") >= min_density * F.col("series_days")
-    fitted = series.where(is_dense & (F.col("series_days") >= additive.MIN_DAYS)).withColumn("bends", found)
-    return fitted.select(*keys, "first_ds", F.inline("bends")).select(
+    fitted = series.where(F.col("series_days") >= additive.MIN_DAYS).withColumn("bends", found)
+    sizes = [F.size("points").cast("long").alias("win_days"), "series_days"]
+    return fitted.select(*keys, "first_ds", *sizes, F.inline("bends")).select(
         *keys,
         F.date_add("first_ds", "day").alias("ds"),
         "trend",
         "slope_before",
         "slope_after",
         (F.col("slope_after") - F.col("slope_before")).alias("slope_change"),
+        "win_days",
+        "series_days",
     )
 
 

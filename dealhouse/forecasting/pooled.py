@@ -1,84 +1,54 @@
-"""One boosted-tree model that learns from all series together."""
+"""One boosted-tree model that learns from all series together, trained across the cluster by MLlib."""
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.forecasting.fitting import floor_at_zero
-from dealhouse.forecasting.models import trees
 from dealhouse.forecasting.series import daily_totals
 from dealhouse.functions.dates import model_features
 from dealhouse.functions.deals import is_win
 from dealhouse.operators.gaps import fill_gaps
-from dealhouse.operators.joins import union_all
 from dealhouse.session import materialize
 
-# Shallower and slower than the per-series trees: a split here must hold for many series.
-SETTINGS = trees.Settings(trees=100, depth=4, learning_rate=0.1, leaf_penalty=50.0)
-BANDS_PER_DOUBLING = 2
-
-_FEATURES = ["band", "day", "month", "weekday"]
+# Shallower and slower than the per-series trees, with large leaves: a split here must hold for many series.
+SETTINGS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.05, "maxBins": 256, "minWeightFractionPerNode": 0.001, "seed": 0}
+_FEATURES = ["series_mean", "day", "month", "weekday"]
+_MIN_DAYS_PER_TASK = 20_000
 
 
 def pooled_holdout_forecast(deals: DataFrame, keys: Sequence[str], held_out_days: int = 28) -> DataFrame:
     """Train on all series up to their shared last ``held_out_days``, and give ``y`` and ``yhat`` for those days.
 
-    The features are the calendar and ``series_mean``, the series' mean over its training days, cut into
-    logarithmic bands as histogram-based boosting does. Spark reduces all training days to a count and a sum
-    per band and calendar cell. Money spans at most 240 bands, so the trees never see more than 625,000 cells.
+    The features are the calendar and ``series_mean``, the series' mean over its training days. Under squared error,
+    days with equal features matter only through their number and their mean, so a series gives the trees at most one
+    weighted row per calendar cell, however long it is.
     """
     last_win = F.lit(deals.where(is_win()).agg(F.max("won_time")).first()[0]).cast("date")
-    cutoff = F.date_sub(last_win, held_out_days)
-    daily = materialize(_with_bands(daily_totals(deals, keys), keys, cutoff))
-    cells = _cells(daily, cutoff, last_win)
-    model = cells.groupBy().applyInArrow(_train, "band long, day int, month int, weekday int, yhat double")
-
-    held_out = F.sequence(F.date_add(cutoff, 1), last_win)
-    asked = daily.where("is_first").select(*keys, "series_mean", "band", F.explode(held_out).alias("ds"))
-    actual = daily.where(F.col("ds") > cutoff).select(*keys, "ds", F.col("total").cast("double").alias("y"))
-    # The model has one row per band and held-out day, so it is always small enough to broadcast.
-    predicted = asked.withColumns(model_features("ds")).join(F.broadcast(model), _FEATURES)
-    scored = predicted.join(actual, [*keys, "ds"], "left")
-    return scored.select(*keys, "ds", "series_mean", "y", floor_at_zero(F.col("yhat")).alias("yhat")).fillna(0.0, ["y"])
-
-
-def _with_bands(daily: DataFrame, keys: Sequence[str], cutoff: Column) -> DataFrame:
-    """Keep the series that begin by ``cutoff``, and give their days the series' mean until then and its band."""
+    is_training = F.col("ds") <= F.date_sub(last_win, held_out_days)
+    days = materialize(_featured_days(daily_totals(deals, keys), keys, is_training, last_win))
+    held_out, training_days = days.where(~is_training), days.where(is_training).count()
+    if not training_days:
+        return held_out.select(*keys, "ds", "series_mean", "y", F.lit(0.0).alias("yhat"))
+
+    mean = (F.sum("total") / F.count("*")).cast("double")
+    most_tasks = int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(training_days // _MIN_DAYS_PER_TASK + 1, most_tasks)
+    cells = days.where(is_training).repartition(tasks, *_FEATURES).groupBy(*_FEATURES)
+    cells = cells.agg(mean.alias("label"), F.count("*").cast("double").alias("weight")).sortWithinPartitions(*_FEATURES)
+    assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform
+    model = GBTRegressor(weightCol="weight", **SETTINGS).fit(assemble(materialize(cells)))
+    predicted = model.transform(assemble(held_out))
+    return predicted.select(*keys, "ds", "series_mean", "y", floor_at_zero(F.col("prediction")).alias("yhat"))
+
+
+def _featured_days(daily: DataFrame, keys: Sequence[str], is_training: Column, last_day: Column) -> DataFrame:
+    """Return every day through ``last_day`` of the series that have training days, with its features."""
     whole_series = Window.partitionBy(*keys)
-    training_sum = F.sum(F.when(F.col("ds") <= cutoff, F.col("total"))).over(whole_series).cast("double")
-    return (
-        daily.withColumns({"first_ds": F.min("ds").over(whole_series), "training_sum": training_sum})
-        .where(F.col("first_ds") <= cutoff)
-        .withColumn("series_mean", F.col("training_sum") / (F.datediff(cutoff, "first_ds") + 1))
-        .withColumn("band", F.floor(F.log2("series_mean") * BANDS_PER_DOUBLING))
-        .select(*keys, "ds", "total", "series_mean", "band", (F.col("ds") == F.col("first_ds")).alias("is_first"))
-    )
-
-
-def _cells(daily: DataFrame, cutoff: Column, last_day: Column) -> DataFrame:
-    """Count and sum the training rows per combination of features, and mark the combinations to predict.
-
-    Days without wins are counted rather than generated: a day has one row for each series begun by then.
-    """
-    is_training = F.col("ds") <= cutoff
-    starts = fill_gaps(daily.where("is_first").groupBy("band", "ds").count(), ["band"], "ds", ["count"], end=last_day)
-    begun = F.sum("count").over(Window.partitionBy("band").orderBy("ds"))
-    rows_per_day = starts.select("band", "ds", F.when(is_training, begun).alias("rows"))
-    sums = [F.coalesce(F.sum(name).cast("double"), F.lit(0.0)).alias(name) for name in ("rows", "total")]
-    return (
-        union_all([rows_per_day, daily.where(is_training).select("band", "ds", "total")])
-        .withColumns(model_features("ds"))
-        .groupBy(*_FEATURES)
-        .agg(*sums, F.bool_or(~is_training).alias("is_asked"))
-    )
-
-
-def _train(cells: pa.Table) -> pa.Table:
-    cells = cells.sort_by([(name, "ascending") for name in _FEATURES])
-    features = np.array([np.unique(cells[name].to_numpy(), return_inverse=True)[1] for name in _FEATURES])
-    sums, counts = cells["total"].to_numpy(), cells["rows"].to_numpy()
-    values = trees.boost(features, sums, counts, np.zeros(len(cells), int), SETTINGS)
-    return cells.select(_FEATURES).append_column("yhat", pa.array(values)).filter(cells["is_asked"])
+    training_sum = F.sum(F.when(is_training, F.col("total"))).over(whole_series).cast("double")
+    days = fill_gaps(daily, keys, "ds", ["total"], end=last_day)
+    days = days.withColumn("series_mean", F.try_divide(training_sum, F.count_if(is_training).over(whole_series)))
+    return days.dropna(subset="series_mean").withColumns({"y": F.col("total").cast("double"), **model_features("ds")})

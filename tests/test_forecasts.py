@@ -249,7 +249,7 @@ def test_bands_hold_about_four_days_in_five(spark, large_dir):
     assert list(result.y) == pytest.approx([value for name in sorted(sums) for value in sums[name][-56:]])
     assert result.eval("0 <= yhat_lower <= yhat <= yhat_upper").all()
     assert (result.outside == result.eval("y < yhat_lower or y > yhat_upper")).all()
-    assert 0.12 < result.outside[list(busy(sums))].mean() < 0.33
+    assert 0.12 < result.outside[list(busy(sums))].mean() <= 0.29
 
 
 @pytest.mark.parametrize("tables", ["shapes_dir", "awkward_dir", "sample_dir"])
@@ -273,7 +273,16 @@ def test_components_add_up_and_have_their_shapes(spark, request, tables):
 def test_changepoints_are_found_where_the_trend_bends(spark, shapes_dir):
     result = table(queries.trend_changepoints(spark, shapes_dir), "region", "ds")
     assert list(result.index) == [("bent", LAST_DAY - timedelta(days=399 - 191))]
-    assert list(result.iloc[0]) == pytest.approx([291, 1, 5, 4], rel=1e-3)
+    assert list(result.iloc[0]) == pytest.approx([291, 1, 5, 4, 400, 400], rel=1e-3)
+
+
+def test_a_sparse_series_is_searched_for_bends_too(spark, tmp_path):
+    days = np.arange(1093)
+    every_twelfth_day = np.where(days % 12 == 0, 1 + np.maximum(days - 650, 0), 0)
+    result = queries.trend_changepoints(spark, write_series(tmp_path, {"bent": every_twelfth_day})).collect()
+    sharpest = max(result, key=lambda row: row.slope_change)
+    assert (sharpest.win_days, sharpest.series_days) == (92, 1093) and sharpest.slope_change > 0
+    assert abs(sharpest.ds - (LAST_DAY - timedelta(days=1092 - 650))) < timedelta(days=90)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
