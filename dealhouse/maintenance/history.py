@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.text import or_unknown
 from dealhouse.operators.versions import top_row
 from dealhouse.sources.store import Store
-from dealhouse.warehouse.dimensions import ORGANIZATION_ATTRIBUTES, with_valid_id
+from dealhouse.warehouse.dimensions import ORGANIZATION_ATTRIBUTES, descriptions
 
 
 def organization_versions(staged: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def organization_versions(staged: DataFrame) -> DataFrame:
     Rows are reduced to one per date first, so even the largest buyer gives a window of a few dates only.
     """
     states = top_row(
-        with_valid_id(staged, "organization_id", "organization_id_nk"),
+        descriptions(staged, "organization_id", "organization_id_nk", ORGANIZATION_ATTRIBUTES),
         ["organization_id_nk", "ingestion_date"],
         [F.col("staging_raw_id")],
         ORGANIZATION_ATTRIBUTES,

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.operators.sizing import input_bytes
+from dealhouse.session import materialize
 
-# About 100 MB on each executor, for 64-bit keys.
+# About 100 MB on each executor.
 MAX_BROADCAST_KEYS = 4_000_000
 # A smaller table is shuffled in less time than it takes to count and broadcast keys.
 MIN_BYTES_TO_PRUNE = 64 * 2**20
@@ -33,15 +34,25 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def is_worth_pruning(stored: DataFrame) -> bool:
+    """Tell whether ``prune_to`` would look at its keys; if so, a caller that needs them too should compute them first."""
+    return input_bytes(stored) >= MIN_BYTES_TO_PRUNE
+
+
 def prune_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Prepare a large ``stored`` table for a join with a batch, by dropping rows that none of its ``keys`` match.
 
-    This keeps the shuffle of a small batch small however long the history has grown. If the keys are too many
-    to broadcast, the table is returned whole, and the join that follows gives the same result by shuffling it.
+    This keeps the shuffle of a small batch small however long the history has grown. Each distinct key travels as
+    a hash of eight bytes, however long it is. If they are too many to broadcast, the table is returned whole, and
+    the join that follows gives the same result by shuffling it.
     """
-    if input_bytes(stored) < MIN_BYTES_TO_PRUNE or keys.count() > MAX_BROADCAST_KEYS:
+    if not is_worth_pruning(stored):
+        return stored
+    key = F.xxhash64(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
+    wanted = materialize(keys.select(key.alias("_wanted")).distinct())
+    if wanted.count() > MAX_BROADCAST_KEYS:
         return stored
-    return stored.join(F.broadcast(keys), keys.columns, "semi")
+    return stored.join(F.broadcast(wanted), key == F.col("_wanted"), "semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

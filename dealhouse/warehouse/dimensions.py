@@ -1,6 +1,6 @@
 """The five dimensions. A member is described by the first date that brings it and never changes afterwards."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -13,9 +13,10 @@ from dealhouse.functions.deals import imputed_count
 from dealhouse.functions.parsing import parse_whole
 from dealhouse.functions.text import or_unknown
 from dealhouse.ingest.staging import product_lines
-from dealhouse.operators.joins import prune_to, unseen
+from dealhouse.operators.joins import is_worth_pruning, prune_to, unseen
 from dealhouse.operators.numbering import assign_keys
 from dealhouse.operators.versions import top_row
+from dealhouse.session import materialize
 from dealhouse.sources.store import Store
 
 CALENDAR_START = date(2020, 1, 1)
@@ -41,6 +42,19 @@ def with_valid_id(staged: DataFrame, text_id: str, natural_key: str) -> DataFram
     return staged.withColumn(natural_key, number).where(F.col(natural_key).isNotNull())
 
 
+def descriptions(
+    staged: DataFrame, text_id: str, natural_key: str, attributes: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Return each way in which a date describes a valid id, with the ``staging_raw_id`` of its last such row.
+
+    This is a hash aggregate, which leaves few rows for the parsing of ids and the sort that picks among them.
+    """
+    described = staged.groupBy(text_id, *attributes, "ingestion_date").agg(
+        F.max("staging_raw_id").alias("staging_raw_id"), *(value.alias(name) for name, value in aggregates.items())
+    )
+    return with_valid_id(described, text_id, natural_key)
+
+
 def owner_members(staged: DataFrame) -> DataFrame:
     """Return the owners that have a valid id and a name."""
     return _named_members(staged, "owner_id", "owner_id_nk", "owner")
@@ -59,13 +73,21 @@ def product_members(staged: DataFrame) -> DataFrame:
 
 def organization_members(staged: DataFrame) -> DataFrame:
     """Return the organizations with a valid id: the attributes of their last row and the highest counts."""
+    described = descriptions(
+        staged,
+        "organization_id",
+        "organization_id_nk",
+        ORGANIZATION_ATTRIBUTES,
+        won_deals=F.max(imputed_count("won_deals", "won_time")),
+        lost_deals=F.max(imputed_count("lost_deals", "lost_reason")),
+    )
     members = top_row(
-        with_valid_id(staged, "organization_id", "organization_id_nk").withColumn("added_on", F.col("ingestion_date")),
+        described.withColumnRenamed("ingestion_date", "added_on"),
         ["organization_id_nk"],
         [earliest_first("added_on"), F.col("staging_raw_id")],
         [*ORGANIZATION_ATTRIBUTES, "added_on"],
-        won_deals=_highest_on_first_date(imputed_count("won_deals", "won_time")),
-        lost_deals=_highest_on_first_date(imputed_count("lost_deals", "lost_reason")),
+        won_deals=_highest_on_first_date(F.col("won_deals")),
+        lost_deals=_highest_on_first_date(F.col("lost_deals")),
     )
     return members.withColumns({name: or_unknown(name) for name in ORGANIZATION_ATTRIBUTES})
 
@@ -81,7 +103,7 @@ def calendar_members(staged: DataFrame, start: date = CALENDAR_START) -> DataFra
 
 
 def _named_members(staged: DataFrame, text_id: str, natural_key: str, name: str) -> DataFrame:
-    named = with_valid_id(staged.where(F.col(name).isNotNull()), text_id, natural_key)
+    named = descriptions(staged.where(F.col(name).isNotNull()), text_id, natural_key, [name])
     rank = [earliest_first("added_on"), F.col("staging_raw_id")]
     return top_row(named.withColumnRenamed("ingestion_date", "added_on"), [natural_key], rank, [name, "added_on"])
 
@@ -107,6 +129,8 @@ def dimensions_from(calendar_start: date) -> list[Dimension]:
 def new_members(dimension: Dimension, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Return the members that are not ``stored`` yet, keyed without gaps by date and then by natural key."""
     members, key = dimension.members(staged), dimension.natural_key
+    if is_worth_pruning(stored):
+        members = materialize(members)
     known = prune_to(stored, members.select(key))
     return assign_keys(unseen(members, known, [key]), ["added_on", key], stored, dimension.surrogate_key)
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from dealhouse.forecasting import queries as forecasting
 from dealhouse.forecasting.fitting import forecast_with_fallback
 from dealhouse.forecasting.series import daily_totals, pack_series, sorted_won_deals
+from dealhouse.maintenance.history import organization_versions
 from dealhouse.operators import joins
 from dealhouse.operators.numbering import number_rows
 from dealhouse.reports import queries as reports
 from dealhouse.sources.store import Store
+from dealhouse.warehouse.dimensions import organization_members, owner_members, status_members
 from dealhouse.warehouse.facts import read_dimensions, resolve_keys
 from dealhouse.warehouse.views import product_shares, with_organization
 
@@ -77,6 +79,18 @@ def test_a_batch_is_broadcast_only_while_its_keys_are_few(spark, monkeypatch):
     assert pruned.count() == 10 and "hashpartitioning" not in final_plan(pruned)
 
 
+def test_an_often_resent_deal_does_not_switch_pruning_off(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    resent = spark.range(1000).selectExpr("int(id % 3) AS id")
+    assert joins.prune_to(spark.range(joins.MIN_BYTES_TO_PRUNE // 8), resent).count() == 3
+
+
+@pytest.mark.parametrize("members", [owner_members, status_members, organization_members, organization_versions])
+def test_staging_is_hash_aggregated_before_anything_is_parsed_or_sorted(awkward_store, members):
+    below_last_aggregate = final_plan(members(awkward_store.staged())).rpartition("HashAggregate")[2]
+    assert "FileScan" in below_last_aggregate and not re.search("Sort|RLIKE", below_last_aggregate)
+
+
 def test_a_filter_on_a_forecast_does_not_fit_it_twice(awkward_store):
     forecast = forecast_with_fallback(pack_series(daily_totals(awkward_store.read("fact_deals"))))
     assert final_plan(forecast.where("error IS NULL")).count("ArrowEvalPython") == 1
