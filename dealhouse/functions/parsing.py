@@ -4,6 +4,8 @@ Each one checks the shape of the text first, because Spark's casts also accept f
 not contain, such as ``'1e3'``, ``'2025-1'`` or a time with a zone. Surrounding spaces are allowed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +31,17 @@ def parse_money(text: Column | str) -> Column:
     return _if_shaped(text, r"[+-]?[0-9]+(?:\.[0-9]+)?").try_cast(MONEY)
 
 
-def parse_time(text: Column | str) -> Column:
-    """Read ``YYYY-MM-DD`` or ``MM/DD/YYYY``, optionally followed by a space or ``T`` and ``HH:MM:SS``."""
+def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """Read ``YYYY-MM-DD`` or ``MM/DD/YYYY``, optionally followed by a space or ``T`` and ``HH:MM:SS``.
+
+    Other text is tried against ``formats`` in turn: Spark's patterns without a zone, such as ``dd.MM.yyyy HH:mm``.
+    """
     shaped = _if_shaped(text, f"(?:{_ISO_DAY}|{_US_DAY})(?:[ T]{_CLOCK})?")
-    return F.regexp_replace(shaped, r"\A(..)/(..)/(....)", "$3-$1-$2").try_cast(TIME)
+    usual = F.regexp_replace(shaped, r"\A(..)/(..)/(....)", "$3-$1-$2").try_cast(TIME)
+    # Read as UTC, a time cannot fall into an hour that the session's zone skips.
+    instants = (F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{form} X")) for form in formats)
+    epoch = F.lit("1970-01-01").cast(TIME)
+    return F.coalesce(usual, *(F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch) for instant in instants))
 
 
 def is_filled(text: Column | str) -> Column:

@@ -1,9 +1,11 @@
 """Typing the text cells of extract rows, staging the rows that fit and setting the others aside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.parsing import PARSERS, extract_date, is_filled, parse_whole
+from dealhouse.functions.parsing import PARSERS, extract_date, is_filled, parse_time, parse_whole
 from dealhouse.operators.numbering import number_within
 from dealhouse.schemas import EXTRACT, NUMBER_COLUMNS, TEXT_ID_COLUMNS, TIME_COLUMNS
 from dealhouse.session import run_together
@@ -24,9 +26,10 @@ def _is_faulty(name: str) -> Column:
     return is_filled(name) & _parsed(name).isNull()
 
 
-def typed_cells() -> dict[str, Column]:
+def typed_cells(time_formats: Sequence[str] = ()) -> dict[str, Column]:
     """Return the number and time columns in their staging types. The three text ids are staged as text."""
-    return {name: _parsed(name) for name in (*NUMBER_COLUMNS, *TIME_COLUMNS)}
+    times = {name: parse_time(name, time_formats) for name in TIME_COLUMNS}
+    return {name: _parsed(name) for name in NUMBER_COLUMNS} | times
 
 
 def first_unfit_number() -> Column:
@@ -46,7 +49,7 @@ def cell_errors(rows: DataFrame) -> DataFrame:
     return rows.select("file_path", "sheet_row", F.inline(F.array(*findings))).where(F.col("problem").isNotNull())
 
 
-def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_rows(rows: DataFrame, time_formats: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split decoded extract rows into typed staging rows and unchanged rejects with a ``reason``.
 
     A bad file name or number rejects the row, since loading it would misstate a date or an amount. A bad
@@ -56,17 +59,17 @@ def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.concat(F.lit("bad_number: "), first_unfit_number())
     )
     judged = rows.withColumn("ingestion_date", extract_date("file_path")).withColumn("reason", reason)
-    accepted = judged.where(F.col("reason").isNull()).drop("reason").withColumns(typed_cells())
+    accepted = judged.where(F.col("reason").isNull()).drop("reason").withColumns(typed_cells(time_formats))
     rejected = judged.where(F.col("reason").isNotNull()).drop("ingestion_date")
     return number_within(accepted, "file_path", "sheet_row", "staging_raw_id").drop("sheet_row"), rejected
 
 
-def stage_rows(store: Store, rows: DataFrame, token: str = "") -> DataFrame:
+def stage_rows(store: Store, rows: DataFrame, token: str = "", time_formats: Sequence[str] = ()) -> DataFrame:
     """Append the accepted rows to staging and the rejects to ``quarantined_rows``; return the staged rows.
 
     With a ``token`` that names the upload, a repeated call completes it rather than appending it again.
     """
-    accepted, rejected = split_rows(rows)
+    accepted, rejected = split_rows(rows, time_formats)
     written = run_together(
         store.spark,
         {

@@ -4,7 +4,7 @@ Python only turns each file into lines of text. Spark types the cells, judges th
 of those that fail, so no task has to hold a whole sheet.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -46,13 +46,13 @@ def check_files(files: DataFrame) -> DataFrame:
     return _verdicts(_typed_lines(files))
 
 
-def stage_files(store: Store, files: DataFrame, token: str = "") -> Upload:
+def stage_files(store: Store, files: DataFrame, token: str = "", time_formats: Sequence[str] = ()) -> Upload:
     """Append the rows of all sound workbooks to staging and list the other files in ``skipped_files``.
 
     A file is taken whole or not at all. With a ``token`` that names the upload, a repeated call completes
-    it rather than appending it again.
+    it rather than appending it again. ``time_formats`` are further ways to write a time, as ``parse_time`` takes them.
     """
-    lines = materialize(_typed_lines(files))
+    lines = materialize(_typed_lines(files, time_formats))
     failed = _verdicts(lines).where(F.col("verdict").isin(*SKIPPED_VERDICTS)).withColumnRenamed("verdict", "reason")
     skipped = store.table("skipped_files").append(failed, token)
     sound = lines.where(F.col("staging_raw_id").isNotNull()).join(skipped, "file_path", "left_anti")
@@ -76,14 +76,14 @@ def missing_deliveries(files: DataFrame) -> DataFrame:
     return gaps.select("folder", missing_date, "last_delivered")
 
 
-def _typed_lines(files: DataFrame) -> DataFrame:
+def _typed_lines(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Return one line per data row, and per file a closing line with its missing columns or its error."""
     well_named = extract_date("file_path").isNotNull()
     lines = files.select("file_path", F.when(well_named, F.col("content")).alias("content")).mapInArrow(
         _decode_files, ", ".join(f"{name} {kind}" for name, kind in _LINE_TYPES.items())
     )
     return lines.withColumns(
-        {"ingestion_date": extract_date("file_path"), "unfit_column": first_unfit_number(), **typed_cells()}
+        {"ingestion_date": extract_date("file_path"), "unfit_column": first_unfit_number(), **typed_cells(time_formats)}
     )
 
 

@@ -176,6 +176,7 @@ _CHANGE_TABLES = {
 }
 
 _STREAM_TABLES = {
+    "overlooked_files": _schema(file_path=TEXT),
     "deal_states": _schema(
         deal_id=WHOLE,
         status=TEXT,
@@ -200,6 +201,7 @@ _STREAM_TABLES = {
         region=TEXT, period_start=DAY, staged_rows=WHOLE, won_rows=WHOLE, unmatched_rows=WHOLE
     ),
     "forecast_inputs": _schema(deal_id=WHOLE, added_on=DAY, won_time=DAY, deal_value=MONEY),
+    "forecast_origin": _schema(deals=WHOLE),
     "forecast_totals": _schema(added_on=DAY, ds=DAY, total=MONEY_TOTAL),
     "forecast_log": _schema(
         ingestion_date=DAY,

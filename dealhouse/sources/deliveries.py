@@ -3,25 +3,27 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.parsing import extract_date
 from dealhouse.operators.sizing import spread
-from dealhouse.session import new_folder
-from dealhouse.sources.locations import Location, listed_files
+from dealhouse.session import materialize, new_folder
+from dealhouse.sources.locations import NO_AGE_LIMIT, Location, arrow_file_system
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ENTRIES = "name string, size long"
+_ENTRIES_PER_BATCH = 4096
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+_HIDDEN = r"(?:\A|/)[._]|\._COPYING_(?:/|\z)"
 # What would hide a file from Spark, lead out of the folder or is not allowed in a path.
 _UNSAFE_IN_PATH = re.compile(r"(?:\A|(?<=/))[._/]|/\Z|[%+:\\\x00-\x1f]")
 
@@ -30,62 +32,62 @@ _UNSAFE_IN_PATH = re.compile(r"(?:\A|(?<=/))[._/]|/\Z|[%+:\\\x00-\x1f]")
 class DeliveryFolder:
     """Reads the files below ``path`` as ``(file_path, content)``, with paths relative to the folder.
 
-    With ``escaped``, the names on disk are percent-encoded and ``file_path`` gives them decoded.
+    With ``escaped``, the names on disk are percent-encoded and ``file_path`` gives them decoded. The executors list
+    the tree, each some of its top folders, unless a ``listing`` from ``as_it_is_now`` is given.
     """
 
     spark: SparkSession
     path: str
     escaped: bool = False
+    listing: DataFrame | None = None
 
-    def __post_init__(self) -> None:
-        # Left to itself, Spark lists each desk's folder, and each streamed file, in a task of its own.
-        if self.spark.conf.get(_LISTING_TASKS, None) is None:
-            self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+    def as_it_is_now(self) -> "DeliveryFolder":
+        """List the tree once, for any number of reads. Files that arrive later are not seen by them."""
+        return self if self.listing is not None else replace(self, listing=materialize(self._list()))
 
     def read(self, day: date | None = None) -> DataFrame:
         """Return all files, or those named for ``day``. A day without a file raises ``FileNotFoundError``."""
-        name = f"deals_{day.isoformat()}.xlsx" if day else ""
-        found = self._scan(f"*{name}")
-        listed = self._list(found)
-        files = self._files(found).unionByName(self._empty_files(found, listed))
         if day is None:
-            return files
-        if not any(posixpath.basename(path) == name for path in listed):
-            raise FileNotFoundError(f"No workbook named {name} was delivered to {self.path}")
-        return files.where(extract_date("file_path") == day)
+            return self.load(self._list())
+        listed = self.as_it_is_now().listing.where(extract_date("file_path") == day)
+        if listed.isEmpty():
+            raise FileNotFoundError(f"No workbook named deals_{day.isoformat()}.xlsx was delivered to {self.path}")
+        return self.load(listed)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Return arriving files as a stream, except the empty ones. Files must be moved in complete."""
-        Location(self.spark, self.path).make_folder()
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+        """Return arriving files of any age as a stream, except the ``overlooked``. They must be moved in complete."""
+        root = Location(self.spark, self.path)
+        root.make_folder()
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        reader = reader.options(recursiveFileLookup=True, **NO_AGE_LIMIT)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._files(reader.load(self.path))
+        name = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2))
+        return reader.load(self.path).select(self._file_path(name), "content").where(~name.rlike(_HIDDEN))
 
-    def empty_files(self) -> DataFrame:
-        """Return the files of zero bytes, which Spark lists but gives no row for."""
-        found = self._scan("*")
-        return self._empty_files(found, self._list(found))
+    def overlooked(self) -> DataFrame:
+        """List the files that Spark's file streams give no row for: empty ones, and those under a hidden name."""
+        return self._list().where((F.col("size") == 0) | F.col("name").rlike(_HIDDEN))
 
-    def _scan(self, pattern: str) -> DataFrame:
-        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    def load(self, listed: DataFrame) -> DataFrame:
+        """Fetch the content of listed files, spread over all cores."""
+        files = spread(listed.select("name", "file_path"), "name")
+        return files.mapInArrow(partial(_read_files, self._uri()), "file_path string, content binary")
 
-    def _files(self, found: DataFrame) -> DataFrame:
-        return found.select(self._relative_path().alias("file_path"), "content")
+    def _list(self) -> DataFrame:
+        if self.listing is not None:
+            return self.listing
+        if not Location(self.spark, self.path).exists():
+            raise FileNotFoundError(f"There is no delivery folder {self.path}")
+        top = self.spark.range(0, 1, numPartitions=1).mapInArrow(partial(_list_top, self._uri()), _ENTRIES)
+        files = spread(top, "name").mapInArrow(partial(_list_below, self._uri()), _ENTRIES)
+        return files.select("name", "size", self._file_path(F.col("name")))
 
-    def _relative_path(self) -> Column:
-        path = F.substr("path", F.lit(len(Location(self.spark, self.path).qualified().rstrip("/")) + 2))
-        return F.url_decode(path) if self.escaped else path
+    def _file_path(self, name: Column) -> Column:
+        return (F.url_decode(name) if self.escaped else name).alias("file_path")
 
-    def _list(self, found: DataFrame) -> list[str]:
-        """Return the paths of the listing that Spark has already made for ``found``."""
-        root = unquote(urlsplit(Location(self.spark, self.path).uri()).path).rstrip("/") + "/"
-        paths = [unquote(urlsplit(uri).path).removeprefix(root) for uri in listed_files(found)]
-        return list(map(unquote, paths)) if self.escaped else paths
-
-    def _empty_files(self, found: DataFrame, listed: list[str]) -> DataFrame:
-        paths = self.spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
-        return paths.join(self._files(found), "file_path", "left_anti").withColumn("content", F.lit(b""))
+    def _uri(self) -> str:
+        return Location(self.spark, self.path).uri()
 
 
 def new_delivery_folder(spark: SparkSession) -> DeliveryFolder:
@@ -108,9 +110,39 @@ def restore_files(archive: DataFrame, folder: DeliveryFolder) -> DeliveryFolder:
     return folder
 
 
+def _list_top(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = arrow_file_system(folder_uri)
+    for _ in batches:
+        yield from _as_entries(root, file_system.get_file_info(FileSelector(root)))
+
+
+def _list_below(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by all the files below it."""
+    file_system, root = arrow_file_system(folder_uri)
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        folders = batch["name"].filter(batch["size"].is_null()).to_pylist()
+        trees = (FileSelector(f"{root}/{name}", allow_not_found=True, recursive=True) for name in folders)
+        yield from _as_entries(root, (one for tree in trees for one in file_system.get_file_info(tree) if one.is_file))
+
+
+def _as_entries(root: str, found: Iterable[FileInfo]) -> Iterator[pa.RecordBatch]:
+    entries = ((one.path[len(root) + 1 :], one.size) for one in found if one.type in (FileType.File, FileType.Directory))
+    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+        names, sizes = zip(*chunk)
+        yield pa.record_batch({"name": pa.array(names), "size": pa.array(sizes, pa.int64())})
+
+
+def _read_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = arrow_file_system(folder_uri)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with file_system.open_input_file(f"{root}/{file['name']}") as stream:
+            yield pa.record_batch({"file_path": [file["file_path"]], "content": [stream.read()]})
+
+
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file is moved into place when it is complete, so a repeated task does no harm."""
-    file_system, root = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder_uri))
+    file_system, root = arrow_file_system(folder_uri)
     for batch in batches:
         for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             target = f"{root}/{_UNSAFE_IN_PATH.sub(lambda match: f'%{ord(match[0]):02X}', file_path)}"

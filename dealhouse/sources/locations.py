@@ -1,10 +1,15 @@
 """The few file-system operations that the DataFrame API lacks."""
 
+import re
 from functools import lru_cache
 from types import SimpleNamespace
 
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# By default a file stream ignores files a week older than the newest, and a moved file keeps its time.
+NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 
 
 class Location:
@@ -44,9 +49,9 @@ class Location:
             raise OSError(f"Could not publish {target.qualified()}; is another job writing this table?")
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """Return the URIs that Spark listed for a file scan, in one call where ``inputFiles`` makes two per file."""
-    return _java(scan.sparkSession.sparkContext).as_texts(scan._jdf.inputFiles())
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """Return the file system and the path by which a Python task reaches a ``Location.uri``."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dealhouse.sources.locations import Location
+from dealhouse.sources.locations import NO_AGE_LIMIT, Location
 
 
 class Write(NamedTuple):
@@ -55,7 +55,7 @@ class Table:
         earlier = None if writes and writes[0].mode == "replace" else self._starting_rows()
         if not writes:
             return earlier
-        return self._read(writes) if earlier is None else earlier.union(self._read(writes))
+        return self.read_writes(writes) if earlier is None else earlier.union(self.read_writes(writes))
 
     def read(self) -> DataFrame:
         """Return the rows that the table holds now; before its first write it is empty."""
@@ -77,13 +77,28 @@ class Table:
         """Make ``rows`` the table's whole content. Otherwise like ``append``."""
         return self._write(rows, "replace", token)
 
-    def stream(self) -> DataFrame:
-        """Return the appended rows as a stream. Starting rows and rewrites of earlier rows are not part of it."""
+    def stream(self, bookmark: str) -> DataFrame:
+        """Return as a stream the rows that the table holds at the first call, and then those that are appended.
+
+        The folder ``bookmark`` notes which write the stream began from, so that no later rewrite is counted again.
+        """
+        if not Location(self.spark, f"{bookmark}/from").children():
+            latest = max((write.number for write in self.writes() if write.mode == "replace"), default=0)
+            Location(self.spark, f"{bookmark}/from/{latest}").make_folder()
+        origin = int(Location(self.spark, f"{bookmark}/from").children()[0])
+
         Location(self.spark, self.path).make_folder()
         stored = [field for field in self.schema if field.name not in self.partition_by]
         folders = [StructField("write", StringType()), *(self.schema[name] for name in self.partition_by)]
-        rows = self.spark.readStream.schema(StructType(stored + folders)).parquet(self.path)
-        return rows.where(F.split("write", "-")[1] == "append").selectExpr(*self.schema.names)
+        number, mode = F.split("write", "-")[0].cast("int"), F.split("write", "-")[1]
+        rows = self._stream_files(self.path, StructType(stored + folders))
+        rows = rows.where((number == origin) | ((number > origin) & (mode == "append"))).select(*self.schema.names)
+        if origin:
+            return rows
+        if self.parent:
+            return rows.union(self.parent.stream(f"{bookmark}/parent"))
+        # As a pattern, the snapshot's path may be a file, a folder or nothing at all.
+        return rows.unionByName(self._stream_files(f"{self.path}[.]parquet", self.schema))
 
     def writes(self) -> list[Write]:
         """Return all finished writes, oldest first."""
@@ -95,6 +110,11 @@ class Table:
         writes = self.writes()
         return writes[max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0) :]
 
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        """Return the rows of one or more of the table's writes."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes)).to(self.schema)
+
     def _starting_rows(self) -> DataFrame | None:
         if self.parent:
             return self.parent.find()
@@ -103,19 +123,18 @@ class Table:
             return None
         return self.spark.read.schema(self.schema).parquet(snapshot)
 
-    def _read(self, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes)).to(self.schema)
+    def _stream_files(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.readStream.schema(schema).options(**NO_AGE_LIMIT).parquet(path)
 
     def _write(self, rows: DataFrame, mode: str, token: str) -> DataFrame:
         writes = self.writes()
         if done := [write for write in writes if token and write.token == token]:
-            return self._read(done)
+            return self.read_writes(done)
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         self._conform(rows).write.partitionBy(*self.partition_by).parquet(pending)
         write = Write(writes[-1].number + 1 if writes else 1, mode, token)
         Location(self.spark, pending).rename(Location(self.spark, f"{self.path}/{write.folder}"))
-        return self._read([write])
+        return self.read_writes([write])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         sources = {name: f"`{name}`" for name in rows.columns}

@@ -8,9 +8,11 @@ from dealhouse.forecasting.publishing import next_day_forecasts
 from dealhouse.forecasting.series import daily_totals, pack_series
 from dealhouse.operators.joins import prune_to, unseen
 from dealhouse.operators.versions import first_versions, version_inputs
+from dealhouse.session import materialize
 from dealhouse.sources.store import Store
 from dealhouse.sources.table import Table
-from dealhouse.streaming.sinks import start_stream
+from dealhouse.streaming.ledgers import compact_if_due, entries_near, is_compaction_due, record, rewrite
+from dealhouse.streaming.sinks import staged_rows, start_stream
 
 _OUTCOME = ("deal_value", "won_time")
 FORECAST_INPUT = version_inputs(_OUTCOME)
@@ -20,24 +22,28 @@ def start_forecast_refresh(store: Store, staging: Table, interval: str | None =
     """Log a forecast per date in ``forecast_log`` and keep the latest in the reserved fact row.
 
     Dates are expected in ascending order; one that arrives in several parts is logged after each. The stream
-    notes the facts once, when it first starts, and then keeps its own record of new deals, so it does not
-    depend on how far the star load has come.
+    notes the facts at its first batch and then keeps its own record of new deals, so it does not depend on how
+    far the star load has come. It notes them anew whenever an upsert or a repair has rewritten them.
     """
-    history = store.read("fact_deals").select(F.col("deal_id_nk").alias("deal_id"), "added_on", *_OUTCOME)
-    _record(store, history, "history")
-    return start_stream(store, "forecast_refresh", staging.stream().select(*FORECAST_INPUT), forecast_dates, interval)
+    arrivals = staged_rows(store, "forecast_refresh", staging, FORECAST_INPUT)
+    return start_stream(store, "forecast_refresh", arrivals, forecast_dates, interval)
 
 
 def forecast_dates(store: Store, staged: DataFrame, token: str) -> None:
     """Record a batch's unseen deals, then forecast after each of its dates, all dates in parallel."""
-    deals = first_versions(staged, _OUTCOME).withColumnRenamed("ingestion_date", "added_on")
-    known = prune_to(store.read("forecast_inputs"), staged.select("deal_id"))
-    _record(store, unseen(deals, known, ["deal_id"]), token)
+    _follow_facts(store)
+    inputs, totals = store.table("forecast_inputs"), store.table("forecast_totals")
+    deals = materialize(first_versions(staged, _OUTCOME).withColumnRenamed("ingestion_date", "added_on"))
+    known = prune_to(entries_near(inputs, deals), deals.select("deal_id"))
+    totals.append(daily_totals(record(inputs, unseen(deals, known, ["deal_id"]), token), ["added_on"]), token)
 
-    series = pack_series(totals_as_of(store.read("forecast_totals"), staged), ["ingestion_date"])
+    series = pack_series(totals_as_of(totals.read(), staged), ["ingestion_date"])
     logged = store.table("forecast_log").append(next_day_forecasts(series), token)
     if not logged.isEmpty():
         store.save_forecast(logged.orderBy(F.desc("ingestion_date")).limit(1))
+    compact_if_due(inputs, inputs.read)
+    if is_compaction_due(totals):
+        totals.replace(totals.read().groupBy("added_on", "ds").agg(F.sum("total").alias("total")))
 
 
 def totals_as_of(totals: DataFrame, staged: DataFrame) -> DataFrame:
@@ -60,7 +66,15 @@ def totals_as_of(totals: DataFrame, staged: DataFrame) -> DataFrame:
     return stands.select(F.explode(dates).alias("ingestion_date"), "ds", "total")
 
 
-def _record(store: Store, deals: DataFrame, token: str) -> None:
-    """Note deals and what they add to each day, so that no later batch has to sum them again."""
-    recorded = store.table("forecast_inputs").append(deals, token)
-    store.table("forecast_totals").append(daily_totals(recorded, ["added_on"]), token)
+def _follow_facts(store: Store) -> None:
+    """Rebuild the record of deals, and of what they add to each day, if it predates the facts' last rewrite."""
+    rewrites = (write.number for write in store.table("fact_deals").writes() if write.mode == "replace")
+    token = f"facts-{max(rewrites, default=0)}"
+    inputs, noted = store.table("forecast_inputs"), store.table("forecast_origin")
+    if any(write.token == token for write in noted.writes()):
+        return
+    facts = store.read("fact_deals").withColumnRenamed("deal_id_nk", "deal_id").select(*inputs.schema.names)
+    not_loaded_yet = unseen(inputs.read().dropna(subset="deal_id"), facts, ["deal_id"])
+    history = rewrite(inputs, facts.unionByName(not_loaded_yet))
+    store.table("forecast_totals").replace(daily_totals(history, ["added_on"]))
+    noted.replace(history.agg(F.count("*").alias("deals")), token)

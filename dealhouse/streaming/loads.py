@@ -1,28 +1,54 @@
 """Continuous ingestion and loading: from the delivery folder to staging, and from there to the star schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealhouse.ingest.workbooks import stage_files
 from dealhouse.operators.joins import unseen
+from dealhouse.session import materialize
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
 from dealhouse.sources.table import Table
-from dealhouse.streaming.sinks import start_stream
+from dealhouse.streaming.sinks import staged_rows, start_stream
 from dealhouse.warehouse.star import load_rows
 
 
 def start_workbook_ingest(
-    store: Store, folder: DeliveryFolder, interval: str | None = None, files_per_batch: int | None = None
+    store: Store,
+    folder: DeliveryFolder,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    time_formats: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Stage each workbook that arrives in ``folder`` once, and list each unfit file once in ``skipped_files``."""
+    """Stage each workbook that arrives in ``folder`` once, and list each unfit file once in ``skipped_files``.
+
+    Files that the stream itself cannot see are fetched at its start and, while it keeps running, after each batch.
+    """
 
     def write_batch(store: Store, files: DataFrame, token: str) -> None:
-        empty = unseen(folder.empty_files(), store.table("skipped_files").read(), ["file_path"])
-        stage_files(store, files.unionByName(empty), token)
+        stage_files(store, files, token, time_formats)
+        if interval:
+            stage_overlooked(store, folder, time_formats)
+
+    arrivals = folder.stream(files_per_batch)
+    stage_overlooked(store, folder, time_formats)
+    return start_stream(store, "workbook_ingest", arrivals, write_batch, interval)
 
-    return start_stream(store, "workbook_ingest", folder.stream(files_per_batch), write_batch, interval)
+
+def stage_overlooked(store: Store, folder: DeliveryFolder, time_formats: Sequence[str] = ()) -> None:
+    """Stage or report the empty files and those with hidden names, each once.
+
+    ``overlooked_files`` records what each upload has written. Until it does, the upload keeps its token.
+    """
+    handled = store.table("overlooked_files")
+    files = materialize(unseen(folder.overlooked(), handled.read(), ["file_path"]))
+    if not files.isEmpty():
+        token = f"overlooked-{max((write.number for write in handled.writes()), default=0)}"
+        upload = stage_files(store, folder.load(files), token, time_formats)
+        handled.append(upload.staged.select("file_path").union(upload.skipped.select("file_path")).distinct())
 
 
 def start_star_load(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
@@ -38,4 +64,5 @@ def start_star_load(store: Store, staging: Table, interval: str | None = None) -
         dates = arrived.agg(F.collect_set("ingestion_date")).first()[0]
         load_rows(store, staging.read().where(F.col("ingestion_date").isin(dates)))
 
-    return start_stream(store, "star_load", staging.stream().select("ingestion_date"), write_batch, interval)
+    arrivals = staged_rows(store, "star_load", staging, ["ingestion_date"])
+    return start_stream(store, "star_load", arrivals, write_batch, interval)

@@ -12,9 +12,11 @@ from dealhouse.functions.parsing import parse_whole
 from dealhouse.functions.text import or_unknown
 from dealhouse.operators.versions import WIN_COLUMNS, first_wins, latest_versions, top_row, version_inputs
 from dealhouse.schemas import DAY
+from dealhouse.session import materialize
 from dealhouse.sources.store import Store
 from dealhouse.sources.table import Table
-from dealhouse.streaming.sinks import add_to_totals, start_stream
+from dealhouse.streaming.ledgers import base_and_changes, compact_if_due, entries_near, record
+from dealhouse.streaming.sinks import add_to_totals, staged_rows, start_stream
 
 STATE_COLUMNS = ("status", "deal_value", "won_time", "lost_reason")
 
@@ -24,13 +26,12 @@ WIN_INPUT = ("deal_id", *WIN_COLUMNS)
 ACTIVITY_INPUT = ("organization_id", "won_time", "ingestion_date")
 
 PERIOD_DAYS = 7
-WRITES_BETWEEN_COMPACTIONS = 16
 
 
 def start_deal_states(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Keep every deal's latest version in ``deal_states``; read it with ``current_deal_states``."""
     states = latest_versions(
-        staging.stream().select(*STATE_INPUT),
+        staged_rows(store, "deal_states", staging, STATE_INPUT),
         STATE_COLUMNS,
         first_seen=F.min("ingestion_date"),
         rows_seen=F.count("*"),
@@ -45,41 +46,50 @@ def upsert_deal_states(store: Store, changed: DataFrame, token: str) -> None:
         # Spark saves the state of a repeated batch only if that batch is computed again.
         changed.write.format("noop").mode("append").save()
     table.append(changed, token)
-    if len(table.live_writes()) > WRITES_BETWEEN_COMPACTIONS:
-        table.replace(current_deal_states(store))
+    compact_if_due(table, lambda: current_deal_states(store))
 
 
 def current_deal_states(store: Store) -> DataFrame:
-    """Return one row per deal. Of a deal's stored states, the newest is the one that has seen most rows."""
-    states = store.read("deal_states")
-    return top_row(states, ["deal_id"], [F.col("rows_seen")], states.drop("deal_id").columns)
+    """Return one row per deal. Of a deal's stored states, the newest is the one that has seen most rows.
+
+    Only the changes since the last compaction are sorted; the deals that have none are passed through.
+    """
+    base, changes = base_and_changes(store.table("deal_states"))
+    if changes is None:
+        return base
+    newest = top_row(changes, ["deal_id"], [F.col("rows_seen")], changes.drop("deal_id").columns)
+    return base.join(changes, "deal_id", "anti").unionByName(newest)
 
 
 def start_daily_won_value(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_won_value`` current, counting each deal once, by its first reported win."""
-    return start_stream(store, "daily_won_value", staging.stream().select(*WIN_INPUT), count_wins, interval)
+    arrivals = staged_rows(store, "daily_won_value", staging, WIN_INPUT)
+    return start_stream(store, "daily_won_value", arrivals, count_wins, interval)
 
 
 def count_wins(store: Store, staged: DataFrame, token: str) -> None:
     """Book a batch's wins. A report that is older than the counted one replaces it, on whichever day it was."""
     ledger = store.table("counted_wins")
     report = F.struct(earliest_first("ingestion_date").alias("age"), *WIN_COLUMNS)
-    wins = first_wins(staged)
-    counted = ledger.read().join(wins, "deal_id", "semi").groupBy("deal_id").agg(F.max(report).alias("counted"))
+    wins = materialize(first_wins(staged))
+    earlier = entries_near(ledger, wins).join(wins, "deal_id", "semi")
+    counted = earlier.groupBy("deal_id").agg(F.max(report).alias("counted"))
     better = wins.join(counted, "deal_id", "left").where(F.isnull("counted") | (report > F.col("counted")))
     replaced = {"replaced_value": F.col("counted.deal_value"), "replaced_won_time": F.col("counted.won_time")}
-    booked = ledger.append(better.withColumns(replaced), token)
+    booked = record(ledger, better.withColumns(replaced), token)
 
     gains = booked.select(F.col("won_time").cast(DAY), F.lit(1), "deal_value")
     losses = booked.dropna(subset="replaced_value").select(
         F.col("replaced_won_time").cast(DAY), F.lit(-1), -F.col("replaced_value")
     )
     add_to_totals(store.table("daily_won_value"), gains.union(losses).toDF("ds", "deals", "won_value"), ["ds"], token)
+    compact_if_due(ledger, lambda: first_wins(ledger.read()))
 
 
 def start_region_activity(store: Store, staging: Table, interval: str | None = None) -> StreamingQuery:
     """Keep ``region_activity`` current: staged, won and unmatched rows per region and sliding week."""
-    return start_stream(store, "region_activity", staging.stream().select(*ACTIVITY_INPUT), count_activity, interval)
+    arrivals = staged_rows(store, "region_activity", staging, ACTIVITY_INPUT)
+    return start_stream(store, "region_activity", arrivals, count_activity, interval)
 
 
 def count_activity(store: Store, staged: DataFrame, token: str) -> None:

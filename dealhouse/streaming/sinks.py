@@ -14,6 +14,11 @@ from dealhouse.sources.store import Store
 from dealhouse.sources.table import Table
 
 
+def staged_rows(store: Store, name: str, staging: Table, columns: Sequence[str]) -> DataFrame:
+    """Return the input of the stream ``name``: all that ``staging`` holds at its first start, and all that follows."""
+    return staging.stream(store.path(f"_streams/{name}-bookmark")).select(*columns)
+
+
 def start_stream(
     store: Store,
     name: str,

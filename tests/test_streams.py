@@ -1,21 +1,26 @@
 """The streams give the batch answer however their input is cut up, ordered and interrupted."""
 
+import os
 import random
-from datetime import date, timedelta
+import shutil
+import time
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from dealhouse.definitions import sql_definition
+from dealhouse.maintenance.updates import upsert_facts
 from dealhouse.schemas import STAR_TABLES
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
-from dealhouse.streaming import forecasts, loads, monitors, queries
+from dealhouse.streaming import forecasts, ledgers, loads, monitors, queries
 from dealhouse.streaming.replay import replay_staging
 from dealhouse.warehouse.star import load_dates
 from tests.support.compare import assert_same_result, rows, run_sql
 from tests.support.failures import stop_at_write
 from tests.support.star_model import StarModel, read_records
-from tests.support.tables import frame
+from tests.support.tables import awkward_tables, frame, write_snapshot
 from tests.support.workbooks import build_workbook, deliver, read_archive
 
 
@@ -57,7 +62,7 @@ def test_shuffled_arrivals_and_stops_change_nothing(stream_store, awkward_dir, q
 
 
 def test_deal_states_are_compacted_without_losing_the_newest(spark, store):
-    for seen in range(1, monitors.WRITES_BETWEEN_COMPACTIONS + 2):
+    for seen in range(1, ledgers.WRITES_BETWEEN_COMPACTIONS + 2):
         changed = frame(spark, "deal_states", [{"deal_id": seen % 2, "rows_seen": seen}])
         monitors.upsert_deal_states(store, changed, f"batch-{seen}")
     assert rows(store.read("deal_states"), "rows_seen") == [(seen - 1,), (seen,)]
@@ -148,3 +153,85 @@ def test_running_streams_carry_a_new_workbook_into_the_star(spark, store, tmp_pa
             stream.stop()
     assert rows(store.read("fact_deals"), "deal_id_nk", "added_on") == [(8, date(2020, 1, 3))]
     assert store.read("bridge_deal_product").count() == 2
+
+
+def test_old_and_hidden_workbooks_are_staged_once_across_restarts(spark, store, tmp_path):
+    root, workbook = tmp_path / "deliveries", build_workbook([["Deal_ID"], [1]])
+    folder = DeliveryFolder(spark, deliver(root, {"a/deals_2025-01-01.xlsx": workbook}))
+    loads.start_workbook_ingest(store, folder).awaitTermination()
+    late = ["_west/deals_2025-01-02.xlsx", "a/_deals_2025-01-03.xlsx", "b/deals_2024-12-01.xlsx"]
+    deliver(root, dict.fromkeys(late, workbook))
+    os.utime(root / late[2], (time.time() - 30 * 86400,) * 2)
+    with stop_at_write("overlooked_files"):
+        loads.start_workbook_ingest(store, folder).awaitTermination()
+    for _ in range(2):
+        loads.start_workbook_ingest(store, folder).awaitTermination()
+    assert rows(store.staged(), "file_path") == [(late[0],), ("a/deals_2025-01-01.xlsx",), (late[2],)]
+    assert rows(store.read("skipped_files"), "file_path", "reason") == [(late[1], "bad_name")]
+
+
+@pytest.mark.parametrize("origin", ["snapshot", "compacted", "parent"])
+def test_a_new_stream_sees_all_of_staging_and_no_compaction_twice(spark, awkward_dir, tmp_path, origin):
+    tables = awkward_tables(seed=1)
+    staged = tables["staging_deals"]
+    store = Store(spark, write_snapshot(tmp_path, **tables | {"staging_deals": staged[:500]}))
+    if origin == "parent":
+        store = Store(spark, str(tmp_path / "copy"), store)
+    staging = store.table("staging_deals")
+    upload(store, staged[500:700])
+    if origin == "compacted":
+        staging.replace(staging.read())
+        shutil.rmtree(f"{staging.path}/{staging.writes()[0].folder}")
+    run(store, monitors.start_deal_states)
+    upload(store, staged[700:])
+    run(store, monitors.start_daily_won_value)
+    staging.replace(staging.read())
+    for start in (monitors.start_deal_states, monitors.start_daily_won_value):
+        run(store, start)
+    states, daily = (run_sql(awkward_dir, sql_definition(q)) for q in (queries.stream_deal_state, queries.stream_daily_won_value))
+    assert_same_result(monitors.current_deal_states(store), states)
+    assert_same_result(store.read("daily_won_value"), daily)
+
+
+def test_the_forecast_stream_follows_an_upsert(awkward_store):
+    run(awkward_store, forecasts.start_forecast_refresh)
+    before = rows(awkward_store.read("forecast_log"), "ingestion_date", "series_total")[-1][1]
+    upsert_facts(awkward_store, awkward_store.staged())
+    wins = awkward_store.read("fact_deals").where("won_time IS NOT NULL AND deal_value > 0")
+    stored = sum(value for (value,) in rows(wins, "deal_value"))
+    win = {"deal_id": 10**9, "deal_value": Decimal(5), "won_time": datetime(2021, 5, 1), "staging_raw_id": 1}
+    upload(awkward_store, [win | {"ingestion_date": date(2021, 5, 2)}])
+    run(awkward_store, forecasts.start_forecast_refresh)
+    assert stored != before
+    assert rows(awkward_store.read("forecast_log"), "ingestion_date", "series_total")[-1] == (date(2021, 5, 2), stored + 5)
+
+
+def test_a_tiny_batch_neither_rereads_nor_rewrites_a_long_history(spark, store, monkeypatch):
+    monkeypatch.setattr(ledgers, "WRITES_BETWEEN_COMPACTIONS", 2)
+    states = store.table("deal_states")
+    ledgers.rewrite(states, spark.range(400_000).selectExpr("id AS deal_id", "1 AS rows_seen"))
+    for seen in (2, 3, 4):
+        batch = frame(spark, "deal_states", [{"deal_id": key, "rows_seen": seen} for key in (7, 399_000, 2**63 - 1)])
+        monitors.upsert_deal_states(store, batch, f"batch-{seen}")
+    assert [write.mode for write in states.writes()] == ["replace", "append", "append", "append"]
+    assert rows(monitors.current_deal_states(store).groupBy("rows_seen").count()) == [(1, 399_998), (4, 3)]
+
+    near = ledgers.entries_near(states, batch)
+    assert [row.deal_id for row in near.collect()].count(399_000) == 4
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_compacting_the_ledgers_changes_no_result(spark, stream_store, awkward_dir, monkeypatch):
+    expected = rows(queries.stream_forecast_refresh(spark, awkward_dir))
+    monkeypatch.setattr(ledgers, "WRITES_BETWEEN_COMPACTIONS", 1)
+    staged = read_records(awkward_dir, "staging_deals")
+    for is_late in (False, True):
+        upload(stream_store, [row for row in staged if (row["ingestion_date"] > date(2020, 1, 2)) == is_late])
+        run(stream_store, forecasts.start_forecast_refresh)
+    assert rows(stream_store.read("forecast_log").drop("prediction_model")) == expected
+    for part in range(3):
+        monitors.count_wins(stream_store, frame(spark, "staging_deals", staged[part::3]), f"part-{part}")
+    assert stream_store.table("counted_wins").live_writes()[0].mode == "replace"
+    daily = run_sql(awkward_dir, sql_definition(queries.stream_daily_won_value))
+    assert_same_result(stream_store.read("daily_won_value"), daily)

@@ -70,14 +70,23 @@ def test_a_working_copy_starts_from_its_parent_and_never_touches_it(spark, awkwa
     assert sorted(Path(awkward_dir).rglob("*")) == files
 
 
-def test_a_stream_gets_appends_but_not_rewrites(spark, store):
+def test_a_stream_starts_from_all_rows_and_then_gets_appends_but_not_rewrites(spark, store):
     staging, seen = store.table("staging_deals"), []
-    row = {"deal_id": 4, "staging_raw_id": 1, "ingestion_date": date(2025, 1, 1)}
-    written = staging.append(frame(spark, "staging_deals", [row]))
-    staging.replace(staging.read())
-    writer = staging.stream().writeStream.option("checkpointLocation", store.path("_progress"))
-    writer.foreachBatch(lambda batch, _: seen.extend(rows(batch))).trigger(availableNow=True).start().awaitTermination()
-    assert seen == rows(written)
+    for deal_id in (4, 5):
+        row = {"deal_id": deal_id, "staging_raw_id": 1, "ingestion_date": date(2025, 1, 1)}
+        staging.append(frame(spark, "staging_deals", [row]))
+        staging.replace(staging.read())
+        writer = staging.stream(store.path("_bookmark")).writeStream.option("checkpointLocation", store.path("_progress"))
+        writer = writer.foreachBatch(lambda batch, _: seen.extend(rows(batch))).trigger(availableNow=True)
+        writer.start().awaitTermination()
+        assert seen == rows(staging.read())
+
+
+def test_a_value_that_does_not_fit_its_column_fails_the_whole_write(spark, store):
+    table = store.table("dim_products")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        table.append(spark.createDataFrame([("7",), ("seven",)], "product_sk_pk string"))
+    assert table.find() is None
 
 
 def session_like(master, configured=None):
