@@ -8,7 +8,7 @@ from dealhouse.definitions import all_queries
 from dealhouse.forecasting.publishing import refresh_forecast, refresh_organization_forecasts
 from dealhouse.ingest.staging import remove_copies
 from dealhouse.maintenance import duplicates, history, links, owners, repairs, updates
-from dealhouse.plans.daily import parse_day, run_day
+from dealhouse.plans.daily import UnusableDelivery, parse_day, run_day
 from dealhouse.reports.mart import publish_mart
 from dealhouse.session import build_session
 from dealhouse.sources.deliveries import DeliveryFolder
@@ -40,6 +40,7 @@ STREAMS = {
 }
 
 _DELIVERIES_HELP = "folder tree with the deals_YYYY-MM-DD.xlsx files"
+_TIME_FORMAT_HELP = "a further way in which the files write times, such as 'dd.MM.yyyy HH:mm'; may be repeated"
 _INTERVAL_HELP = "how often to look for input, such as '1 minute'; without it, what has arrived is handled once"
 
 
@@ -64,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--deliveries", required=True, help=_DELIVERIES_HELP)
     run.add_argument("--date", required=True, type=parse_day, help="the date to run, as YYYY-MM-DD")
     run.add_argument("--include-raw-batch", action="store_true", help="forecast from the facts plus the staged rows")
+    run.add_argument("--time-format", action="append", default=[], help=_TIME_FORMAT_HELP)
     run.set_defaults(action=_run)
 
     load = commands.add_parser("load", help="load dates that are already staged")
@@ -84,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch", help="stage workbooks as they arrive")
     watch.add_argument("--deliveries", required=True, help=_DELIVERIES_HELP)
     watch.add_argument("--interval", help=_INTERVAL_HELP)
+    watch.add_argument("--time-format", action="append", default=[], help=_TIME_FORMAT_HELP)
     watch.set_defaults(action=_watch)
 
     stream = commands.add_parser("stream", help="keep tables current as rows arrive in staging")
@@ -94,7 +97,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(store: Store, options: argparse.Namespace) -> None:
-    run = run_day(store, DeliveryFolder(store.spark, options.deliveries), options.date, options.include_raw_batch)
+    folder = DeliveryFolder(store.spark, options.deliveries)
+    try:
+        run = run_day(store, folder, options.date, options.include_raw_batch, options.time_format)
+    except UnusableDelivery as failure:
+        raise SystemExit(str(failure)) from failure
     for reason, files in sorted(run.upload.skipped.groupBy("reason").count().collect()):
         logger.warning("Files skipped as %s: %d. The table skipped_files lists them.", reason, files)
 
@@ -113,7 +120,7 @@ def _query(store: Store, options: argparse.Namespace) -> None:
 
 def _watch(store: Store, options: argparse.Namespace) -> None:
     folder = DeliveryFolder(store.spark, options.deliveries)
-    loads.start_workbook_ingest(store, folder, options.interval).awaitTermination()
+    loads.start_workbook_ingest(store, folder, options.interval, time_formats=options.time_format).awaitTermination()
 
 
 def _stream(store: Store, options: argparse.Namespace) -> None:

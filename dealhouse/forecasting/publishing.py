@@ -37,13 +37,15 @@ def refresh_forecast(
     raw_batch: DataFrame | None = None,
     models: Sequence[Model] = MODELS,
     as_of: datetime | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast the won value after ``ingestion_date`` from all facts and store it in the reserved fact row.
 
     Returns that forecast; without one, the result is empty and the stored row stays as it is. A ``raw_batch``
-    of staged rows is counted on top of the facts, which lets in re-sent wins but doubles the loaded ones.
+    of staged rows is counted on top of the facts, which lets in re-sent wins but doubles the loaded ones. The
+    ``facts`` are the store's present ones, unless they are given as they were read earlier.
     """
-    facts = store.read("fact_deals")
+    facts = store.read("fact_deals") if facts is None else facts
     deals = facts if raw_batch is None else history_and_batch(facts, raw_batch)
     series = pack_series(daily_totals(deals)).withColumn("ingestion_date", F.lit(ingestion_date).cast(DAY))
     forecast = materialize(next_day_forecasts(series, models))

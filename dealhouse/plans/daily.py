@@ -1,13 +1,16 @@
 """The daily run: stage one date's workbooks, load the star schema, store the next day's forecast."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from dealhouse.forecasting.publishing import refresh_forecast
 from dealhouse.ingest.workbooks import Upload, stage_files
+from dealhouse.session import run_together
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
 from dealhouse.warehouse.star import Load, load_dates
@@ -15,12 +18,20 @@ from dealhouse.warehouse.star import Load, load_dates
 
 @dataclass(frozen=True)
 class DailyRun:
-    """What a run did. ``load`` and ``forecast`` are None if the date's files gave no rows."""
+    """What a run did. ``reserved_row`` is the forecast's fact row as the run left it.
+
+    The last three are None if the date's files gave no rows.
+    """
 
     day: date
     upload: Upload
     load: Load | None = None
     forecast: DataFrame | None = None
+    reserved_row: DataFrame | None = None
+
+
+class UnusableDelivery(Exception):
+    """A date's workbooks gave no rows because they are damaged or hold bad numbers."""
 
 
 def parse_day(text: str) -> date:
@@ -30,15 +41,62 @@ def parse_day(text: str) -> date:
     return date.fromisoformat(text)
 
 
-def run_day(store: Store, folder: DeliveryFolder, day: date | str, include_raw_batch: bool = False) -> DailyRun:
+def run_day(
+    store: Store,
+    folder: DeliveryFolder,
+    day: date | str,
+    include_raw_batch: bool = False,
+    time_formats: Sequence[str] = (),
+) -> DailyRun:
     """Run the whole job for one date; raises ``FileNotFoundError``, before any write, if it has no workbook.
 
+    If no workbook gives a row and one is unfit, ``UnusableDelivery`` is raised once ``skipped_files`` lists them.
     A date can be run again, for instance after a stop or a late file. Staging is a log and gets its rows
     again, but no warehouse row is added twice. ``include_raw_batch`` is described at ``refresh_forecast``.
     """
-    day = parse_day(day) if isinstance(day, str) else day
-    upload = stage_files(store, folder.read(day))
-    if upload.staged.isEmpty():
-        return DailyRun(day, upload)
-    load = load_dates(store, day, day)
-    return DailyRun(day, upload, load, refresh_forecast(store, day, upload.staged if include_raw_batch else None))
+    (run,) = run_days(store, folder, [parse_day(day) if isinstance(day, str) else day], include_raw_batch, time_formats)
+    if run.load is None and not run.upload.skipped.where("reason != 'empty'").isEmpty():
+        raise UnusableDelivery(f"No workbook of {run.day} could be loaded. The table skipped_files says why.")
+    return run
+
+
+def run_days(
+    store: Store,
+    folder: DeliveryFolder,
+    days: Sequence[date],
+    include_raw_batch: bool = False,
+    time_formats: Sequence[str] = (),
+) -> list[DailyRun]:
+    """Catch up on several dates, with the result of running them one by one. A date without rows is passed over.
+
+    The folder is listed once. While one date is loaded, the next is staged and the one before is forecast: the three
+    steps write to different tables.
+    """
+    folder = folder.as_it_is_now()
+    files = [folder.read(day) for day in days]
+
+    def stage(day: date, files: DataFrame) -> DailyRun:
+        return DailyRun(day, stage_files(store, files, time_formats=time_formats))
+
+    def load(run: DailyRun) -> tuple[DailyRun, DataFrame | None]:
+        if run.upload.staged.isEmpty():
+            return run, None
+        return replace(run, load=load_dates(store, run.day, run.day)), store.table("fact_deals").read()
+
+    def forecast(run: DailyRun, facts: DataFrame | None) -> DailyRun:
+        if facts is None:
+            return run
+        result = refresh_forecast(store, run.day, run.upload.staged if include_raw_batch else None, facts=facts)
+        return replace(run, forecast=result, reserved_row=store.reserved_row())
+
+    waiting, done, runs = list(zip(days, files)), {}, []
+    while len(runs) < len(days):
+        steps = {"staged": partial(stage, *waiting.pop(0))} if waiting else {}
+        if "staged" in done:
+            steps["loaded"] = partial(load, done["staged"])
+        if "loaded" in done:
+            steps["finished"] = partial(forecast, *done["loaded"])
+        done = run_together(store.spark, steps)
+        if "finished" in done:
+            runs.append(done["finished"])
+    return runs

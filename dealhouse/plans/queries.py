@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealhouse.functions.deals import is_deal, money_total, win_value
+from dealhouse.functions.deals import money_total
 from dealhouse.functions.parsing import extract_date
 from dealhouse.operators.joins import union_all
-from dealhouse.plans.daily import run_day
-from dealhouse.schemas import DAY, WAREHOUSE_TABLES
+from dealhouse.plans.daily import DailyRun, run_days
+from dealhouse.schemas import WAREHOUSE_TABLES
 from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
 from dealhouse.warehouse import star
 
 _FORECAST_COLUMNS = ("predicted_won_time", "predicted_deal_value")
+_REPORT_PARTS = (
+    "ingestion_date date, table_name string, series_total decimal(28,2), "
+    "predicted_won_time date, predicted_deal_value double"
+)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +24,25 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Store(spark, data_dir).read("deal_workbooks")
     store = Store(spark, data_dir).working_copy("daily-run", inherited=WAREHOUSE_TABLES)
     folder = restore_files(archive, new_delivery_folder(spark))
-    states = [store.table("fact_deals").no_rows().withColumn("ingestion_date", F.lit(None).cast(DAY))]
-    for day in sorted(archive.agg(F.collect_set(extract_date("file_path"))).first()[0]):
-        run_day(store, folder, day)
-        states.append(store.read("fact_deals").withColumn("ingestion_date", F.lit(day)))
-    forecast = [F.max(F.when(~is_deal(), F.col(name))).alias(name) for name in _FORECAST_COLUMNS]
-    after_runs = union_all(states).groupBy("ingestion_date").agg(money_total(win_value()).alias("won_value"), *forecast)
-    return star.growth_by_date(store).join(after_runs, "ingestion_date")
+    runs = run_days(store, folder, sorted(archive.agg(F.collect_set(extract_date("file_path"))).first()[0]))
+    no_runs = spark.createDataFrame([], _REPORT_PARTS)
+    parts = (part.withColumn("ingestion_date", F.lit(run.day)) for run in runs if run.load for part in _report_parts(run))
+    return (
+        union_all([no_runs, *parts])
+        .groupBy("ingestion_date")
+        .agg(
+            *(F.count_if(F.col("table_name") == name).alias(column) for name, column in star.GROWTH_COLUMNS.items()),
+            money_total(F.col("series_total")).alias("won_value"),
+            *(F.max(name).alias(name) for name in _FORECAST_COLUMNS),
+        )
+    )
+
+
+def _report_parts(run: DailyRun) -> list[DataFrame]:
+    """Return a row for each row that the run wrote, the sum that it forecast from, and the stored forecast."""
+    written = {"staging_deals": run.upload.staged, **run.load.added}
+    counted = [rows.select(F.lit(name).alias("table_name")) for name, rows in written.items()]
+    return [*counted, run.forecast.select("series_total"), run.reserved_row.select(*_FORECAST_COLUMNS)]
 
 
 def replay_staged_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ class Store:
         forecast = self.table("forecast_row").find() if name == "fact_deals" else None
         return rows if forecast is None else rows.where(is_deal()).union(forecast)
 
+    def reserved_row(self) -> DataFrame:
+        """Return the fact row that holds the forecast, without opening the facts once a forecast is stored."""
+        forecast = self.table("forecast_row").find()
+        return self.read("fact_deals").where(~is_deal()) if forecast is None else forecast
+
     def read_star(self) -> dict[str, DataFrame]:
         """Return the five dimensions, the facts and the bridge by name."""
         return {name: self.read(name) for name in STAR_TABLES}

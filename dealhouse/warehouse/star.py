@@ -27,6 +27,7 @@ from dealhouse.warehouse.facts import FOREIGN_KEYS, append_deals, new_deals
 logger = logging.getLogger(__name__)
 
 GROWTH_COLUMNS = {
+    "staging_deals": "staged_rows",
     "dim_owners": "new_owners",
     "dim_products": "new_products",
     "dim_organizations": "new_organizations",
@@ -96,18 +97,17 @@ def load_dimensions_and_facts(store: Store, staged: DataFrame, calendar_start: d
 
 def growth_by_date(store: Store) -> DataFrame:
     """Count per staged date its rows, and the rows that it has brought to each star table."""
-    columns = {"staging_deals": "staged_rows", **GROWTH_COLUMNS}
     arrivals = union_all(
         store.read(name).select(
             F.col("ingestion_date" if name == "staging_deals" else "added_on").alias("ingestion_date"),
             F.lit(name).alias("table_name"),
         )
-        for name in columns
+        for name in GROWTH_COLUMNS
     )
     return (
         arrivals.where(F.col("ingestion_date").isNotNull())
         .groupBy("ingestion_date")
-        .agg(*(F.count_if(F.col("table_name") == name).alias(column) for name, column in columns.items()))
+        .agg(*(F.count_if(F.col("table_name") == name).alias(column) for name, column in GROWTH_COLUMNS.items()))
     )
 
 

@@ -1,6 +1,8 @@
 """The command line."""
 
-from datetime import date
+from datetime import date, datetime
+
+import pytest
 
 from dealhouse.cli import JOBS, main
 from dealhouse.sources.store import Store
@@ -42,3 +44,24 @@ def test_all_jobs_can_be_applied_to_one_warehouse(spark, tmp_path):
         main([store.root, "apply", job])
     assert all(map(store.holds, ["forecast_row", "organization_forecasts", "organization_history"]))
     assert rows(store.read("deal_mart"), "deal_id_sk_pk") == rows(store.read("fact_deals"), "deal_id_sk_pk")[1:]
+
+
+def test_a_run_fails_if_none_of_its_workbooks_can_be_loaded(store, tmp_path):
+    # A deliberately broken file and one with a bad number, made up for the test.
+    files = {"a/deals_2025-02-10.xlsx": b"junk", "b/deals_2025-02-10.xlsx": build_workbook([["Deal_Value"], ["TBD"]])}
+    files["a/deals_2025-02-11.xlsx"] = build_workbook([["Deal_ID"]])
+    command = [store.root, "run", "--deliveries", deliver(tmp_path / "deliveries", files), "--date"]
+    with pytest.raises(SystemExit, match="No workbook of 2025-02-10"):
+        main([*command, "2025-02-10"])
+    main([*command, "2025-02-11"])
+    assert rows(store.read("skipped_files"), "reason") == [("bad_number",), ("empty",), ("unreadable",)]
+
+
+def test_declared_time_formats_are_read_besides_the_usual_ones(store, tmp_path, settings):
+    settings({"spark.sql.session.timeZone": "Europe/Berlin"})
+    times = ["2025-02-09", "2025-02-10 14:30", " 30.03.2025 02:30", "31.02.2025 10:00"]
+    files = {"deals_2025-04-01.xlsx": build_workbook([["Deal_ID", "Won_Time"], *map(list, enumerate(times))])}
+    formats = ["--time-format", "yyyy-MM-dd HH:mm", "--time-format", "dd.MM.yyyy HH:mm"]
+    main([store.root, "watch", "--deliveries", deliver(tmp_path / "deliveries", files), *formats])
+    expected = [datetime(2025, 2, 9), datetime(2025, 2, 10, 14, 30), datetime(2025, 3, 30, 2, 30), None]
+    assert rows(store.staged(), "deal_id", "won_time") == list(enumerate(expected))

@@ -193,3 +193,10 @@ def test_daily_runs_over_the_sample_workbooks_match_the_model(spark, sample_dir)
     runs = rows(queries.daily_run(spark, sample_dir))
     assert [run[:-1] for run in runs] == expected
     assert all(0 < run[-1] < 1e6 for run in runs)
+
+
+def test_a_repeated_date_reports_no_growth(spark, store, tmp_path):
+    files = {"deals_2020-01-03.xlsx": build_workbook([["Deal_ID", "Deal_Value", "Won_Time"], [8, 40, "2020-01-02"]])}
+    run_day(store, DeliveryFolder(spark, deliver(tmp_path / "deliveries", files)), "2020-01-03")
+    store.table("deal_workbooks").append(spark.createDataFrame(list(files.items()), "file_path string, content binary"))
+    assert rows(queries.daily_run(spark, store.root)) == [(date(2020, 1, 3), 1, *[0] * 7, 40, date(2020, 1, 4), 40.0)]
