@@ -19,6 +19,7 @@ from dealhouse.llm.arrays import binary_column, bounded, changes, flat, offsets_
 from dealhouse.llm.token_ids import ID_TYPE
 from dealhouse.operators.sizing import spread
 
+_LENGTH_DISCOUNT = 0.8
 _PIECES = (
     "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary, sequence_id long, offset long"
 )
@@ -78,15 +79,19 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def fill_sequences(demands: np.ndarray, capacity: np.ndarray, keep: int = 0) -> list[list[int]]:
     """Fill one sequence after another with the rows of ``demands`` until at most ``keep`` rows are left.
 
-    Demands and free room are taken as shares of the ``capacity``; ties go to the earlier row.
+    Demands and free room are taken as shares of the ``capacity``, and a dimension weighs more the more the waiting rows
+    need of it. The plain product would favour size alone and leave small pieces to run into the segment limit, so
+    most of a piece's length is divided out. Ties go to the earlier row.
     """
     needs = np.ascontiguousarray(demands.T)
     shares = needs / capacity[:, None]
     waiting, left, sequences = np.ones(len(demands), bool), len(demands), []
     while left > keep:
+        scarcity = (shares @ waiting)[:, None] ** 2
+        directions = shares * scarcity / np.sqrt((shares**2 * scarcity).sum(axis=0)) ** _LENGTH_DISCOUNT
         free, fitting, members = capacity.copy(), waiting.copy(), []
         while fitting.any():
-            best = int(np.argmax(((free / capacity) @ shares) * fitting))
+            best = int(np.argmax(((free / capacity) @ directions) * fitting))
             members.append(best)
             free -= demands[best]
             waiting[best] = False
