@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Mapping
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,14 +20,19 @@ _ENDS |= {"tr": {"td", "th", "tr"}, "option": {"option"}, "body": {"head"}}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Block(NamedTuple):
-    """A leaf: its ``text``, the ``path`` above it as a set of bits, and how it lies to the leaf before it."""
+@dataclass(slots=True)
+class Block:
+    """A leaf: its ``text``, the ``path`` above it as a set of bits, and how it lies to the leaf before it.
+
+    ``in_bulk`` tells whether it is within the element whose children hold the most text that is not a link.
+    """
 
     text: str
     path: int
     link_share: float
     levels_closed: int
     levels_opened: int
+    in_bulk: bool = False
 
 
 def split_blocks(html: str, path_bits: Mapping[str, int]) -> list[Block]:
@@ -40,9 +46,22 @@ def split_blocks(html: str, path_bits: Mapping[str, int]) -> list[Block]:
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
     parser.end_block()
+    for block in parser.blocks[_bulk(parser.blocks)]:
+        block.in_bulk = True
     return parser.blocks
 
 
+def _bulk(blocks: list[Block]) -> slice:
+    """Replay the nesting; each open element has its first block and the unlinked text of its children so far."""
+    opened, closed = [[0.0, 0]], []
+    for index, block in enumerate(blocks):
+        closed += [(*opened.pop(), index) for _ in range(block.levels_closed)]
+        opened += [[0.0, index] for _ in range(block.levels_opened)]
+        opened[-2:][0][0] += len(block.text) * (1 - block.link_share)
+    _, first, end = max(closed + [(*element, len(blocks)) for element in opened])
+    return slice(first, end)
+
+
 class _Element(NamedTuple):
     tag: str
     path: int

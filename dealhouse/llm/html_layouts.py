@@ -53,7 +53,7 @@ class _Page:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self.main_blocks: list[str] = []
         self._words, self._chance = words, chance
-        self._unmarked = chance.choice([0, 0, 0, 0.2, 1])
+        self._unmarked = chance.choice([0, 0, 0, 0.3, 0.5, 1, 1])
 
     def html(self) -> str:
         share = self._chance.choice([0, 0.3, 0.5, 0.5, 0.7, 0.9])
@@ -75,7 +75,7 @@ class _Page:
             else:
                 tag = self._chance.choice("h2 h3 h4 li li blockquote pre td th dd dt figcaption section".split())
                 parts.append(self._list(tag, self._chance.randint(1, 4 if tag in _ENCLOSING else 1), 16, main=True))
-            parts.append(self._asides(0.015))
+            parts.append(self._asides(0.02))
         return self._marked(ARTICLE, "".join(parts), self._unmarked)
 
     def _asides(self, share: float) -> str:

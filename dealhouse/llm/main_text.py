@@ -8,6 +8,7 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, compress, islice
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from dealhouse.llm.html_blocks import Block, split_blocks
 from dealhouse.llm.html_layouts import path_vocabulary, practice_pages
 from dealhouse.llm.lstm import SequenceLabeller
 
-_WORD_BUCKETS = 128
-_SHAPE_FEATURES = 9
+_WORD_BUCKETS = 256
+_SHAPE_FEATURES = 10
 _BLOCKS_AT_ONCE = 2048
 _MAX_SAMPLE_PAGE_BYTES = 2**18
 
@@ -45,7 +46,7 @@ class BlockLabeller:
         return [" ".join(block.text for block in compress(page, islice(is_main, len(page)))) for page in split]
 
 
-def train_labeller(examples: Iterable[tuple[str, Collection[str]]], steps: int = 400) -> BlockLabeller:
+def train_labeller(examples: Iterable[tuple[str, Collection[str]]], steps: int = 600) -> BlockLabeller:
     """Train on pages given as their HTML and the texts of their main blocks, by hand or from ``practice_examples``."""
     path_bits = {name: 1 << bit for bit, name in enumerate(path_vocabulary())}
     sequences = [
@@ -58,7 +59,7 @@ def train_labeller(examples: Iterable[tuple[str, Collection[str]]], steps: int =
     return BlockLabeller(path_bits, network)
 
 
-def practice_examples(pages: DataFrame, count: int = 1500, max_sample_pages: int = 100) -> list[tuple[str, list[str]]]:
+def practice_examples(pages: DataFrame, count: int = 3000, max_sample_pages: int = 100) -> list[tuple[str, list[str]]]:
     """Compose ``count`` labelled pages from the words of a sample of ``pages``, each of at most 256 KB.
 
     The same words fill the main text and the boilerplate, so the labeller cannot learn to go by topic or language.
@@ -82,16 +83,20 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
 
 def _vectors(blocks: Sequence[Block], path_size: int) -> np.ndarray:
-    texts, paths, link_share, closed, opened = zip(*blocks)
+    texts, paths = zip(*map(attrgetter("text", "path"), blocks))
+    measures = attrgetter("link_share", "levels_closed", "levels_opened", "in_bulk")
+    link_share, closed, opened, in_bulk = np.array(list(map(measures, blocks))).T
     packed = np.frombuffer(b"".join(path.to_bytes(path_size // 8 + 1, "little") for path in paths), np.uint8)
     path_vectors = np.unpackbits(packed.reshape(len(blocks), -1), axis=1, count=path_size, bitorder="little")
     hashes, counts = word_hashes(pc.ascii_lower(pa.array(texts, pa.large_string())))
     buckets = owners(counts) * _WORD_BUCKETS + (hashes & (_WORD_BUCKETS - 1)).view(np.int64)
     word_vectors = np.bincount(buckets, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1)
-    closed, opened = np.array(closed), np.array(opened)
     sizes = [np.ones(len(blocks)), np.log(np.minimum(counts, 200)) / 4, counts > 15]
-    shape = np.column_stack([*sizes, link_share, np.array(link_share) > 0.5, closed > 1, closed > 2, opened > 1, opened > 2])
-    return np.hstack([path_vectors, word_vectors / (counts[:, None] + 4), shape], dtype=np.float32)
+    nesting = [closed > 1, closed > 2, opened > 1, opened > 2, in_bulk]
+    # Stock phrases give short blocks away; in a long one, any word may occur by chance.
+    words = (word_vectors > 0) * (3 / (counts[:, None] + 12)).astype(np.float32)
+    shape = np.column_stack([*sizes, link_share, link_share > 0.5, *nesting])
+    return np.hstack([path_vectors, words, shape], dtype=np.float32)
 
 
 def _extract(labeller: BlockLabeller, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
