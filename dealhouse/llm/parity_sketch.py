@@ -15,6 +15,8 @@ from dealhouse.llm.arrays import GOLDEN_RATIO, mix, offsets_of, owners, ranges,
 
 # The sizes at which bands begin: each is half as large again as the one before.
 _BAND_STARTS = np.unique(np.ceil(1.5 ** np.arange(60)).astype(np.int64))
+# With these, even a small set has enough filled cells and need not join the crowded bucket of an empty one.
+_SPARE_CELLS = 8
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def band_sketches(shingles: np.ndarray, sizes: np.ndarray, similarity: Similarit
     bands = np.where(sizes > 0, own - lowest + 1, 0)
     row, band = owners(bands), ranges(lowest, bands)
     largest = _BAND_STARTS[band + 1] - 1
-    widths = similarity.max_difference(largest) * 5 // 4 + 1
+    widths = similarity.max_difference(largest) * 5 // 4 + _SPARE_CELLS
     offsets = offsets_of(widths)
     hashes, sketch = shingles[ranges(offsets_of(sizes)[row], sizes[row])], owners(sizes[row])
     cells = np.zeros(offsets[-1], np.uint64)
