@@ -66,7 +66,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and free the shuffle files that led to them, which would else wait for a garbage collection."""
+    """Checkpoint ``rows`` and free the shuffle files behind them, which would else wait for a garbage collection."""
     settled = materialize(rows)
     rows.rdd.cleanShuffleDependencies(blocking=True)
     return settled

@@ -31,8 +31,8 @@ _Digests = tuple[np.ndarray, np.ndarray]
 
 def paragraphs(docs: DataFrame) -> DataFrame:
     """Return each ``paragraph`` of each ``doc_id`` with its ``digest``, to look up what a comparison has found."""
-    found = texts(docs).select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0)).alias("paragraph"))
-    return found.withColumn("digest", F.xxhash64("paragraph"))
+    paragraph = F.explode(F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0)).alias("paragraph")
+    return texts(docs).select("doc_id", paragraph).withColumn("digest", F.xxhash64("paragraph"))
 
 
 def fingerprint_documents(
@@ -94,7 +94,8 @@ def _compare_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         lengths = np.array([len(text) for text in batch["old"].to_pylist()])
         for length in np.unique(lengths):
             rows = batch.filter(lengths == length)
-            old, new = (_from_text(rows[name]) if length else np.zeros((len(rows), PARTS), CELL) for name in ("old", "new"))
+            no_tables = np.zeros((len(rows), PARTS), CELL)
+            old, new = (_from_text(rows[name]) if length else no_tables for name in ("old", "new"))
             peeled = peel_difference(old, new)
             peeled.resolved[:] &= length > 0
             yield pa.record_batch({"doc_id": rows["doc_id"], "resolved": peeled.resolved} | _describe(peeled, old))

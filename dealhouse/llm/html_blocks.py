@@ -98,7 +98,8 @@ class _BlockParser(HTMLParser):
             if value and name in ("class", "id", "role") and tag not in ("html", "body"):
                 for word in _NAME_PART.findall(value):
                     path |= self._bits.get(f".{word.lower()}", 0)
-        self._stack.append(_Element(tag, path, parent.level + is_block, tag if is_block else parent.block_tag, invisible))
+        block_tag = tag if is_block else parent.block_tag
+        self._stack.append(_Element(tag, path, parent.level + is_block, block_tag, invisible))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

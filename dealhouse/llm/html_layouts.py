@@ -18,10 +18,14 @@ class Region(NamedTuple):
 ARTICLE = Region("article article main", "article content entry main post story")
 BOILERPLATE = {
     "header": Region("header", "banner brand header logo masthead topbar", "welcome to|sign in|skip to content"),
-    "menu": Region("nav nav menu", "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags", "home|about"),
+    "menu": Region(
+        "nav nav menu", "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags", "home|about"
+    ),
     "notice": Region("dialog", "alert consent cookie cookies gdpr modal notice popup", "we use cookies|accept|privacy"),
     "advert": Region("", "ad ad ads advert advertisement promo sponsor sponsored", "advertisement|sponsored|buy now"),
-    "sidebar": Region("aside", "aside complementary popular recommended related side sidebar widget", "read more|related"),
+    "sidebar": Region(
+        "aside", "aside complementary popular recommended related side sidebar widget", "read more|related"
+    ),
     "sharing": Region("", "follow share sharing social", "share on|follow us"),
     "form": Region("form", "form login newsletter search signup subscribe", "subscribe|your email|search|submit"),
     "comments": Region("", "comment comment comments comments discussion replies reply", "reply|wrote:|comments|says:"),

@@ -171,7 +171,9 @@ def _training_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(columns)
 
 
-def _probes(order: int, per_word: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probes(
+    order: int, per_word: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Emit per text one row with the weight that is known here, and one row per n-gram still to be looked up."""
     hot_grams, hot_weights, filter_words = shared.value
     for batch in bounded(batches, "text", max_bytes=2**19):

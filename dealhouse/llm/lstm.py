@@ -77,7 +77,7 @@ class SequenceLabeller:
         }
 
     def _forward(self, embedded: np.ndarray, order: np.ndarray, steps: list) -> tuple[np.ndarray, ...]:
-        """Return what the output layer reads for each item, and the gates, cells and states in the order of the steps."""
+        """Return what the output layer reads for each item, and the gates, cells and states step by step."""
         hidden = self.weights["recurrent"].shape[1]
         gates = embedded[order] @ self.weights["input"] + self.weights["bias"]
         enter, keep, show, news = np.split(gates, 4, axis=2)
@@ -97,8 +97,8 @@ class SequenceLabeller:
 def _schedule(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice | None]]]:
     """Order the items by step in both directions; give each step's rows and the same sequences' rows a step earlier."""
     running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-    sequence, step, offsets = np.argsort(-lengths, kind="stable")[ranges(0, running)], owners(running), offsets_of(lengths)
-    starts = offsets_of(running).tolist()
+    sequence, step = np.argsort(-lengths, kind="stable")[ranges(0, running)], owners(running)
+    offsets, starts = offsets_of(lengths), offsets_of(running).tolist()
     steps = [
         (slice(start, end), None if earlier is None else slice(earlier, earlier + end - start))
         for earlier, start, end in zip([None, *starts], starts, starts[1:])

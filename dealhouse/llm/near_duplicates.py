@@ -70,13 +70,14 @@ def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _profiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return each row's key, ``n_shingles``, ``set_hash``, and whether it is a ``suspect``: one that may have a partner.
+    """Return each row's key, ``n_shingles``, ``set_hash``, and whether it is a ``suspect`` that may have a partner.
 
     Cells carry only the id of their document. If several rows share an id, the count of unique cells cannot be told
     apart between them, so all of them are suspects.
     """
     sketched = _sketched(rows, similarity)
-    cells = sketched.select("order_id", F.inline("sketches")).select("order_id", "band", F.explode("cells").alias("cell"))
+    cells = sketched.select("order_id", F.inline("sketches"))
+    cells = cells.select("order_id", "band", F.explode("cells").alias("cell"))
     unique = (
         cells.groupBy("cell")
         .agg(F.count("*").alias("holders"), F.min("order_id").alias("order_id"), F.min("band").alias("band"))

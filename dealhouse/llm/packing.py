@@ -101,14 +101,16 @@ def fill_sequences(demands: np.ndarray, capacity: np.ndarray, keep: int = 0) ->
     return sequences
 
 
-def _pack_partition(capacity: np.ndarray, pool_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_partition(
+    capacity: np.ndarray, pool_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     next_id = TaskContext.get().partitionId() << 32
     for pool, sequences in _rolling_pools(capacity, pool_size, batches):
         placed = pool.take(np.concatenate(sequences))
         sequence = owners(np.array([len(members) for members in sequences]))
         before = offsets_of(placed["length"].to_numpy())[:-1]
-        offset = before - before[changes(sequence)][sequence]
-        yield placed.append_column("sequence_id", pa.array(next_id + sequence)).append_column("offset", pa.array(offset))
+        offset = pa.array(before - before[changes(sequence)][sequence])
+        yield placed.append_column("sequence_id", pa.array(next_id + sequence)).append_column("offset", offset)
         next_id += len(sequences)
 
 

@@ -86,7 +86,7 @@ def _repeated_spans(rows: DataFrame, length: int, max_bucket_bytes: int) -> Data
 
 
 def _window_anchors(data: np.ndarray, length: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return for each window of ``data`` its anchor of ``q`` bytes and where that first lies in it, both by doubling."""
+    """Return for each window of ``data`` its anchor of ``q`` bytes and where that first lies in it, by doubling."""
     hashes, covered = eight_bytes(data)[: len(data) - 7] * GOLDEN_RATIO, 8
     while covered < q:
         step = min(covered, q - covered)
@@ -184,7 +184,8 @@ def _sort_out(batch: pa.RecordBatch, length: int, next_q: int) -> Iterator[pa.Re
 
     is_split = batch["is_split"].to_numpy(zero_copy_only=False)[first_rows]
     if is_split.any():
-        starts, ends, anchors, _ = _segments(data, np.repeat(is_split, sizes) & (first_places == earliest), length, next_q)
+        undecided = np.repeat(is_split, sizes) & (first_places == earliest)
+        starts, ends, anchors, _ = _segments(data, undecided, length, next_q)
         contents = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
         yield rows(first_places[starts], ends - starts, pa.array(anchors), contents)
 

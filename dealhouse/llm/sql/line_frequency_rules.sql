@@ -23,7 +23,10 @@ WITH docs AS MATERIALIZED (
     SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
 ), repeated AS (
     SELECT doc, place
-    FROM (SELECT *, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run FROM placed)
+    FROM (
+        SELECT *, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+        FROM placed
+    )
     WHERE len(run) = 5
     QUALIFY count(*) OVER (PARTITION BY doc, run) > 1
 ), covered AS (

@@ -12,7 +12,6 @@ A block needs nothing but the table and its own checkpoint, so any task can deco
 committed last and names only complete shards: files of failed or repeated tasks are never read.
 """
 
-import re
 import struct
 import uuid
 import zlib
@@ -24,7 +23,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +31,7 @@ from dealhouse.llm.arrays import binary_column, bounded, offsets_of
 from dealhouse.llm.documents import texts
 from dealhouse.llm.rans import FrequencyTable
 from dealhouse.llm.token_ids import LibraryEncoder, append_id, share_encoder
-from dealhouse.sources.locations import Location
+from dealhouse.sources.locations import Location, arrow_file_system
 
 _MAGIC = b"DHRANS01"
 _FRAME_HEADER = "<QI"
@@ -91,7 +89,7 @@ def _write_part(
     blocks_per_shard: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    files, root = _shard_folder(folder_uri)
+    files, root = arrow_file_system(f"{folder_uri}/shards")
     part, written = TaskContext.get().partitionId(), 0
     tokenized = (
         (batch["doc_id"].to_pylist(), *append_id(*encoder.value.encode(batch["text"]), end_id))
@@ -113,7 +111,7 @@ def _write_part(
 
 
 def _read_blocks(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _shard_folder(folder_uri)
+    files, root = arrow_file_system(f"{folder_uri}/shards")
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for shard, blocks in groupby(entries, itemgetter("shard")):
         with files.open_input_file(f"{root}/{shard}") as file:
@@ -161,8 +159,3 @@ def _read_frame(file: pa.NativeFile, position: int, shard: str) -> bytes:
     if len(payload) != size or zlib.crc32(payload) != checksum:
         raise ValueError(f"The frame at byte {position} of {shard} fails its checksum.")
     return payload
-
-
-def _shard_folder(folder_uri: str) -> tuple[FileSystem, str]:
-    files, root = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder_uri))
-    return files, f"{root}/shards"

@@ -94,7 +94,8 @@ def fit_chain(features: Features, targets: dict[str, np.ndarray], fold: np.ndarr
         if len(chain) < len(targets):
             unseen = np.empty(features.count)
             for held in (fold == number for number in np.unique(fold)):
-                unseen[held] = _fit_link(category, features, earlier, target, known & ~held).predict(features, earlier)[held]
+                link = _fit_link(category, features, earlier, target, known & ~held)
+                unseen[held] = link.predict(features, earlier)[held]
             earlier = np.column_stack([earlier, unseen])
     return chain
 
@@ -119,8 +120,8 @@ def text_features(column: pa.Array) -> Features:
     in_word[np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))[:, None] + np.arange(3)] = False
     starts, lengths, counts = word_spans(in_word, offsets)
     row, words = owners(counts), np.arange(len(starts))
-    spans = [(words, lengths), *((words[lengths > size], np.full(np.sum(lengths > size), size)) for size in _STEM_BYTES)]
-    word, length = map(np.concatenate, zip(*spans))
+    stems = [(words[lengths > size], np.full(np.sum(lengths > size), size)) for size in _STEM_BYTES]
+    word, length = map(np.concatenate, zip((words, lengths), *stems))
     feature = (span_hashes(data, starts[word], length) >> (64 - _FEATURE_BITS)).view(np.int64)
     entries, repeats = np.unique(row[word] << _FEATURE_BITS | feature, return_counts=True)
     row, feature = entries >> _FEATURE_BITS, entries & ((1 << _FEATURE_BITS) - 1)

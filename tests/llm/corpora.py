@@ -19,8 +19,8 @@ AWKWARD_TEXTS = [
     "",
     " \t\r\n\v\f ",
     "one",
-    "It's  two   spaces,\n\n then.  no-break em \x1c\x85 and　more ,. 12.5x 'll we've ",
-    "é ü 日本語のテキスト \U0001f4c8\U0001f4c8 ́ \x00 İẞ",
+    "It's  two   spaces,\n\n then. \u00a0no-break\u2003em \x1c\x85 and\u3000more ,. 12.5x 'll we've ",
+    "é ü 日本語のテキスト \U0001f4c8\U0001f4c8 \u0301 \x00 İẞ",
     "a <|endoftext|> b",
     "x" * 3000,
     " " * 500 + "end",

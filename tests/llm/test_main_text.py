@@ -20,7 +20,7 @@ STORY = f"<h1>Tide &amp; time</h1><p>{FIRST}<p>{SECOND}</p>"
 LINKS = "<ul><li><a href='/'>Start</a><li><a href='/w'>World</a><li><a href='/s'>Sport</a></ul>"
 # Pages and reader comments made up for the test.
 LAYOUTS = [
-    f"<header><h1>Daily Gull</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main><footer>Imprint</footer>",
+    f"<header><h1>Gull</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main><footer>Imprint</footer>",
     f"<div id=topMenu>{LINKS}</div><div class='post-body'>{STORY}</div><div id=comments><p>{prose(60, 3)}</div>",
     f"<div>{LINKS}</div><div>{STORY}</div><div>&copy; 2020 Daily Gull, all rights reserved</div>",
     f"<article>{STORY}<aside><p>{prose(40, 4)}</aside><div class='ad-slot'>Cheap boats</div></article>",
@@ -87,15 +87,16 @@ def test_unseen_practice_pages_are_mostly_exact(labeller):
 def test_every_sample_page_gives_exactly_its_article(spark, large_dir, labeller):
     pages = read_table(spark, large_dir, "pages")
     articles = {row.page_id: re.search("(?s)<article>.*</article>", row.html)[0] for row in pages.collect()}
-    expected = {number: " ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for number, part in articles.items()}
+    expected = {key: " ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for key, part in articles.items()}
     assert dict(bag(extract_main_text(pages, labeller), "page_id", "text").keys()) == expected
 
 
 def test_odd_pages_each_give_a_row(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article>{f'<p>{SECOND}' * 5000}</article>"
-    cases = [(None, None, None, ""), (1, "a", "", ""), (2, "b", f"<nav>{LINKS}", ""), (2, None, "<p>é\U0001f4c8", "é\U0001f4c8")]
-    cases += [cases[-1], (3, "c", long_page, " ".join([SECOND] * 5000))]
-    pages = spark.createDataFrame([case[:3] for case in cases], PAGES).coalesce(2).selectExpr("*", "1 AS text", "2 AS draw")
+    cases = [(None, None, None, ""), (1, "a", "", ""), (2, "b", f"<nav>{LINKS}", "")]
+    cases += [(2, None, "<p>é\U0001f4c8", "é\U0001f4c8")] * 2 + [(3, "c", long_page, " ".join([SECOND] * 5000))]
+    pages = spark.createDataFrame([case[:3] for case in cases], PAGES).coalesce(2)
+    pages = pages.selectExpr("*", "1 AS text", "2 AS draw")
     assert bag(extract_main_text(pages, labeller), "*") == Counter((*case[:2], case[3], len(case[3])) for case in cases)
     assert extract_main_text(pages.where("false"), labeller).collect() == []
     assert len(practice_examples(pages, 5)) == len(practice_examples(pages.where("false"), 5)) == 5

@@ -9,7 +9,13 @@ import pytest
 
 from dealhouse.definitions import sql_definition
 from dealhouse.llm import queries
-from dealhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, OPEN_VOCABULARY, modified_discounts, score_documents, train_model
+from dealhouse.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    OPEN_VOCABULARY,
+    modified_discounts,
+    score_documents,
+    train_model,
+)
 from dealhouse.llm.line_rules import apply_line_rules
 from dealhouse.llm.quality import classify_quality
 from dealhouse.llm.tables import read_table
@@ -85,12 +91,16 @@ def test_scores_equal_the_textbook_model_whatever_is_broadcast(spark, order, hot
 
 def test_each_language_has_its_own_limit_and_odd_rows_get_a_verdict(spark):
     easy = [(number, prose(120, number), "easy") for number in range(100)]
-    hard = [(number, " ".join(map(str, random.Random(number).sample(range(9000), 120))), None) for number in range(100, 200)]
+    hard = [
+        (number, " ".join(map(str, random.Random(number).sample(range(9000), 120))), None) for number in range(100, 200)
+    ]
     # Junk made up for the test: the hard language's kind of text, under other languages.
     others = [(500, hard[0][1][::-1], "easy"), (501, "!!" + hard[1][1][::-1], "untrusted"), (502, None, "easy")]
     records = easy + hard + others + odd_records()
     result = classify_quality(documents(spark, records), ids(spark, [*range(200), 5, None, 777])).collect()
-    assert Counter((row.doc_id, row.n_words) for row in result) == Counter((row[0], len(words_of(row[1]))) for row in records)
+    assert Counter((row.doc_id, row.n_words) for row in result) == Counter(
+        (record[0], len(words_of(record[1]))) for record in records
+    )
     verdicts = {row.doc_id: row for row in result}
     assert all(verdicts[number].kept for number in range(200))
     assert verdicts[0].max_perplexity < max(verdicts[number].perplexity for number in range(100, 200))
@@ -112,7 +122,7 @@ def test_the_perplexity_filter_keeps_good_sample_documents_and_rejects_most_junk
 
 def test_base_measures_equal_their_plain_definition(spark):
     draw = random.Random(2)
-    pieces = ["a", "b", "ab", " ", " ", " ", "\n", "\t", "\r", "#", "<é>", " ", "a b a b a "]
+    pieces = ["a", "b", "ab", " ", " ", " ", "\n", "\t", "\r", "#", "<é>", "\u00a0", "a b a b a "]
     records = odd_records() + [(number, "".join(draw.choices(pieces, k=number))) for number in range(200)]
     records.append((3000, "la " * 50_000))
     result = apply_line_rules(documents(spark, records))

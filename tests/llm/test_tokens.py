@@ -24,7 +24,8 @@ from dealhouse.llm.token_files import read_token_files, write_token_files
 from dealhouse.llm.token_ids import LibraryEncoder, TextEncoder, tokenize, vocabulary_path
 from tests.llm.corpora import bag, documents, id_order, odd_records, prose
 
-TRICKY_TEXT = st.text(st.sampled_from("ab Z.,'st1 \n\t  　\u0085\x1c«éの—") | st.characters(max_codepoint=0x2FF))
+TRICKY_CHARACTERS = "ab Z.,'st1 \n\t\u00a0\u2003\u3000\u0085\x1c«éの—"
+TRICKY_TEXT = st.text(st.sampled_from(TRICKY_CHARACTERS)) | st.text(st.characters(max_codepoint=0x2FF))
 
 
 @pytest.fixture(scope="module")
@@ -171,7 +172,9 @@ def test_the_heuristic_pairs_long_prompts_with_long_answers():
     assert [[row >= 10 for row in members] for members in sequences] == [[True, False]] * 10
 
 
-@pytest.mark.parametrize("limits", [Limits(256, 64, 256), Limits(256, 3, 256), Limits(256, 64, 40), Limits(256, 6, 128)])
+@pytest.mark.parametrize(
+    "limits", [Limits(256, 64, 256), Limits(256, 3, 256), Limits(256, 64, 40), Limits(256, 6, 128)]
+)
 def test_instruction_data_is_packed_tightly_within_all_limits(spark, limits):
     draw = random.Random(3)
     sizes = [draw.randint(1, 90) for _ in range(4000)] + [1000]
@@ -182,7 +185,8 @@ def test_instruction_data_is_packed_tightly_within_all_limits(spark, limits):
     pieces = result.collect()
     sequences = assert_sound_packing(pieces, limits)
     answers = sum(size - asked for size, (_, _, asked) in zip(sizes, rows)) + 1
-    assert (sum(piece.length for piece in pieces), sum(piece.loss_tokens for piece in pieces)) == (sum(sizes) + 1, answers)
+    assert sum(piece.length for piece in pieces) == sum(sizes) + 1
+    assert sum(piece.loss_tokens for piece in pieces) == answers
     least = max(sum(sizes) / limits.tokens, len(pieces) / limits.segments, answers / limits.loss_tokens)
     assert len(sequences) < 1.15 * least
     assert {row.sequence_id: row.ids for row in assemble_sequences(result).collect()} == {

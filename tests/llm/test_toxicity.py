@@ -21,7 +21,8 @@ def made_up_message(number):
     draw = random.Random(number)
     insult, threat = draw.random() < 0.2, draw.random() < 0.15
     words = prose(draw.randint(20, 200), number).split()
-    words += draw.choices(["Blorgish", "blorgers!", "“snarv”"], k=2 * insult) + draw.choices(["xarnak", "QUIZZLE"], k=2 * threat)
+    words += draw.choices(["Blorgish", "blorgers!", "“snarv”"], k=2 * insult)
+    words += draw.choices(["xarnak", "QUIZZLE"], k=2 * threat)
     draw.shuffle(words)
     return " ".join(words), (int(insult), int(threat), int(insult or threat))
 
@@ -30,7 +31,8 @@ def test_the_chain_learns_every_category_and_scores_odd_rows(spark):
     messages = {number: made_up_message(number) for number in range(900)}
     records = [(number, text) for number, (text, _) in messages.items()] + odd_records()
     known = [(number, *messages[number][1]) for number in range(600)]
-    labels = spark.createDataFrame([*known, known[0], (1, None, None, None), (None, 1, 1, 1), (1000, 0, None, 0)], LABELS)
+    odd_labels = [known[0], (1, None, None, None), (None, 1, 1, 1), (1000, 0, None, 0)]
+    labels = spark.createDataFrame(known + odd_labels, LABELS)
     docs = documents(spark, records)
     chain = train_chain(docs, labels, CATEGORIES, max_training_documents=500)
     assert [link.category for link in chain] == CATEGORIES and min(chain[2].weights[-3:-1]) > 1
@@ -70,4 +72,5 @@ def test_held_out_sample_documents_are_classified_well(spark, large_dir):
 
 
 def test_the_toxicity_job_scores_every_sample_document(spark, sample_dir):
-    assert bag(queries.toxicity_chain(spark, sample_dir), "doc_id") == bag(read_table(spark, sample_dir, "documents"), "doc_id")
+    scored = queries.toxicity_chain(spark, sample_dir)
+    assert bag(scored, "doc_id") == bag(read_table(spark, sample_dir, "documents"), "doc_id")
