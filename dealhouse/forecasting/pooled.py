@@ -15,7 +15,7 @@ from dealhouse.operators.gaps import fill_gaps
 from dealhouse.session import materialize
 
 # Shallower and slower than the per-series trees, with large leaves: a split here must hold for many series.
-SETTINGS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.05, "maxBins": 256, "minWeightFractionPerNode": 0.001, "seed": 0}
+SETTINGS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.05, "maxBins": 256, "minWeightFractionPerNode": 0.001}
 _FEATURES = ["series_mean", "day", "month", "weekday"]
 _MIN_DAYS_PER_TASK = 20_000
 
@@ -40,7 +40,7 @@ def pooled_holdout_forecast(deals: DataFrame, keys: Sequence[str], held_out_days
     cells = days.where(is_training).repartition(tasks, *_FEATURES).groupBy(*_FEATURES)
     cells = cells.agg(mean.alias("label"), F.count("*").cast("double").alias("weight")).sortWithinPartitions(*_FEATURES)
     assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform
-    model = GBTRegressor(weightCol="weight", **SETTINGS).fit(assemble(materialize(cells)))
+    model = GBTRegressor(weightCol="weight", seed=0, **SETTINGS).fit(assemble(materialize(cells)))
     predicted = model.transform(assemble(held_out))
     return predicted.select(*keys, "ds", "series_mean", "y", floor_at_zero(F.col("prediction")).alias("yhat"))
 

@@ -35,7 +35,7 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def is_worth_pruning(stored: DataFrame) -> bool:
-    """Tell whether ``prune_to`` would look at its keys; if so, a caller that needs them too should compute them first."""
+    """Tell whether ``prune_to`` would compute its keys, so that a caller that needs them too can do it once."""
     return input_bytes(stored) >= MIN_BYTES_TO_PRUNE
 
 

@@ -26,9 +26,8 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = restore_files(archive, new_delivery_folder(spark))
     runs = run_days(store, folder, sorted(archive.agg(F.collect_set(extract_date("file_path"))).first()[0]))
     no_runs = spark.createDataFrame([], _REPORT_PARTS)
-    parts = (part.withColumn("ingestion_date", F.lit(run.day)) for run in runs if run.load for part in _report_parts(run))
     return (
-        union_all([no_runs, *parts])
+        union_all([no_runs, *(_report_parts(run) for run in runs if run.load)])
         .groupBy("ingestion_date")
         .agg(
             *(F.count_if(F.col("table_name") == name).alias(column) for name, column in star.GROWTH_COLUMNS.items()),
@@ -38,11 +37,12 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _report_parts(run: DailyRun) -> list[DataFrame]:
+def _report_parts(run: DailyRun) -> DataFrame:
     """Return a row for each row that the run wrote, the sum that it forecast from, and the stored forecast."""
     written = {"staging_deals": run.upload.staged, **run.load.added}
     counted = [rows.select(F.lit(name).alias("table_name")) for name, rows in written.items()]
-    return [*counted, run.forecast.select("series_total"), run.reserved_row.select(*_FORECAST_COLUMNS)]
+    parts = [*counted, run.forecast.select("series_total"), run.reserved_row.select(*_FORECAST_COLUMNS)]
+    return union_all(parts).withColumn("ingestion_date", F.lit(run.day))
 
 
 def replay_staged_dates(spark: SparkSession, data_dir: str) -> DataFrame:

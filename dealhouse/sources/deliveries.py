@@ -127,7 +127,7 @@ def _list_below(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _as_entries(root: str, found: Iterable[FileInfo]) -> Iterator[pa.RecordBatch]:
-    entries = ((one.path[len(root) + 1 :], one.size) for one in found if one.type in (FileType.File, FileType.Directory))
+    entries = ((one.path[len(root) + 1 :], one.size) for one in found if one.is_file or one.type == FileType.Directory)
     while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
         names, sizes = zip(*chunk)
         yield pa.record_batch({"name": pa.array(names), "size": pa.array(sizes, pa.int64())})
