@@ -188,7 +188,8 @@ def test_a_new_stream_sees_all_of_staging_and_no_compaction_twice(spark, awkward
     staging.replace(staging.read())
     for start in (monitors.start_deal_states, monitors.start_daily_won_value):
         run(store, start)
-    states, daily = (run_sql(awkward_dir, sql_definition(q)) for q in (queries.stream_deal_state, queries.stream_daily_won_value))
+    states = run_sql(awkward_dir, sql_definition(queries.stream_deal_state))
+    daily = run_sql(awkward_dir, sql_definition(queries.stream_daily_won_value))
     assert_same_result(monitors.current_deal_states(store), states)
     assert_same_result(store.read("daily_won_value"), daily)
 
@@ -203,7 +204,8 @@ def test_the_forecast_stream_follows_an_upsert(awkward_store):
     upload(awkward_store, [win | {"ingestion_date": date(2021, 5, 2)}])
     run(awkward_store, forecasts.start_forecast_refresh)
     assert stored != before
-    assert rows(awkward_store.read("forecast_log"), "ingestion_date", "series_total")[-1] == (date(2021, 5, 2), stored + 5)
+    logged = rows(awkward_store.read("forecast_log"), "ingestion_date", "series_total")
+    assert logged[-1] == (date(2021, 5, 2), stored + 5)
 
 
 def test_a_tiny_batch_neither_rereads_nor_rewrites_a_long_history(spark, store, monkeypatch):

@@ -76,9 +76,9 @@ def test_a_stream_starts_from_all_rows_and_then_gets_appends_but_not_rewrites(sp
         row = {"deal_id": deal_id, "staging_raw_id": 1, "ingestion_date": date(2025, 1, 1)}
         staging.append(frame(spark, "staging_deals", [row]))
         staging.replace(staging.read())
-        writer = staging.stream(store.path("_bookmark")).writeStream.option("checkpointLocation", store.path("_progress"))
-        writer = writer.foreachBatch(lambda batch, _: seen.extend(rows(batch))).trigger(availableNow=True)
-        writer.start().awaitTermination()
+        writer = staging.stream(store.path("_bookmark")).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: seen.extend(rows(batch)))
+        writer.start(checkpointLocation=store.path("_progress")).awaitTermination()
         assert seen == rows(staging.read())
 
 
