@@ -3,14 +3,14 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ from dealhouse.sources.locations import NO_AGE_LIMIT, Location, arrow_file_syste
 
 _ENTRIES = "name string, size long"
 _ENTRIES_PER_BATCH = 4096
+# The folders of this many levels are dealt out among the tasks; deeper ones stay with the task that finds them.
+_DEALT_LEVELS = 2
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 _HIDDEN = r"(?:\A|/)[._]|\._COPYING_(?:/|\z)"
@@ -33,7 +35,7 @@ class DeliveryFolder:
     """Reads the files below ``path`` as ``(file_path, content)``, with paths relative to the folder.
 
     With ``escaped``, the names on disk are percent-encoded and ``file_path`` gives them decoded. The executors list
-    the tree, each some of its top folders, unless a ``listing`` from ``as_it_is_now`` is given.
+    the tree, each some of its folders, unless a ``listing`` from ``as_it_is_now`` is given.
     """
 
     spark: SparkSession
@@ -79,8 +81,11 @@ class DeliveryFolder:
             return self.listing
         if not Location(self.spark, self.path).exists():
             raise FileNotFoundError(f"There is no delivery folder {self.path}")
-        top = self.spark.range(0, 1, numPartitions=1).mapInArrow(partial(_list_top, self._uri()), _ENTRIES)
-        files = spread(top, "name").mapInArrow(partial(_list_below, self._uri()), _ENTRIES)
+        entries = self.spark.range(0, 1, numPartitions=1).selectExpr("'' AS name", "CAST(NULL AS LONG) AS size")
+        uri = self._uri()
+        for _ in range(_DEALT_LEVELS):
+            entries = spread(entries.mapInArrow(partial(_open_folders, uri, False), _ENTRIES), "name")
+        files = entries.mapInArrow(partial(_open_folders, uri, True), _ENTRIES)
         return files.select("name", "size", self._file_path(F.col("name")))
 
     def _file_path(self, name: Column) -> Column:
@@ -110,27 +115,23 @@ def restore_files(archive: DataFrame, folder: DeliveryFolder) -> DeliveryFolder:
     return folder
 
 
-def _list_top(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(folder_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder, an entry without a size, by what it holds."""
     file_system, root = arrow_file_system(folder_uri)
-    for _ in batches:
-        yield from _as_entries(root, file_system.get_file_info(FileSelector(root)))
 
+    def entries(folder: str) -> Iterator[tuple[str, int | None]]:
+        for entry in file_system.get_file_info(FileSelector(posixpath.join(root, folder), allow_not_found=True)):
+            name, is_folder = posixpath.join(folder, entry.base_name), entry.type == FileType.Directory
+            if is_folder and recursive:
+                yield from entries(name)
+            elif is_folder or entry.is_file:
+                yield name, entry.size
 
-def _list_below(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by all the files below it."""
-    file_system, root = arrow_file_system(folder_uri)
     for batch in batches:
         yield batch.filter(batch["size"].is_valid())
-        folders = batch["name"].filter(batch["size"].is_null()).to_pylist()
-        trees = (FileSelector(f"{root}/{name}", allow_not_found=True, recursive=True) for name in folders)
-        yield from _as_entries(root, (one for tree in trees for one in file_system.get_file_info(tree) if one.is_file))
-
-
-def _as_entries(root: str, found: Iterable[FileInfo]) -> Iterator[pa.RecordBatch]:
-    entries = ((one.path[len(root) + 1 :], one.size) for one in found if one.is_file or one.type == FileType.Directory)
-    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
-        names, sizes = zip(*chunk)
-        yield pa.record_batch({"name": pa.array(names), "size": pa.array(sizes, pa.int64())})
+        found = chain.from_iterable(map(entries, batch["name"].filter(batch["size"].is_null()).to_pylist()))
+        while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=batch.schema)
 
 
 def _read_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
