@@ -104,7 +104,7 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], threshold: float = 0.
     """Return ``doc_id`` and per category its ``<category>_probability`` and, under its name, whether that is too high.
 
     The default ``threshold`` is below one half because a toxic document kept costs more than a clean one lost. Whole
-    texts are read where they lie, with no shuffle. A null text or one without words has probability 0.
+    texts are read where they lie, with no shuffle. A null, empty or blank text has probability 0.
     """
     names = [f"{link.category}_probability" for link in chain]
     schema = ", ".join(["doc_id long", *(f"`{name}` double" for name in names)])
@@ -113,17 +113,19 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], threshold: float = 0.
 
 
 def text_features(column: pa.Array) -> Features:
-    """Count each text's lower-case words and word beginnings, damped by repetition and by the length of the text."""
+    """Count each text's lower-case words, word beginnings and runs of signs, damped by repetition and length."""
     data, offsets = flat(pc.utf8_lower(column))
     in_word = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     # Typographic quotes, dashes and spaces are the three-byte characters that begin with E2 80.
     in_word[np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))[:, None] + np.arange(3)] = False
     starts, lengths, counts = word_spans(in_word, offsets)
-    row, words = owners(counts), np.arange(len(starts))
-    stems = [(words[lengths > size], np.full(np.sum(lengths > size), size)) for size in _STEM_BYTES]
-    word, length = map(np.concatenate, zip((words, lengths), *stems))
-    feature = (span_hashes(data, starts[word], length) >> (64 - _FEATURE_BITS)).view(np.int64)
-    entries, repeats = np.unique(row[word] << _FEATURE_BITS | feature, return_counts=True)
+    row = owners(counts)
+    longer = {size: np.flatnonzero(lengths > size) for size in _STEM_BYTES}
+    stems = [(row[words], starts[words], np.full(len(words), size)) for size, words in longer.items()]
+    *signs, sign_counts = word_spans(~in_word & (data > 0x20) & (data != ord(".")) & (data != ord(",")), offsets)
+    row, starts, lengths = map(np.concatenate, zip((row, starts, lengths), (owners(sign_counts), *signs), *stems))
+    feature = (span_hashes(data, starts, lengths) >> (64 - _FEATURE_BITS)).view(np.int64)
+    entries, repeats = np.unique(row << _FEATURE_BITS | feature, return_counts=True)
     row, feature = entries >> _FEATURE_BITS, entries & ((1 << _FEATURE_BITS) - 1)
     return Features(len(column), row, feature, np.sqrt(repeats / (1 + counts[row] / 200)).astype(np.float32))
 

@@ -68,7 +68,9 @@ def test_held_out_sample_documents_are_classified_well(spark, large_dir):
     chain = train_chain(docs, labels.where(~held_out).withColumn("spam", 1 - F.col("quality")), ["spam", "toxic"])
     scored = score_toxicity(docs.where(held_out), chain).join(labels.withColumnRenamed("toxic", "label"), "doc_id")
     flagged = dict(scored.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert flagged[1] > 0.9 and flagged[0] < 0.01, flagged
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+    spam = dict(scored.groupBy("quality").agg(F.avg(F.col("spam").cast("int"))).collect())
+    assert spam[0] > 0.6 and spam[1] < 0.01
 
 
 def test_the_toxicity_job_scores_every_sample_document(spark, sample_dir):
