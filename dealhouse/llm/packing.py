@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from dealhouse.llm.arrays import binary_column, bounded, changes, flat, offsets_of, owners
 from dealhouse.llm.token_ids import ID_TYPE
-from dealhouse.operators.sizing import spread
+from dealhouse.operators.sizing import input_bytes
 
 _LENGTH_DISCOUNT = 0.8
+# Every task ends with a sequence that is not full, so none should get only a few.
+_MIN_INPUT_BYTES_PER_TASK = 2**21
 _PIECES = (
     "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary, sequence_id long, offset long"
 )
@@ -58,7 +60,9 @@ def pack_examples(
         F.coalesce("ids", F.lit(b"")).alias("ids"),
         F.greatest(prompt, F.lit(0)).cast("long").alias("prompt"),
     )
-    dealt = spread(rows).sortWithinPartitions(F.xxhash64("doc_id", "ids"), "doc_id", "prompt")
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(input_bytes(rows) // _MIN_INPUT_BYTES_PER_TASK + 1, most_tasks)
+    dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id", "ids"), "doc_id", "prompt")
     return dealt.mapInArrow(partial(_pack_partition, np.array(astuple(limits)), pool_size), _PIECES)
 
 

@@ -3,7 +3,7 @@
 Every window of the given length has an anchor, the q-gram in it with the least hash, and equal windows have equal
 anchors. Neighbouring windows with one anchor form a segment. So the corpus falls into q-gram buckets of segments
 such that all occurrences of a window share a bucket, and each task builds the suffix array of some buckets by
-bucket-pointer refinement. Anchors are counted first; the text of one that occurs only once is never sorted or moved.
+bucket-pointer refinement. Anchors are counted first; a segment whose anchor occurs only once is never cut out.
 
 A bucket too large for one task is dealt into parts that are sorted apart. Only the earliest window of each kind in a
 part is still undecided, and these meet again in the buckets of longer anchors. So even a passage that a third of all

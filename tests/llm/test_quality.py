@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import duckdb
 import pytest
 
 from dealhouse.definitions import sql_definition
@@ -20,7 +19,7 @@ from dealhouse.llm.line_rules import apply_line_rules
 from dealhouse.llm.quality import classify_quality
 from dealhouse.llm.tables import read_table
 from tests.llm.corpora import bag, documents, odd_records, prose, words_of
-from tests.support.compare import assert_same_result
+from tests.support.compare import assert_same_result, run_sql
 
 BEGIN, END = object(), object()
 
@@ -150,8 +149,6 @@ def test_lines_frequent_on_a_host_are_removed_there_and_depleted_documents_rejec
 def test_the_line_rules_equal_their_sql_without_python(spark, sample_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = queries.line_frequency_rules(spark, sample_dir)
-    with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_same_result(result, database.sql(sql_definition(queries.line_frequency_rules)).to_arrow_table())
+    assert_same_result(result, run_sql(sample_dir, sql_definition(queries.line_frequency_rules)))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
