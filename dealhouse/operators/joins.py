@@ -4,7 +4,7 @@ Spark broadcasts a side that it finds to be below its size threshold and shuffle
 that is asked for here comes after a count of its rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,11 +34,6 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def is_worth_pruning(stored: DataFrame) -> bool:
-    """Tell whether ``prune_to`` would compute its keys, so that a caller that needs them too can do it once."""
-    return input_bytes(stored) >= MIN_BYTES_TO_PRUNE
-
-
 def prune_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Prepare a large ``stored`` table for a join with a batch, by dropping rows that none of its ``keys`` match.
 
@@ -46,13 +41,22 @@ def prune_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     a hash of eight bytes, however long it is. If they are too many to broadcast, the table is returned whole, and
     the join that follows gives the same result by shuffling it.
     """
-    if not is_worth_pruning(stored):
-        return stored
-    key = F.xxhash64(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
-    wanted = materialize(keys.select(key.alias("_wanted")).distinct())
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return stored
-    return stored.join(F.broadcast(wanted), key == F.col("_wanted"), "semi")
+    return prune_for(stored, keys.distinct(), {name: name for name in keys.columns})[0]
+
+
+def prune_for(stored: DataFrame, batch: DataFrame, keys: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Like ``prune_to``, for a ``batch`` with one row per key; ``keys`` maps the stored columns to the batch's.
+
+    The batch is returned too, so that it is computed only once if pruning has needed it.
+    """
+    if input_bytes(stored) < MIN_BYTES_TO_PRUNE:
+        return stored, batch
+    batch = materialize(batch)
+    if batch.coalesce(1).limit(MAX_BROADCAST_KEYS + 1).count() > MAX_BROADCAST_KEYS:
+        return stored, batch
+    wanted = F.xxhash64(*(F.col(own).cast(stored.schema[name].dataType) for name, own in keys.items()))
+    hashes = F.broadcast(batch.select(wanted.alias("_wanted")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "semi"), batch
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.ingest.staging import product_lines
-from dealhouse.operators.joins import is_worth_pruning, prune_to
-from dealhouse.session import materialize
+from dealhouse.operators.joins import prune_for
 from dealhouse.sources.store import Store
 from dealhouse.warehouse.facts import facts_in_reach
 
@@ -35,9 +34,7 @@ def staged_links(staged: DataFrame, facts: DataFrame, products: DataFrame) -> Da
 def new_links(staged: DataFrame, facts: DataFrame, products: DataFrame, bridge: DataFrame) -> DataFrame:
     """Return the staged links that the ``bridge`` lacks."""
     facts = facts_in_reach(facts, staged).select("deal_id_nk", "deal_id_sk_pk")
-    if is_worth_pruning(bridge):
-        facts = materialize(facts)
-    held = prune_to(bridge, facts.select(F.col("deal_id_sk_pk").alias("deal_id_fk")))
+    held, facts = prune_for(bridge, facts, {"deal_id_fk": "deal_id_sk_pk"})
     return staged_links(staged, facts, products).join(held, LINK_COLUMNS, "left_anti")
 
 

@@ -13,10 +13,9 @@ from dealhouse.functions.deals import imputed_count
 from dealhouse.functions.parsing import parse_whole
 from dealhouse.functions.text import or_unknown
 from dealhouse.ingest.staging import product_lines
-from dealhouse.operators.joins import is_worth_pruning, prune_to, unseen
+from dealhouse.operators.joins import prune_for, unseen
 from dealhouse.operators.numbering import assign_keys
 from dealhouse.operators.versions import top_row
-from dealhouse.session import materialize
 from dealhouse.sources.store import Store
 
 CALENDAR_START = date(2020, 1, 1)
@@ -128,10 +127,8 @@ def dimensions_from(calendar_start: date) -> list[Dimension]:
 
 def new_members(dimension: Dimension, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Return the members that are not ``stored`` yet, keyed without gaps by date and then by natural key."""
-    members, key = dimension.members(staged), dimension.natural_key
-    if is_worth_pruning(stored):
-        members = materialize(members)
-    known = prune_to(stored, members.select(key))
+    key = dimension.natural_key
+    known, members = prune_for(stored, dimension.members(staged), {key: key})
     return assign_keys(unseen(members, known, [key]), ["added_on", key], stored, dimension.surrogate_key)
 
 
