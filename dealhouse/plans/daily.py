@@ -1,8 +1,8 @@
 """The daily run: stage one date's workbooks, load the star schema, store the next day's forecast."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -13,7 +13,7 @@ from dealhouse.ingest.workbooks import Upload, stage_files
 from dealhouse.session import run_together
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
-from dealhouse.warehouse.star import Load, load_dates
+from dealhouse.warehouse.star import Load, finish_load, load_dimensions_and_facts
 
 
 @dataclass(frozen=True)
@@ -69,34 +69,30 @@ def run_days(
 ) -> list[DailyRun]:
     """Catch up on several dates, with the result of running them one by one. A date without rows is passed over.
 
-    The folder is listed once. While one date is loaded, the next is staged and the one before is forecast: the three
-    steps write to different tables.
+    The folder is listed once. While one date's dimensions and facts are loaded, the next date is staged and the one
+    before gets its links and its forecast: the three steps write to different tables.
     """
+
+    def stage(day: date, files: DataFrame) -> Callable:
+        return partial(load, day, stage_files(store, files, time_formats=time_formats))
+
+    def load(day: date, upload: Upload) -> Callable:
+        if upload.staged.isEmpty():
+            return partial(DailyRun, day, upload)
+        staged = store.staged(day, day)
+        added = load_dimensions_and_facts(store, staged)
+        return partial(finish, day, upload, staged, added, store.table("fact_deals").read())
+
+    def finish(day: date, upload: Upload, staged: DataFrame, added: dict[str, DataFrame], facts: DataFrame) -> DailyRun:
+        loaded = finish_load(store, staged, added)
+        forecast = refresh_forecast(store, day, upload.staged if include_raw_batch else None, facts=facts)
+        return DailyRun(day, upload, loaded, forecast, store.reserved_row())
+
+    # Each date is its next step until it has become its result.
     folder = folder.as_it_is_now()
-    files = [folder.read(day) for day in days]
-
-    def stage(day: date, files: DataFrame) -> DailyRun:
-        return DailyRun(day, stage_files(store, files, time_formats=time_formats))
-
-    def load(run: DailyRun) -> tuple[DailyRun, DataFrame | None]:
-        if run.upload.staged.isEmpty():
-            return run, None
-        return replace(run, load=load_dates(store, run.day, run.day)), store.table("fact_deals").read()
-
-    def forecast(run: DailyRun, facts: DataFrame | None) -> DailyRun:
-        if facts is None:
-            return run
-        result = refresh_forecast(store, run.day, run.upload.staged if include_raw_batch else None, facts=facts)
-        return replace(run, forecast=result, reserved_row=store.reserved_row())
-
-    waiting, done, runs = list(zip(days, files)), {}, []
-    while len(runs) < len(days):
-        steps = {"staged": partial(stage, *waiting.pop(0))} if waiting else {}
-        if "staged" in done:
-            steps["loaded"] = partial(load, done["staged"])
-        if "loaded" in done:
-            steps["finished"] = partial(forecast, *done["loaded"])
-        done = run_together(store.spark, steps)
-        if "finished" in done:
-            runs.append(done["finished"])
+    runs = [partial(stage, day, folder.read(day)) for day in days]
+    for newest in range(len(runs) + 2 if runs else 0):
+        due = {index: runs[index] for index in range(max(newest - 2, 0), min(newest + 1, len(runs)))}
+        for index, outcome in run_together(store.spark, due).items():
+            runs[index] = outcome
     return runs

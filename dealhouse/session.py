@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+def run_together(spark: SparkSession, steps: Mapping[Hashable, Callable[[], Any]]) -> dict[Hashable, Any]:
     """Submit independent steps at the same time and return their results by name.
 
     All steps end before the first error is raised, so no write is still under way when a caller retries.

@@ -69,7 +69,11 @@ def load_rows(store: Store, staged: DataFrame, calendar_start: date = CALENDAR_S
 
     A deal created before ``calendar_start`` gets no date key, unless the calendar holds that day already.
     """
-    added = load_dimensions_and_facts(store, staged, calendar_start)
+    return finish_load(store, staged, load_dimensions_and_facts(store, staged, calendar_start))
+
+
+def finish_load(store: Store, staged: DataFrame, added: dict[str, DataFrame]) -> Load:
+    """Complete a load that has ``added`` its dimension members and facts: write its links and log its audit lines."""
     results = run_together(
         store.spark, {"links": partial(load_links, store, staged), "dates": lambda: audit_lines(staged).collect()}
     )
