@@ -33,17 +33,18 @@ _FILTER_SHIFTS = (40, 46, 52, 58)
 
 
 def train_model(trusted: DataFrame, order: int = 3) -> DataFrame:
-    """Return the model of all ``trusted`` texts: each ``gram``, its ``weight`` and its ``occurrences`` in them."""
+    """Return the model of all ``trusted`` texts: each ``gram``, its ``size``, ``weight`` and ``occurrences``."""
     counts = settle(_adjusted_counts(trusted, order))
     counts = counts.withColumn("discount", _discount(counts, order))
     contexts = counts.groupBy("context").agg(
+        (F.min("size") - 1).alias("context_size"),
         F.sum("count").alias("total"),
         (F.sum("discount") / F.sum("count")).cast("double").alias("backoff"),
         F.sum("occurrences").alias("uses"),
     )
     own = (F.col("count") - F.col("discount").cast("double")) / F.col("total")
     terms = lookup(counts, contexts, ["context"], "inner").withColumn("own", own)
-    parts = [contexts.select(F.col("context").alias("gram"), F.log("backoff").alias("nats"), F.col("uses"))]
+    parts = [contexts.select("context", "context_size", F.log("backoff"), "uses").toDF("gram", "size", "nats", "uses")]
     lower_level = None
     for size in range(1, order + 1):
         level = terms.where(F.col("size") == size)
@@ -54,9 +55,10 @@ def train_model(trusted: DataFrame, order: int = 3) -> DataFrame:
         inherited = F.col("backoff") * F.col("lower")
         lower_level = level.select(F.col("gram").alias("shorter"), (F.col("own") + inherited).alias("lower"))
         gain = F.log1p(F.col("own") / inherited)
-        parts.append(level.select("gram", gain.alias("nats"), F.col("occurrences").alias("uses")))
-    weight = F.sum(F.round(F.col("nats") * _UNITS_PER_NAT).cast("long"))
-    return settle(union_all(parts).groupBy("gram").agg(weight.alias("weight"), F.max("uses").alias("occurrences")))
+        parts.append(level.select("gram", "size", gain.alias("nats"), F.col("occurrences").alias("uses")))
+    weight = F.sum(F.round(F.col("nats") * _UNITS_PER_NAT).cast("long")).alias("weight")
+    grams = union_all(parts).groupBy("gram")
+    return settle(grams.agg(F.min("size").alias("size"), weight, F.max("uses").alias("occurrences")))
 
 
 def modified_discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -72,11 +74,12 @@ def modified_discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]
 def score_documents(docs: DataFrame, model: DataFrame, order: int = 3, max_hot_grams: int = 400_000) -> DataFrame:
     """Return per document its key, ``n_words`` and ``log_perplexity`` per word, the end of the text counting as one.
 
-    Frequent n-grams would be hot keys of the join, so up to ``max_hot_grams`` of them (16 bytes each) are broadcast
-    and added up where the text lies. A Bloom filter of at most 32 MB holds back most n-grams that have no partner.
-    The rest are joined to the model's shards. Neither bound changes a score.
+    Single words and repeated n-grams would be hot keys of the join, so up to ``max_hot_grams`` of them (16 bytes each)
+    are broadcast and added up where the text lies. A Bloom filter of at most 32 MB holds back most n-grams that have
+    no partner. The rest are joined to the model's shards. Neither bound changes a score.
     """
-    hot = model.where(F.col("occurrences") > 1).orderBy(F.desc("occurrences"), "gram").limit(max_hot_grams).toArrow()
+    frequent = model.where((F.col("size") == 1) | (F.col("occurrences") > 1))
+    hot = frequent.orderBy(F.desc("occurrences"), "gram").limit(max_hot_grams).select("gram", "weight").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (pd.Index(hot["gram"].to_numpy()), np.append(hot["weight"].to_numpy(), 0), _bloom_filter(model))
     )
