@@ -63,9 +63,12 @@ def practice_examples(pages: DataFrame, count: int = 3000, max_sample_pages: int
     """Compose ``count`` labelled pages from the words of a sample of ``pages``, each of at most 256 KB.
 
     The same words fill the main text and the boilerplate, so the labeller cannot learn to go by topic or language.
+    The draw runs on hashes, so that only the drawn pages leave their tasks.
     """
-    small = pages.where(F.octet_length("html") <= _MAX_SAMPLE_PAGE_BYTES).select("html")
-    sample = small.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(max_sample_pages).collect()
+    small = pages.where(F.octet_length("html") <= _MAX_SAMPLE_PAGE_BYTES)
+    small = small.select(F.xxhash64("html").alias("draw"), "html")
+    draws = small.select("draw").distinct().orderBy("draw").limit(max_sample_pages)
+    sample = sorted(small.join(F.broadcast(draws), "draw").distinct().collect())
     words = [word for page in sample for block in split_blocks(page.html, {}) for word in block.text.split()]
     return practice_pages(words + [f"word{number}" for number in range(1000 - len(words))], count)
 
