@@ -4,6 +4,7 @@ Each one checks the shape of the text first, because Spark's casts also accept f
 not contain, such as ``'1e3'``, ``'2025-1'`` or a time with a zone. Surrounding spaces are allowed.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _US_DAY = "[0-9]{2}/[0-9]{2}/" + _YEAR
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+# A time format consists of quoted text, runs of one letter, and single signs.
+_FORMAT_PART = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
+_ANY = ".{0,32}"
+_PART_SHAPES = {"yyyy": _YEAR, "[": "(?:", "]": ")?", **dict.fromkeys(("yy", "MM", "dd", "HH", "mm", "ss"), "[0-9]{2}")}
 
 
 def _if_shaped(text: Column | str, pattern: str) -> Column:
@@ -36,12 +41,28 @@ def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
 
     Other text is tried against ``formats`` in turn: Spark's patterns without a zone, such as ``dd.MM.yyyy HH:mm``.
     """
+    return F.coalesce(*_time_readings(text, formats))
+
+
+def time_format_number(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """Tell how ``parse_time`` reads a text: 0 by a usual format, from 1 by one of ``formats``, null if not at all."""
+    readings = _time_readings(text, formats)
+    return F.coalesce(*(F.when(time.isNotNull(), number) for number, time in enumerate(readings)))
+
+
+def _time_readings(text: Column | str, formats: Sequence[str]) -> list[Column]:
     shaped = _if_shaped(text, f"(?:{_ISO_DAY}|{_US_DAY})(?:[ T]{_CLOCK})?")
     usual = F.regexp_replace(shaped, r"\A(..)/(..)/(....)", "$3-$1-$2").try_cast(TIME)
+    return [usual, *(_declared_time(text, time_format) for time_format in formats)]
+
+
+def _declared_time(text: Column | str, time_format: str) -> Column:
+    """Spark's parser takes signed and overlong years, and pays for each misfit with an exception: shapes come first."""
+    parts = [match[0] for match in _FORMAT_PART.finditer(time_format)]
+    shape = "".join(_PART_SHAPES.get(part, _ANY if re.match("['A-Za-z]", part) else re.escape(part)) for part in parts)
     # Read as UTC, a time cannot fall into an hour that the session's zone skips.
-    instants = (F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{form} X")) for form in formats)
-    epoch = F.lit("1970-01-01").cast(TIME)
-    return F.coalesce(usual, *(F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch) for instant in instants))
+    instant = F.try_to_timestamp(F.concat(_if_shaped(text, shape), F.lit(" Z")), F.lit(f"{time_format} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast(TIME))
 
 
 def is_filled(text: Column | str) -> Column:

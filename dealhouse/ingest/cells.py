@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.parsing import PARSERS, extract_date, is_filled, parse_time, parse_whole
+from dealhouse.functions.parsing import PARSERS, extract_date, is_filled, parse_time, parse_whole, time_format_number
 from dealhouse.operators.numbering import number_within
 from dealhouse.schemas import EXTRACT, NUMBER_COLUMNS, TEXT_ID_COLUMNS, TIME_COLUMNS
 from dealhouse.session import run_together
@@ -49,6 +49,20 @@ def cell_errors(rows: DataFrame) -> DataFrame:
     return rows.select("file_path", "sheet_row", F.inline(F.array(*findings))).where(F.col("problem").isNotNull())
 
 
+def read_times(rows: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Give both times of every decoded row as staging would read them, and the number of the format that fits each.
+
+    A number above 0 marks a time that is lost unless these ``time_formats`` are declared.
+    """
+    return rows.select(
+        "file_path",
+        "sheet_row",
+        *(parse_time(name, time_formats).alias(name) for name in TIME_COLUMNS),
+        time_format_number("deal_created_date", time_formats).alias("created_format"),
+        time_format_number("won_time", time_formats).alias("won_format"),
+    )
+
+
 def split_rows(rows: DataFrame, time_formats: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split decoded extract rows into typed staging rows and unchanged rejects with a ``reason``.
 

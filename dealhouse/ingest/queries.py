@@ -8,6 +8,9 @@ from dealhouse.schemas import STAGING_COLUMNS
 from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
 
+FURTHER_TIME_FORMATS = ("yyyy-MM-dd HH:mm", "MM/dd/yyyy HH:mm", "dd/MM/yyyy", "yyyy-MM")
+"""How some desks write times: without seconds, with the day first, or as a month alone."""
+
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived workbooks to a folder, stage all sound ones and return the appended rows."""
@@ -38,6 +41,11 @@ def extract_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cell_errors(Store(spark, data_dir).read("extract_rows"))
 
 
+def recover_extract_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the decoded rows' times with further formats, and show which of them the usual formats alone would lose."""
+    return cells.read_times(Store(spark, data_dir).read("extract_rows"), FURTHER_TIME_FORMATS)
+
+
 def latest_row_per_deal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every staged date to one row per deal."""
     return staging.deduplicate_batches(Store(spark, data_dir).staged())
