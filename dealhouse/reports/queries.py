@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealhouse.reports import activity, estimates, funnel, mart, products, revenue
+from dealhouse.reports import activity, estimates, funnel, mart, products, retention, revenue
 from dealhouse.sources.store import Store, read_tables
 
 
@@ -36,6 +36,11 @@ def weekly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.weekly_growth(*read_tables(spark, data_dir, "fact_deals", "dim_organizations"))
 
 
+def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly change in won value, explained by new, returning, growing, shrinking and lapsed buyers."""
+    return retention.buyer_movements(*read_tables(spark, data_dir, "fact_deals", "dim_organizations"))
+
+
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's trailing and year-to-date won value on every day it buys."""
     return revenue.trailing_values(*read_tables(spark, data_dir, "fact_deals"))
