@@ -21,7 +21,8 @@ from dealhouse.session import materialize
 from dealhouse.sources.store import Store
 from dealhouse.sources.xlsx import FirstTab, number_text
 
-SKIPPED_VERDICTS = ("bad_name", "unreadable", "bad_number", "empty")
+BROKEN_VERDICTS = ("unreadable", "bad_number")
+SKIPPED_VERDICTS = ("bad_name", *BROKEN_VERDICTS, "empty")
 
 _LINE_TYPES = {
     "file_path": "string",
@@ -43,7 +44,7 @@ class Upload:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Give each of the ``(file_path, content)`` files a verdict without loading anything."""
-    return _verdicts(_typed_lines(files))
+    return verdicts(_typed_lines(files))
 
 
 def stage_files(store: Store, files: DataFrame, token: str = "", time_formats: Sequence[str] = ()) -> Upload:
@@ -52,10 +53,24 @@ def stage_files(store: Store, files: DataFrame, token: str = "", time_formats: S
     A file is taken whole or not at all. With a ``token`` that names the upload, a repeated call completes
     it rather than appending it again. ``time_formats`` are further ways to write a time, as ``parse_time`` takes them.
     """
-    lines = materialize(_typed_lines(files, time_formats))
-    failed = _verdicts(lines).where(F.col("verdict").isin(*SKIPPED_VERDICTS)).withColumnRenamed("verdict", "reason")
+    return stage_lines(store, decode_files(files, time_formats), token)
+
+
+def decode_files(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Decode ``(file_path, content)`` files once, into lines that give their ``verdicts`` and their ``data_rows``."""
+    return materialize(_typed_lines(files, time_formats))
+
+
+def data_rows(lines: DataFrame) -> DataFrame:
+    """Return the typed rows among decoded lines, also those of files that turn out to be broken."""
+    return lines.where(F.col("staging_raw_id").isNotNull())
+
+
+def stage_lines(store: Store, lines: DataFrame, token: str = "") -> Upload:
+    """Like ``stage_files``, for files that are already decoded."""
+    failed = verdicts(lines).where(F.col("verdict").isin(*SKIPPED_VERDICTS)).withColumnRenamed("verdict", "reason")
     skipped = store.table("skipped_files").append(failed, token)
-    sound = lines.where(F.col("staging_raw_id").isNotNull()).join(skipped, "file_path", "left_anti")
+    sound = data_rows(lines).join(skipped, "file_path", "left_anti")
     return Upload(store.table("staging_deals").append(in_even_files(sound), token), skipped)
 
 
@@ -80,14 +95,15 @@ def _typed_lines(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFram
     """Return one line per data row, and per file a closing line with its missing columns or its error."""
     well_named = extract_date("file_path").isNotNull()
     lines = files.select("file_path", F.when(well_named, F.col("content")).alias("content")).mapInArrow(
-        _decode_files, ", ".join(f"{name} {kind}" for name, kind in _LINE_TYPES.items())
+        _decode_batches, ", ".join(f"{name} {kind}" for name, kind in _LINE_TYPES.items())
     )
     return lines.withColumns(
         {"ingestion_date": extract_date("file_path"), "unfit_column": first_unfit_number(), **typed_cells(time_formats)}
     )
 
 
-def _verdicts(lines: DataFrame) -> DataFrame:
+def verdicts(lines: DataFrame) -> DataFrame:
+    """Judge each file by its decoded lines."""
     files = lines.groupBy("file_path", "ingestion_date").agg(
         F.count("staging_raw_id").alias("data_rows"),
         *(F.min(name).alias(name) for name in ("missing_columns", "unfit_column", "error")),
@@ -110,7 +126,7 @@ def _verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({name: pa.int64() if kind == "long" else pa.string() for name, kind in _LINE_TYPES.items()})
     lines = (
         line

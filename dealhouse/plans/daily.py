@@ -7,9 +7,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealhouse.forecasting.publishing import refresh_forecast
-from dealhouse.ingest.workbooks import Upload, stage_files
+from dealhouse.ingest.workbooks import BROKEN_VERDICTS, SKIPPED_VERDICTS, Upload, decode_files, stage_lines, verdicts
 from dealhouse.session import run_together
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
@@ -50,13 +51,12 @@ def run_day(
 ) -> DailyRun:
     """Run the whole job for one date; raises ``FileNotFoundError``, before any write, if it has no workbook.
 
-    If no workbook gives a row and one is unfit, ``UnusableDelivery`` is raised once ``skipped_files`` lists them.
+    If no workbook gives a row and one is unfit, ``UnusableDelivery`` is raised, also before any write.
     A date can be run again, for instance after a stop or a late file. Staging is a log and gets its rows
     again, but no warehouse row is added twice. ``include_raw_batch`` is described at ``refresh_forecast``.
     """
-    (run,) = run_days(store, folder, [parse_day(day) if isinstance(day, str) else day], include_raw_batch, time_formats)
-    if run.load is None and not run.upload.skipped.where("reason != 'empty'").isEmpty():
-        raise UnusableDelivery(f"No workbook of {run.day} could be loaded. The table skipped_files says why.")
+    day = parse_day(day) if isinstance(day, str) else day
+    (run,) = run_days(store, folder, [day], include_raw_batch, time_formats, refuse_unusable=True)
     return run
 
 
@@ -66,15 +66,20 @@ def run_days(
     days: Sequence[date],
     include_raw_batch: bool = False,
     time_formats: Sequence[str] = (),
+    refuse_unusable: bool = False,
 ) -> list[DailyRun]:
     """Catch up on several dates, with the result of running them one by one. A date without rows is passed over.
 
     The folder is listed once. While one date's dimensions and facts are loaded, the next date is staged and the one
-    before gets its links and its forecast: the three steps write to different tables.
+    before gets its links and its forecast: the three steps write to different tables. With ``refuse_unusable``, a
+    date whose rows are all in broken files raises ``UnusableDelivery`` instead of being staged.
     """
 
     def stage(day: date, files: DataFrame) -> Callable:
-        return partial(load, day, stage_files(store, files, time_formats=time_formats))
+        lines = decode_files(files, time_formats)
+        if refuse_unusable:
+            _require_usable(day, lines)
+        return partial(load, day, stage_lines(store, lines))
 
     def load(day: date, upload: Upload) -> Callable:
         if upload.staged.isEmpty():
@@ -96,3 +101,12 @@ def run_days(
         for index, outcome in run_together(store.spark, due).items():
             runs[index] = outcome
     return runs
+
+
+def _require_usable(day: date, lines: DataFrame) -> None:
+    example = F.min(F.concat_ws(": ", "file_path", "detail")).alias("example")
+    kinds = sorted(verdicts(lines).groupBy("verdict").agg(F.count("*").alias("files"), example).collect())
+    broken = [kind for kind in kinds if kind.verdict in BROKEN_VERDICTS]
+    if broken and all(kind.verdict in SKIPPED_VERDICTS for kind in kinds):
+        reasons = "; ".join(f"{kind.files} {kind.verdict}, such as {kind.example}" for kind in broken)
+        raise UnusableDelivery(f"No workbook of {day} could be loaded: {reasons}")

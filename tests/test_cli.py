@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -51,10 +52,11 @@ def test_a_run_fails_if_none_of_its_workbooks_can_be_loaded(store, tmp_path):
     files = {"a/deals_2025-02-10.xlsx": b"junk", "b/deals_2025-02-10.xlsx": build_workbook([["Deal_Value"], ["TBD"]])}
     files["a/deals_2025-02-11.xlsx"] = build_workbook([["Deal_ID"]])
     command = [store.root, "run", "--deliveries", deliver(tmp_path / "deliveries", files), "--date"]
-    with pytest.raises(SystemExit, match="No workbook of 2025-02-10"):
+    with pytest.raises(SystemExit, match="No workbook of 2025-02-10.* 1 bad_number, such as b/.* 1 unreadable"):
         main([*command, "2025-02-10"])
+    assert not Path(store.root).exists()
     main([*command, "2025-02-11"])
-    assert rows(store.read("skipped_files"), "reason") == [("bad_number",), ("empty",), ("unreadable",)]
+    assert rows(store.read("skipped_files"), "reason") == [("empty",)]
 
 
 def test_declared_time_formats_are_read_besides_the_usual_ones(store, tmp_path, settings):
