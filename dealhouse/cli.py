@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from dealhouse.definitions import all_queries
 from dealhouse.forecasting.publishing import refresh_forecast, refresh_organization_forecasts
 from dealhouse.ingest.staging import remove_copies
-from dealhouse.maintenance import duplicates, history, links, owners, repairs, updates
+from dealhouse.maintenance import duplicates, history, links, owners, repairs, updates, withdrawals
+from dealhouse.plans.backfill import backfill, failed_days
 from dealhouse.plans.daily import UnusableDelivery, parse_day, run_day
+from dealhouse.plans.publication import publish_star
 from dealhouse.reports.mart import publish_mart
 from dealhouse.session import build_session
 from dealhouse.sources.deliveries import DeliveryFolder
@@ -68,12 +70,25 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--time-format", action="append", default=[], help=_TIME_FORMAT_HELP)
     run.set_defaults(action=_run)
 
+    catch_up = commands.add_parser("backfill", help="load every folder up to its first missing or broken workbook")
+    catch_up.add_argument("--deliveries", required=True, help=_DELIVERIES_HELP)
+    catch_up.add_argument("--time-format", action="append", default=[], help=_TIME_FORMAT_HELP)
+    catch_up.set_defaults(action=_backfill)
+
     load = commands.add_parser("load", help="load dates that are already staged")
     load.add_argument("--first", type=parse_day, help="first date, by default the earliest")
     load.add_argument("--last", type=parse_day, help="last date, by default the latest")
     load.add_argument("--calendar-start", type=parse_day, default=CALENDAR_START, help="by default %(default)s")
     load.set_defaults(action=_load)
 
+    withdraw = commands.add_parser("withdraw", help="take a date back out of staging, the facts and the bridge")
+    withdraw.add_argument("--date", required=True, type=parse_day, help="the date to withdraw, as YYYY-MM-DD")
+    withdraw.set_defaults(action=_withdraw)
+
+    publish = commands.add_parser("publish", help="forecast the next day and export the star schema as plain Parquet")
+    publish.add_argument("--target", required=True, help="folder in which readers find the tables under current/")
+    publish.set_defaults(action=_publish)
+
     query = commands.add_parser("query", help="run a ready-made query; the warehouse is not changed")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the whole result as Parquet; without it, a preview is shown")
@@ -106,10 +121,27 @@ def _run(store: Store, options: argparse.Namespace) -> None:
         logger.warning("Files skipped as %s: %d. The table skipped_files lists them.", reason, files)
 
 
+def _backfill(store: Store, options: argparse.Namespace) -> None:
+    log = backfill(store, DeliveryFolder(store.spark, options.deliveries), options.time_format)
+    if stopped := failed_days(log).count():
+        raise SystemExit(f"Folders stopped by a missing or broken workbook: {stopped}. See the table backfill_log.")
+
+
 def _load(store: Store, options: argparse.Namespace) -> None:
     load_rows(store, store.staged(options.first, options.last), options.calendar_start)
 
 
+def _withdraw(store: Store, options: argparse.Namespace) -> None:
+    for action, facts in sorted(withdrawals.withdraw_date(store, options.date).groupBy("action").count().collect()):
+        logger.info("Facts %s: %d", action, facts)
+
+
+def _publish(store: Store, options: argparse.Namespace) -> None:
+    if store.holds("staging_deals"):
+        refresh_forecast(store, store.latest_staged_date())
+    publish_star(store, options.target)
+
+
 def _query(store: Store, options: argparse.Namespace) -> None:
     result = all_queries()[options.name](store.spark, store.root)
     if options.output:

@@ -1,12 +1,13 @@
 """Maintenance jobs over the tables in ``data_dir``. Those that write do so on a working copy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import is_deal
-from dealhouse.maintenance import duplicates, history, integrity, links, owners, repairs, updates, variants
+from dealhouse.maintenance import duplicates, history, integrity, links, owners, repairs, updates, variants, withdrawals
 from dealhouse.sources.store import Store, read_tables
 from dealhouse.warehouse.facts import DEAL_COLUMNS
-from dealhouse.warehouse.star import with_link_counts
+from dealhouse.warehouse.star import load_dates, with_link_counts
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,14 @@ def sync_bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.sync_links(store, store.staged()).drop("added_on")
 
 
+def withdraw_staged_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all staged dates, take the one with the most rows back out, and return the facts that this touches."""
+    store = Store(spark, data_dir).working_copy("withdraw-date")
+    load_dates(store)
+    largest = store.staged().agg(F.mode("ingestion_date", deterministic=True)).first()[0]
+    return withdrawals.withdraw_date(store, largest)
+
+
 def split_shared_owner_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give owners who share a surrogate key one each, and return them with the number of deals they got back."""
     return owners.split_shared_keys(Store(spark, data_dir).working_copy("split-owners"))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealhouse.forecasting.publishing import refresh_forecast
 from dealhouse.functions.deals import money_total
 from dealhouse.functions.parsing import extract_date
 from dealhouse.operators.joins import union_all
+from dealhouse.plans.backfill import backfill
 from dealhouse.plans.daily import DailyRun, run_days
+from dealhouse.plans.publication import describe_facts, publish_star, read_publication
 from dealhouse.schemas import WAREHOUSE_TABLES
 from dealhouse.sources.deliveries import new_delivery_folder, restore_files
 from dealhouse.sources.store import Store
@@ -45,6 +48,21 @@ def _report_parts(run: DailyRun) -> DataFrame:
     return union_all(parts).withColumn("ingestion_date", F.lit(run.day))
 
 
+def backfill_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each folder of the archived workbooks up to its first missing or broken one, and return the run's log."""
+    source = Store(spark, data_dir)
+    store = source.working_copy("backfill", inherited=WAREHOUSE_TABLES)
+    return backfill(store, restore_files(source.read("deal_workbooks"), new_delivery_folder(spark)))
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the next day, publish the star schema as plain Parquet, and show its facts as a reader finds them."""
+    store = Store(spark, data_dir).working_copy("publish")
+    refresh_forecast(store, store.latest_staged_date())
+    publish_star(store, store.path("publication"))
+    return describe_facts(read_publication(spark, store.path("publication")))
+
+
 def replay_staged_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload and load the whole log twice and count all tables: the second pass grows nothing but staging."""
     source = Store(spark, data_dir)

@@ -122,6 +122,7 @@ _STAR_TABLES = {
 _OUTPUT_TABLES = {
     "quarantined_rows": _schema(*_INPUT_TABLES["extract_rows"], reason=TEXT),
     "skipped_files": _schema(file_path=TEXT, ingestion_date=DAY, reason=TEXT, detail=TEXT),
+    "backfill_log": _schema(folder=TEXT, ingestion_date=DAY, outcome=TEXT, staged_rows=WHOLE, new_deals=WHOLE),
     "forecast_row": _STAR_TABLES["fact_deals"],
     "organization_forecasts": _schema(
         organization_sk=WHOLE,
@@ -173,6 +174,8 @@ _CHANGE_TABLES = {
     "link_changes": _schema(deal_id_fk=WHOLE, product_id_fk=WHOLE, action=TEXT, added_on=DAY),
     "merged_organizations": _schema(key=WHOLE, survivor=WHOLE, merged_rows=WHOLE),
     "merged_deals": _schema(key=WHOLE, survivor=WHOLE, merged_rows=WHOLE),
+    "withdrawn_facts": _schema(*_STAR_TABLES["fact_deals"], action=TEXT, withdrawn_date=DAY),
+    "withdrawn_links": _schema(*_STAR_TABLES["bridge_deal_product"], action=TEXT, withdrawn_date=DAY),
 }
 
 _STREAM_TABLES = {

@@ -10,6 +10,8 @@ from tests.support.compare import assert_same_result, run_sql
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 OTHERS = {name: query for name, query in all_queries().items() if name not in DEFINED}
+# A publication holds the reserved fact row even if the warehouse does not.
+ROWS_FROM_NOTHING = {"publish_warehouse": [(-2, None, None, None, 0, 0, None, None, False)]}
 
 
 def compare_with_sql(spark, query, data_dir):
@@ -24,4 +26,4 @@ def test_query_equals_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
 
 @pytest.mark.parametrize("name", OTHERS)
 def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert OTHERS[name](spark, empty_dir).collect() == []
+    assert OTHERS[name](spark, empty_dir).collect() == ROWS_FROM_NOTHING.get(name, [])
