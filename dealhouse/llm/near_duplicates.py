@@ -15,6 +15,7 @@ Shingles are compared by their 64-bit hashes.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from dealhouse.llm.arrays import bounded, changes, list_column, offsets_of, whole_groups
+from dealhouse.llm.arrays import bounded, changes, list_column, offsets_of, owners, whole_groups
 from dealhouse.llm.components import connected_components
 from dealhouse.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, settle
-from dealhouse.llm.parity_sketch import Similarity, band_sketches, link_tile
+from dealhouse.llm.parity_sketch import Similarity, Tile, band_sketches
 from dealhouse.operators.joins import lookup
 
 _NODE = f"struct<{KEY_SCHEMA}>"
@@ -33,7 +34,11 @@ _SKETCH = "struct<band long, slack long, cells array<long>>"
 
 
 def group_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_documents: int = 256, tile_bytes: int = 2**22
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_documents: int = 256,
+    tile_bytes: int = 2**22,
+    count_links: bool = False,
 ) -> DataFrame:
     """Return per row its key, ``doc_id``, ``n_shingles``, ``component_id`` and ``is_first``.
 
@@ -41,23 +46,32 @@ def group_near_duplicates(
     shingle; a null text or one without words has none and links with nothing. ``component_id`` is the least ``doc_id``
     that links lead to, the document's own included, and null only if all of them are. ``is_first`` marks the one
     document of each group that has it. The tile sizes bound a task's memory and do not change the result.
+
+    ``count_links`` adds ``n_links``, the exact number of other documents that each links with directly. Equal sets
+    are counted without being compared, but a crowd of different near copies then costs the square of its size.
     """
     rows = keyed(docs)
     profiles = settle(_profiles(rows, similarity))
     suspects = profiles.where("suspect")
     firsts = suspects.groupBy("set_hash").agg(F.min(F.struct(*KEY)).alias("node")).select("set_hash", "node.*")
     nodes = settle(rows.join(firsts, KEY).distinct())
-    roots = _roots(nodes, similarity, tile_documents, tile_bytes)
-    groups = nodes.select("set_hash", _node()).join(roots, "node", "left")
-    groups = groups.select("set_hash", F.coalesce("root", "node").alias("root"))
+    members = settle(_neighbourhoods(nodes, similarity).join(nodes.select(_node(), "set_hash", "text"), "node"))
+    parts = F.ceil(F.greatest(F.count("*") / tile_documents, F.sum(F.octet_length("text")) / tile_bytes))
+    sizes = settle(members.groupBy("hub").agg(parts.alias("parts")).where(F.col("parts") > 1))
+    groups = nodes.select("set_hash", _node()).join(_roots(members, sizes, similarity), "node", "left")
+    grouped = profiles.join(groups.select("set_hash", F.coalesce("root", "node").alias("root")), "set_hash", "left")
     root = F.coalesce("root", F.struct(*KEY))
-    return profiles.join(groups, "set_hash", "left").select(
+    columns = [
         *KEY,
         id_of("order_id").alias("doc_id"),
         "n_shingles",
         id_of(root["order_id"]).alias("component_id"),
         (root == F.struct(*KEY)).alias("is_first"),
-    )
+    ]
+    if count_links:
+        grouped = lookup(grouped, _link_counts(suspects, members, sizes, similarity), ["set_hash"])
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return grouped.select(*columns)
 
 
 def _node() -> Column:
@@ -116,10 +130,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(chosen, hubs.where(F.col("members") > 1), ["cell"], "inner").select("hub", _node()).distinct()
 
 
-def _roots(nodes: DataFrame, similarity: Similarity, tile_documents: int, tile_bytes: int) -> DataFrame:
-    members = settle(_neighbourhoods(nodes, similarity).join(nodes.select(_node(), "text"), "node"))
-    parts = F.ceil(F.greatest(F.count("*") / tile_documents, F.sum(F.octet_length("text")) / tile_bytes))
-    sizes = settle(members.groupBy("hub").agg(parts.alias("parts")).where(F.col("parts") > 1))
+def _roots(members: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return each linked ``node`` with its ``root``. ``sizes`` has the ``parts`` of the hubs that need several."""
     # A split neighbourhood is dealt twice, in different ways, so that links chain up across its tiles.
     deals = F.when(F.col("parts").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
     tiles = members.join(sizes, "hub", "left").withColumn("deal", F.explode(deals))
@@ -158,12 +170,30 @@ def _outsider_tiles(members: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify tiles of ``text``, and return links between the ``node`` values that their rows stand for."""
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tiles.select("tile", "node.*", "seeks", "text").repartition(partitions, "tile")
-    ordered = ordered.sortWithinPartitions("tile", *KEY)
+    ordered = _by_tile(tiles.select("tile", "node.*", "seeks", "text"), *KEY)
     return settle(ordered.mapInArrow(partial(_verify, similarity), f"node {_NODE}, root {_NODE}"))
 
 
+def _link_counts(suspects: DataFrame, members: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return ``n_links`` per ``set_hash``. Any two parts of a hub meet in a tile; a pair counts at its least hub."""
+    copies = suspects.groupBy("set_hash").agg(F.count_distinct(*KEY).alias("copies"))
+    hubs = members.groupBy("set_hash").agg(F.collect_list("hub").alias("hubs"))
+    parts = F.coalesce("parts", F.lit(1))
+    seats = members.join(hubs.join(copies, "set_hash"), "set_hash").join(sizes, "hub", "left")
+    seats = seats.withColumn("part", _part(parts)).withColumn("meets", F.explode(F.sequence(F.lit(0), parts - 1)))
+    tile = F.xxhash64("hub", F.least("part", "meets"), F.greatest("part", "meets")).alias("tile")
+    lesser_hubs = F.filter("hubs", lambda hub: hub < F.col("hub")).alias("lesser_hubs")
+    tiles = _by_tile(seats.select(tile, "set_hash", "copies", "part", "meets", lesser_hubs, "text"))
+    near = tiles.mapInArrow(partial(_count, similarity), "set_hash binary, n_links long")
+    equal = copies.select("set_hash", F.col("copies") - 1)
+    return near.union(equal).groupBy("set_hash").agg(F.sum("n_links").alias("n_links"))
+
+
+def _by_tile(tiles: DataFrame, *order: str) -> DataFrame:
+    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(partitions, "tile").sortWithinPartitions("tile", *order)
+
+
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", max_bytes=2**19):
         shingles, sizes = similarity.shingle_sets(batch["text"])
@@ -184,8 +214,29 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         new_node = changes(tile, *(batch[name].to_numpy() for name in KEY))
         first_row = np.flatnonzero(new_node)[np.cumsum(new_node) - 1]
         bounds, root_row = np.append(np.flatnonzero(changes(tile)), len(tile)), first_row.copy()
-        for start, end in zip(bounds, bounds[1:]):
-            known = first_row[start:end] - start
-            root_row[start:end] = start + link_tile(batch["text"][start:end], known, seeks[start:end], similarity)
+        for start, end in pairwise(bounds):
+            sets = Tile(batch["text"][start:end], similarity)
+            root_row[start:end] = start + sets.merge_groups(first_row[start:end] - start, seeks[start:end])
         linked, nodes = np.flatnonzero(new_node & (root_row != first_row)), batch.select(KEY).to_struct_array()
         yield pa.record_batch({"node": nodes.take(linked), "root": nodes.take(root_row[linked])})
+
+
+def _count(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(bounded(batches, "text"), "tile"):
+        bounds = np.append(np.flatnonzero(changes(batch["tile"].to_numpy())), len(batch))
+        links = np.concatenate([_count_in_tile(batch[start:end], similarity) for start, end in pairwise(bounds)])
+        yield pa.record_batch({"set_hash": batch["set_hash"], "n_links": links}).filter(links > 0)
+
+
+def _count_in_tile(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    sets, links = Tile(tile["text"], similarity), np.zeros(len(tile), np.int64)
+    copies, part, meets = (tile[name].to_numpy() for name in ("copies", "part", "meets"))
+    hubs, holder = tile["lesser_hubs"].flatten().to_numpy(), owners(tile["lesser_hubs"].value_lengths().to_numpy())
+    for row in range(len(tile)):
+        wanted = part == meets[row]
+        wanted[: row + 1] = False
+        wanted[holder[np.isin(hubs, hubs[holder == row])]] = False
+        partners = sets.partners(row, wanted)
+        links[row] += copies[partners].sum()
+        links[partners] += copies[row]
+    return links

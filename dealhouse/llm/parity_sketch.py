@@ -80,33 +80,45 @@ def band_sketches(shingles: np.ndarray, sizes: np.ndarray, similarity: Similarit
     return BandSketches(row, band, slack, signed.view(np.int64), offsets)
 
 
-def link_tile(column: pa.Array, known: np.ndarray, seekers: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Merge the ``known`` group numbers of a tile's non-empty texts along all links of the ``seekers``, to their least.
+class Tile:
+    """The shingle sets of a bounded number of non-empty texts, ready to be compared."""
 
-    Pairs already in one group are skipped, so a crowd of near copies costs one exact comparison per member. Of the
-    other pairs, those whose sizes and one-bit sketches allow a link are compared shingle by shingle.
-    """
-    shingles, sizes = similarity.shingle_sets(column)
-    offsets, groups, percent = offsets_of(sizes), known.copy(), similarity.percent
-    sketches = _bit_sketches(shingles, sizes)
-    untried = np.ones(len(sizes), bool)
-    for row in np.flatnonzero(seekers):
-        untried[row], size = False, sizes[row]
-        others = np.flatnonzero(
-            untried & (groups != groups[row]) & (100 * sizes >= percent * size) & (100 * size >= percent * sizes)
-        )
+    def __init__(self, column: pa.Array, similarity: Similarity):
+        self._shingles, self._sizes = similarity.shingle_sets(column)
+        self._offsets, self._percent = offsets_of(self._sizes), similarity.percent
+        self._sketches = _bit_sketches(self._shingles, self._sizes)
+
+    def partners(self, row: int, wanted: np.ndarray) -> np.ndarray:
+        """Return the rows among the ``wanted`` that link with ``row``.
+
+        Only those whose sizes and one-bit sketches allow a link are compared shingle by shingle.
+        """
+        sizes, size, offsets, percent = self._sizes, self._sizes[row], self._offsets, self._percent
+        others = np.flatnonzero(wanted & (100 * sizes >= percent * size) & (100 * size >= percent * sizes))
         if not len(others):
-            continue
-        distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
+            return others
+        distance = np.bitwise_count(self._sketches[others] ^ self._sketches[row]).sum(axis=1, dtype=np.int64)
         others = others[distance * (100 + percent) <= (size + sizes[others]) * (100 - percent)]
-        own, theirs = shingles[offsets[row] : offsets[row + 1]], shingles[ranges(offsets[others], sizes[others])]
+        own = self._shingles[offsets[row] : offsets[row + 1]]
+        theirs = self._shingles[ranges(offsets[others], sizes[others])]
         found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        linked = groups[np.append(others[100 * common >= percent * (size + sizes[others] - common)], row)]
-        merged = np.zeros(len(groups), bool)
-        merged[linked] = True
-        groups[merged[groups]] = linked.min()
-    return groups
+        return others[100 * common >= percent * (size + sizes[others] - common)]
+
+    def merge_groups(self, known: np.ndarray, seekers: np.ndarray) -> np.ndarray:
+        """Merge the ``known`` group numbers of the texts along all links of the ``seekers``, to their least.
+
+        Pairs already in one group are skipped, so a crowd of near copies costs one exact comparison per member.
+        """
+        groups, untried = known.copy(), np.ones(len(known), bool)
+        for row in np.flatnonzero(seekers):
+            untried[row] = False
+            partners = self.partners(row, untried & (groups != groups[row]))
+            if len(partners):
+                linked, merged = groups[np.append(partners, row)], np.zeros(len(groups), bool)
+                merged[linked] = True
+                groups[merged[groups]] = linked.min()
+        return groups
 
 
 def _bit_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -20,6 +21,7 @@ from dealhouse.llm.parity_sketch import Similarity, band_sketches
 from dealhouse.llm.repeats import remove_repeats
 from dealhouse.llm.suffix_sort import sort_suffixes
 from dealhouse.llm.tables import read_table
+from dealhouse.session import materialize
 from tests.llm.corpora import bag, documents, id_order, odd_records, prose, words_of
 
 
@@ -42,6 +44,14 @@ def plain_groups(records, similarity):
     return Counter((doc_id, len(own), least[of]) for (doc_id, _), own, of in zip(records, sets, group))
 
 
+def plain_link_counts(records, similarity):
+    sets = {record: shingles(record[1], similarity.shingle_words) for record in records}
+    return Counter(
+        (record[0], sum(other != record and are_linked(sets[record], sets[other], similarity) for other in sets))
+        for record in records
+    )
+
+
 def plain_cuts(records, length):
     """Map each distinct record to the spans that it loses and the bytes that it keeps."""
     seen, cuts = set(), {}
@@ -104,10 +114,11 @@ def test_linked_sets_meet_in_a_band_where_few_cells_differ(percent):
 
 
 @pytest.mark.parametrize("similarity, tile_documents", [(Similarity(4, 85), 256), (Similarity(5, 80), 3)])
-def test_groups_equal_those_of_comparing_all_pairs(spark, similarity, tile_documents):
+def test_groups_and_link_counts_equal_those_of_comparing_all_pairs(spark, similarity, tile_documents):
     records = families() + odd_records(5000)
-    result = group_near_duplicates(documents(spark, records), similarity, tile_documents)
+    result = materialize(group_near_duplicates(documents(spark, records), similarity, tile_documents, count_links=True))
     assert bag(result, "doc_id", "n_shingles", "component_id") == plain_groups(records, similarity)
+    assert bag(result, "doc_id", "n_links") == plain_link_counts(records, similarity)
     assert result.where("is_first != (doc_id <=> component_id)").collect() == []
 
 
@@ -155,7 +166,7 @@ def test_a_character_that_a_span_cuts_through_is_left_out_of_the_text(spark):
     }
 
 
-@pytest.mark.parametrize("operator", [group_near_duplicates, remove_repeats])
+@pytest.mark.parametrize("operator", [partial(group_near_duplicates, count_links=True), remove_repeats])
 @pytest.mark.parametrize("records", [[], [(1, None)]])
 def test_tables_without_text_keep_their_rows(spark, operator, records):
     assert len(operator(documents(spark, records)).collect()) == len(records)
