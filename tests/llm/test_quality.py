@@ -88,7 +88,8 @@ def test_scores_equal_the_textbook_model_whatever_is_broadcast(spark, order, hot
         )
 
 
-def test_each_language_has_its_own_limit_and_odd_rows_get_a_verdict(spark):
+@pytest.mark.parametrize("bounds", [{}, {"max_training_documents": None, "max_training_bytes": 0}])
+def test_each_language_has_its_own_limit_and_odd_rows_get_a_verdict(spark, bounds):
     easy = [(number, prose(120, number), "easy") for number in range(100)]
     hard = [
         (number, " ".join(map(str, random.Random(number).sample(range(9000), 120))), None) for number in range(100, 200)
@@ -96,7 +97,7 @@ def test_each_language_has_its_own_limit_and_odd_rows_get_a_verdict(spark):
     # Junk made up for the test: the hard language's kind of text, under other languages.
     others = [(500, hard[0][1][::-1], "easy"), (501, "!!" + hard[1][1][::-1], "untrusted"), (502, None, "easy")]
     records = easy + hard + others + odd_records()
-    result = classify_quality(documents(spark, records), ids(spark, [*range(200), 5, None, 777])).collect()
+    result = classify_quality(documents(spark, records), ids(spark, [*range(200), 5, None, 777]), **bounds).collect()
     assert Counter((row.doc_id, row.n_words) for row in result) == Counter(
         (record[0], len(words_of(record[1]))) for record in records
     )
