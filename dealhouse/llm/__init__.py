@@ -8,4 +8,5 @@ All operators treat odd input alike:
   same result. Rows that share only an id are different documents, ordered by the hash of their text.
 - A null id stays null in the result and comes after every other id.
 - They read only the columns that they name, so further columns cannot clash with their own.
+- A column that is to be carried through, but has a name that the operator uses, comes back as ``input_<name>``.
 """

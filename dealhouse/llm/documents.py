@@ -1,5 +1,7 @@
 """What the operators share on the Spark side: document identity, training samples and durable interim results."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +40,13 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(*key_columns(), whole_text().alias("text"), *columns)
 
 
+def carried(names: Sequence[str], taken: Sequence[str]) -> dict[str, Column]:
+    """Return the columns that an operator passes through, by name. A name that is ``taken`` gets ``input_`` before."""
+    reserved = {name.lower() for name in (*KEY, "doc_id", "text", *taken)}
+    renamed = {f"input_{name}" if name.lower() in reserved else name: name for name in names}
+    return {new: F.col(old).alias(new) for new, old in renamed.items()}
+
+
 def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
     """Return the key columns of these ``rows`` of a batch."""
     return {name: batch[name].take(rows) for name in KEY}

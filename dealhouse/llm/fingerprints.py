@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from dealhouse.llm.arrays import bounded, list_column, offsets_of, owners
 from dealhouse.llm.bloom_tables import CELL, PARTS, Peeled, build_tables, peel_difference, table_sizes
-from dealhouse.llm.documents import texts
+from dealhouse.llm.documents import carried, texts
 
 _PARAGRAPH = r"[^\x20\x09-\x0D][^\n]{0,199}[^\n.!?]*[.!?]*"
 # The seed of Spark's xxhash64, so that digests can be joined with those of ``paragraphs``.
@@ -46,9 +46,11 @@ def fingerprint_documents(
     """
     if cells < PARTS or cells % PARTS:
         raise ValueError(f"The number of cells must be a positive multiple of {PARTS}.")
-    rows = texts(docs, *carry, *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in versions))
+    extra = carried(carry, ["fingerprint", *versions])
+    others = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in versions)
+    rows = texts(docs, *extra.values(), *others)
     compared = (f"`{name}` struct<fingerprint string, {_DIFFERENCE}, cells long>" for name in versions)
-    schema = ", ".join([rows.select("doc_id", *carry).schema.toDDL(), "fingerprint string", *compared])
+    schema = ", ".join([rows.select("doc_id", *extra).schema.toDDL(), "fingerprint string", *compared])
     return rows.mapInArrow(partial(_fingerprint, tuple(versions), cells), schema)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.llm.documents import KEY, keyed
+from dealhouse.llm.documents import KEY, carried, keyed
 from dealhouse.operators.joins import lookup
 from dealhouse.session import materialize
 
@@ -18,7 +18,9 @@ MAX_REPEAT_PERCENT = 20
 _WINDOW = 5
 _SYMBOLS = "#*$%&|<>"
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
-_PAGE = ["host", "text_hash"]
+_PAGE = ["host_hash", "text_hash"]
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_OWN_NAMES = (*_PAGE, *_MEASURES, "base_failed", "kept", "removed", "n_removed_lines", "n_removed_words", "clean_text")
 
 
 def apply_line_rules(
@@ -41,7 +43,8 @@ def apply_line_rules(
     with under ten words or over 20% of such repeats has ``base_failed`` and is rejected too, as a null or empty one
     is. Blank lines are never removed, and a null host is a host of its own.
     """
-    pages = keyed(docs, "doc_id", *carry, F.xxhash64(F.col(host).cast("string")).alias("host"))
+    extra = carried(carry, _OWN_NAMES)
+    pages = keyed(docs, "doc_id", *extra.values(), F.xxhash64(F.col(host).cast("string")).alias("host_hash"))
     removals = _removals(pages, max_documents, max_share)
     measured = pages.select("*", F.inline(F.array(_base_measures(F.col("text")))))
     n_words, removed = F.col("n_words"), F.coalesce("removed", F.array())
@@ -51,12 +54,8 @@ def apply_line_rules(
     return lookup(measured, removals, _PAGE).select(
         *KEY,
         "doc_id",
-        *carry,
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
+        *extra,
+        *_MEASURES,
         base_failed.alias("base_failed"),
         (~base_failed & (left >= MIN_WORDS) & (left >= min_share_left * n_words)).alias("kept"),
         F.size(removed).cast("long").alias("n_removed_lines"),
@@ -74,15 +73,16 @@ def _removals(pages: DataFrame, max_documents: int, max_share: float) -> DataFra
         .select(*_PAGE, "number", F.xxhash64(normalized).alias("line"), F.size("words").alias("size"))
         .distinct()
     )
-    host_sizes = lines.groupBy("host").agg(F.count_distinct("text_hash").alias("host_size"))
+    host_sizes = lines.groupBy("host_hash").agg(F.count_distinct("text_hash").alias("host_size"))
     shared = (
-        lines.groupBy("host", "line")
+        lines.groupBy("host_hash", "line")
         .agg(F.count_distinct("text_hash").alias("holders"))
         .where(F.col("holders") > max_documents)
     )
-    boilerplate = lookup(shared, host_sizes, ["host"], "inner").where(F.col("holders") > max_share * F.col("host_size"))
+    is_widespread = F.col("holders") > max_share * F.col("host_size")
+    boilerplate = lookup(shared, host_sizes, ["host_hash"], "inner").where(is_widespread)
     return (
-        lookup(lines, boilerplate, ["host", "line"], "semi")
+        lookup(lines, boilerplate, ["host_hash", "line"], "semi")
         .groupBy(*_PAGE)
         .agg(F.collect_list("number").alias("removed"), F.sum("size").alias("n_removed_words"))
     )

@@ -10,7 +10,7 @@ part is still undecided, and these meet again in the buckets of longer anchors.
 documents hold spreads over the cluster, and shrinks by the size of a part in every pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise, repeat
 
@@ -32,7 +32,7 @@ from dealhouse.llm.arrays import (
     ranges,
     whole_groups,
 )
-from dealhouse.llm.documents import KEY, KEY_SCHEMA, keyed, keys_at, settle
+from dealhouse.llm.documents import KEY, KEY_SCHEMA, carried, keyed, keys_at, settle
 from dealhouse.llm.suffix_sort import equal_windows
 from dealhouse.operators.joins import lookup, union_all
 
@@ -43,7 +43,7 @@ _WINDOWS_PER_STEP = 2**15
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 100, carry: tuple[str, ...] = (), max_bucket_bytes: int = 2**18
+    docs: DataFrame, length: int = 100, carry: Sequence[str] = (), max_bucket_bytes: int = 2**18
 ) -> DataFrame:
     """Remove every byte of the UTF-8 texts that lies in a string of ``length`` bytes which also starts earlier.
 
@@ -55,10 +55,11 @@ def remove_repeats(
     """
     if not 8 <= length <= 2**16:
         raise ValueError("The length must be from 8 to 65,536 bytes.")
-    rows = keyed(docs, F.col("doc_id").cast("long"), *carry)
+    extra = carried(carry, ["spans", "n_bytes", "kept"])
+    rows = keyed(docs, F.col("doc_id").cast("long"), *extra.values())
     spans = _repeated_spans(rows.select(*KEY, "text"), length, max(max_bucket_bytes, 4 * length))
     spans = settle(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    cut = lookup(rows, spans, KEY).select("doc_id", *carry, "spans", "text")
+    cut = lookup(rows, spans, KEY).select("doc_id", *extra, "spans", "text")
     schema = cut.select("*", F.lit(0).cast("long").alias("n_bytes"), F.lit(b"").alias("kept")).schema.toNullable()
     return cut.mapInArrow(_remove_spans, schema)
 
