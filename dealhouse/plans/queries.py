@@ -28,7 +28,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir).working_copy("daily-run", inherited=WAREHOUSE_TABLES)
     folder = restore_files(archive, new_delivery_folder(spark))
     runs = run_days(store, folder, sorted(archive.agg(F.collect_set(extract_date("file_path"))).first()[0]))
-    no_runs = spark.createDataFrame([], _REPORT_PARTS)
+    no_runs = spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_REPORT_PARTS}>>")))
     return (
         union_all([no_runs, *(_report_parts(run) for run in runs if run.load)])
         .groupBy("ingestion_date")

@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the 100 that Spark keeps, so every date or batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own, and with one class loader all of them share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -83,9 +83,9 @@ def finish_load(store: Store, staged: DataFrame, added: dict[str, DataFrame]) ->
     return Load(added | {"bridge_deal_product": results["links"]}, audit)
 
 
-def load_dimensions_and_facts(store: Store, staged: DataFrame, calendar_start: date = CALENDAR_START) -> dict[
-    str, DataFrame
-]:
+def load_dimensions_and_facts(
+    store: Store, staged: DataFrame, calendar_start: date = CALENDAR_START
+) -> dict[str, DataFrame]:
     """Run a load up to and including its fact write, and return the added rows by table name.
 
     The dimensions depend on nothing but the staged rows, and neither does finding and numbering the new
