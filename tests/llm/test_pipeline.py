@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from dealhouse.llm import queries
 from dealhouse.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.corpora import bag, documents, odd_records, prose
 
@@ -51,6 +52,22 @@ def test_every_stage_removes_its_own_kind_and_leaves_clean_documents_alone(spark
     assert bag(pieces.where("start = 0"), "doc_id") == Counter((row.doc_id,) for row in states[-1])
 
 
+def test_the_perplexity_job_and_stage_learn_from_the_whole_half_of_many_trusted_documents(spark, tmp_path):
+    # Texts made up for the test. No two share a word, so an untrusted copy stays only if its original was learned.
+    count = 10_000
+    rare = [(number, " ".join(f"w{number}x{place}" for place in range(10)), "rare") for number in range(count)]
+    plain = [(-number, "the same old words " * number, "plain") for number in range(5, 60)]
+    docs = documents(spark, rare + plain + [(count + number, text, "plain") for number, text, _ in rare])
+    labels = spark.createDataFrame([(record[0], 1) for record in rare + plain], "doc_id long, quality int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    learned = spark.range(count).where("xxhash64(id) < 0").count()
+
+    by_job = queries.perplexity_filter(spark, str(tmp_path)).where("kept")
+    by_stage = corpus_pipeline.filter_by_perplexity(spark, docs, str(tmp_path))
+    assert [kept.where(f"doc_id >= {count}").count() for kept in (by_job, by_stage)] == [learned, learned]
+
+
 @pytest.mark.parametrize("stage, rows", list(zip(corpus_pipeline.STAGES[1:], [0, 3, 0, 4])))
 def test_later_stages_take_missing_texts_too(spark, corpus_dir, stage, rows):
     docs = documents(spark, [(None, None), (1, None), (2, ""), (2, "")])

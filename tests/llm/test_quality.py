@@ -88,7 +88,9 @@ def test_scores_equal_the_textbook_model_whatever_is_broadcast(spark, order, hot
         )
 
 
-@pytest.mark.parametrize("bounds", [{}, {"max_training_documents": None, "max_training_bytes": 0}])
+@pytest.mark.parametrize(
+    "bounds", [{}, {"max_training_documents": 4000}, {"max_training_documents": None, "max_training_bytes": 0}]
+)
 def test_each_language_has_its_own_limit_and_odd_rows_get_a_verdict(spark, bounds):
     easy = [(number, prose(120, number), "easy") for number in range(100)]
     hard = [
