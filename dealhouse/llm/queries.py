@@ -47,9 +47,10 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where documents link if 85% of their four-word shingles agree."""
-    groups = group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=85))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Each document's group and number of links, where documents link if 85% of their four-word shingles agree."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = group_near_duplicates(docs, Similarity(shingle_words=4, percent=85), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,7 +175,10 @@ def test_tables_without_text_keep_their_rows(spark, operator, records):
 def test_the_deduplication_jobs_describe_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     records = list(bag(read_table(spark, folder, "documents"), "doc_id", "text"))
-    assert bag(queries.near_duplicate_groups(spark, folder), "*") == plain_groups(records, Similarity(4, 85))
+    groups = materialize(queries.near_duplicate_groups(spark, folder))
+    assert groups.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert bag(groups.drop("n_links"), "*") == plain_groups(records, Similarity(4, 85))
+    assert bag(groups, "doc_id", "n_links") == plain_link_counts(records, Similarity(4, 85))
     assert bag(queries.repeated_passages(spark, folder), "*") == Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, _), (size, spans, kept) in plain_cuts(records, 100).items()
