@@ -16,6 +16,7 @@ from dealhouse.session import materialize
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 _WINDOW = 5
+_MIN_PHRASE_WORDS = 3
 _SYMBOLS = "#*$%&|<>"
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
 _PAGE = ["host_hash", "text_hash"]
@@ -30,11 +31,14 @@ def apply_line_rules(
     max_share: float = 0.005,
     min_share_left: float = 0.2,
     carry: Sequence[str] = (),
+    max_phrase_documents: int = 100,
 ) -> DataFrame:
     """Return per row its key, ``doc_id``, ``carry`` columns, base measures, ``kept``, removals and ``clean_text``.
 
     Lines are compared in lower case, with every number as 0 and white space collapsed. A line is removed from a
     ``host`` if more than ``max_documents`` of the host's documents hold it and also more than ``max_share`` of them.
+    As that share would let a large host keep its stock phrases, a line of three words or more also goes if more than
+    ``max_phrase_documents`` of the host's documents hold it, whatever the host's size.
     Equal texts count as one document: copies are for deduplication to thin out, not to condemn each other. A document
     is depleted, and rejected, if fewer than ten words or less than ``min_share_left`` of its words are left.
 
@@ -45,7 +49,7 @@ def apply_line_rules(
     """
     extra = carried(carry, _OWN_NAMES)
     pages = keyed(docs, "doc_id", *extra.values(), F.xxhash64(F.col(host).cast("string")).alias("host_hash"))
-    removals = _removals(pages, max_documents, max_share)
+    removals = _removals(pages, max_documents, max_share, max_phrase_documents)
     measured = pages.select("*", F.inline(F.array(_base_measures(F.col("text")))))
     n_words, removed = F.col("n_words"), F.coalesce("removed", F.array())
     removed_words = F.coalesce("n_removed_words", F.lit(0))
@@ -64,7 +68,7 @@ def apply_line_rules(
     )
 
 
-def _removals(pages: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _removals(pages: DataFrame, max_documents: int, max_share: float, max_phrase_documents: int) -> DataFrame:
     """Return the numbers and words of the boilerplate lines, for each distinct text of a host that has some."""
     normalized = F.regexp_replace(F.lower(F.array_join("words", " ")), "[0-9]+", "0")
     lines = materialize(
@@ -74,13 +78,14 @@ def _removals(pages: DataFrame, max_documents: int, max_share: float) -> DataFra
         .distinct()
     )
     host_sizes = lines.groupBy("host_hash").agg(F.count_distinct("text_hash").alias("host_size"))
+    is_stock_phrase = (F.col("size") >= _MIN_PHRASE_WORDS) & (F.col("holders") > max_phrase_documents)
     shared = (
-        lines.groupBy("host_hash", "line")
+        lines.groupBy("host_hash", "line", "size")
         .agg(F.count_distinct("text_hash").alias("holders"))
-        .where(F.col("holders") > max_documents)
+        .where((F.col("holders") > max_documents) | is_stock_phrase)
     )
     is_widespread = F.col("holders") > max_share * F.col("host_size")
-    boilerplate = lookup(shared, host_sizes, ["host_hash"], "inner").where(is_widespread)
+    boilerplate = lookup(shared, host_sizes, ["host_hash"], "inner").where(is_widespread | is_stock_phrase)
     return (
         lookup(lines, boilerplate, ["host_hash", "line"], "semi")
         .groupBy(*_PAGE)

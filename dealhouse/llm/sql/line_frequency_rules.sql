@@ -13,7 +13,8 @@ WITH docs AS MATERIALIZED (
     WHERE size > 0
 ), judged AS (
     SELECT *, count(DISTINCT text_id) OVER (PARTITION BY source, normalized)
-                  > greatest(10, 0.005 * count(DISTINCT text_id) OVER (PARTITION BY source)) AS removed
+                  > greatest(10, 0.005 * count(DISTINCT text_id) OVER (PARTITION BY source))
+              OR (size >= 3 AND count(DISTINCT text_id) OVER (PARTITION BY source, normalized) > 100) AS removed
     FROM lines
 ), line_totals AS (
     SELECT doc, count(*) - count(DISTINCT line) AS duplicates,

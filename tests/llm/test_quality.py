@@ -149,6 +149,13 @@ def test_lines_frequent_on_a_host_are_removed_there_and_depleted_documents_rejec
     assert bag(lenient, "n_removed_lines") == {(0,): len(records)}
 
 
+def test_a_large_host_loses_its_stock_phrases_although_their_share_is_small(spark):
+    endings = ["All rights reserved"] * 101 + ["Thanks for reading"] * 100 + ["See also"] * 101 + [""] * 25_000
+    records = [(number, f"{prose(12, number)}\n{ending}", "en", "large") for number, ending in enumerate(endings)]
+    changed = apply_line_rules(documents(spark, records)).where("n_removed_lines > 0")
+    assert bag(changed, "doc_id", "clean_text") == Counter((number, prose(12, number)) for number in range(101))
+
+
 def test_the_line_rules_equal_their_sql_without_python(spark, sample_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = queries.line_frequency_rules(spark, sample_dir)
