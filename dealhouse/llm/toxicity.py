@@ -5,7 +5,7 @@ from models that have not seen the document, so a later model learns how far to
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,11 +20,11 @@ from dealhouse.operators.sizing import spread
 
 _FEATURE_BITS = 22
 _STEM_BYTES = (5, 7, 9)
-_MAX_FEATURES = 600
 # A feature is a candidate from this value of the G statistic on, which chance reaches about once in a thousand.
 _MIN_EVIDENCE = 10.0
 _RIDGE = 0.1
-_NEWTON_STEPS = 12
+# A fit ends when a further step promises to lower the loss by less than this share.
+_TOLERANCE = 1e-10
 _FEATURE = np.dtype([("feature", "<i4"), ("value", "<f4")])
 
 
@@ -37,15 +37,21 @@ class Features:
     feature: np.ndarray
     value: np.ndarray
 
-    def columns(self, features: np.ndarray) -> np.ndarray:
-        """Return these features as a dense matrix."""
-        positions = np.full(1 << _FEATURE_BITS, -1, np.int16)
+    def columns(self, features: np.ndarray) -> "Features":
+        """Return only these features, each numbered by its position among them."""
+        positions = np.full(1 << _FEATURE_BITS, -1, np.int32)
         positions[features] = np.arange(len(features))
         column = positions[self.feature]
         entries = np.flatnonzero(column >= 0)
-        dense = np.zeros((self.count, len(features)))
-        dense[self.row[entries], column[entries]] = self.value[entries]
-        return dense
+        return Features(self.count, self.row[entries], column[entries], self.value[entries])
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """Add up each text's values, with one of the ``weights`` per feature."""
+        return np.bincount(self.row, self.value * weights[self.feature], self.count)
+
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        """Add up each feature's values, with one of the ``weights`` per text."""
+        return np.bincount(self.feature, self.value * weights[self.row])
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,7 @@ class Link:
 
     def predict(self, features: Features, earlier: np.ndarray) -> np.ndarray:
         """Return each text's probability, given those of the ``earlier`` categories."""
-        return _logistic(_design(features, self.features, earlier) @ self.weights)
+        return _logistic(_design(features, self.features, earlier).row_sums(self.weights))
 
 
 def train_chain(
@@ -131,33 +137,58 @@ def text_features(column: pa.Array) -> Features:
 
 
 def _fit_link(category: str, features: Features, earlier: np.ndarray, target: np.ndarray, used: np.ndarray) -> Link:
-    """Ridge logistic regression by Newton's method, on the features that speak most clearly for the category."""
+    """Ridge logistic regression by Newton's method, on all features that speak clearly for the category."""
     positive = used & (target > 0)
     if not positive.any():
         return Link(category, np.empty(0, np.int64), np.append(np.zeros(earlier.shape[1]), -40.0))
     chosen = _telling_features(features, positive, used)
-    design, wanted = _design(features, chosen, earlier)[used], positive[used]
-    weights = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chance = _logistic(design @ weights)
-        curvature = design.T @ (design * (chance * (1 - chance))[:, None]) + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, design.T @ (wanted - chance) - _RIDGE * weights)
-    return Link(category, chosen, weights)
+    design = _design(features, chosen, earlier)
+
+    def loss(weights: np.ndarray) -> float:
+        scores = design.row_sums(weights)
+        return np.logaddexp(0, np.where(positive, -scores, scores))[used].sum() + _RIDGE / 2 * (weights @ weights)
+
+    weights = np.zeros(len(chosen) + earlier.shape[1] + 1)
+    while True:
+        chance, before = _logistic(design.row_sums(weights)), loss(weights)
+        downhill = design.column_sums(used * (positive - chance)) - _RIDGE * weights
+        step = _newton_step(design, used * chance * (1 - chance), downhill)
+        if not downhill @ step > _TOLERANCE * before:
+            return Link(category, chosen, weights + step)
+        while loss(weights + step) > before - (downhill @ step) / 10:
+            step /= 2
+        weights += step
+
+
+def _newton_step(design: Features, variance: np.ndarray, downhill: np.ndarray) -> np.ndarray:
+    """Solve for the step by preconditioned conjugate gradients, which need no matrix of all pairs of features."""
+    diagonal = replace(design, value=design.value**2).column_sums(variance) + _RIDGE
+    step, rest, direction = np.zeros(len(downhill)), downhill, downhill / diagonal
+    error = first_error = rest @ direction
+    while error > 1e-3 * first_error:
+        curved = design.column_sums(variance * design.row_sums(direction)) + _RIDGE * direction
+        length = error / (direction @ curved)
+        step, rest = step + length * direction, rest - length * curved
+        error, last_error = rest @ (rest / diagonal), error
+        direction = rest / diagonal + error / last_error * direction
+    return step
 
 
 def _telling_features(features: Features, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Rank features by the G statistic of being in more positive texts than their share would explain."""
+    """Return every feature that, by the G statistic, is in more positive texts than their share would explain."""
     candidates, hits = np.unique(features.feature[positive[features.row]], return_counts=True)
     holders = np.bincount(features.feature[used[features.row]])[candidates]
     expected, misses = holders * positive.sum() / used.sum(), holders - hits
     against = misses * np.log(np.maximum(misses, 1) / np.maximum(holders - expected, 1e-9))
     evidence = np.where(hits > expected, 2 * (hits * np.log(hits / expected) + against), 0)
-    best = np.argsort(-evidence, kind="stable")[:_MAX_FEATURES]
-    return candidates[best[evidence[best] >= _MIN_EVIDENCE]]
+    return candidates[evidence >= _MIN_EVIDENCE]
 
 
-def _design(features: Features, chosen: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    return np.column_stack([features.columns(chosen), earlier, np.ones(features.count)])
+def _design(features: Features, chosen: np.ndarray, earlier: np.ndarray) -> Features:
+    sparse, dense = features.columns(chosen), np.column_stack([earlier, np.ones(features.count)])
+    row, column = np.indices(dense.shape)
+    feature = np.append(sparse.feature, len(chosen) + column)
+    return Features(features.count, np.append(sparse.row, row), feature, np.append(sparse.value, dense))
 
 
 def _logistic(scores: np.ndarray) -> np.ndarray:

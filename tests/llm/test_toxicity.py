@@ -55,6 +55,18 @@ def test_a_later_model_does_not_trust_an_earlier_one_that_only_memorized():
     assert second.weights[-2] < 1
 
 
+def test_every_telling_word_of_a_large_vocabulary_gets_a_weight():
+    # Nonsense made up for the test stands for 40,000 abusive words.
+    abusive = [" ".join(f"q{40 * number + place:04x}" for place in range(40)) for number in range(1000)]
+    clean = [prose(5, number) for number in range(20_000)]
+    target = np.repeat([1.0, 0.0], [3 * len(abusive), len(clean)])
+    (link,) = fit_chain(text_features(pa.array(abusive * 3 + clean)), {"toxic": target}, np.zeros(len(target)))
+    unseen = [text[: len(text) * 3 // 4] for text in abusive] + [prose(30, -number) for number in range(1000)]
+    flagged = link.predict(text_features(pa.array(unseen)), np.empty((2000, 0))) > 0.3
+    assert (flagged[:1000].sum(), flagged[1000:].sum()) == (1000, 0)
+    assert len(link.features) > 39_000
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     docs, labels = documents(spark, [(1, "some words")]), spark.createDataFrame([], LABELS)
     chain = train_chain(docs, labels, CATEGORIES)
