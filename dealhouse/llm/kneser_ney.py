@@ -4,61 +4,94 @@ Words are the runs between ASCII white space, and n-grams are 64-bit hashes. The
 the log probability of a text is the sum of the weights of its n-grams, and an n-gram that the model has not seen
 weighs nothing. An n-gram's weight is what it gains over backing off, plus the log of its own back-off mass as a
 context. Scoring is therefore a join and a sum. Weights are whole micro-nats, so sums do not depend on their order.
+
+The n-grams of a text take several times its room. They are therefore shuffled in parcels, and those of a large corpus
+in several passes, each of which frees its shuffle files. Neither shards nor passes change a score.
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import chain, product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.llm.arrays import GOLDEN_RATIO, bounded, mix, offsets_of, owners, ranges, word_hashes
-from dealhouse.llm.documents import KEY, KEY_SCHEMA, keyed, keys_at, settle, whole_text
-from dealhouse.operators.joins import lookup, union_all
+from dealhouse.llm.arrays import GOLDEN_RATIO, bounded, changes, mix, offsets_of, ranges, word_hashes
+from dealhouse.llm.documents import KEY, keyed, settle, whole_text
+from dealhouse.llm.parcels import PARCELS, Shard, by_shard, deal, joined, per_shard, shard_of, summed, unpack
+from dealhouse.operators.joins import union_all
 
-# Reserved hashes: the context of no words, and the marks before and after a text.
-_NO_CONTEXT, _BEGIN, _END = 0, 1, 2
+# Reserved hashes: the marks before and after a text.
+_BEGIN, _END = 1, 2
 # Below single words the model is uniform over an open vocabulary of this size.
 OPEN_VOCABULARY = 2**32
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNITS_PER_NAT = 1e6
-_MAX_FILTER_WORDS = 2**22
-_FILTER_SHIFTS = (40, 46, 52, 58)
-
-
-def train_model(trusted: DataFrame, order: int = 3) -> DataFrame:
-    """Return the model of all ``trusted`` texts: each ``gram``, its ``size``, ``weight`` and ``occurrences``."""
-    counts = settle(_adjusted_counts(trusted, order))
-    counts = counts.withColumn("discount", _discount(counts, order))
-    contexts = counts.groupBy("context").agg(
-        (F.min("size") - 1).alias("context_size"),
-        F.sum("count").alias("total"),
-        (F.sum("discount") / F.sum("count")).cast("double").alias("backoff"),
-        F.sum("occurrences").alias("uses"),
-    )
-    own = (F.col("count") - F.col("discount").cast("double")) / F.col("total")
-    terms = lookup(counts, contexts, ["context"], "inner").withColumn("own", own)
-    parts = [contexts.select("context", "context_size", F.log("backoff"), "uses").toDF("gram", "size", "nats", "uses")]
-    lower_level = None
-    for size in range(1, order + 1):
-        level = terms.where(F.col("size") == size)
-        if lower_level is None:
-            level = level.withColumn("lower", F.lit(1 / OPEN_VOCABULARY))
-        else:
-            level = lookup(level, lower_level, ["shorter"], "inner")
-        inherited = F.col("backoff") * F.col("lower")
-        lower_level = level.select(F.col("gram").alias("shorter"), (F.col("own") + inherited).alias("lower"))
-        gain = F.log1p(F.col("own") / inherited)
-        parts.append(level.select("gram", "size", gain.alias("nats"), F.col("occurrences").alias("uses")))
-    weight = F.sum(F.round(F.col("nats") * _UNITS_PER_NAT).cast("long")).alias("weight")
-    grams = union_all(parts).groupBy("gram")
-    return settle(grams.agg(F.min("size").alias("size"), weight, F.max("uses").alias("occurrences")))
+_UNITS_PER_COUNT = 1e7
+_MIN_TEXT_BYTES_PER_TASK = 2**21
+_TEXT_BYTES_PER_SHARD = 6 * 2**20
+_SCORED_BYTES_PER_SHARD = 2**29
+_MAX_TRAINING_PASSES = 12
+# A scoring pass looks up one group of the documents in one slice of the model.
+_MAX_GROUPS, _MAX_SLICES = 5, 4
+_MIN_HOT_USES = 8
+
+# The kinds of parcels, with their columns.
+_SPECTRUM = 0  # 8 * size + count up to 5, n-grams, sum of their counts
+_COUNTS = 1  # context or single word, the words after the first, adjusted count, uses
+_PROBABILITIES = 2  # n-gram, probability
+_TERMS = 3  # n-gram without its first word, n-gram, discounted share, back-off mass of its context, uses
+_WEIGHTS = 4  # n-gram, one part of its weight, uses
+_SUMS = 5  # document, weight, predicted words, rows
+_PROBES = 6  # document, n-gram
+
+
+class Model(NamedTuple):
+    """The parcels of n-gram ``weights``, their number of ``shards``, and the weight that any word adds."""
+
+    weights: DataFrame
+    shards: int
+    per_word: int
+
+
+def train_model(trusted: DataFrame, order: int = 3, bytes_per_pass: int = 10 * 2**20) -> Model:
+    """Return the model of all ``trusted`` texts, learned in up to 12 passes of at least about ``bytes_per_pass``.
+
+    A pass takes the n-grams whose last but one word lies in one range of hashes. These include all others of the same
+    context and all that they back off to, except single words. A first series of passes finds those and the discounts.
+    """
+    texts = trusted.select(whole_text().alias("text"))
+    texts = settle(texts.mapInArrow(_compressed, "bytes long, texts binary"))
+    volume, cores = texts.agg(F.sum("bytes")).first()[0] or 0, trusted.sparkSession.sparkContext.defaultParallelism
+    passes = min(volume // bytes_per_pass + 1, _MAX_TRAINING_PASSES)
+    shards = max(volume // passes // _TEXT_BYTES_PER_SHARD + 1, _tasks(volume // passes, cores))
+    model_shards = _MAX_SLICES * max(volume // _MAX_SLICES // _TEXT_BYTES_PER_SHARD + 1, cores)
+    levels = partial(_counted_levels, texts.coalesce(shards), order, shards, passes)
+
+    words = union_all(settle(levels(number)[0]) for number in range(passes))
+    words = settle(per_shard(by_shard(words, shards), _count_words, shards))
+    spectrum = summed(map(unpack, words.where(F.col("kind") == _SPECTRUM).toArrow().to_pylist()), 3)
+    discounts, total, backoff = _estimates(spectrum, order)
+    words = settle(per_shard(by_shard(words, shards), _weigh_words, discounts[1], total, backoff, shards, model_shards))
+
+    is_weight = F.col("kind") == _WEIGHTS
+    weights = [words.where(is_weight)]
+    for number in range(passes if order > 1 else 0):
+        lower = words.where(~is_weight).coalesce(shards)
+        for size, counts in enumerate(levels(number)[1:], 2):
+            terms = per_shard(counts, _terms, size, discounts[size], shards, model_shards).union(lower)
+            lower = per_shard(by_shard(terms, shards), _interpolate, shards if size < order else 0, model_shards)
+        weights.append(settle(lower))
+    per_word = round(math.log(backoff) * _UNITS_PER_NAT) - round(math.log(OPEN_VOCABULARY) * _UNITS_PER_NAT)
+    tasks = _tasks(volume, model_shards // _MAX_SLICES)
+    return Model(union_all(weights).coalesce(tasks), model_shards, per_word)
 
 
 def modified_discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -71,128 +104,252 @@ def modified_discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]
     return discounts if min(discounts) > 0.001 else FALLBACK_DISCOUNTS
 
 
-def score_documents(docs: DataFrame, model: DataFrame, order: int = 3, max_hot_grams: int = 400_000) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: Model, order: int = 3, max_hot_grams: int = 400_000, bytes_per_pass: int = 2**25
+) -> DataFrame:
     """Return per document its key, ``n_words`` and ``log_perplexity`` per word, the end of the text counting as one.
 
-    Single words and repeated n-grams would be hot keys of the join, so up to ``max_hot_grams`` of them (16 bytes each)
-    are broadcast and added up where the text lies. A Bloom filter of at most 32 MB holds back most n-grams that have
-    no partner. The rest are joined to the model's shards. Neither bound changes a score.
+    The most frequent n-grams would be hot keys of the join, so up to ``max_hot_grams`` of them (16 bytes each) are
+    broadcast and added up where the text lies. The rest are joined to the model's shards, in up to 20 passes of at
+    least about ``bytes_per_pass``. Each pass reads ``docs`` again. Neither bound changes a score.
     """
-    frequent = model.where((F.col("size") == 1) | (F.col("occurrences") > 1))
-    hot = frequent.orderBy(F.desc("occurrences"), "gram").limit(max_hot_grams).select("gram", "weight").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (pd.Index(hot["gram"].to_numpy()), np.append(hot["weight"].to_numpy(), 0), _bloom_filter(model))
-    )
-    no_context = model.where(F.col("gram") == _NO_CONTEXT).agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
-    per_word = no_context - round(math.log(OPEN_VOCABULARY) * _UNITS_PER_NAT)
-    probes = keyed(docs).mapInArrow(
-        partial(_probes, order, per_word, shared), f"{KEY_SCHEMA}, gram long, known long, predicted long"
-    )
-    weight = F.sum(F.col("known") + F.coalesce("weight", F.lit(0)))
-    return (
-        probes.join(model.select("gram", "weight"), "gram", "left")
-        .groupBy(*KEY)
-        .agg(
-            (F.max("predicted") - 1).alias("n_words"),
-            (-weight / F.sum("predicted") / _UNITS_PER_NAT).alias("log_perplexity"),
-        )
+    rows = keyed(docs).withColumn("document", F.xxhash64(*KEY))
+    volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = volume // bytes_per_pass + 1
+    slices = min(1 << passes.bit_length() - 1, _MAX_SLICES)
+    groups = min(passes // slices, _MAX_GROUPS)
+    tasks = _tasks(volume, model.shards // _MAX_SLICES)
+    shards = volume // _SCORED_BYTES_PER_SHARD + 1
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_weights(model, max_hot_grams))
+    sums = []
+    for group, number in product(range(groups), range(slices)):
+        texts = rows.where(F.pmod(F.xxhash64("order_id"), groups) == group).select("document", "text")
+        emit = partial(_probes, order, model.per_word, model.shards, shards, hot, slices, number)
+        probes = texts.coalesce(max(tasks, shards)).mapInArrow(emit, PARCELS)
+        weights = model.weights.where(F.floor(F.col("shard") * slices / model.shards) == number)
+        found = per_shard(by_shard(probes.union(weights), tasks), _look_up, shards)
+        sums.append(settle(per_shard(by_shard(found, shards), _add_up, shards)))
+    totals = per_shard(by_shard(union_all(sums).coalesce(shards), shards), _add_up, shards)
+    totals = _as_rows(totals, "document", "weight", "predicted", "rows")
+    return totals.join(rows.select("document", *KEY).distinct(), "document").select(
+        *KEY,
+        (F.expr("predicted DIV rows") - 1).alias("n_words"),
+        (-F.col("weight") / F.col("predicted") / _UNITS_PER_NAT).alias("log_perplexity"),
     )
 
 
-def _adjusted_counts(trusted: DataFrame, order: int) -> DataFrame:
-    """Count the longest n-grams by their occurrences, and shorter ones by the different words that precede them."""
-    columns = [f"{part}{size}" for size in range(1, order + 1) for part in ("gram", "context")]
-    level = (
-        trusted.select(whole_text().alias("text"))
-        .mapInArrow(partial(_training_grams, order), ", ".join(f"{name} long" for name in columns))
-        .withColumn("occurrences", F.lit(1))
-    )
-    levels = []
-    for size in range(order, 0, -1):
-        level = level.groupBy(*columns[: 2 * size]).agg(
-            F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
-        )
-        names = {"gram": f"gram{size}", "context": f"context{size}", "shorter": f"gram{max(size - 1, 1)}"}
-        hashes = [F.col(column).alias(name) for name, column in names.items()]
-        levels.append(level.select(F.lit(size).alias("size"), *hashes, "count", "occurrences"))
-    return union_all(levels)
-
-
-def _discount(counts: DataFrame, order: int) -> Column:
-    """Each n-gram's discount, as a decimal so that sums of them do not depend on their order."""
-    spectrum = counts.where(F.col("count") <= 4).groupBy("size", "count").agg(F.count("*")).collect()
-    discounts = [
-        discount
-        for size in range(1, order + 1)
-        for discount in modified_discounts({count: grams for of_size, count, grams in spectrum if of_size == size})
-    ]
-    position = 3 * (F.col("size") - 1) + F.least("count", F.lit(3)).cast("int") - 1
-    return F.get(F.lit(discounts).cast("array<decimal(8,7)>"), position)
-
-
-def _bloom_filter(model: DataFrame) -> np.ndarray:
-    """Build a filter in which each n-gram sets four bits of one 64-bit word."""
-    size = min(1 << (model.count() // 4).bit_length(), _MAX_FILTER_WORDS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-    filled = model.groupBy(F.col("gram").bitwiseAND(size - 1).cast("int")).agg(F.bit_or(bits)).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words
-
-
-def _passes_filter(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
-    word, passed = words[grams & (len(words) - 1)], 1
-    for shift in _FILTER_SHIFTS:
-        passed = passed & (word >> ((grams >> shift) & 63))
-    return passed.astype(bool)
-
-
-def _grams(column: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Lay the texts out between their marks and hash the n-grams of each size that end at each position.
-
-    Also returns the position of each text's last opening mark, and its number of words.
+def _tasks(text_bytes: int, most: int) -> int:
+    return min(text_bytes // _MIN_TEXT_BYTES_PER_TASK + 1, most)
+
+
+def _counted_levels(texts: DataFrame, order: int, shards: int, passes: int, number: int) -> list[DataFrame]:
+    """Count the longest n-grams by their occurrences, and shorter ones by the different words that precede them.
+
+    Returns the parcels of each size from 1. All but those of single words are brought together by shard.
     """
+    level, levels = texts.mapInArrow(partial(_training_grams, order, shards, passes, number), PARCELS), []
+    for size in range(order, 1, -1):
+        levels.insert(0, by_shard(level, shards))
+        level = per_shard(levels[0], _shorten, size, shards)
+    return [level, *levels]
+
+
+def _estimates(spectrum: np.ndarray, order: int) -> tuple[np.ndarray, int, float]:
+    """Return the discounts by size and count, in whole units, and the total count and back-off mass of single words."""
+    grams, counts = np.zeros((2, order + 1, 8), np.int64)
+    places = spectrum[0].astype(np.int64)
+    grams.flat[places], counts.flat[places] = spectrum[1:].astype(np.int64)
+    discounts = [(0, *modified_discounts(dict(enumerate(of_size)))) for of_size in grams.tolist()]
+    discounts, total = np.rint(np.array(discounts) * _UNITS_PER_COUNT), int(counts[1].sum())
+    freed = grams[1] @ discounts[1].take(np.arange(8), mode="clip") / _UNITS_PER_COUNT
+    return discounts, total, freed / total if total else 1.0
+
+
+def _hot_weights(model: Model, limit: int) -> tuple[pd.Index, np.ndarray]:
+    """Fetch the most used n-grams. Both parts of a weight have the same uses, so they come or stay together."""
+    frequent = model.weights.mapInArrow(_frequent_weights, "gram long, weight long, uses long")
+    uses, parts = (column.to_numpy() for column in frequent.groupBy("uses").count().toArrow().sort_by("uses").columns)
+    too_rare = int(uses[np.cumsum(parts[::-1])[::-1] > limit].max(initial=0))
+    hot = frequent.where(F.col("uses") > too_rare).groupBy("gram").sum("weight").toArrow()
+    return _indexed(*(column.to_numpy().view(np.uint64) for column in hot.columns))
+
+
+def _as_rows(parcels: DataFrame, *names: str) -> DataFrame:
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(table.view(np.int64)), names=names) for table in _tables(batches))
+
+    return parcels.mapInArrow(unpacked, ", ".join(f"{name} long" for name in names))
+
+
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return joined(unpack(parcel) for batch in bounded(batches, "payload") for parcel in batch.to_pylist())
+
+
+def _frequent_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _tables(batches):
+        frequent = table.compress(table[2] > 0, axis=1).view(np.int64)
+        yield pa.record_batch(list(frequent), names=["gram", "weight", "uses"])
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text"):
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"bytes": [batch.nbytes], "texts": [sink.getvalue().to_pybytes()]})
+
+
+def _tokens(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay the texts out between their marks. Also returns where each begins and ends, and its number of words."""
     words, counts = word_hashes(column)
     offsets = offsets_of(counts + order + 1)
     tokens = np.full(offsets[-1], _BEGIN, np.uint64)
     tokens[ranges(offsets[:-1] + order, counts)] = words
     tokens[offsets[1:] - 1] = _END
-    grams = [tokens]
-    while len(grams) < order:
-        grams.append(mix(np.roll(grams[-1], 1) * GOLDEN_RATIO + tokens))
-    return [level.view(np.int64) for level in grams], offsets[:-1] + order - 1, counts
+    return tokens, offsets, counts
 
 
-def _training_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text"):
-        grams, openings, counts = _grams(batch["text"], order)
-        predicted, columns = ranges(openings + 1, counts + 1), {}
-        for size, level in enumerate(grams, 1):
-            columns[f"gram{size}"] = level[predicted]
-            context = grams[size - 2][predicted - 1] if size > 1 else np.full(len(predicted), _NO_CONTEXT)
-            columns[f"context{size}"] = context
-        yield pa.record_batch(columns)
+def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context * GOLDEN_RATIO + word)
+
+
+def _count_table(words: Sequence[np.ndarray], uses: np.ndarray) -> np.ndarray:
+    return np.stack([reduce(_extended, words[1:-1], words[0]), *words[1:], np.ones_like(uses), uses])
+
+
+def _grams_of(counts: np.ndarray) -> np.ndarray:
+    return _extended(counts[0], counts[-3]) if len(counts) > 3 else counts[0]
+
+
+def _merged(tables: Iterator[np.ndarray], size: int) -> np.ndarray:
+    return summed(tables, size + 2, size, _grams_of)
+
+
+def _training_grams(
+    order: int, shards: int, passes: int, number: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def counted(batch: pa.RecordBatch) -> np.ndarray:
+        tokens, offsets, counts = _tokens(batch["text"], order)
+        ends = ranges(offsets[:-1] + order, counts + 1)
+        ends = ends[shard_of(tokens[ends - 1], passes) == number]
+        return _count_table([tokens[ends - back] for back in reversed(range(order))], np.ones(len(ends), np.uint64))
+
+    texts = (part for batch in batches for packed in batch["texts"] for part in pa.ipc.open_stream(packed.as_py()))
+    for table in joined(map(counted, bounded(texts, "text", max_bytes=2**18))):
+        yield from deal(_COUNTS, shards, _merged([table], order))
+
+
+def _census(size: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Return a shard's counts, and their spectrum together with that of longer n-grams which it was handed."""
+    longer = summed(shard.tables(_SPECTRUM), 3)
+    counts = _merged(shard.tables(_COUNTS), size)
+    count, grams = np.unique(counts[-2], return_counts=True)
+    grams = grams.astype(np.uint64)
+    return counts, summed([longer, np.stack([8 * size + np.minimum(count, 5), grams, count * grams])], 3)
+
+
+def _shorten(size: int, shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    counts, spectrum = _census(size, shard)
+    yield from deal(_SPECTRUM, shards, spectrum)
+    yield from deal(_COUNTS, shards, _merged([_count_table(counts[1:size], counts[-1])], size - 1))
+
+
+def _count_words(shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    counts, spectrum = _census(1, shard)
+    yield from deal(_SPECTRUM, shards, spectrum)
+    yield from deal(_COUNTS, shards, counts)
+
+
+def _discounted(count: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return count - discounts[np.minimum(count, 3)] / _UNITS_PER_COUNT
+
+
+def _terms(size: int, discounts: np.ndarray, shards: int, model_shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    """Emit the weights of a shard's contexts, and send each n-gram to the shorter one that it backs off to."""
+    counts = _merged(shard.tables(_COUNTS), size)
+    (contexts, place), (count, uses) = np.unique(counts[0], return_inverse=True), counts[-2:]
+    totals = np.bincount(place, count)
+    backoffs = np.bincount(place, discounts[np.minimum(count, 3)]) / _UNITS_PER_COUNT / totals
+    shorter, own = reduce(_extended, counts[1:size]), _discounted(count, discounts) / totals[place]
+    yield from deal(_TERMS, shards, [shorter, _grams_of(counts), own, backoffs[place], uses])
+    yield from _weights(model_shards, contexts, np.log(backoffs), np.bincount(place, uses).astype(np.uint64))
+
+
+def _weights(model_shards: int, grams: np.ndarray, nats: np.ndarray, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
+    units = np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
+    return deal(_WEIGHTS, model_shards, [grams, units, uses * (uses >= _MIN_HOT_USES)])
+
+
+def _weigh_words(
+    discounts: np.ndarray, total: int, backoff: float, shards: int, model_shards: int, shard: Shard
+) -> Iterator[pa.RecordBatch]:
+    for words, count, uses in joined(shard.tables(_COUNTS)):
+        own, inherited = _discounted(count, discounts) / total, backoff / OPEN_VOCABULARY
+        yield from deal(_PROBABILITIES, shards, [words, own + inherited])
+        yield from _weights(model_shards, words, np.log1p(own / inherited), uses)
+
+
+def _interpolate(shards: int, model_shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    """Emit the gains of n-grams and, if there are ``shards`` of longer ones that need them, their probabilities."""
+    known, lower = summed(shard.tables(_PROBABILITIES), 2)
+    for shorter, grams, own, backoff, uses in joined(shard.tables(_TERMS)):
+        own, inherited = own.view(float), backoff.view(float) * lower.view(float)[np.searchsorted(known, shorter)]
+        if shards:
+            yield from deal(_PROBABILITIES, shards, [grams, own + inherited])
+        yield from _weights(model_shards, grams, np.log1p(own / inherited), uses)
+    yield from shard.unopened(_WEIGHTS)
+
+
+def _indexed(grams: np.ndarray, weights: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """An n-gram that is not in the index has the place -1, where the weight is 0."""
+    return pd.Index(grams), np.append(weights, np.uint64(0))
+
+
+def _sum_table(documents: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    starts = np.flatnonzero(changes(documents))
+    return np.vstack([documents[starts], np.add.reduceat(weights, starts), np.zeros((2, len(starts)), np.uint64)])
 
 
 def _probes(
-    order: int, per_word: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+    order: int,
+    per_word: int,
+    model_shards: int,
+    shards: int,
+    hot: Broadcast,
+    slices: int,
+    number: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Emit per text one row with the weight that is known here, and one row per n-gram still to be looked up."""
-    hot_grams, hot_weights, filter_words = shared.value
-    for batch in bounded(batches, "text", max_bytes=2**19):
-        levels, openings, counts = _grams(batch["text"], order)
-        positions = ranges(openings, counts + 2)
-        grams = np.column_stack([level[positions] for level in levels]).ravel()
-        offsets, hot = offsets_of((counts + 2) * order), hot_grams.get_indexer(grams)
-        wanted = (hot < 0) & _passes_filter(grams, filter_words)
-        # The longest n-gram of opening marks is in no model. Its row carries the sums, under a key that spreads.
-        carriers = offsets[:-1] + order - 1
-        wanted[carriers] = True
-        grams[carriers] = mix(batch["order_id"].to_numpy() ^ batch["text_hash"].to_numpy()).view(np.int64)
-        rows = np.flatnonzero(wanted)
-        known, predicted = np.zeros((2, len(rows)), np.int64)
-        carrier_rows = np.searchsorted(rows, carriers)
-        known[carrier_rows] = np.add.reduceat(hot_weights[hot], offsets[:-1]) + per_word * (counts + 1)
-        predicted[carrier_rows] = counts + 1
-        keys = keys_at(batch, owners(np.diff(np.searchsorted(rows, offsets))))
-        yield pa.record_batch(keys | {"gram": grams[rows], "known": known, "predicted": predicted})
+    """For one slice of the model, emit the weight that is known here and the n-grams still to be looked up."""
+    (hot_grams, hot_weights), sums = hot.value, []
+
+    def wanted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        tokens, offsets, counts = _tokens(batch["text"], order)
+        documents, grams = batch["document"].to_numpy(), tokens
+        if number == 0:
+            sums.append(np.stack([documents, per_word * (counts + 1), counts + 1, counts >= 0]).view(np.uint64))
+        holders, counted = np.repeat(documents.view(np.uint64), np.diff(offsets)), np.ones(len(tokens), bool)
+        counted[offsets[:-1, None] + np.arange(order - 1)] = False
+        for size in range(1, order + 1):
+            grams = _extended(np.roll(grams, 1), tokens) if size > 1 else grams
+            ends = np.flatnonzero(counted & (shard_of(grams, slices) == number))
+            yield np.stack([holders[ends], grams[ends]])
+
+    for probes in joined(chain.from_iterable(map(wanted, bounded(batches, "text", max_bytes=2**18)))):
+        probes = probes.take(np.argsort(probes[0], kind="stable"), axis=1)
+        places = hot_grams.get_indexer(probes[1])
+        yield from deal(_PROBES, model_shards, probes.compress(places < 0, axis=1), by=1)
+        yield from deal(_SUMS, shards, summed([*sums, _sum_table(probes[0], hot_weights[places])], 4))
+        sums.clear()
+    yield from deal(_SUMS, shards, summed(sums, 4))
+
+
+def _look_up(shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    grams, weights = _indexed(*summed((table[:2] for table in shard.tables(_WEIGHTS)), 2))
+    found = (_sum_table(table[0], weights[grams.get_indexer(table[1])]) for table in joined(shard.tables(_PROBES)))
+    for sums in joined(chain(shard.tables(_SUMS), found)):
+        yield from deal(_SUMS, shards, summed([sums.compress(sums[1:].any(axis=0), axis=1)], 4))
+
+
+def _add_up(shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    return deal(_SUMS, shards, summed(shard.tables(_SUMS), 4))

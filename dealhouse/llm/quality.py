@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.llm.documents import KEY, key_columns, keyed, settle, training_sample
 from dealhouse.llm.kneser_ney import score_documents, train_model
-from dealhouse.operators.joins import lookup
+from dealhouse.operators.joins import lookup, prune_to
 
 _STEPS_PER_NAT = 100
 
@@ -38,8 +38,8 @@ def classify_quality(
     trusted_ids = trusted_ids.select("doc_id").distinct()
     learners = trusted_ids.where(F.xxhash64("doc_id") < 0)
     if max_training_documents is None:
-        sample = settle(keyed(docs.join(learners, "doc_id", "semi")).distinct())
-        learned = sample.select("text_hash").distinct()
+        sample = keyed(prune_to(docs, learners).join(learners, "doc_id", "semi")).distinct()
+        learned = docs.select("doc_id", *key_columns()).join(learners, "doc_id", "semi").select("text_hash").distinct()
     else:
         sample = settle(training_sample(docs, learners, max_training_documents, max_training_bytes))
         learned = F.broadcast(sample.select("text_hash"))

@@ -88,6 +88,21 @@ def test_scores_equal_the_textbook_model_whatever_is_broadcast(spark, order, hot
         )
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_a_model_learned_and_applied_in_passes_is_compact_and_scores_like_the_textbook(spark, order):
+    trusted = [prose(400, seed) for seed in range(100)]
+    texts = [*trusted[:3], *(prose(200, seed) for seed in range(100, 103)), "la " * 500, ""]
+    model = train_model(documents(spark, enumerate(trusted)), order, bytes_per_pass=sum(map(len, trusted)) * 2 // 3)
+    stored, weights = model.weights.selectExpr("sum(length(payload))", "sum(length)").first()
+    assert stored < 12 * weights
+
+    bytes_per_pass = sum(map(len, texts)) // (8 if order == 2 else 2)
+    scores = score_documents(documents(spark, enumerate(texts)), model, order, 20, bytes_per_pass)
+    assert [row.log_perplexity for row in sorted(scores.collect())] == pytest.approx(
+        list(map(TextbookModel(trusted, order).log_perplexity, texts)), abs=1e-4
+    )
+
+
 @pytest.mark.parametrize(
     "bounds", [{}, {"max_training_documents": 4000}, {"max_training_documents": None, "max_training_bytes": 0}]
 )
