@@ -9,11 +9,12 @@
    Neighbourhoods are verified in tiles of bounded size, which emit at most one link per member.
 4. If a neighbourhood needs several tiles and is not yet one group, its members outside the largest group are
    compared with all the others, tile by tile. No link is lost, and a crowd of near copies never meets pair by pair.
+   These tiles hold only the members' changes to their common template, so no text is copied or shingled per tile.
 
 Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -25,12 +26,15 @@ from xxhash import xxh3_128_digest
 
 from dealhouse.llm.arrays import bounded, changes, list_column, offsets_of, owners, whole_groups
 from dealhouse.llm.components import connected_components
+from dealhouse.llm.crowds import as_changes, intersection_sizes, links_between, merge_crowd
 from dealhouse.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, settle
 from dealhouse.llm.parity_sketch import Similarity, Tile, band_sketches
 from dealhouse.operators.joins import lookup
 
 _NODE = f"struct<{KEY_SCHEMA}>"
 _SKETCH = "struct<band long, slack long, cells array<long>>"
+# A tile of changes holds so many times the documents of a tile of texts.
+_CROWD_FACTOR = 8
 
 
 def group_near_duplicates(
@@ -56,9 +60,9 @@ def group_near_duplicates(
     firsts = suspects.groupBy("set_hash").agg(F.min(F.struct(*KEY)).alias("node")).select("set_hash", "node.*")
     nodes = settle(rows.join(firsts, KEY).distinct())
     members = settle(_neighbourhoods(nodes, similarity).join(nodes.select(_node(), "set_hash", "text"), "node"))
-    parts = F.ceil(F.greatest(F.count("*") / tile_documents, F.sum(F.octet_length("text")) / tile_bytes))
-    sizes = settle(members.groupBy("hub").agg(parts.alias("parts")).where(F.col("parts") > 1))
-    groups = nodes.select("set_hash", _node()).join(_roots(members, sizes, similarity), "node", "left")
+    sizes = settle(_parts(members, "text", tile_documents, tile_bytes).where(F.col("parts") > 1))
+    crowds = _crowds(members, sizes, similarity, _CROWD_FACTOR * tile_documents, tile_bytes) if sizes.count() else None
+    groups = nodes.select("set_hash", _node()).join(_roots(members, sizes, crowds, similarity), "node", "left")
     grouped = profiles.join(groups.select("set_hash", F.coalesce("root", "node").alias("root")), "set_hash", "left")
     root = F.coalesce("root", F.struct(*KEY))
     columns = [
@@ -69,7 +73,7 @@ def group_near_duplicates(
         (root == F.struct(*KEY)).alias("is_first"),
     ]
     if count_links:
-        grouped = lookup(grouped, _link_counts(suspects, members, sizes, similarity), ["set_hash"])
+        grouped = lookup(grouped, _link_counts(suspects, members, sizes, crowds, similarity), ["set_hash"])
         columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return grouped.select(*columns)
 
@@ -130,18 +134,32 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(chosen, hubs.where(F.col("members") > 1), ["cell"], "inner").select("hub", _node()).distinct()
 
 
-def _roots(members: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+def _parts(members: DataFrame, column: str, tile_documents: int, tile_bytes: int) -> DataFrame:
+    parts = F.ceil(F.greatest(F.count("*") / tile_documents, F.sum(F.octet_length(column)) / tile_bytes))
+    return members.groupBy("hub").agg(parts.alias("parts"))
+
+
+def _crowds(
+    members: DataFrame, sizes: DataFrame, similarity: Similarity, tile_documents: int, tile_bytes: int
+) -> DataFrame:
+    """Return the members of the split hubs as changes to a template, with the ``parts`` that these need."""
+    split = members.join(sizes, "hub")
+    crowds = settle(as_changes(split.drop("parts"), split.where(_part(F.col("parts")) == 0), similarity))
+    return crowds.join(settle(_parts(crowds, "changes", tile_documents, tile_bytes)), "hub")
+
+
+def _roots(members: DataFrame, sizes: DataFrame, crowds: DataFrame | None, similarity: Similarity) -> DataFrame:
     """Return each linked ``node`` with its ``root``. ``sizes`` has the ``parts`` of the hubs that need several."""
     # A split neighbourhood is dealt twice, in different ways, so that links chain up across its tiles.
     deals = F.when(F.col("parts").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
     tiles = members.join(sizes, "hub", "left").withColumn("deal", F.explode(deals))
     tile = F.xxhash64("hub", "deal", _part(F.coalesce("parts", F.lit(1)), "deal"))
     tiles = tiles.select(tile.alias("tile"), "node", F.lit(True).alias("seeks"), "text")
-    roots = connected_components(_links(tiles, similarity))
-    if sizes.count() == 0:
+    roots = connected_components(_links(tiles, similarity, _merge_texts, "text"))
+    if crowds is None:
         return roots
-    split = members.join(sizes, "hub").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    further = _links(_outsider_tiles(settle(split)), similarity)
+    split = crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    further = _links(_outsider_tiles(settle(split)), similarity, merge_crowd, "changes")
     return connected_components(roots.union(further)) if further.count() else roots
 
 
@@ -165,26 +183,34 @@ def _outsider_tiles(members: DataFrame) -> DataFrame:
     sought = F.transform(F.sequence(F.lit(0), outer_parts - 1), lambda row: seat(row, _part(parts), False))
     seeking = F.transform(F.sequence(F.lit(0), parts - 1), lambda column: seat(_part(outer_parts), column, True))
     seats = F.when(F.col("root") == F.col("largest"), sought).otherwise(F.concat(sought, seeking))
-    return members.select(F.inline(seats), F.col("root").alias("node"), "text")
+    return members.select(F.inline(seats), F.col("root").alias("node"), "size", "changes")
 
 
-def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify tiles of ``text``, and return links between the ``node`` values that their rows stand for."""
-    ordered = _by_tile(tiles.select("tile", "node.*", "seeks", "text"), *KEY)
-    return settle(ordered.mapInArrow(partial(_verify, similarity), f"node {_NODE}, root {_NODE}"))
+def _links(tiles: DataFrame, similarity: Similarity, merge: Callable, content: str) -> DataFrame:
+    """Verify each tile's ``content`` by ``merge``; return links between the ``node`` values that its rows stand for."""
+    ordered = _by_tile(tiles.select("*", "node.*").drop("node"), *KEY)
+    return settle(ordered.mapInArrow(partial(_verify, similarity, merge, content), f"node {_NODE}, root {_NODE}"))
 
 
-def _link_counts(suspects: DataFrame, members: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_counts(
+    suspects: DataFrame, members: DataFrame, sizes: DataFrame, crowds: DataFrame | None, similarity: Similarity
+) -> DataFrame:
     """Return ``n_links`` per ``set_hash``. Any two parts of a hub meet in a tile; a pair counts at its least hub."""
     copies = suspects.groupBy("set_hash").agg(F.count_distinct(*KEY).alias("copies"))
-    hubs = members.groupBy("set_hash").agg(F.collect_list("hub").alias("hubs"))
-    parts = F.coalesce("parts", F.lit(1))
-    seats = members.join(hubs.join(copies, "set_hash"), "set_hash").join(sizes, "hub", "left")
-    seats = seats.withColumn("part", _part(parts)).withColumn("meets", F.explode(F.sequence(F.lit(0), parts - 1)))
+    hubs = members.groupBy("set_hash").agg(F.collect_list("hub").alias("hubs")).join(copies, "set_hash")
+    parts = F.col("parts")
     tile = F.xxhash64("hub", F.least("part", "meets"), F.greatest("part", "meets")).alias("tile")
     lesser_hubs = F.filter("hubs", lambda hub: hub < F.col("hub")).alias("lesser_hubs")
-    tiles = _by_tile(seats.select(tile, "set_hash", "copies", "part", "meets", lesser_hubs, "text"))
-    near = tiles.mapInArrow(partial(_count, similarity), "set_hash binary, n_links long")
+
+    def counted(rows: DataFrame, count: Callable, content: str, *further: str) -> DataFrame:
+        seats = rows.join(hubs, "set_hash").withColumn("part", _part(parts))
+        seats = seats.withColumn("meets", F.explode(F.sequence(F.lit(0), parts - 1)))
+        tiles = _by_tile(seats.select(tile, "set_hash", "copies", "part", "meets", lesser_hubs, content, *further))
+        return tiles.mapInArrow(partial(_count, similarity, count, content), "set_hash binary, n_links long")
+
+    near = counted(members.join(sizes, "hub", "anti").withColumn("parts", F.lit(1)), _count_in_tile, "text")
+    if crowds is not None:
+        near = near.union(counted(crowds, _count_in_crowd, "changes", "size"))
     equal = copies.select("set_hash", F.col("copies") - 1)
     return near.union(equal).groupBy("set_hash").agg(F.sum("n_links").alias("n_links"))
 
@@ -208,23 +234,31 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({name: batch[name] for name in KEY} | columns)
 
 
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(bounded(batches, "text"), "tile"):
+def _merge_texts(tile: pa.RecordBatch, similarity: Similarity, known: np.ndarray, seeks: np.ndarray) -> np.ndarray:
+    return Tile(tile["text"], similarity).merge_groups(known, seeks)
+
+
+def _verify(
+    similarity: Similarity, merge: Callable, content: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(bounded(batches, content), "tile"):
         tile, seeks = batch["tile"].to_numpy(), batch["seeks"].to_numpy(zero_copy_only=False)
         new_node = changes(tile, *(batch[name].to_numpy() for name in KEY))
         first_row = np.flatnonzero(new_node)[np.cumsum(new_node) - 1]
         bounds, root_row = np.append(np.flatnonzero(changes(tile)), len(tile)), first_row.copy()
         for start, end in pairwise(bounds):
-            sets = Tile(batch["text"][start:end], similarity)
-            root_row[start:end] = start + sets.merge_groups(first_row[start:end] - start, seeks[start:end])
+            known = first_row[start:end] - start
+            root_row[start:end] = start + merge(batch[start:end], similarity, known, seeks[start:end])
         linked, nodes = np.flatnonzero(new_node & (root_row != first_row)), batch.select(KEY).to_struct_array()
         yield pa.record_batch({"node": nodes.take(linked), "root": nodes.take(root_row[linked])})
 
 
-def _count(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(bounded(batches, "text"), "tile"):
+def _count(
+    similarity: Similarity, count: Callable, content: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(bounded(batches, content), "tile"):
         bounds = np.append(np.flatnonzero(changes(batch["tile"].to_numpy())), len(batch))
-        links = np.concatenate([_count_in_tile(batch[start:end], similarity) for start, end in pairwise(bounds)])
+        links = np.concatenate([count(batch[start:end], similarity) for start, end in pairwise(bounds)])
         yield pa.record_batch({"set_hash": batch["set_hash"], "n_links": links}).filter(links > 0)
 
 
@@ -240,3 +274,19 @@ def _count_in_tile(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
         links[row] += copies[partners].sum()
         links[partners] += copies[row]
     return links
+
+
+def _count_in_crowd(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    copies, part, meets = (tile[name].to_numpy() for name in ("copies", "part", "meets"))
+    left, right = np.flatnonzero(part <= meets), np.flatnonzero(part >= meets)
+    sides, links = (tile.take(left), tile.take(right)), np.zeros(len(tile), np.int64)
+    hubs = (side["lesser_hubs"] for side in sides)
+    hubs = [(own.flatten().to_numpy(), offsets_of(own.value_lengths().to_numpy())) for own in hubs]
+    linked = intersection_sizes(*hubs) == 0
+    if part[0] == meets[0]:
+        linked = np.triu(linked, 1)
+    if linked.any():
+        linked &= links_between(*sides, similarity)
+        links[left] += np.einsum("ij,j->i", linked, copies[right])
+        links[right] += np.einsum("ij,i->j", linked, copies[left])
+    return links

@@ -115,12 +115,17 @@ class Tile:
             untried[row] = False
             partners = self.partners(row, untried & (groups != groups[row]))
             if len(partners):
-                linked, merged = groups[np.append(partners, row)], np.zeros(len(groups), bool)
-                merged[linked] = True
-                groups[merged[groups]] = linked.min()
+                merge_linked(groups, np.append(partners, row))
         return groups
 
 
+def merge_linked(groups: np.ndarray, rows: np.ndarray) -> None:
+    """Give all members of the ``groups`` of these ``rows`` the least of their group numbers."""
+    linked, merged = groups[rows], np.zeros(len(groups), bool)
+    merged[linked] = True
+    groups[merged[groups]] = linked.min()
+
+
 def _bit_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sketch all sets with one width, about four bits per shingle of the average set."""
     words = int(sizes.mean()) // 16 + 1

@@ -13,9 +13,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dealhouse.llm import queries
+from dealhouse.llm import near_duplicates, queries
 from dealhouse.llm.arrays import bounded, whole_groups, word_hashes
 from dealhouse.llm.components import connected_components
+from dealhouse.llm.crowds import intersection_sizes
 from dealhouse.llm.near_duplicates import group_near_duplicates
 from dealhouse.llm.parity_sketch import Similarity, band_sketches
 from dealhouse.llm.repeats import remove_repeats
@@ -122,6 +123,34 @@ def test_groups_and_link_counts_equal_those_of_comparing_all_pairs(spark, simila
     assert result.where("is_first != (doc_id <=> component_id)").collect() == []
 
 
+def test_pages_of_one_template_are_compared_exactly_without_copying_their_texts_to_every_tile(spark, monkeypatch):
+    template, similarity = prose(200, 7), Similarity(4, 85)
+    records = [(number, edited(template, 1 + number % 4, number)) for number in range(150)]
+    by_tile, shipped = near_duplicates._by_tile, []
+
+    def watched(tiles, *order):
+        shipped.extend([tiles] if "text" in tiles.columns else [])
+        return by_tile(tiles, *order)
+
+    monkeypatch.setattr(near_duplicates, "_by_tile", watched)
+    result = materialize(group_near_duplicates(documents(spark, records), similarity, 4, count_links=True))
+    assert bag(result, "doc_id", "n_shingles", "component_id") == plain_groups(records, similarity)
+    assert bag(result, "doc_id", "n_links") == plain_link_counts(records, similarity)
+    first_deal, *later = (tiles.count() for tiles in shipped)
+    assert sum(later) <= first_deal
+
+
+@pytest.mark.parametrize("rows, columns", [(0, 3), (3, 0), (4, 5), (90, 70)])
+def test_intersection_sizes_count_rare_and_common_values(rows, columns):
+    draw = random.Random(rows)
+    sets = [{*draw.sample(range(9), 4), *draw.sample(range(5000), draw.randrange(300))} for _ in range(rows + columns)]
+    left, right = (
+        (np.array([value for own in side for value in own], int), np.cumsum([0, *map(len, side)]))
+        for side in (sets[:rows], sets[rows:])
+    )
+    assert intersection_sizes(left, right).tolist() == [[len(a & b) for b in sets[rows:]] for a in sets[:rows]]
+
+
 def test_a_long_shuffled_path_is_one_component(spark):
     nodes = random.Random(1).sample(range(10, 1000), 60)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (1, 2), (2, 1), (3, 3)], "a long, b long").coalesce(2)
