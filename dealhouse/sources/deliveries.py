@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.parsing import extract_date
 from dealhouse.operators.sizing import spread
-from dealhouse.session import materialize, new_folder
+from dealhouse.session import limit_listing_tasks, materialize, new_folder
 from dealhouse.sources.locations import NO_AGE_LIMIT, Location, arrow_file_system
 
 _ENTRIES = "name string, size long"
@@ -58,6 +58,7 @@ class DeliveryFolder:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Return arriving files of any age as a stream, except the ``overlooked``. They must be moved in complete."""
+        limit_listing_tasks(self.spark)
         root = Location(self.spark, self.path)
         root.make_folder()
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)

@@ -237,3 +237,19 @@ def test_compacting_the_ledgers_changes_no_result(spark, stream_store, awkward_d
     assert stream_store.table("counted_wins").live_writes()[0].mode == "replace"
     daily = run_sql(awkward_dir, sql_definition(queries.stream_daily_won_value))
     assert_same_result(stream_store.read("daily_won_value"), daily)
+
+
+def test_any_session_lists_a_streamed_folder_without_a_task_per_desk(spark, tmp_path):
+    context, session = spark.sparkContext, spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    for desk in range(40 + context.defaultParallelism):
+        (tmp_path / f"desk_{desk}").mkdir()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        DeliveryFolder(session, str(tmp_path)).stream()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
