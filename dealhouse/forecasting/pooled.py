@@ -9,46 +9,79 @@ from pyspark.sql import functions as F
 
 from dealhouse.forecasting.fitting import floor_at_zero
 from dealhouse.forecasting.series import daily_totals
-from dealhouse.functions.dates import model_features
+from dealhouse.functions.dates import day_range, model_features
 from dealhouse.functions.deals import is_win
 from dealhouse.operators.gaps import fill_gaps
+from dealhouse.operators.joins import lookup
+from dealhouse.operators.numbering import number_rows
 from dealhouse.session import materialize
 
 # Shallower and slower than the per-series trees, with large leaves: a split here must hold for many series.
 SETTINGS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.05, "maxBins": 256, "minWeightFractionPerNode": 0.001}
 _FEATURES = ["series_mean", "day", "month", "weekday"]
-_MIN_DAYS_PER_TASK = 20_000
+_CELLS_PER_TASK = 60_000
 
 
 def pooled_holdout_forecast(deals: DataFrame, keys: Sequence[str], held_out_days: int = 28) -> DataFrame:
     """Train on all series up to their shared last ``held_out_days``, and give ``y`` and ``yhat`` for those days.
 
-    The features are the calendar and ``series_mean``, the series' mean over its training days. Under squared error,
-    days with equal features matter only through their number and their mean, so a series gives the trees at most one
-    weighted row per calendar cell, however long it is.
+    The features are the calendar and ``series_mean``, the series' mean over its training days. MLlib's trees split a
+    feature only between its ``maxBins`` quantiles, and under squared error the days that no split can part matter only
+    through their number and their mean. All training days are therefore summed into one weighted row per quantile
+    and calendar cell before boosting, whose cost then does not grow with the number or the length of the series.
     """
     last_win = F.lit(deals.where(is_win()).agg(F.max("won_time")).first()[0]).cast("date")
-    is_training = F.col("ds") <= F.date_sub(last_win, held_out_days)
-    days = materialize(_featured_days(daily_totals(deals, keys), keys, is_training, last_win))
-    held_out, training_days = days.where(~is_training), days.where(is_training).count()
-    if not training_days:
+    cutoff = F.date_sub(last_win, max(held_out_days, 0))
+    daily = materialize(_with_series_mean(daily_totals(deals, keys), keys, cutoff))
+    held_out = _held_out_days(daily, keys, cutoff, last_win)
+    if daily.isEmpty():
         return held_out.select(*keys, "ds", "series_mean", "y", F.lit(0.0).alias("yhat"))
 
-    mean = (F.sum("total") / F.count("*")).cast("double")
-    most_tasks = int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(training_days // _MIN_DAYS_PER_TASK + 1, most_tasks)
-    cells = days.where(is_training).repartition(tasks, *_FEATURES).groupBy(*_FEATURES)
-    cells = cells.agg(mean.alias("label"), F.count("*").cast("double").alias("weight")).sortWithinPartitions(*_FEATURES)
+    cells = materialize(_training_cells(daily, cutoff))
+    cells = cells.repartition(cells.count() // _CELLS_PER_TASK + 1, *_FEATURES).sortWithinPartitions(*_FEATURES)
     assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform
     model = GBTRegressor(weightCol="weight", seed=0, **SETTINGS).fit(assemble(materialize(cells)))
     predicted = model.transform(assemble(held_out))
     return predicted.select(*keys, "ds", "series_mean", "y", floor_at_zero(F.col("prediction")).alias("yhat"))
 
 
-def _featured_days(daily: DataFrame, keys: Sequence[str], is_training: Column, last_day: Column) -> DataFrame:
-    """Return every day through ``last_day`` of the series that have training days, with its features."""
+def _with_series_mean(daily: DataFrame, keys: Sequence[str], cutoff: Column) -> DataFrame:
+    """Keep the series that begin by ``cutoff``. Add their mean through that day, and mark the day that ``opens`` it."""
     whole_series = Window.partitionBy(*keys)
-    training_sum = F.sum(F.when(is_training, F.col("total"))).over(whole_series).cast("double")
-    days = fill_gaps(daily, keys, "ds", ["total"], end=last_day)
-    days = days.withColumn("series_mean", F.try_divide(training_sum, F.count_if(is_training).over(whole_series)))
-    return days.dropna(subset="series_mean").withColumns({"y": F.col("total").cast("double"), **model_features("ds")})
+    training_sum = F.sum(F.when(F.col("ds") <= cutoff, F.col("total"))).over(whole_series).cast("double")
+    first_day = F.min("ds").over(whole_series)
+    mean = F.try_divide(training_sum, F.datediff(cutoff, first_day) + 1)
+    return daily.withColumns({"series_mean": mean, "opens": F.col("ds") == first_day}).dropna(subset="series_mean")
+
+
+def _held_out_days(daily: DataFrame, keys: Sequence[str], cutoff: Column, last_day: Column) -> DataFrame:
+    """Return every series' days after ``cutoff`` through ``last_day``, with their features."""
+    known = daily.where("opens").withColumn("ds", cutoff).union(daily.where(F.col("ds") > cutoff))
+    days = fill_gaps(known, keys, "ds", ["total"], end=last_day).where(F.col("ds") > cutoff)
+    return days.withColumns({"y": F.col("total").cast("double"), **model_features("ds")})
+
+
+def _training_cells(daily: DataFrame, cutoff: Column) -> DataFrame:
+    """Return the features, mean ``label`` and ``weight`` in days of each quantile's calendar cells.
+
+    A quantile stands under its least mean. Days without wins are not written out for each series: on any day, a
+    quantile has one training day for each of its series that has begun.
+    """
+    means = number_rows(daily.where("opens").select("series_mean").distinct(), ["series_mean"], "rank")
+    quantile = F.floor((F.col("rank") - 1) * SETTINGS["maxBins"] / means.count()).alias("quantile")
+    wins = daily.where(F.col("ds") <= cutoff).select("series_mean", "ds", "total", "opens")
+    days = (
+        lookup(wins, means.select("series_mean", quantile), ["series_mean"], "inner")
+        .groupBy("quantile", "ds")
+        .agg(F.sum("total").alias("total"), F.count_if("opens").alias("opened"), F.min("series_mean").alias("least"))
+    )
+    same_quantile = Window.partitionBy("quantile")
+    days = fill_gaps(days, ["quantile"], "ds", ["total", "opened"], end=cutoff).withColumns(
+        {
+            "series": F.sum("opened").over(same_quantile.orderBy("ds")),
+            "series_mean": F.min("least").over(same_quantile),
+            **model_features("ds"),
+        }
+    )
+    mean = (F.sum("total") / F.sum("series")).cast("double")
+    return days.groupBy(*_FEATURES).agg(mean.alias("label"), F.sum("series").cast("double").alias("weight"))

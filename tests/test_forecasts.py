@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dealhouse.forecasting import queries
+from dealhouse.forecasting import pooled, queries
 from dealhouse.forecasting.models import additive
 from tests.support.compare import assert_same_result, run_sql
 from tests.support.tables import write_snapshot
@@ -298,6 +298,21 @@ def test_pooled_trees_score_every_owner_with_history(spark, request, tables):
     assert result.yhat.notna().all() and result.yhat.min() >= 0
 
 
+def test_pooled_trees_learn_from_every_day_of_many_series_in_a_bounded_number_of_rows(spark, monkeypatch):
+    def stop_with_totals(self, cells):
+        raise RuntimeError(*cells.selectExpr("count(*)", "sum(weight)", "sum(weight * label)").first())
+
+    monkeypatch.setattr(pooled.GBTRegressor, "fit", stop_with_totals)
+    wins = [(owner, LAST_DAY - timedelta(28 + owner % 10), Decimal(1000 + owner)) for owner in range(3000)]
+    deals = spark.createDataFrame([*wins, (0, LAST_DAY, Decimal(5))], "owner long, won_time date, deal_value decimal")
+    with pytest.raises(RuntimeError) as stopped:
+        pooled.pooled_holdout_forecast(deals, ["owner"])
+    cells, days, value = stopped.value.args
+    assert cells <= 10 * pooled.SETTINGS["maxBins"]
+    assert days == sum(1 + owner % 10 for owner in range(3000))
+    assert value == pytest.approx(sum(range(1000, 4000)))
+
+
 def test_pooled_trees_beat_predicting_nothing(spark, large_dir):
     result = queries.pooled_trees_forecast(spark, large_dir).toArrow().to_pandas()
     assert 0.5 < result.yhat.sum() / result.y.sum() < 2
