@@ -1,9 +1,13 @@
 """Views of the staging log that the loads build on, and its upkeep."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.text import split_list, strip_white_space
+from dealhouse.operators.sizing import spread
 from dealhouse.operators.versions import daily_versions
 from dealhouse.schemas import EXTRACT, EXTRACT_COLUMNS, MONEY, TEXT, TIME, WHOLE
 from dealhouse.sources.store import Store
@@ -31,23 +35,14 @@ def profile_columns(staged: DataFrame) -> DataFrame:
     """Count the nulls, blanks and exact distinct values of each extract column on each ingestion date.
 
     All columns share one scan and one shuffle. Each value travels in the slot for its type, so nothing is
-    formatted as text, and the shuffle is by value, so a large date is spread over all tasks.
+    formatted as text, and the shuffle is by value, so a large date is spread over all tasks. A reading task
+    holds the values of one batch at a time, and the number of counting tasks grows with the input.
     """
-    cells = [
-        F.struct(
-            F.lit(index).alias("column_no"),
-            *(
-                (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-                for kind, slot in _VALUE_SLOTS.items()
-            ),
-        )
-        for index, field in enumerate(EXTRACT)
-    ]
-    values = (
-        staged.select("ingestion_date", F.inline(F.array(*cells)))
-        .groupBy("ingestion_date", "column_no", *_VALUE_SLOTS.values())
-        .count()
-    )
+    slots = ", ".join(f"`{slot}` {kind.simpleString()}" for kind, slot in _VALUE_SLOTS.items())
+    day, keys = staged.schema["ingestion_date"].simpleString(), ["ingestion_date", "column_no", *_VALUE_SLOTS.values()]
+    rows = staged.select("ingestion_date", *(F.col(field.name).cast(field.dataType) for field in EXTRACT))
+    counts = rows.mapInArrow(_count_values, f"struct<{day}, column_no int, {slots}, count long>")
+    values = spread(counts, *keys).groupBy(*keys).agg(F.sum("count").alias("count"))
     is_set = F.greatest(*map(F.isnotnull, _VALUE_SLOTS.values()))
     is_text = F.col("column_no").isin([index for index, field in enumerate(EXTRACT) if field.dataType == TEXT])
     columns = values.groupBy("ingestion_date", "column_no").agg(
@@ -61,6 +56,18 @@ def profile_columns(staged: DataFrame) -> DataFrame:
     return columns.drop("column_no")
 
 
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in map(pa.table, batches):
+        types = {field.dataType: table[field.name].type for field in EXTRACT}
+        for index, field in enumerate(EXTRACT):
+            counted = table.group_by(["ingestion_date", field.name], use_threads=False).aggregate([([], "count_all")])
+            slots = {slot: pa.nulls(len(counted), types[kind]) for kind, slot in _VALUE_SLOTS.items()}
+            slots[_VALUE_SLOTS[field.dataType]] = counted[field.name]
+            column_no = pa.repeat(pa.scalar(index, pa.int32()), len(counted))
+            place = {"ingestion_date": counted["ingestion_date"], "column_no": column_no}
+            yield from pa.table(place | slots | {"count": counted["count_all"]}).to_batches()
+
+
 def remove_copies(store: Store) -> DataFrame:
     """Rewrite staging with each row once, and report per date what is left.
 

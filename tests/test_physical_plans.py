@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealhouse.forecasting import queries as forecasting
 from dealhouse.forecasting.fitting import forecast_with_fallback
 from dealhouse.forecasting.series import daily_totals, pack_series, sorted_won_deals
+from dealhouse.ingest.staging import profile_columns
 from dealhouse.maintenance.history import organization_versions
 from dealhouse.operators import joins
 from dealhouse.operators.numbering import number_rows
@@ -131,3 +132,9 @@ def test_one_huge_day_is_spread_over_all_tasks_when_numbering_and_sorting(skewed
     assert largest_share(number_rows(skewed, ["day", "id"], "number")) < 0.1
     facts = skewed.selectExpr("id AS deal_id_sk_pk", "day AS won_time", "key AS deal_value")
     assert largest_share(sorted_won_deals(facts)) < 0.1
+
+
+def test_the_staging_profile_gathers_values_only_after_spreading_them_over_tasks(spark, awkward_dir):
+    profile = profile_columns(spark.read.parquet(f"{awkward_dir}/staging_deals.parquet"))
+    reading = profile._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "REPARTITION_BY_NUM" in reading and "Aggregate" not in reading
