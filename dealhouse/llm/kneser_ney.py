@@ -12,7 +12,7 @@ in several passes, each of which frees its shuffle files. Neither shards nor pas
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import chain, product
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.llm.arrays import GOLDEN_RATIO, bounded, changes, mix, offsets_of, ranges, word_hashes
+from dealhouse.llm.arrays import GOLDEN_RATIO, bounded, changes, offsets_of, ranges, word_hashes
 from dealhouse.llm.documents import KEY, keyed, settle, whole_text
-from dealhouse.llm.parcels import PARCELS, Shard, by_shard, deal, joined, per_shard, shard_of, summed, unpack
+from dealhouse.llm.parcels import (
+    PARCELS,
+    Shard,
+    by_shard,
+    compressed,
+    deal,
+    deal_runs,
+    expanded,
+    in_shards,
+    joined,
+    per_shard,
+    shard_of,
+    summed,
+    unpack,
+)
 from dealhouse.operators.joins import union_all
 
 # Reserved hashes: the marks before and after a text.
@@ -38,19 +52,20 @@ _UNITS_PER_COUNT = 1e7
 _MIN_TEXT_BYTES_PER_TASK = 2**21
 _TEXT_BYTES_PER_SHARD = 6 * 2**20
 _SCORED_BYTES_PER_SHARD = 2**29
-_MAX_TRAINING_PASSES = 12
-# A scoring pass looks up one group of the documents in one slice of the model.
-_MAX_GROUPS, _MAX_SLICES = 5, 4
+_MAX_PASSES = 12
 _MIN_HOT_USES = 8
 
 # The kinds of parcels, with their columns.
 _SPECTRUM = 0  # 8 * size + count up to 5, n-grams, sum of their counts
 _COUNTS = 1  # context or single word, the words after the first, adjusted count, uses
 _PROBABILITIES = 2  # n-gram, probability
-_TERMS = 3  # n-gram without its first word, n-gram, discounted share, back-off mass of its context, uses
+_TERMS = 3  # n-gram without its first word, n-gram, discounted share, back-off mass of its context, advance, uses
 _WEIGHTS = 4  # n-gram, one part of its weight, uses
 _SUMS = 5  # document, weight, predicted words, rows
-_PROBES = 6  # document, n-gram
+_PROBES = 6  # runs of n-grams, each owned by a document
+
+_TOKEN_BLOCKS = "bytes long, length long, words binary, places binary"
+_TOTALS = "document long, weight long, predicted long, rows long"
 
 
 class Model(NamedTuple):
@@ -68,11 +83,11 @@ def train_model(trusted: DataFrame, order: int = 3, bytes_per_pass: int = 10 * 2
     context and all that they back off to, except single words. A first series of passes finds those and the discounts.
     """
     texts = trusted.select(whole_text().alias("text"))
-    texts = settle(texts.mapInArrow(_compressed, "bytes long, texts binary"))
+    texts = settle(texts.mapInArrow(partial(_tokenized, order), _TOKEN_BLOCKS))
     volume, cores = texts.agg(F.sum("bytes")).first()[0] or 0, trusted.sparkSession.sparkContext.defaultParallelism
-    passes = min(volume // bytes_per_pass + 1, _MAX_TRAINING_PASSES)
+    passes = min(volume // bytes_per_pass + 1, _MAX_PASSES)
     shards = max(volume // passes // _TEXT_BYTES_PER_SHARD + 1, _tasks(volume // passes, cores))
-    model_shards = _MAX_SLICES * max(volume // _MAX_SLICES // _TEXT_BYTES_PER_SHARD + 1, cores)
+    model_shards = _MAX_PASSES * max(volume // _MAX_PASSES // _TEXT_BYTES_PER_SHARD + 1, _tasks(volume, cores))
     levels = partial(_counted_levels, texts.coalesce(shards), order, shards, passes)
 
     words = union_all(settle(levels(number)[0]) for number in range(passes))
@@ -81,17 +96,16 @@ def train_model(trusted: DataFrame, order: int = 3, bytes_per_pass: int = 10 * 2
     discounts, total, backoff = _estimates(spectrum, order)
     words = settle(per_shard(by_shard(words, shards), _weigh_words, discounts[1], total, backoff, shards, model_shards))
 
-    is_weight = F.col("kind") == _WEIGHTS
+    is_weight, advances = F.col("kind") == _WEIGHTS, _advances(discounts)
     weights = [words.where(is_weight)]
     for number in range(passes if order > 1 else 0):
         lower = words.where(~is_weight).coalesce(shards)
         for size, counts in enumerate(levels(number)[1:], 2):
-            terms = per_shard(counts, _terms, size, discounts[size], shards, model_shards).union(lower)
+            terms = per_shard(counts, _terms, size, discounts[size], advances, shards, model_shards).union(lower)
             lower = per_shard(by_shard(terms, shards), _interpolate, shards if size < order else 0, model_shards)
         weights.append(settle(lower))
     per_word = round(math.log(backoff) * _UNITS_PER_NAT) - round(math.log(OPEN_VOCABULARY) * _UNITS_PER_NAT)
-    tasks = _tasks(volume, model_shards // _MAX_SLICES)
-    return Model(union_all(weights).coalesce(tasks), model_shards, per_word)
+    return Model(union_all(weights).coalesce(model_shards // _MAX_PASSES), model_shards, per_word)
 
 
 def modified_discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -110,27 +124,27 @@ def score_documents(
     """Return per document its key, ``n_words`` and ``log_perplexity`` per word, the end of the text counting as one.
 
     The most frequent n-grams would be hot keys of the join, so up to ``max_hot_grams`` of them (16 bytes each) are
-    broadcast and added up where the text lies. The rest are joined to the model's shards, in up to 20 passes of at
-    least about ``bytes_per_pass``. Each pass reads ``docs`` again. Neither bound changes a score.
+    broadcast and added up where the text lies. The rest are joined to the model's shards, in one pass for each
+    ``bytes_per_pass`` of text, up to 12. Each pass reads ``docs`` again and takes its own share of the shards, so a
+    weight is shuffled once however large the corpus is. Neither bound changes a score.
     """
     rows = keyed(docs).withColumn("document", F.xxhash64(*KEY))
     volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = volume // bytes_per_pass + 1
-    slices = min(1 << passes.bit_length() - 1, _MAX_SLICES)
-    groups = min(passes // slices, _MAX_GROUPS)
-    tasks = _tasks(volume, model.shards // _MAX_SLICES)
+    context = docs.sparkSession.sparkContext
+    passes = min(volume // bytes_per_pass + 1, _MAX_PASSES)
+    tasks = _tasks(volume, max(model.shards // _MAX_PASSES, context.defaultParallelism))
     shards = volume // _SCORED_BYTES_PER_SHARD + 1
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_weights(model, max_hot_grams))
+    hot = context.broadcast(_hot_weights(model, max_hot_grams))
+    model = _with_shards(model, passes * tasks)
     sums = []
-    for group, number in product(range(groups), range(slices)):
-        texts = rows.where(F.pmod(F.xxhash64("order_id"), groups) == group).select("document", "text")
-        emit = partial(_probes, order, model.per_word, model.shards, shards, hot, slices, number)
-        probes = texts.coalesce(max(tasks, shards)).mapInArrow(emit, PARCELS)
-        weights = model.weights.where(F.floor(F.col("shard") * slices / model.shards) == number)
+    for number in range(passes):
+        wanted = range(model.shards * number // passes, model.shards * (number + 1) // passes)
+        emit = partial(_probes, order, model.per_word, model.shards, shards, hot, wanted)
+        probes = rows.select("document", "text").coalesce(max(tasks, shards)).mapInArrow(emit, PARCELS)
+        weights = model.weights.where(F.col("shard").between(wanted[0], wanted[-1]))
         found = per_shard(by_shard(probes.union(weights), tasks), _look_up, shards)
         sums.append(settle(per_shard(by_shard(found, shards), _add_up, shards)))
-    totals = per_shard(by_shard(union_all(sums).coalesce(shards), shards), _add_up, shards)
-    totals = _as_rows(totals, "document", "weight", "predicted", "rows")
+    totals = per_shard(by_shard(union_all(sums).coalesce(shards), shards), _totals, schema=_TOTALS)
     return totals.join(rows.select("document", *KEY).distinct(), "document").select(
         *KEY,
         (F.expr("predicted DIV rows") - 1).alias("n_words"),
@@ -165,20 +179,33 @@ def _estimates(spectrum: np.ndarray, order: int) -> tuple[np.ndarray, int, float
     return discounts, total, freed / total if total else 1.0
 
 
-def _hot_weights(model: Model, limit: int) -> tuple[pd.Index, np.ndarray]:
+def _advances(discounts: np.ndarray) -> list[int]:
+    """Return by size how much of an n-gram's weight as a context is stored in advance, together with its gain.
+
+    Most contexts of several words are followed by one word, once, and so have the same back-off mass. With that paid
+    in advance, only the other contexts need a second record, for the difference.
+    """
+    return [0, 0, *_units(np.log(discounts[3:, 1] / _UNITS_PER_COUNT)).tolist(), 0]
+
+
+def _with_shards(model: Model, shards: int) -> Model:
+    """Cut a small model into at least so many ``shards``, so that a large corpus is looked up in as many tasks."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(deal(_WEIGHTS, shards, table) for table in _tables(batches))
+
+    if model.shards >= shards:
+        return model
+    return Model(settle(model.weights.mapInArrow(dealt, PARCELS)), shards, model.per_word)
+
+
+def _hot_weights(model: Model, limit: int) -> np.ndarray:
     """Fetch the most used n-grams. Both parts of a weight have the same uses, so they come or stay together."""
     frequent = model.weights.mapInArrow(_frequent_weights, "gram long, weight long, uses long")
     uses, parts = (column.to_numpy() for column in frequent.groupBy("uses").count().toArrow().sort_by("uses").columns)
     too_rare = int(uses[np.cumsum(parts[::-1])[::-1] > limit].max(initial=0))
     hot = frequent.where(F.col("uses") > too_rare).groupBy("gram").sum("weight").toArrow()
-    return _indexed(*(column.to_numpy().view(np.uint64) for column in hot.columns))
-
-
-def _as_rows(parcels: DataFrame, *names: str) -> DataFrame:
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(table.view(np.int64)), names=names) for table in _tables(batches))
-
-    return parcels.mapInArrow(unpacked, ", ".join(f"{name} long" for name in names))
+    return np.stack([column.to_numpy().view(np.uint64) for column in hot.columns])
 
 
 def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -191,12 +218,13 @@ def _frequent_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(frequent), names=["gram", "weight", "uses"])
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text"):
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
-        yield pa.record_batch({"bytes": [batch.nbytes], "texts": [sink.getvalue().to_pybytes()]})
+def _tokenized(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split and hash the texts once for all passes. A block stores its distinct tokens, and their places in those."""
+    for block in bounded(batches, "text", max_bytes=2**23):
+        tokens = [_tokens(batch["text"], order)[0] for batch in bounded([block], "text", max_bytes=2**18)]
+        places, words = pd.factorize(np.concatenate(tokens))
+        stored = {"words": [words.tobytes()], "places": [compressed(places.astype(np.uint32))]}
+        yield pa.record_batch({"bytes": [block.nbytes], "length": [len(places)], **stored})
 
 
 def _tokens(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,7 +238,8 @@ def _tokens(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * GOLDEN_RATIO + word)
+    """The hashes of words are scrambled already, so a polynomial in them keeps n-grams apart."""
+    return context * GOLDEN_RATIO + word
 
 
 def _count_table(words: Sequence[np.ndarray], uses: np.ndarray) -> np.ndarray:
@@ -228,14 +257,15 @@ def _merged(tables: Iterator[np.ndarray], size: int) -> np.ndarray:
 def _training_grams(
     order: int, shards: int, passes: int, number: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def counted(batch: pa.RecordBatch) -> np.ndarray:
-        tokens, offsets, counts = _tokens(batch["text"], order)
-        ends = ranges(offsets[:-1] + order, counts + 1)
-        ends = ends[shard_of(tokens[ends - 1], passes) == number]
-        return _count_table([tokens[ends - back] for back in reversed(range(order))], np.ones(len(ends), np.uint64))
-
-    texts = (part for batch in batches for packed in batch["texts"] for part in pa.ipc.open_stream(packed.as_py()))
-    for table in joined(map(counted, bounded(texts, "text", max_bytes=2**18))):
+    def counted(block: dict) -> np.ndarray:
+        words, places = np.frombuffer(block["words"], np.uint64), expanded(block["places"], block["length"], np.uint32)
+        ends = np.flatnonzero((shard_of(words, passes) == number).take(places[:-1])) + 1
+        ends = ends[words[places[ends]] != _BEGIN]
+        grams = [words[places[ends - back]] for back in reversed(range(order))]
+        return _count_table(grams, np.ones(len(ends), np.uint64))
+
+    blocks = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for table in joined(map(counted, blocks)):
         yield from deal(_COUNTS, shards, _merged([table], order))
 
 
@@ -264,20 +294,32 @@ def _discounted(count: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return count - discounts[np.minimum(count, 3)] / _UNITS_PER_COUNT
 
 
-def _terms(size: int, discounts: np.ndarray, shards: int, model_shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-    """Emit the weights of a shard's contexts, and send each n-gram to the shorter one that it backs off to."""
+def _terms(
+    size: int, discounts: np.ndarray, advances: Sequence[int], shards: int, model_shards: int, shard: Shard
+) -> Iterator[pa.RecordBatch]:
+    """Emit the weights of a shard's contexts, and send each n-gram to the shorter one that it backs off to.
+
+    Two have no advance: an n-gram that ends a text is never a context, and the context that opens one has no gain.
+    """
     counts = _merged(shard.tables(_COUNTS), size)
-    (contexts, place), (count, uses) = np.unique(counts[0], return_inverse=True), counts[-2:]
+    (contexts, place), (last_words, count, uses) = np.unique(counts[0], return_inverse=True), counts[-3:]
     totals = np.bincount(place, count)
     backoffs = np.bincount(place, discounts[np.minimum(count, 3)]) / _UNITS_PER_COUNT / totals
     shorter, own = reduce(_extended, counts[1:size]), _discounted(count, discounts) / totals[place]
-    yield from deal(_TERMS, shards, [shorter, _grams_of(counts), own, backoffs[place], uses])
-    yield from _weights(model_shards, contexts, np.log(backoffs), np.bincount(place, uses).astype(np.uint64))
+    advance = np.where(last_words == _END, 0, advances[size])
+    yield from deal(_TERMS, shards, [shorter, _grams_of(counts), own, backoffs[place], advance, uses])
+    opening = reduce(_extended, np.full((size - 1, 1), _BEGIN, np.uint64))
+    rest = _units(np.log(backoffs)) - np.where(contexts == opening, 0, advances[size - 1])
+    yield from _weights(model_shards, contexts, rest, np.bincount(place, uses).astype(np.uint64))
+
 
+def _units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
 
-def _weights(model_shards: int, grams: np.ndarray, nats: np.ndarray, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
-    units = np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
-    return deal(_WEIGHTS, model_shards, [grams, units, uses * (uses >= _MIN_HOT_USES)])
+
+def _weights(model_shards: int, grams: np.ndarray, units: np.ndarray, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
+    columns = [grams, units, uses * (uses >= _MIN_HOT_USES)]
+    return deal(_WEIGHTS, model_shards, [column.compress(units != 0) for column in columns])
 
 
 def _weigh_words(
@@ -286,17 +328,17 @@ def _weigh_words(
     for words, count, uses in joined(shard.tables(_COUNTS)):
         own, inherited = _discounted(count, discounts) / total, backoff / OPEN_VOCABULARY
         yield from deal(_PROBABILITIES, shards, [words, own + inherited])
-        yield from _weights(model_shards, words, np.log1p(own / inherited), uses)
+        yield from _weights(model_shards, words, _units(np.log1p(own / inherited)), uses)
 
 
 def _interpolate(shards: int, model_shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
     """Emit the gains of n-grams and, if there are ``shards`` of longer ones that need them, their probabilities."""
     known, lower = summed(shard.tables(_PROBABILITIES), 2)
-    for shorter, grams, own, backoff, uses in joined(shard.tables(_TERMS)):
+    for shorter, grams, own, backoff, advance, uses in joined(shard.tables(_TERMS)):
         own, inherited = own.view(float), backoff.view(float) * lower.view(float)[np.searchsorted(known, shorter)]
         if shards:
             yield from deal(_PROBABILITIES, shards, [grams, own + inherited])
-        yield from _weights(model_shards, grams, np.log1p(own / inherited), uses)
+        yield from _weights(model_shards, grams, _units(np.log1p(own / inherited)) + advance.view(np.int64), uses)
     yield from shard.unopened(_WEIGHTS)
 
 
@@ -305,9 +347,8 @@ def _indexed(grams: np.ndarray, weights: np.ndarray) -> tuple[pd.Index, np.ndarr
     return pd.Index(grams), np.append(weights, np.uint64(0))
 
 
-def _sum_table(documents: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    starts = np.flatnonzero(changes(documents))
-    return np.vstack([documents[starts], np.add.reduceat(weights, starts), np.zeros((2, len(starts)), np.uint64)])
+def _sum_table(documents: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.vstack([documents, np.add.reduceat(weights, starts), np.zeros((2, len(starts)), np.uint64)])
 
 
 def _probes(
@@ -316,40 +357,48 @@ def _probes(
     model_shards: int,
     shards: int,
     hot: Broadcast,
-    slices: int,
-    number: int,
+    wanted: range,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """For one slice of the model, emit the weight that is known here and the n-grams still to be looked up."""
-    (hot_grams, hot_weights), sums = hot.value, []
+    """For the ``wanted`` shards of the model, emit the weight that is known here and the n-grams to be looked up."""
+    hot_grams, hot_weights = _indexed(*hot.value.compress(in_shards(hot.value[0], wanted, model_shards), axis=1))
+    sums = []
 
-    def wanted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def chosen(batch: pa.RecordBatch) -> np.ndarray:
         tokens, offsets, counts = _tokens(batch["text"], order)
-        documents, grams = batch["document"].to_numpy(), tokens
-        if number == 0:
+        documents, grams = batch["document"].to_numpy(), np.tile(tokens, (order, 1))
+        if wanted.start == 0:
             sums.append(np.stack([documents, per_word * (counts + 1), counts + 1, counts >= 0]).view(np.uint64))
-        holders, counted = np.repeat(documents.view(np.uint64), np.diff(offsets)), np.ones(len(tokens), bool)
+        for longer, contexts in zip(grams[1:], grams):
+            longer[1:] = _extended(contexts[:-1], tokens[1:])
+        counted = np.stack(list(in_shards(grams, wanted, model_shards)), axis=1)
         counted[offsets[:-1, None] + np.arange(order - 1)] = False
-        for size in range(1, order + 1):
-            grams = _extended(np.roll(grams, 1), tokens) if size > 1 else grams
-            ends = np.flatnonzero(counted & (shard_of(grams, slices) == number))
-            yield np.stack([holders[ends], grams[ends]])
-
-    for probes in joined(chain.from_iterable(map(wanted, bounded(batches, "text", max_bytes=2**18)))):
-        probes = probes.take(np.argsort(probes[0], kind="stable"), axis=1)
-        places = hot_grams.get_indexer(probes[1])
-        yield from deal(_PROBES, model_shards, probes.compress(places < 0, axis=1), by=1)
-        yield from deal(_SUMS, shards, summed([*sums, _sum_table(probes[0], hot_weights[places])], 4))
+        ends, levels = np.divmod(np.flatnonzero(counted), order)
+        holders = np.repeat(documents.view(np.uint64), np.diff(np.searchsorted(ends, offsets)))
+        return np.stack([holders, grams.take(levels * len(tokens) + ends)])
+
+    for holders, grams in joined(map(chosen, bounded(batches, "text", max_bytes=2**18))):
+        places, starts = hot_grams.get_indexer(grams), np.flatnonzero(changes(holders))
+        yield from deal_runs(_PROBES, model_shards, holders.compress(places < 0), grams.compress(places < 0))
+        yield from deal(_SUMS, shards, summed([*sums, _sum_table(holders[starts], starts, hot_weights[places])], 4))
         sums.clear()
     yield from deal(_SUMS, shards, summed(sums, 4))
 
 
 def _look_up(shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-    grams, weights = _indexed(*summed((table[:2] for table in shard.tables(_WEIGHTS)), 2))
-    found = (_sum_table(table[0], weights[grams.get_indexer(table[1])]) for table in joined(shard.tables(_PROBES)))
+    known, weights = _indexed(*summed((table[:2] for table in shard.tables(_WEIGHTS)), 2))
+    found = (
+        _sum_table(documents, offsets_of(lengths.view(np.int64))[:-1], weights[known.get_indexer(grams)])
+        for documents, lengths, grams in shard.runs(_PROBES)
+    )
     for sums in joined(chain(shard.tables(_SUMS), found)):
         yield from deal(_SUMS, shards, summed([sums.compress(sums[1:].any(axis=0), axis=1)], 4))
 
 
 def _add_up(shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
     return deal(_SUMS, shards, summed(shard.tables(_SUMS), 4))
+
+
+def _totals(shard: Shard) -> Iterator[pa.RecordBatch]:
+    totals = summed(shard.tables(_SUMS), 4).view(np.int64)
+    yield pa.record_batch(list(totals), names=["document", "weight", "predicted", "rows"])

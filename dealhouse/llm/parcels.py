@@ -1,6 +1,7 @@
 """Shuffling billions of small records as a few compressed rows, one parcel per batch and shard.
 
 A table is an array of unsigned 64-bit numbers with one row per column. Shards are equal ranges of a hash.
+A parcel holds ``length`` records, either as a table of ``width`` columns or as ``width`` runs of hashes.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -28,6 +29,12 @@ class Shard:
         """Unpack the parcels of this ``kind`` one at a time, passing over those of lesser kinds."""
         return map(unpack, self._of_kind(kind))
 
+    def runs(self, kind: int) -> Iterator[list[np.ndarray]]:
+        """Like ``tables``, for the parcels of ``deal_runs``: the owners of the runs, their lengths, and all hashes."""
+        for parcel in self._of_kind(kind):
+            runs = parcel["width"]
+            yield np.split(expanded(parcel["payload"], 2 * runs + parcel["length"]), [runs, 2 * runs])
+
     def unopened(self, kind: int) -> Iterator[pa.RecordBatch]:
         """Like ``tables``, but hand the parcels on as they are."""
         return (pa.RecordBatch.from_pylist([parcel]) for parcel in self._of_kind(kind))
@@ -41,37 +48,43 @@ class Shard:
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Return the shard of each hash."""
-    return (hashes >> 32) * np.uint64(shards) >> 32
+    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
-def deal(kind: int, shards: int, columns: Sequence[np.ndarray], by: int = 0) -> Iterator[pa.RecordBatch]:
-    """Pack columns of 8-byte values into one parcel per shard of the hashes in column number ``by``.
+def in_shards(hashes: np.ndarray, wanted: range, shards: int) -> np.ndarray:
+    """Mark the hashes whose shard is among the one or more that are ``wanted``."""
+    low, high = (-(-bound * 2**32 // shards) << 32 for bound in (wanted.start, wanted.stop))
+    return (hashes >= np.uint64(low)) & (hashes <= np.uint64(high - 1))
 
-    The first column is stored as differences, so it is sorted if it decides the shard and else keeps its runs.
-    """
-    if not len(columns[0]):
-        return
+
+def deal(kind: int, shards: int, columns: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Pack columns of 8-byte values into one parcel per shard of the first, which is stored as sorted differences."""
     columns = [column.view(np.uint64) for column in columns]
-    shard = shard_of(columns[by], shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable") if by else np.argsort(columns[0])
-    starts = np.flatnonzero(changes(shard[order]))
-    parts = np.split(order, starts[1:])
-    yield pa.record_batch(
-        {
-            "shard": shard[order[starts]].astype(np.int64),
-            "kind": [kind] * len(parts),
-            "width": [len(columns)] * len(parts),
-            "length": list(map(len, parts)),
-            "payload": [_packed(np.stack([column.take(part) for column in columns])) for part in parts],
-        }
-    )
+
+    def packed(part: np.ndarray) -> tuple[int, np.ndarray]:
+        table = np.stack([column.take(part) for column in columns])
+        table[0, 1:] = np.diff(table[0])
+        return len(table), table
+
+    return _parcels(kind, shard_of(columns[0], shards), np.argsort(columns[0]), packed)
+
+
+def deal_runs(kind: int, shards: int, owners: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pack ``hashes`` into one parcel per shard, in which consecutive ones of the same owner name it only once."""
+
+    def packed(part: np.ndarray) -> tuple[int, np.ndarray]:
+        starts = np.flatnonzero(changes(owners.take(part)))
+        lengths = np.diff(starts, append=len(part)).astype(np.uint64)
+        return len(starts), np.concatenate([owners.take(part[starts]), lengths, hashes.take(part)])
+
+    shard = shard_of(hashes, shards)
+    return _parcels(kind, shard, np.argsort(shard, kind="stable"), packed)
 
 
 def unpack(parcel: dict) -> np.ndarray:
     """Return the table that a parcel holds."""
     width, length = parcel["width"], parcel["length"]
-    planes = np.frombuffer(pa.decompress(parcel["payload"], 8 * width * length, "zstd"), np.uint8)
-    table = np.stack(list(planes.reshape(8, -1)), axis=1).view(np.uint64).reshape(width, length)
+    table = expanded(parcel["payload"], width * length).reshape(width, length)
     np.cumsum(table[0], out=table[0])
     return table
 
@@ -81,9 +94,11 @@ def by_shard(parcels: DataFrame, shards: int) -> DataFrame:
     return parcels.repartitionById(shards, parcels["shard"].cast("int")).sortWithinPartitions("shard", "kind")
 
 
-def per_shard(sharded: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], *arguments: object) -> DataFrame:
-    """Return the parcels that ``work``, given the ``arguments`` and a ``Shard``, makes of each shard."""
-    return sharded.mapInArrow(partial(_each_shard, partial(work, *arguments)), PARCELS)
+def per_shard(
+    sharded: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], *arguments: object, schema: str = PARCELS
+) -> DataFrame:
+    """Return the parcels or other rows that ``work``, given the ``arguments`` and a ``Shard``, makes of each shard."""
+    return sharded.mapInArrow(partial(_each_shard, partial(work, *arguments)), schema)
 
 
 def joined(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -112,10 +127,34 @@ def summed(tables: Iterable[np.ndarray], width: int, keys: int = 1, identity: Ca
     return total
 
 
-def _packed(table: np.ndarray) -> bytes:
-    """Bytes of equal significance are stored together, so that small numbers take next to no room."""
-    table[0, 1:] = np.diff(table[0])
-    return pa.compress(table.view(np.uint8).reshape(-1, 8).T.ravel(), "zstd", asbytes=True)
+def compressed(values: np.ndarray) -> bytes:
+    """Store bytes of equal significance together, so that small numbers take next to no room."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.ravel(), "zstd", asbytes=True)
+
+
+def expanded(payload: bytes, count: int, dtype: type = np.uint64) -> np.ndarray:
+    """Return the ``count`` values that were ``compressed``."""
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(payload, size * count, "zstd"), np.uint8)
+    return np.stack(list(planes.reshape(size, -1)), axis=1).view(dtype).ravel()
+
+
+def _parcels(kind: int, shard: np.ndarray, order: np.ndarray, packed: Callable) -> Iterator[pa.RecordBatch]:
+    """``order`` lists the records shard by shard, and ``packed`` turns one shard's into a width and values."""
+    if not len(order):
+        return
+    starts = np.flatnonzero(changes(shard[order]))
+    parts = np.split(order, starts[1:])
+    widths, payloads = zip(*((width, compressed(values)) for width, values in map(packed, parts)))
+    yield pa.record_batch(
+        {
+            "shard": shard[order[starts]].astype(np.int64),
+            "kind": [kind] * len(parts),
+            "width": widths,
+            "length": list(map(len, parts)),
+            "payload": payloads,
+        }
+    )
 
 
 def _each_shard(work: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

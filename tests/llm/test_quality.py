@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from dealhouse.definitions import sql_definition
-from dealhouse.llm import queries
+from dealhouse.llm import kneser_ney, parcels, queries
 from dealhouse.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     OPEN_VOCABULARY,
@@ -103,6 +103,31 @@ def test_a_model_learned_and_applied_in_passes_is_compact_and_scores_like_the_te
     )
 
 
+def test_each_weight_is_shuffled_once_however_many_passes_the_corpus_needs(spark, monkeypatch):
+    trusted = [prose(150, seed) for seed in range(25)]
+    texts = [trusted[0], prose(300, 99), ""]
+    model, shuffled = train_model(documents(spark, enumerate(trusted))), Counter()
+
+    def counting(rows, shards):
+        shuffled.update(dict(rows.groupBy("kind").sum("length").collect()))
+        return parcels.by_shard(rows, shards)
+
+    monkeypatch.setattr(kneser_ney, "by_shard", counting)
+    monkeypatch.setattr(kneser_ney, "_MIN_TEXT_BYTES_PER_TASK", sum(map(len, texts)))
+    scores = score_documents(documents(spark, enumerate(texts)), model, bytes_per_pass=sum(map(len, texts)) // 7)
+    ((kind, weights),) = model.weights.groupBy("kind").sum("length").collect()
+    assert shuffled[kind] == weights
+    assert [row.log_perplexity for row in sorted(scores.collect())] == pytest.approx(
+        list(map(TextbookModel(trusted, 3).log_perplexity, texts)), abs=1e-4
+    )
+
+
+def test_a_word_pair_that_occurs_once_is_stored_once(spark):
+    model = train_model(documents(spark, [(1, " ".join(map(str, range(1000))))]))
+    gains, single_word_contexts, opening_pairs = 3 * 1001, 1001, 1
+    assert model.weights.selectExpr("sum(length)").first()[0] == gains + single_word_contexts + opening_pairs
+
+
 @pytest.mark.parametrize(
     "bounds", [{}, {"max_training_documents": 4000}, {"max_training_documents": None, "max_training_bytes": 0}]
 )
