@@ -4,7 +4,7 @@ Spark broadcasts a side that it finds to be below its size threshold and shuffle
 that is asked for here comes after a count of its rows.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from dealhouse.session import materialize
 
 # About 100 MB on each executor.
 MAX_BROADCAST_KEYS = 4_000_000
+# Several loads look for their new keys at the same time, and many new keys would leave few rows to drop.
+MAX_BROADCAST_NEW_KEYS = 1_000_000
 # A smaller table is shuffled in less time than it takes to count and broadcast keys.
 MIN_BYTES_TO_PRUNE = 64 * 2**20
 
@@ -34,6 +36,27 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def describe_unseen(
+    rows: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    ids: DataFrame,
+    stored: DataFrame,
+    source: str,
+    key: str,
+) -> DataFrame:
+    """Return the one row per ``key`` that ``describe`` makes of that key's ``rows``, for the keys not yet ``stored``.
+
+    ``ids`` pairs each distinct value of the rows' ``source`` column with its key. For a large input, those are looked
+    up first, so that the rows of stored keys are dropped as they are read instead of being sorted and shuffled.
+    """
+    if input_bytes(rows) < MIN_BYTES_TO_PRUNE:
+        known, described = prune_for(stored, describe(rows), {key: key})
+        return unseen(described, known, [key])
+    known, ids = prune_for(stored, ids, {key: key})
+    rows, new_ids = prune_for(rows, unseen(ids, known, [key]), {source: source}, MAX_BROADCAST_NEW_KEYS)
+    return describe(rows).join(new_ids.select(key), key, "semi")
+
+
 def prune_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Prepare a large ``stored`` table for a join with a batch, by dropping rows that none of its ``keys`` match.
 
@@ -44,7 +67,9 @@ def prune_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return prune_for(stored, keys.distinct(), {name: name for name in keys.columns})[0]
 
 
-def prune_for(stored: DataFrame, batch: DataFrame, keys: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+def prune_for(
+    stored: DataFrame, batch: DataFrame, keys: Mapping[str, str], max_keys: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Like ``prune_to``, for a ``batch`` with one row per key; ``keys`` maps the stored columns to the batch's.
 
     The batch is returned too, so that it is computed only once if pruning has needed it.
@@ -52,7 +77,7 @@ def prune_for(stored: DataFrame, batch: DataFrame, keys: Mapping[str, str]) -> t
     if input_bytes(stored) < MIN_BYTES_TO_PRUNE:
         return stored, batch
     batch = materialize(batch)
-    if batch.coalesce(1).limit(MAX_BROADCAST_KEYS + 1).count() > MAX_BROADCAST_KEYS:
+    if batch.count() > (max_keys or MAX_BROADCAST_KEYS):
         return stored, batch
     wanted = F.xxhash64(*(F.col(own).cast(stored.schema[name].dataType) for name, own in keys.items()))
     hashes = F.broadcast(batch.select(wanted.alias("_wanted")))

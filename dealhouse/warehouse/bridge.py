@@ -32,10 +32,12 @@ def staged_links(staged: DataFrame, facts: DataFrame, products: DataFrame) -> Da
 
 
 def new_links(staged: DataFrame, facts: DataFrame, products: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Return the staged links that the ``bridge`` lacks."""
-    facts = facts_in_reach(facts, staged).select("deal_id_nk", "deal_id_sk_pk")
-    held, facts = prune_for(bridge, facts, {"deal_id_fk": "deal_id_sk_pk"})
-    return staged_links(staged, facts, products).join(held, LINK_COLUMNS, "left_anti")
+    """Return the staged links that the ``bridge`` lacks. It is pruned only if the facts could be."""
+    reached = facts_in_reach(facts, staged)
+    keys = reached.select("deal_id_nk", "deal_id_sk_pk")
+    if reached is not facts:
+        bridge, keys = prune_for(bridge, keys, {"deal_id_fk": "deal_id_sk_pk"})
+    return staged_links(staged, keys, products).join(bridge, LINK_COLUMNS, "left_anti")
 
 
 def load_links(store: Store, staged: DataFrame) -> DataFrame:

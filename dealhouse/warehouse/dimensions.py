@@ -13,7 +13,7 @@ from dealhouse.functions.deals import imputed_count
 from dealhouse.functions.parsing import parse_whole
 from dealhouse.functions.text import or_unknown
 from dealhouse.ingest.staging import product_lines
-from dealhouse.operators.joins import prune_for, unseen
+from dealhouse.operators.joins import describe_unseen, prune_for, unseen
 from dealhouse.operators.numbering import assign_keys
 from dealhouse.operators.versions import top_row
 from dealhouse.sources.store import Store
@@ -24,12 +24,17 @@ ORGANIZATION_ATTRIBUTES = ("region", "employee_count", "industry")
 
 @dataclass(frozen=True)
 class Dimension:
-    """``members`` turns staged rows into one row per natural key, with its attributes and ``added_on``."""
+    """``members`` turns staged rows into one row per natural key, with its attributes and ``added_on``.
+
+    A dimension that grows with the business names the staged ``text_id`` behind its key, so that a large load can skip
+    the rows of stored members.
+    """
 
     table: str
     surrogate_key: str
     natural_key: str
     members: Callable[[DataFrame], DataFrame]
+    text_id: str | None = None
 
 
 def with_valid_id(staged: DataFrame, text_id: str, natural_key: str) -> DataFrame:
@@ -111,9 +116,11 @@ def _highest_on_first_date(value: Column) -> Column:
     return F.max(F.struct(earliest_first("added_on"), value.alias("value")))["value"]
 
 
-OWNERS = Dimension("dim_owners", "owner_id_sk_pk", "owner_id_nk", owner_members)
+OWNERS = Dimension("dim_owners", "owner_id_sk_pk", "owner_id_nk", owner_members, "owner_id")
 PRODUCTS = Dimension("dim_products", "product_sk_pk", "product", product_members)
-ORGANIZATIONS = Dimension("dim_organizations", "organization_id_sk_pk", "organization_id_nk", organization_members)
+ORGANIZATIONS = Dimension(
+    "dim_organizations", "organization_id_sk_pk", "organization_id_nk", organization_members, "organization_id"
+)
 STATUSES = Dimension("dim_deal_status", "status_id_sk_pk", "status_id_nk", status_members)
 CALENDAR = Dimension("dim_date", "date_sk_pk", "full_date", calendar_members)
 DIMENSIONS = (OWNERS, PRODUCTS, ORGANIZATIONS, STATUSES, CALENDAR)
@@ -127,9 +134,14 @@ def dimensions_from(calendar_start: date) -> list[Dimension]:
 
 def new_members(dimension: Dimension, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Return the members that are not ``stored`` yet, keyed without gaps by date and then by natural key."""
-    key = dimension.natural_key
-    known, members = prune_for(stored, dimension.members(staged), {key: key})
-    return assign_keys(unseen(members, known, [key]), ["added_on", key], stored, dimension.surrogate_key)
+    key, text_id = dimension.natural_key, dimension.text_id
+    if text_id:
+        ids = with_valid_id(staged.select(text_id).distinct(), text_id, key)
+        members = describe_unseen(staged, dimension.members, ids, stored, text_id, key)
+    else:
+        known, members = prune_for(stored, dimension.members(staged), {key: key})
+        members = unseen(members, known, [key])
+    return assign_keys(members, ["added_on", key], stored, dimension.surrogate_key)
 
 
 def load_dimension(store: Store, dimension: Dimension, staged: DataFrame) -> DataFrame:

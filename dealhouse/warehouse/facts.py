@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import or_unresolved
 from dealhouse.functions.parsing import parse_whole
-from dealhouse.operators.joins import lookup, prune_to, unseen
+from dealhouse.operators.joins import describe_unseen, lookup, prune_to
 from dealhouse.operators.numbering import assign_keys
 from dealhouse.operators.versions import first_versions
 from dealhouse.schemas import DAY, TEXT_ID_COLUMNS, TIME_COLUMNS
@@ -70,7 +70,10 @@ def facts_in_reach(facts: DataFrame, staged: DataFrame) -> DataFrame:
 
 def new_deals(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Return the first version of each unseen deal, keyed without gaps by date and then by deal id."""
-    deals = unseen(as_deals(first_versions(staged, SOURCE_COLUMNS)), facts_in_reach(facts, staged), ["deal_id_nk"])
+    ids = staged.select("deal_id").dropna().distinct().withColumn("deal_id_nk", F.col("deal_id"))
+    deals = describe_unseen(
+        staged, lambda rows: as_deals(first_versions(rows, SOURCE_COLUMNS)), ids, facts, "deal_id", "deal_id_nk"
+    )
     return assign_keys(deals, ["added_on", "deal_id_nk"], facts, "deal_id_sk_pk")
 
 

@@ -1,6 +1,7 @@
 """The star load and the daily run against a date-by-date model in plain Python."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -9,11 +10,14 @@ import pytest
 
 from dealhouse.forecasting.publishing import refresh_forecast
 from dealhouse.forecasting.series import daily_totals, history_and_batch, regular_series
+from dealhouse.operators.versions import first_versions
 from dealhouse.plans import queries
 from dealhouse.plans.daily import run_day
 from dealhouse.schemas import STAR_TABLES, TABLES
 from dealhouse.sources.deliveries import DeliveryFolder
 from dealhouse.sources.store import Store
+from dealhouse.warehouse.dimensions import ORGANIZATIONS, OWNERS, new_members
+from dealhouse.warehouse.facts import new_deals
 from dealhouse.warehouse.star import create_warehouse, load_dates, load_rows
 from tests.support.compare import rows
 from tests.support.failures import stop_at_write
@@ -72,6 +76,50 @@ def test_pruning_a_large_warehouse_to_the_batch_changes_no_result(awkward_store,
     awkward_model.assert_matches(awkward_store)
 
 
+@pytest.mark.parametrize("max_new_keys, compared_ids", [(2, [2, 2, 3]), (1, [1, 1, 1, 2, 2, 3])])
+def test_a_large_load_compares_only_the_versions_of_new_deals_while_they_are_few(
+    spark, monkeypatch, max_new_keys, compared_ids
+):
+    compared = []
+
+    def recording(staged, columns):
+        compared.extend(row.deal_id for row in staged.where("deal_id IS NOT NULL").collect())
+        return first_versions(staged, columns)
+
+    monkeypatch.setattr("dealhouse.operators.joins.MIN_BYTES_TO_PRUNE", 0)
+    monkeypatch.setattr("dealhouse.operators.joins.MAX_BROADCAST_NEW_KEYS", max_new_keys)
+    monkeypatch.setattr("dealhouse.warehouse.facts.first_versions", recording)
+    log = [
+        {"deal_id": deal_id, "staging_raw_id": number, "product_quantity": number, "ingestion_date": date(2020, 1, 1)}
+        for number, deal_id in enumerate([1, 2, 1, None, 2, 3, 1])
+    ]
+    facts = frame(spark, "fact_deals", [{"deal_id_sk_pk": 5, "deal_id_nk": 1}, {"deal_id_sk_pk": -2}])
+    deals = new_deals(frame(spark, "staging_deals", log), facts)
+    assert rows(deals, "deal_id_sk_pk", "deal_id_nk", "product_quantity") == [(6, 2, 4), (7, 3, 5)]
+    assert sorted(compared) == compared_ids
+
+
+@pytest.mark.parametrize(
+    "dimension, text_id, attribute", [(OWNERS, "owner_id", "owner"), (ORGANIZATIONS, "organization_id", "region")]
+)
+def test_a_large_load_describes_only_new_members_in_all_spellings(spark, monkeypatch, dimension, text_id, attribute):
+    described = []
+
+    def recording(staged):
+        described.extend(row[text_id] for row in staged.collect())
+        return dimension.members(staged)
+
+    monkeypatch.setattr("dealhouse.operators.joins.MIN_BYTES_TO_PRUNE", 0)
+    log = [
+        {text_id: text, attribute: f"row {number}", "staging_raw_id": number, "ingestion_date": date(2020, 1, 1)}
+        for number, text in enumerate(["7", "8", " 008", "+7", "x", None])
+    ]
+    stored = frame(spark, dimension.table, [{dimension.surrogate_key: 1, dimension.natural_key: 7}])
+    members = new_members(replace(dimension, members=recording), frame(spark, "staging_deals", log), stored)
+    assert rows(members, dimension.surrogate_key, dimension.natural_key, attribute) == [(2, 8, "row 2")]
+    assert set(described) == {"8", " 008"}
+
+
 def test_many_partitions_and_no_broadcasts_change_no_result(awkward_store, awkward_model, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     load_dates(awkward_store)
